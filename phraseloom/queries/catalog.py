@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,10 +12,15 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+    """Every ready-made query by its name."""
+    return queries_of(topics, store, terms, similarity, translation, learning)
+
+
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that the modules define."""
     return {
         name: function
-        for module in (topics, store, terms, similarity, translation, learning)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -1,13 +1,9 @@
-"""English text analysis: from a text to its words, and from words to the terms that get weighted.
-
-Between the steps the words travel as a *word line*, one string with a space after every word, which
-keeps the whole chain inside Spark's generated code.
-"""
+"""English text analysis: from a text to its words, and from words to the terms that get weighted."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from phraseloom.functions.stemming import stem_line
+from phraseloom.functions.stemming import stems
 
 # The usual English stop words of search engines.
 STOP_WORDS = (
@@ -28,38 +24,36 @@ def words(text: Column) -> Column:
     A word is a run of letters, digits and underscores that continues across one period, colon or
     apostrophe between letters. Each Han or Hiragana character is a word of its own.
     """
-    return _split(_word_line(text))
+    found = F.regexp_extract_all(_simple_lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
+    stripped = F.transform(F.filter(found, _is_word), _without_possessive)
+    return F.call_function("filter", stripped, F.expr(f"word -> word NOT IN {tuple(STOP_WORDS)}"))
 
 
 def terms(text: Column) -> Column:
     """The stems of a text's words, in order and with repeats, except those holding a digit or a period."""
-    return _split(_term_line(_word_line(text)))
+    return _terms_of(words(text))
 
 
 def term_of_word(word: Column) -> Column:
     """The term that one element of :func:`words` becomes, or null if it gives none."""
-    return F.get(_split(_term_line(F.concat(word, F.lit(" ")))), 0)
+    return F.get(_terms_of(F.array(word)), 0)
+
 
+def _terms_of(word_list: Column) -> Column:
+    return stems(F.filter(word_list, lambda word: word.rlike("^[^0-9.]*+$")))
 
-def _word_line(text: Column) -> Column:
-    found = F.regexp_extract_all(_simple_lower(text), F.lit(_WORD), 0)
-    line = F.concat_ws(" ", found, F.lit(""))
-    line = _drop_words(line, f"_++|[^ ]{{{MAX_WORD_LENGTH + 1},}}+|(?:{'|'.join(STOP_WORDS)})(?:['’]s)?")
-    return F.regexp_replace(line, "['’]s ", " ")
 
+def _is_word(run: Column) -> Column:
+    only_underscores = run.startswith("_") & run.rlike("^_++$")
+    # Bytes are counted for free, characters are not.
+    too_long = (F.octet_length(run) > MAX_WORD_LENGTH) & (F.length(run) > MAX_WORD_LENGTH)
+    return ~(too_long | only_underscores)
 
-def _term_line(word_line: Column) -> Column:
-    return stem_line(_drop_words(word_line, "[^ 0-9.]*+[0-9.][^ ]*+"))
+
+def _without_possessive(word: Column) -> Column:
+    return F.when(word.endswith("'s") | word.endswith("’s"), F.substring(word, 1, F.length(word) - 2)).otherwise(word)
 
 
 def _simple_lower(text: Column) -> Column:
     """Lower-case each character on its own; only these two capitals would otherwise grow or depend on context."""
     return F.lower(F.replace(F.replace(text, F.lit("İ"), F.lit("i")), F.lit("Σ"), F.lit("σ")))
-
-
-def _drop_words(line: Column, pattern: str) -> Column:
-    return F.regexp_replace(line, f"(?<![^ ])(?:{pattern}) ", "")
-
-
-def _split(line: Column) -> Column:
-    return F.array_remove(F.split(line, " "), "")

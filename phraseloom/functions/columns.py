@@ -29,8 +29,8 @@ def sorted_structs(*fields: Column | str) -> Column:
 
 
 def digest(*values: Column | str) -> Column:
-    """A SHA-256 of the values: a short key that stands in for them in shuffles."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+    """128 bits of the values' SHA-256: a short key that stands in for them in shuffles."""
+    return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
 
 
 def uuid_of(name: Column) -> Column:

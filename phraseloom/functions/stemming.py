@@ -1,18 +1,18 @@
-"""Porter's stemmer (1980, in its commonly released form) as a chain of Spark regular expressions.
+"""Porter's stemmer (1980, in its commonly released form) as Spark expressions over an array of words.
 
-The chain works on a *word line*: one string in which every lower-case word is followed by a space.
-The line is reversed while the rules run. A suffix then sits right behind a space, where a pattern
-finds it without scanning the word, and the rule's condition on the stem is a look-ahead. Each step
-is a ``regexp_replace`` over the whole line, so stemming stays in generated code and needs no shuffle.
+Each step of the algorithm is one ``transform``. Its ``CASE`` picks the rule of a word's longest
+suffix by plain comparisons, so a pattern runs only on the few words that have the suffix. Stemming
+thus stays in the JVM and needs no shuffle. The steps are written as SQL text, which Spark takes in
+one call instead of several hundred.
 """
 
-from collections.abc import Collection, Mapping
-from os.path import commonprefix
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Suffixes and their replacements in steps 2, 3 and 4 of the published algorithm.
+# Suffixes and their replacements in the steps of the published algorithm.
+STEP_1A = {"sses": "ss", "ies": "i", "ss": "ss", "s": ""}
 STEP_2 = {
     "ational": "ate",
     "tional": "tion",
@@ -39,74 +39,59 @@ STEP_2 = {
 STEP_3 = {"icate": "ic", "ative": "", "alize": "al", "iciti": "ic", "ical": "ic", "ful": "", "ness": ""}
 STEP_4 = dict.fromkeys("al ance ence er ic able ible ant ement ment ent ion ou ism ate iti ous ive ize".split(), "")
 
-# While the rules run, a y that acts as a consonant is written Y, and a word too short to stem ends in #.
-_VOWEL = "[aeiouy]"
-_CONSONANT = "[^aeiouy ]"
-
-# Conditions on the stem, which is read from its last letter to its first.
-_HAS_VOWEL = f"(?={_CONSONANT}*+{_VOWEL})"
-_MEASURE_ABOVE_0 = f"(?={_VOWEL}*+{_CONSONANT}++{_VOWEL})"
-_MEASURE_ABOVE_1 = f"(?={_VOWEL}*+{_CONSONANT}++{_VOWEL}++{_CONSONANT}++{_VOWEL})"
-_ONE_SHORT_SYLLABLE = f"[^aeiouywxY ]{_VOWEL}{_CONSONANT}++(?![^ ])"
-_ION_ONLY_AFTER_S_OR_T = "(?:(?<! noi)|(?=[st]))"
-
-
-def stem_line(line: Column) -> Column:
-    """Replace every word of a word line by its stem."""
-    line = F.regexp_replace(line, "(^|[ aeiouy])y", "$1Y")
-    mirrored = F.regexp_replace(F.reverse(line), " (?=[^ ]{1,2}+(?![^ ]))", " #")
-    mirrored = _strip_inflections(mirrored)
-    mirrored = _replace_suffixes(mirrored, STEP_2, _MEASURE_ABOVE_0)
-    mirrored = _replace_suffixes(mirrored, STEP_3, _MEASURE_ABOVE_0)
-    mirrored = _replace_suffixes(mirrored, STEP_4, _MEASURE_ABOVE_1 + _ION_ONLY_AFTER_S_OR_T)
-    mirrored = _tidy_endings(mirrored)
-    return F.replace(F.replace(F.reverse(mirrored), F.lit("#")), F.lit("Y"), F.lit("y"))
-
-
-def _backwards(*suffixes: str) -> str:
-    """A pattern for any of the suffixes as they appear in a reversed line."""
-    return "(?:" + "|".join(suffix[::-1] for suffix in suffixes) + ")"
-
-
-def _strip_inflections(mirrored: Column) -> Column:
-    """Step 1: plurals, -ed and -ing, and a final y. A + marks a stem that has just lost -ed or -ing."""
-    rewrites = [
-        (f" (?:{_backwards('es')}(?=ss|i)|s(?!s))", " "),
-        (f" d(?=ee{_MEASURE_ABOVE_0})", " "),
-        (f" (?!{_backwards('eed')}){_backwards('ed', 'ing')}{_HAS_VOWEL}", " +"),
-        (rf" \+(?={_backwards('at', 'bl', 'iz')}|{_ONE_SHORT_SYLLABLE})", " e"),
-        (r" \+(?:([^aeiouylsz ])(?=\1)|Y(?=y))?", " "),
-        (f" [yY]{_HAS_VOWEL}", " i"),
-    ]
-    for pattern, replacement in rewrites:
-        mirrored = F.regexp_replace(mirrored, pattern, replacement)
-    return mirrored
-
-
-def _replace_suffixes(mirrored: Column, rules: Mapping[str, str], condition: str) -> Column:
-    """Apply the rule of a word's longest listed suffix, if the stem before it meets ``condition``.
-
-    A rule cuts some letters and adds others; rules that add the same letters share one pattern.
-    Those that add nothing go last, so no word is rewritten twice within a step.
-    """
-    cuts_by_addition: dict[str, list[str]] = {}
-    for suffix, replacement in rules.items():
-        kept = commonprefix([suffix, replacement])
-        rest = _backwards(kept) + _no_longer_suffix(suffix, rules) + condition
-        cut = f"{suffix.removeprefix(kept)[::-1]}(?={rest})"
-        cuts_by_addition.setdefault(replacement.removeprefix(kept), []).append(cut)
-    for addition, cuts in sorted(cuts_by_addition.items(), reverse=True):
-        mirrored = F.regexp_replace(mirrored, f" (?:{'|'.join(cuts)})", " " + addition[::-1])
-    return mirrored
-
-
-def _no_longer_suffix(suffix: str, suffixes: Collection[str]) -> str:
-    """A look-ahead that fails where ``suffix`` is only the end of another of the suffixes."""
-    heads = [other.removesuffix(suffix) for other in suffixes if other != suffix and other.endswith(suffix)]
-    return f"(?!{_backwards(*heads)})" if heads else ""
-
-
-def _tidy_endings(mirrored: Column) -> Column:
-    """Step 5: drop a final e, and one l of a final ll, from stems that are long enough."""
-    mirrored = F.regexp_replace(mirrored, f" e{_MEASURE_ABOVE_0}(?!{_ONE_SHORT_SYLLABLE})", " ")
-    return F.regexp_replace(mirrored, f" l(?=l){_MEASURE_ABOVE_1}", " ")
+# Whole runs of letters. A y is a vowel after a consonant, and a consonant anywhere else.
+_CONSONANTS = "[^aeiou][^aeiouy]*+"
+_VOWELS = "[aeiouy][aeiou]*+"
+_ONSET = f"(?:{_CONSONANTS})?+"
+
+# The stems to which rules apply. A stem's measure counts its changes from vowels to consonants.
+_HAS_VOWEL = f"{_ONSET}[aeiouy].*"
+_MEASURE_ABOVE_0 = f"{_ONSET}{_VOWELS}[^aeiou].*"
+_MEASURE_ABOVE_1 = f"{_ONSET}{_VOWELS}{_CONSONANTS}{_VOWELS}[^aeiou].*"
+_ONE_SHORT_SYLLABLE = f"{_CONSONANTS}[aeiouy][^aeiouwxy]"
+
+
+def stems(words: Column) -> Column:
+    """The stems of an array of lower-case words."""
+    plurals = _by_suffix(_unconditional(STEP_1A))
+    steps = (
+        # Words of one or two letters stay as they are: a trailing space hides them from the rules for s and y.
+        f"if((endswith(word, 's') OR endswith(word, 'y')) AND length(word) <= 2, word || ' ', {plurals})",
+        _by_suffix(_rules({"eed": "ee"}, _MEASURE_ABOVE_0) | {end: _without_verb_ending(end) for end in ("ed", "ing")}),
+        _by_suffix(_rules({"y": "i"}, _HAS_VOWEL)),
+        _by_suffix(_rules(STEP_2, _MEASURE_ABOVE_0)),
+        _by_suffix(_rules(STEP_3, _MEASURE_ABOVE_0)),
+        _by_suffix(_rules(STEP_4, _MEASURE_ABOVE_1) | _rules({"ion": ""}, f"{_MEASURE_ABOVE_1}(?<=[st])")),
+        _by_suffix(_rules({"e": ""}, f"(?!{_ONE_SHORT_SYLLABLE}e$){_MEASURE_ABOVE_0}")),
+        _by_suffix(_rules({"l": ""}, f"{_MEASURE_ABOVE_1}(?<=l)") | _unconditional({" ": ""})),
+    )
+    for step in steps:
+        words = F.call_function("transform", words, F.expr(f"word -> {step}"))
+    return words
+
+
+def _by_suffix(rewrites: Mapping[str, str]) -> str:
+    """SQL for the rewrite of the longest suffix that ``word`` has. A long list starts with one test for all."""
+    suffixes = sorted(rewrites, key=len, reverse=True)
+    cases = [f"WHEN endswith(word, '{suffix}') THEN {rewrites[suffix]}" for suffix in suffixes]
+    if len(suffixes) > 4:
+        width = len(suffixes[-1])
+        endings = ", ".join(sorted({f"'{suffix[-width:]}'" for suffix in suffixes}))
+        cases.insert(0, f"WHEN substring(word, -{width}) NOT IN ({endings}) THEN word")
+    return f"CASE {' '.join(cases)} ELSE word END"
+
+
+def _unconditional(replacements: Mapping[str, str]) -> dict[str, str]:
+    return {old: f"substring(word, 1, length(word) - {len(old)}) || '{new}'" for old, new in replacements.items()}
+
+
+def _rules(replacements: Mapping[str, str], stem: str) -> dict[str, str]:
+    """Per suffix, SQL that replaces it if all of ``word`` before it matches the pattern ``stem``."""
+    return {old: f"regexp_replace(word, r'^({stem}){old}$', '$1{new}')" for old, new in replacements.items()}
+
+
+def _without_verb_ending(ending: str) -> str:
+    """SQL that cuts -ed or -ing; the stem gets back a silent e, or loses one of two equal consonants."""
+    with_silent_e = _rules({ending: "e"}, f"{_HAS_VOWEL}(?<=at|bl|iz)|{_ONE_SHORT_SYLLABLE}")[ending]
+    doubled = rf"{_HAS_VOWEL}([^aeiouylsz])(?=\2)|{_ONSET}(?:{_VOWELS}{_CONSONANTS})*y(?=y)"
+    return f"regexp_replace({with_silent_e}, r'^(?:({doubled}).|({_HAS_VOWEL})){ending}$', '$1$3')"

@@ -8,7 +8,7 @@ _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 
 def normalise_space(text: Column) -> Column:
     """Trim characters up to U+0020 and turn each run of ASCII white space into one space."""
-    return F.regexp_replace(F.btrim(text, F.lit(_SPACE_AND_CONTROLS)), r"\s{2,}|[^\S ]", " ")
+    return F.regexp_replace(F.btrim(text, F.lit(_SPACE_AND_CONTROLS)), r"\s(?:\s++|(?<! ))", " ")
 
 
 def break_sentences(text: Column) -> Column:

@@ -19,7 +19,9 @@ def term_counts(terms: Column) -> Column:
         )
         return F.transform(F.array(starts), lambda starts: _run_lengths(ordered, starts))[0]
 
-    return F.transform(F.array(F.sort_array(terms)), count_runs)[0]
+    once_each = F.arrays_zip(terms.alias("term"), F.array_repeat(F.lit(1), F.size(terms)).alias("occurrences"))
+    counted = F.transform(F.array(F.sort_array(terms)), count_runs)[0]
+    return F.when(F.size(F.array_distinct(terms)) == F.size(terms), once_each).otherwise(counted)
 
 
 def _run_lengths(ordered: Column, starts: Column) -> Column:
@@ -45,30 +47,21 @@ def unit_vector(terms: Column, weights: Column) -> Column:
 
 
 def leading_terms(vector: Column, least_energy: float) -> Column:
-    """The terms of a unit vector from which on more than ``least_energy`` remains, as ``struct<term, energy>``.
+    """The terms of a unit vector from which on the squared weights sum to more than ``least_energy``."""
 
-    ``energy`` is the sum of the squared weights of the term and all later ones.
-    """
+    def state(count: Column, energy: Column) -> Column:
+        return F.struct(count.alias("count"), energy.alias("energy"))
 
-    def step(energies: Column, weight: Column) -> Column:
-        remaining = F.element_at(energies, -1)
-        return F.when(remaining > least_energy, F.array_append(energies, remaining - weight * weight)).otherwise(energies)
+    def take(left: Column, weight: Column) -> Column:
+        taken = state(left["count"] + 1, left["energy"] - weight * weight)
+        return F.when(left["energy"] > least_energy, taken).otherwise(left)
 
-    def label(energies: Column) -> Column:
-        terms = F.slice(F.map_keys(vector), 1, F.size(energies) - 1)
-        return F.transform(terms, lambda term, index: F.struct(term.alias("term"), energies[index].alias("energy")))
+    return F.slice(F.map_keys(vector), 1, F.aggregate(F.map_values(vector), state(F.lit(0), F.lit(1.0)), take)["count"])
 
-    return F.aggregate(F.map_values(vector), F.array(F.lit(1.0)), step, label)
 
-
-def shared_terms(left: Column, right: Column) -> Column:
-    """The terms of both vectors, in their common order."""
-    return F.array_intersect(F.map_keys(left), F.map_keys(right))
-
-
-def dot(left: Column, right: Column, shared: Column) -> Column:
-    """The dot product of two vectors, given their :func:`shared_terms`; the same in both directions."""
-    return F.aggregate(shared, F.lit(0.0), lambda total, term: total + left[term] * right[term])
+def band(rank: Column) -> Column:
+    """A coarse form of a positive number that keeps its order; all 64-bit numbers fall into 350 bands."""
+    return F.floor(8 * F.log(rank))
 
 
 def as_similarity(cosine: Column) -> Column:

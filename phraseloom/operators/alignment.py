@@ -66,11 +66,8 @@ def realigned_sentences(pairs: DataFrame) -> DataFrame:
     the sum of the votes, 0 for a pair made by place.
     """
     pieces = F.transform("translations.text", lambda text: F.split(text, "(?<=[。！？])(?!</|[。！？」）]) ?"))
-    files = materialize(
-        pairs.where(F.col("status") == "diverged").select(
-            *_FILE_PAIR, F.col("sentences.text").alias("texts"), F.array_remove(F.flatten(pieces), "").alias("translations")
-        )
-    )
+    both_sides = F.col("sentences.text").alias("texts"), F.array_remove(F.flatten(pieces), "").alias("translations")
+    files = materialize(pairs.where(F.col("status") == "diverged").select(*_FILE_PAIR, *both_sides))
     votes = _votes(files).groupBy(*_FILE_PAIR).agg(sorted_structs("ord", "translation_ord", "evidence").alias("votes"))
     anchors = votes.select(*_FILE_PAIR, F.arrow_udf(_heaviest_chains, _ANCHORS)("votes").alias("anchors"))
     links = _fill_gaps(or_empty("anchors"), F.size("texts"), F.size("translations"))
@@ -89,9 +86,10 @@ def realigned_sentences(pairs: DataFrame) -> DataFrame:
 def _votes(files: DataFrame) -> DataFrame:
     def turns(texts: str, place: str) -> DataFrame:
         sentences = files.select(*_FILE_PAIR, F.posexplode(texts).alias(place, "text"))
-        held = sentences.select(*_FILE_PAIR, place, F.explode(F.array_distinct(analysis.words(F.col("text")))).alias("word"))
+        word = F.explode(F.array_distinct(_kept_words(F.col("text")))).alias("word")
         per_word = Window.partitionBy(*_FILE_PAIR, "word")
-        return held.withColumns({"turn": F.row_number().over(per_word.orderBy(place)), "uses": F.count("*").over(per_word)})
+        counts = {"turn": F.row_number().over(per_word.orderBy(place)), "uses": F.count("*").over(per_word)}
+        return sentences.select(*_FILE_PAIR, place, word).withColumns(counts)
 
     return (
         turns("texts", "ord")
@@ -101,6 +99,11 @@ def _votes(files: DataFrame) -> DataFrame:
     )
 
 
+def _kept_words(text: Column) -> Column:
+    """The words that a translation may keep. Japanese puts no space between them and its own Katakana."""
+    return analysis.words(F.regexp_replace(text, r"\p{InKatakana}++", " "))
+
+
 @dataclass(frozen=True)
 class _Chain:
     end: int
@@ -137,7 +140,8 @@ def _fill_gaps(anchors: Column, text_count: Column, translation_count: Column) -
     def between(start: Column, end: Column) -> Column:
         width = end["ord"] - start["ord"]
         steps = F.array_repeat(start, F.when(width == end["translation_ord"] - start["translation_ord"], width - 1))
-        return or_empty(F.transform(steps, lambda at, step: link(at["ord"] + step + 1, at["translation_ord"] + step + 1)))
+        links = F.transform(steps, lambda at, step: link(at["ord"] + step + 1, at["translation_ord"] + step + 1))
+        return or_empty(links)
 
     starts = F.array_prepend(anchors, link(F.lit(-1), F.lit(-1)))
     ends = F.array_append(anchors, link(text_count, translation_count))

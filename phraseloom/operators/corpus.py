@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions import analysis
+from phraseloom.functions.columns import computed_once
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.weighting import pooled_vectors
@@ -22,7 +23,7 @@ def source_sentences(corpus: DataFrame, language: str = SOURCE_LANGUAGE) -> Data
 
 def with_terms(rows: DataFrame) -> DataFrame:
     """Add the ``terms`` of ``text``."""
-    return rows.withColumn("terms", analysis.terms(F.col("text")))
+    return rows.withColumn("terms", computed_once(analysis.terms(F.col("text"))))
 
 
 def analyse(rows: DataFrame, *keep: str) -> DataFrame:

@@ -6,18 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseloom.functions import vectors
-from phraseloom.functions.columns import computed_once, or_zero, sorted_structs, utc_date
+from phraseloom.functions.columns import or_zero, sorted_structs, utc_date
 from phraseloom.operators.corpus import with_terms
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.matrices import cell_pairs, distinct_matrix_rows
-from phraseloom.operators.ordering import top_k
+from phraseloom.operators.similarity import most_similar
 from phraseloom.operators.weighting import TermModel
-from phraseloom.session import materialize
 
-# Champion search: the terms under which a vector is filed, and how many vectors a term keeps.
-PROBES = 6
-LEAST_PROBE_WEIGHT = 0.3
-CHAMPIONS = 12
+# Similar sentences: at this bar about 60% of the pairs meet, and about 96% of the partners are found.
+COMPLETE_ABOVE = 0.45
 
 # Sampled column cosines: the standard error of a cosine c is at most sqrt(c / SAMPLES_PER_COSINE).
 SAMPLES_PER_COSINE = 400
@@ -30,36 +27,13 @@ SKETCH_ERROR_FACTOR = 3.5
 MAX_COUNTERS = 1_000_000
 
 
-def champion_pairs(queries: DataFrame, targets: DataFrame, threshold: float) -> DataFrame:
-    """A search for ``similarity.most_similar`` whose cost is linear in the number of vectors.
+def nearly_most_similar(rows: DataFrame, key: str, complete_above: float = COMPLETE_ABOVE) -> DataFrame:
+    """``similarity.most_similar`` with each vector filed under fewer terms, so that fewer pairs meet.
 
-    A vector is filed under its heaviest terms, and under its two and three heaviest together, which
-    is where near copies meet. Each heading keeps only its *champions*, the vectors in which it weighs
-    most. So a query is compared with a fixed number of vectors, and every reported cosine is exact.
+    Every reported cosine is exact, and no partner above ``complete_above`` is missed. Weaker ones
+    are found if they share one of those terms.
     """
-    filed = targets.select("target", F.col("vector").alias("target_vector"), F.inline(_headings()))
-    champions = top_k(filed, ["heading"], [F.desc("weight"), "target"], CHAMPIONS).drop("weight", "rank")
-    probes = queries.select("query", "vector", F.inline(_headings())).drop("weight")
-    query, target = F.col("vector"), F.col("target_vector")
-    sim = vectors.as_similarity(vectors.dot(query, target, vectors.shared_terms(query, target)))
-    scored = lookup(probes, champions, ["heading"]).select("query", "target", computed_once(sim).alias("sim"))
-    return scored.where(F.col("sim") > threshold).distinct()
-
-
-def _headings() -> Column:
-    cells = F.arrays_zip(F.map_values("vector").alias("weight"), F.map_keys("vector").alias("term"))
-
-    def heading(name: Column, weight: Column) -> Column:
-        return F.struct(F.xxhash64(name).alias("heading"), weight.alias("weight"))
-
-    def file_under(heaviest: Column) -> Column:
-        least = F.least(heaviest[0]["weight"] / 2, F.lit(LEAST_PROBE_WEIGHT))
-        singles = F.transform(F.filter(heaviest, lambda c: c["weight"] >= least), lambda c: heading(c["term"], c["weight"]))
-        groups = (F.slice(heaviest, 1, size) for size in (2, 3))
-        together = (heading(F.sort_array(group["term"]), vectors.norm(group["weight"])) for group in groups)
-        return F.array_distinct(F.concat(singles, F.array(*together, heading(F.col("vector_key"), F.lit(1.0)))))
-
-    return F.flatten(F.transform(F.array(F.slice(F.sort_array(cells, asc=False), 1, PROBES)), file_under))
+    return most_similar(rows, key, complete_above=complete_above)
 
 
 def sampled_term_cosines(sentences: DataFrame, model: TermModel, threshold: float = 0.3) -> DataFrame:

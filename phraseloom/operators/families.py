@@ -26,7 +26,7 @@ LINKS_PER_TASK = 500_000
 def sentence_groups(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Give every ``sid`` the ``group_id`` (lowest sid) and ``group_size`` of all sentences chained to it by links."""
     nodes = distinct_vectors(vectors)
-    components = connected_components(_earlier_neighbours(vector_links(nodes, threshold)))
+    components = connected_components(_earlier_neighbours(_links(nodes, threshold)))
     placed = materialize(
         nodes.join(components, F.col("sid") == F.col("node"), "left").select(
             "vector_key", "sid", "copies", F.coalesce("component", "sid").alias("component")
@@ -47,9 +47,10 @@ def lead_sentences(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_
     similar such lead, ties going to the lowest sid.
     """
     nodes = distinct_vectors(vectors)
-    links = materialize(vector_links(nodes, threshold).select("query", "target", "sim"))
+    links = materialize(_links(nodes, threshold))
     to_leads = lookup(links, followers(_earlier_neighbours(links)).toDF("target"), ["target"], "left_anti")
-    members = lookup(vectors.select("sid", "vector_key"), nodes.select("vector_key", F.col("sid").alias("query")), ["vector_key"])
+    node_ids = nodes.select("vector_key", F.col("sid").alias("query"))
+    members = lookup(vectors.select("sid", "vector_key"), node_ids, ["vector_key"])
     # Line up each vector's copies and its linked leads by sid: a copy takes the best offer made before it.
     offer = F.struct("sim", F.bitwise_not("target").alias("seniority"), "target")
     lined_up = members.select("query", "sid", F.lit(False).alias("is_offer")).unionByName(
@@ -57,7 +58,8 @@ def lead_sentences(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_
         allowMissingColumns=True,
     )
     chosen = max_before(lined_up, "best", F.col("offer"), ["query"], ["sid", "is_offer"]).where(~F.col("is_offer"))
-    return sids.join(chosen, "sid", "left").select("sid", F.coalesce("best.target", "sid").alias("lead_sid"), "best.sim")
+    lead_sid = F.coalesce("best.target", "sid").alias("lead_sid")
+    return sids.join(chosen, "sid", "left").select("sid", lead_sid, "best.sim")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -107,6 +109,10 @@ def followers(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
+def _links(nodes: DataFrame, threshold: float) -> DataFrame:
+    return vector_links(nodes, threshold).select("query.sid", "target.sid", "sim").toDF("query", "target", "sim")
+
+
 def _earlier_neighbours(links: DataFrame) -> DataFrame:
     return links.where(F.col("target") < F.col("query")).select("query", "target").toDF("node", "neighbour")
 

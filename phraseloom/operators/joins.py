@@ -1,15 +1,22 @@
-"""Joins that stay balanced when some keys are very frequent."""
+"""Joins that stay balanced when some keys are very frequent.
 
-from collections.abc import Sequence
+The work for a key that is frequent on *both* sides is the product of its two row counts, which
+adaptive execution can't see from their sizes. So the rows of such a crowded key are dealt by their
+ids to a grid of *tiles*: a left row goes to all tiles of one grid row, a right row to all tiles of
+one grid column, and every pair meets in exactly one tile.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phraseloom.functions.columns import or_empty
 from phraseloom.session import materialize
 
 # Tables of a term and a few numbers are broadcast up to this many rows, after counting them.
 BROADCAST_ROWS = 500_000
-# One tile of a many-to-many join pairs about this many rows of each side.
+# One tile holds about this many rows of each side.
 TILE_SIDE = 512
 
 
@@ -26,19 +33,47 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
-    """Inner join for keys that are frequent on both sides, with bounded work per task.
+    """Inner join for keys that are frequent on both sides, with bounded work per tile. Reads its inputs twice."""
+    ids = left.select(*keys, left_id).unionByName(right.select(*keys, right_id), allowMissingColumns=True)
+    with_grid = _size_grids(ids, keys, left_id, right_id)
+    left_tiles = with_grid(left).select(
+        *left.columns, _one_of("_rows", left_id).alias("_row"), _each_of("_columns").alias("_column")
+    )
+    right_tiles = with_grid(right).select(
+        *right.columns, _each_of("_rows").alias("_row"), _one_of("_columns", right_id).alias("_column")
+    )
+    return left_tiles.join(right_tiles.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
+
+
+def in_tiles(rows: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """Repeat each row for every ``tile`` of its key that it belongs to. Reads ``rows`` twice.
 
-    The work for a key is the product of its two row counts, which adaptive execution can't see from
-    their sizes. So the rows of a crowded key are dealt by their ids to a grid of tiles: a left row
-    goes to all tiles of one grid row, a right row to all tiles of one grid column, and every pair
-    meets in exactly one tile.
+    A row is on the sides whose id isn't null, so a self-join moves it only once. In a tile where it
+    has just one of its two roles, the other id becomes null.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    tile, columns = F.col("tile"), F.col("_columns")
+    row, column = _one_of("_rows", left_id), _one_of("_columns", right_id)
+    across = F.sequence(row * columns, (row + 1) * columns - 1)
+    down = F.sequence(column, F.col("_rows") * columns - 1, columns)
+    roles = {
+        left_id: F.when(F.floor(tile / columns) == row, F.col(left_id)),
+        right_id: F.when(tile % columns == column, F.col(right_id)),
+    }
+    return (
+        _size_grids(rows, keys, left_id, right_id)(rows)
+        .withColumn("tile", F.explode(F.array_union(or_empty(across), or_empty(down))))
+        .withColumns(roles)
+        .drop("_rows", "_columns")
+    )
+
+
+def _size_grids(ids: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> Callable[[DataFrame], DataFrame]:
+    """Count both sides of each key; returns a function that adds its grid's ``_rows`` and ``_columns`` to rows."""
     grids = materialize(
-        sides.groupBy(*keys)
+        ids.groupBy(*keys)
         .agg(
-            F.ceil(F.count_if("is_left") / TILE_SIDE).alias("_rows"),
-            F.ceil(F.count_if(~F.col("is_left")) / TILE_SIDE).alias("_columns"),
+            F.ceil(F.count(left_id) / TILE_SIDE).alias("_rows"),
+            F.ceil(F.count(right_id) / TILE_SIDE).alias("_columns"),
         )
         .where((F.col("_rows") > 0) & (F.col("_columns") > 0))
     )
@@ -53,17 +88,11 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
         crowded = F.broadcast(crowded) if crowded_keys <= BROADCAST_ROWS else crowded
         return lookup(side, crowded, keys, "left").fillna(1, ["_rows", "_columns"])
 
-    left_tiles = with_grid(left).select(
-        *left.columns, _one_of("_rows", left_id).alias("_row"), _each_of("_columns").alias("_column")
-    )
-    right_tiles = with_grid(right).select(
-        *right.columns, _each_of("_rows").alias("_row"), _one_of("_columns", right_id).alias("_column")
-    )
-    return left_tiles.join(right_tiles.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
+    return with_grid
 
 
 def _one_of(count: str, row_id: str) -> Column:
-    return F.pmod(F.xxhash64(row_id), F.col(count))
+    return F.when(F.col(row_id).isNotNull(), F.pmod(F.xxhash64(row_id), F.col(count)))
 
 
 def _each_of(count: str) -> Column:

@@ -36,7 +36,7 @@ class Matcher:
         return cls(model, index, source_sentences(corpus).select("sid", "text"), settings)
 
     def match(self, requests: DataFrame) -> DataFrame:
-        """The best sentences for the ``text`` of each distinct request: ``(request_id, rank, sid, sim, matched_text)``."""
+        """The best sentences for each distinct request: ``(request_id, rank, sid, sim, matched_text)``."""
         queries = self.model.unit_vectors(request_terms(requests))
         matches = search_index(queries, self.index, self.settings).withColumnRenamed("target", "sid")
         return lookup(matches, self.texts, ["sid"]).select(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions.columns import or_zero
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.weighting import TermModel
-from phraseloom.session import materialize, spread
+from phraseloom.session import materialize
 
 # Up to this many columns, a task multiplies dense rows into a square array of its own.
 MAX_DENSE_WIDTH = 1024
@@ -26,7 +26,7 @@ def distinct_matrix_rows(sentences: DataFrame, model: TermModel) -> DataFrame:
     """The sentence-by-term matrix as ``cells``, ascending ``struct<index, weight>``, and their number of ``copies``."""
     cells = F.arrays_zip(F.col("term_ids").alias("index"), F.col("weights").alias("weight"))
     rows = model.sparse_vectors(sentences).select(cells.alias("cells"))
-    return spread(materialize(rows.groupBy("cells").agg(F.count("*").alias("copies"))))
+    return materialize(rows.groupBy("cells").agg(F.count("*").alias("copies")))
 
 
 def cell_pairs(rows: DataFrame, with_diagonal: bool) -> DataFrame:
@@ -102,4 +102,5 @@ def _cosines(products: DataFrame) -> DataFrame:
     pairs = gram.where(F.col("i") < F.col("j"))
     for side in "ij":
         pairs = lookup(pairs, norms.toDF(side, f"norm_{side}"), [side])
-    return pairs.select("i", "j", "shared_rows", F.try_divide("product", F.col("norm_i") * F.col("norm_j")).alias("sim"))
+    sim = F.try_divide("product", F.col("norm_i") * F.col("norm_j"))
+    return pairs.select("i", "j", "shared_rows", sim.alias("sim"))

@@ -31,7 +31,8 @@ def translate_topics(checked: DataFrame, translations: DataFrame) -> DataFrame:
     """
     so_far = Window.partitionBy("file_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     interrupts = ~F.col("is_inline_tag") & F.col("text").isNull() & F.col("token").rlike(r"\S")
-    tokens = materialize(topic_tokens(checked).withColumn("stretch", F.count_if(interrupts).over(so_far)))
+    stretch = F.count_if(interrupts).over(so_far)
+    tokens = materialize(topic_tokens(checked, keep_layout=True).withColumn("stretch", stretch))
     # A start tag right after a period also closes the sentence before it, with an empty fragment.
     fragments = materialize(sentence_fragments(tokens).where(~F.col("opens") | (F.col("fragment") != "")))
 
@@ -67,8 +68,8 @@ def _rewritten_tokens(fragments: DataFrame, outputs: DataFrame, replaced: DataFr
         .when(F.col("seq") == F.col("first_seq"), F.col("translation"))
         .alias("fragment")
     )
-    margins = (F.regexp_extract("token", pattern, 0) for pattern in (r"\A\s*", r"(?<!\s)\s*+\z"))
-    new_token = F.concat_ws("", next(margins), F.array_join(sorted_structs("part", fragment)["fragment"], " "), next(margins))
+    before, after = (F.regexp_extract("token", pattern, 0) for pattern in (r"\A\s*", r"(?<!\s)\s*+\z"))
+    new_token = F.concat_ws("", before, F.array_join(sorted_structs("part", fragment)["fragment"], " "), after)
     return (
         fragments.join(outputs, "file_id")
         .join(replaced, ["file_id", "lang", "ord"], "left")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from phraseloom.functions import markup
-from phraseloom.functions.columns import or_empty, or_zero, sorted_structs
+from phraseloom.functions.columns import computed_once, or_empty, or_zero, sorted_structs
 from phraseloom.functions.markup import DITA, Vocabulary
 from phraseloom.functions.text import break_sentences, normalise_space
 from phraseloom.operators.ordering import first_per_key
@@ -44,8 +44,10 @@ def newest_files(checked: DataFrame) -> DataFrame:
     return first_per_key(parsable(checked), ["uri"], [F.desc("modified_at"), F.desc("file_id")])
 
 
-def topic_tokens(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame:
-    """All tokens of the parsable files: ``(file_id, seq, token)`` and what each one means.
+def topic_tokens(checked: DataFrame, vocabulary: Vocabulary = DITA, keep_layout: bool = False) -> DataFrame:
+    """The tokens of the parsable files: ``(file_id, seq, token)`` and what each one means.
+
+    Indentation and the end tags of blocks, about half of all tokens, are left out unless ``keep_layout``.
 
     - ``text``: the normalised text of a translatable node, else null.
     - ``opens``, ``closes``: a start or an end tag; a self-closed tag is both.
@@ -56,7 +58,7 @@ def topic_tokens(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame
     token, name = F.col("token"), F.col("name")
     files = spread(parsable(checked).select("file_id", "content"), "file_id")
     tokens = files.select("file_id", F.posexplode(markup.xml_tokens(F.col("content"))).alias("seq", "token"))
-    tokens = tokens.withColumn("name", markup.tag_name(token)).withColumns(
+    tokens = tokens.withColumn("name", computed_once(markup.tag_name(token))).withColumns(
         {
             "opens": name.isNotNull() & ~token.startswith("</"),
             "closes": name.isNotNull() & (token.startswith("</") | token.endswith("/>")),
@@ -65,6 +67,9 @@ def topic_tokens(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame
     )
     nesting = F.col("opens").cast("int") - F.col("closes").cast("int")
     is_ignored_tag = name.isin(*vocabulary.ignored)
+    if not keep_layout:
+        tag_matters = F.col("opens") | F.col("is_inline_tag") | is_ignored_tag
+        tokens = tokens.where(F.when(name.isNull(), token.rlike(r"\S")).otherwise(tag_matters))
     tokens = tokens.withColumns(
         {
             "is_ignored": F.last(F.when(is_ignored_tag, ~F.col("closes")), ignorenulls=True).over(_so_far()),
@@ -74,7 +79,8 @@ def topic_tokens(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame
     )
     # The only text that can stand before the root element is a byte order mark, as the first token.
     is_translatable = (F.col("seq") > 0) & ~F.col("is_ignored").eqNullSafe(True)
-    return tokens.withColumn("text", F.when(is_translatable, markup.token_text(token))).drop("is_ignored")
+    text = F.when(is_translatable, markup.token_text(token))
+    return tokens.withColumn("text", computed_once(text)).drop("is_ignored")
 
 
 def text_nodes(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame:
@@ -124,8 +130,7 @@ def topic_inventory(files: DataFrame, vocabulary: Vocabulary = DITA) -> DataFram
 def sentence_fragments(tokens: DataFrame) -> DataFrame:
     """What each token adds to which sentence: its columns plus ``(ord, part, fragment, sentence_pos)``."""
     is_outer, piece = F.col("is_outer"), F.col("piece")
-    backwards = Window.partitionBy("file_id").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, 0)
-    next_outer = F.last(F.when(is_outer, F.struct("pos", "is_joined")), ignorenulls=True).over(backwards)
+    next_outer = F.coalesce("outer_text", F.expr("lead(outer_text) IGNORE NULLS").over(_in_order()))
     # Inline markup is cut only if text is joined behind it.
     is_cut = is_outer | F.col("next_outer.is_joined").eqNullSafe(True)
     ends_sentence_before = F.col("follows_period") & piece.startswith(" ")
@@ -138,6 +143,7 @@ def sentence_fragments(tokens: DataFrame) -> DataFrame:
     sentences_so_far = F.sum(starts_sentence.cast("int") + F.size("fragments") - 1).over(_so_far())
     return (
         _pieces(tokens)
+        .withColumn("outer_text", F.when(is_outer, F.struct("pos", "is_joined")))
         .withColumn("next_outer", next_outer)
         .withColumns({"fragments": fragments, "sentence_pos": F.when(is_cut, F.col("next_outer.pos"))})
         .withColumn("first_ord", sentences_so_far - F.size("fragments"))
@@ -165,7 +171,7 @@ def segment_plain_text(documents: DataFrame) -> DataFrame:
 def _pieces(tokens: DataFrame) -> DataFrame:
     """The texts and inline tags, each with the ``piece`` that it adds to the running text."""
     text, opens, closes = F.col("text"), F.col("opens"), F.col("closes")
-    in_order = Window.partitionBy("file_id").orderBy("seq")
+    in_order = _in_order()
     kept = tokens.where(F.col("is_inline_tag") | text.isNotNull()).withColumns(
         {
             "pos": _position(),
@@ -193,8 +199,12 @@ def _pieces(tokens: DataFrame) -> DataFrame:
     return kept.withColumns({"is_joined": is_joined, "piece": piece})
 
 
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("file_id").orderBy("seq")
+
+
 def _so_far() -> WindowSpec:
-    return Window.partitionBy("file_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    return _in_order().rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _position() -> Column:

@@ -1,37 +1,24 @@
-"""Exact cosine search above a threshold.
+"""Lists of the most similar sentences, and other results that follow from a cosine search.
 
-Three things keep the search far from comparing everything with everything:
-
-- Copies are searched once. Rows with the same ``vector_key`` have the same partners, and only the
-  few with the lowest ids can appear in anybody's list.
-- Vectors meet only through their rarest terms (prefix filtering; Bayardo, Ma and Srikant, 2007). If
-  the first term that two unit vectors share leaves them the energies ``a`` and ``b``, their cosine is
-  at most ``sqrt(a * b)``. Frequent terms weigh little, so they almost never bring a pair together.
-- A term that still brings many vectors together is split into tiles.
-
-A search takes ``queries`` with the id column ``query`` and ``targets`` with the id column ``target``.
-Both have ``vector_key`` and ``vector``; any other column is carried along. Rows meet only if they
-agree in the columns of ``scope``.
+The functions take rows with a unit ``vector`` and a ``vector_key``, as ``TermModel.unit_vectors``
+makes them. Copies are searched once: rows with the same ``vector_key`` have the same partners, and
+only the few with the lowest ids can appear in anybody's list. So a sentence that makes up a third
+of the corpus costs the search no more than any other.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.functions import vectors
-from phraseloom.functions.columns import computed_once, or_zero, sorted_structs
+from phraseloom.functions.columns import or_zero
 from phraseloom.operators.joins import lookup, tiled_join
-from phraseloom.operators.ordering import sum_before, top_k
+from phraseloom.operators.ordering import top_k
+from phraseloom.operators.search import Search
 from phraseloom.operators.weighting import MIN_OCCURRENCE, TermModel
 from phraseloom.session import materialize
 
-# A vector travels with each of its leading terms. Longer vectors than this are compared cell by cell instead.
-MAX_CARRIED_TERMS = 512
-
-Search = Callable[[DataFrame, DataFrame, float], DataFrame]
-
 
 @dataclass(frozen=True)
 class SimilaritySettings:
@@ -49,172 +36,73 @@ class SimilaritySettings:
 DEFAULTS = SimilaritySettings()
 
 
-def scored_pairs(queries: DataFrame, targets: DataFrame, threshold: float, scope: Sequence[str] = ()) -> DataFrame:
-    """Every pair of a query and a target whose ``sim`` is above ``threshold``, once. Reads its inputs several times."""
-    is_long = F.size("vector") > MAX_CARRIED_TERMS
-    pairs = _pairs_of_short_vectors(queries.where(~is_long), targets.where(~is_long), threshold, scope)
-    every_vector = queries.select("vector_key", "vector").union(targets.select("vector_key", "vector"))
-    if every_vector.where(is_long).count() == 0:
-        return pairs
-    cells = materialize(
-        every_vector.dropDuplicates(["vector_key"]).select(
-            "vector_key", F.size("vector").alias("length"), F.posexplode("vector").alias("place", "term", "weight")
-        )
-    )
-    with_long = pairs_from_cells(queries, targets, threshold, scope, cells=cells, longer_than=MAX_CARRIED_TERMS)
-    return pairs.unionByName(with_long)
+def similar_sentences(sentences: DataFrame, key: str = "sid", settings: SimilaritySettings = DEFAULTS) -> DataFrame:
+    """Fit a model on the ``terms`` of ``sentences`` and give each one its :func:`most_similar` others."""
+    return most_similar(TermModel.fit(sentences, settings.min_occurrence).unit_vectors(sentences), key, settings)
 
 
-def _pairs_of_short_vectors(
-    queries: DataFrame, targets: DataFrame, threshold: float, scope: Sequence[str]
+def most_similar(
+    rows: DataFrame,
+    key: str,
+    settings: SimilaritySettings = DEFAULTS,
+    complete_above: float | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
-    """Score a pair where it meets, under its first shared term only, so candidates are never shuffled."""
-    least_energy = _least_energy(threshold)
-
-    def postings(rows: DataFrame, side: str) -> DataFrame:
-        leading = F.inline(vectors.leading_terms(F.col("vector"), least_energy))
-        return _prefixed(rows.drop("vector_key").select("*", leading), side, "vector", "energy")
+    """For each row its most similar other rows, as ``(key, rank, similar_<key>, sim)``; ties go to the lower key.
 
-    query, target = F.col("query_vector"), F.col("target_vector")
-    return (
-        tiled_join(postings(queries, "query"), postings(targets, "target"), [*scope, "term"], "query", "target")
-        .where(F.col("query_energy") * F.col("target_energy") > least_energy)
-        .withColumn("shared", computed_once(vectors.shared_terms(query, target)))
-        .where(F.col("shared")[0] == F.col("term"))
-        .withColumn("sim", computed_once(vectors.as_similarity(vectors.dot(query, target, F.col("shared")))))
-        .where(F.col("sim") > threshold)
-        .select(*_carried(queries, targets), "sim")
-    )
+    The result is exact unless ``complete_above`` is set; see ``Search`` for that and for ``cells``.
+    """
+    # A vector's list has one more place, because each of its copies strikes itself out.
+    places = settings.list_length + 1
+    stand_ins = top_k(rows.withColumnRenamed(key, "target"), ["vector_key"], ["target"], places)
+    stand_ins = materialize(stand_ins).withColumn("query", F.when(F.col("rank") == 1, F.col("vector_key")))
+    lists = Search(settings.threshold, complete_above=complete_above, cells=cells).best(stand_ins.drop("rank"), places)
+    others = F.slice(F.filter("matches", lambda match: match["target"] != F.col(key)), 1, settings.list_length)
+    matches = _ranked(lookup(rows.select(key, F.col("vector_key").alias("query")), lists, ["query"]), others, key)
+    return matches.withColumnRenamed("target", f"similar_{key}")
 
 
-def pairs_from_cells(
-    queries: DataFrame,
-    targets: DataFrame,
-    threshold: float,
-    scope: Sequence[str] = (),
-    *,
-    cells: DataFrame,
-    longer_than: int = 0,
-) -> DataFrame:
-    """Like :func:`scored_pairs`, for vectors of any length that are given as ``cells``.
+def most_similar_elsewhere(rows: DataFrame, key: str, group: str, settings: SimilaritySettings = DEFAULTS) -> DataFrame:
+    """Like :func:`most_similar`, but partners come from another ``group``, and the row's own takes up no place.
 
-    ``cells`` holds ``(vector_key, length, term, place, weight)``. Only pairs with a vector
-    ``longer_than`` so many terms are searched. Scoring a candidate costs the length of its shorter vector.
+    Returns ``(key, rank, group, similar_<key>, similar_<group>, sim)``.
     """
-    least_energy = _least_energy(threshold)
-    spent = sum_before(cells, "spent", F.col("weight") ** 2, ["vector_key"], ["place"])
-    leading = materialize(
-        spent.select("vector_key", "length", "term", (1 - F.col("spent")).alias("energy")).where(
-            F.col("energy") > least_energy
-        )
-    )
-    # Long queries meet all targets in one lane, short queries only the long targets in another.
-    is_long = F.col("length") > longer_than
-    target_lanes = F.explode(F.array_distinct(F.array(F.lit(True), ~is_long)))
-
-    def postings(rows: DataFrame, side: str, lane: Column) -> DataFrame:
-        owned = lookup(leading, rows.drop("vector"), ["vector_key"]).withColumn("lane", lane)
-        owned = owned.withColumn("handle", F.struct("length", "vector_key")).drop("length", "vector_key")
-        return _prefixed(owned, side, "handle", "energy")
-
-    carried = _carried(queries, targets)
-    left, right = postings(queries, "query", is_long), postings(targets, "target", target_lanes)
-    candidates = (
-        tiled_join(left, right, [*scope, "term", "lane"], "query", "target")
-        .where(F.col("query_energy") * F.col("target_energy") > least_energy)
-        .select(
-            *carried,
-            F.least("query_handle", "target_handle")["vector_key"].alias("shorter_vector_key"),
-            F.greatest("query_handle", "target_handle")["vector_key"].alias("longer_vector_key"),
-        )
-        .distinct()
-    )
-    weights = cells.select("vector_key", "term", "weight")
-    return (
-        candidates.join(_prefixed(weights, "shorter", "vector_key", "weight"), "shorter_vector_key")
-        .join(_prefixed(weights, "longer", "vector_key", "weight"), ["longer_vector_key", "term"])
-        .groupBy(*carried)
-        .agg(vectors.as_similarity(F.sum(F.col("shorter_weight") * F.col("longer_weight"))).alias("sim"))
-        .where(F.col("sim") > threshold)
-    )
+    length = settings.list_length
+    # Enough copies of each vector to fill a list after those of any one group are struck out.
+    copies = top_k(top_k(rows, ["vector_key", group], [key], length), ["vector_key"], [key], 2 * length)
+    index = materialize(copies.select(F.struct(key, group).alias("target"), group, "vector_key", "vector"))
+    partner = (F.col("target")[name].alias(f"similar_{name}") for name in (key, group))
+    return search_index(rows, index, settings, apart_by=group).select(key, "rank", group, *partner, "sim")
 
 
 def best_matches(
     queries: DataFrame, targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """For each row of ``queries`` its best targets as ``rank``, ``target`` and ``sim``; ties go to the lower target."""
+    """For each row of ``queries`` its best targets as ``rank``, ``target`` and ``sim``; ties go to the lower target.
+
+    ``targets`` have their id in the column ``target``. Rows match only if they agree in the ``scope`` columns.
+    """
     return search_index(queries, build_index(targets, settings, scope), settings, scope)
 
 
 def build_index(targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
     """The targets that can appear in a list: of each vector, the copies with the lowest ids."""
-    return materialize(top_k(targets, [*scope, "vector_key"], ["target"], settings.list_length).drop("rank"))
+    return materialize(top_k(targets, ["vector_key", *scope], ["target"], settings.list_length).drop("rank"))
 
 
 def search_index(
-    queries: DataFrame, index: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()
-) -> DataFrame:
-    """:func:`best_matches` against the result of :func:`build_index`, which can be kept for many searches."""
-    distinct = queries.select(*scope, "vector_key", "vector").dropDuplicates([*scope, "vector_key"])
-    distinct = materialize(distinct).withColumn("query", F.col("vector_key"))
-    pairs = scored_pairs(distinct, index, settings.threshold, scope)
-    best = top_k(pairs, [*scope, "query"], [F.desc("sim"), "target"], settings.list_length)
-    asked = queries.drop("vector").withColumnRenamed("vector_key", "query")
-    return lookup(asked, best, [*scope, "query"]).drop("query")
-
-
-def most_similar(
-    rows: DataFrame,
-    key: str,
+    queries: DataFrame,
+    index: DataFrame,
     settings: SimilaritySettings = DEFAULTS,
+    scope: Sequence[str] = (),
     apart_by: str | None = None,
-    search: Search = scored_pairs,
-) -> DataFrame:
-    """For each row its most similar other rows, as ``(key, rank, similar_<key>, sim)``; ties go to the lower key.
-
-    With ``apart_by``, partners must differ in that column, and rows that don't take up no place; the
-    result then has that column for both sides too.
-    """
-    length = settings.list_length
-
-    def shortlist(candidates: DataFrame, owner: str, order: Sequence[Column | str]) -> DataFrame:
-        """Enough of the best candidates to fill a list after those of any one group are struck out."""
-        if apart_by is None:
-            return top_k(candidates, [owner], order, length + 1)
-        return top_k(top_k(candidates, [owner, apart_by], order, length), [owner], order, 2 * length)
-
-    groups = [apart_by] if apart_by else []
-    rows = rows.select(F.col(key).alias("target"), *groups, *(c for c in rows.columns if c.startswith("vector")))
-    stand_ins = materialize(shortlist(rows, "vector_key", ["target"]))
-    queries = stand_ins.where(F.col("rank") == 1).drop("rank", "target", *groups)
-    pairs = search(queries.withColumn("query", F.col("vector_key")), stand_ins.drop("rank"), settings.threshold)
-    shortlists = (
-        shortlist(pairs, "query", [F.desc("sim"), "target"])
-        .groupBy(F.col("query").alias("vector_key"))
-        .agg(sorted_structs("rank", "target", "sim", *groups).alias("shortlist"))
-    )
-    own = apart_by or "target"
-    partners = F.slice(F.filter("shortlist", lambda partner: partner[own] != F.col(own)), 1, length)
-    return (
-        lookup(rows.drop("vector"), shortlists, ["vector_key"])
-        .select("target", *groups, F.posexplode(partners).alias("place", "partner"))
-        .select(
-            F.col("target").alias(key),
-            (F.col("place") + 1).alias("rank"),
-            *groups,
-            F.col("partner.target").alias(f"similar_{key}"),
-            *(F.col("partner")[name].alias(f"similar_{name}") for name in groups),
-            "partner.sim",
-        )
-    )
-
-
-def similar_sentences(
-    sentences: DataFrame, key: str = "sid", settings: SimilaritySettings = DEFAULTS, apart_by: str | None = None
 ) -> DataFrame:
-    """Fit a model on the ``terms`` of ``sentences`` and give each one its :func:`most_similar` others."""
-    model = TermModel.fit(sentences, settings.min_occurrence)
-    return most_similar(model.unit_vectors(sentences), key, settings, apart_by)
+    """:func:`best_matches` against the result of :func:`build_index`, which can be kept for many searches."""
+    search = Search(settings.threshold, scope, apart_by)
+    asked = queries.withColumn("query", F.col("vector_key"))
+    distinct = materialize(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
+    lists = search.best(distinct.unionByName(index, allowMissingColumns=True), settings.list_length)
+    return _ranked(lookup(asked, lists, search.owner), F.col("matches"), *queries.drop("vector_key", "vector").columns)
 
 
 def distinct_vectors(rows: DataFrame, by: str = "vector_key") -> DataFrame:
@@ -227,12 +115,20 @@ def distinct_vectors(rows: DataFrame, by: str = "vector_key") -> DataFrame:
 def vector_links(distinct: DataFrame, threshold: float) -> DataFrame:
     """All ordered pairs of :func:`distinct_vectors` above ``threshold``, each with itself too.
 
-    The columns are ``query``, ``target``, ``query_copies``, ``target_copies`` and ``sim``.
+    The columns are ``query`` and ``target``, both ``struct<sid, copies>``, and ``sim``.
     """
-    queries, targets = (
-        distinct.withColumnsRenamed({"sid": side, "copies": f"{side}_copies"}) for side in ("query", "target")
-    )
-    return scored_pairs(queries, targets, threshold)
+    node = F.struct("sid", "copies")
+    return Search(threshold).pairs(distinct.select(node.alias("query"), node.alias("target"), "vector_key", "vector"))
+
+
+def similar_wordings(rows: DataFrame, wording: str, threshold: float = DEFAULTS.threshold) -> DataFrame:
+    """All pairs of distinct values of the column ``wording`` above ``threshold``, each known by its lowest sid.
+
+    Returns ``(i, j, sim, copies_i, copies_j)`` with ``i < j``.
+    """
+    links = vector_links(distinct_vectors(rows, by=wording), threshold)
+    pairs = links.select("query.sid", "target.sid", "sim", "query.copies", "target.copies")
+    return pairs.toDF("i", "j", "sim", "copies_i", "copies_j").where(F.col("i") < F.col("j"))
 
 
 def threshold_sweep(rows: DataFrame, percents: Sequence[int], list_length: int = DEFAULTS.list_length) -> DataFrame:
@@ -241,11 +137,11 @@ def threshold_sweep(rows: DataFrame, percents: Sequence[int], list_length: int =
     One search at the lowest threshold serves them all. Pairs among copies are counted, not formed.
     """
     links = vector_links(distinct_vectors(rows), min(percents) / 100)
-    partners = [F.sum(F.when(F.col("sim") > percent / 100, F.col("target_copies"))) - 1 for percent in percents]
-    per_vector = links.groupBy("query", "query_copies").agg(F.array(*partners).alias("partners"))
+    partners = [F.sum(F.when(F.col("sim") > percent / 100, F.col("target.copies"))) - 1 for percent in percents]
+    per_vector = links.groupBy("query.sid", "query.copies").agg(F.array(*partners).alias("partners"))
 
     def totals(index: int, percent: int) -> Column:
-        copies, count = F.col("query_copies"), or_zero(F.col("partners")[index])
+        copies, count = F.col("copies"), or_zero(F.col("partners")[index])
         return F.struct(
             F.lit(percent).alias("threshold_percent"),
             or_zero(F.sum(copies.cast("decimal(19,0)") * count) / 2).cast("bigint").alias("pair_count"),
@@ -274,14 +170,6 @@ def cosines_within(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
-def _least_energy(threshold: float) -> float:
-    """A pair above ``threshold`` has more than this product of energies, with room for rounding."""
-    return threshold**2 - 2 * 10**-vectors.SIMILARITY_DECIMALS
-
-
-def _prefixed(rows: DataFrame, side: str, *names: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{side}_{name}" for name in names})
-
-
-def _carried(queries: DataFrame, targets: DataFrame) -> list[str]:
-    return [name for name in dict.fromkeys(queries.columns + targets.columns) if name not in ("vector_key", "vector")]
+def _ranked(rows: DataFrame, matches: Column, *keep: str) -> DataFrame:
+    listed = rows.select(*keep, F.posexplode(matches).alias("_place", "_match"))
+    return listed.select(*keep, (F.col("_place") + 1).alias("rank"), "_match.target", "_match.sim")

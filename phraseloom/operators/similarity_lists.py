@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions import json_values as J
-from phraseloom.functions.columns import or_empty, sorted_structs
+from phraseloom.functions.columns import computed_once, or_empty, sorted_structs
 from phraseloom.operators.documents import of_type
 from phraseloom.operators.entries import requested
 from phraseloom.operators.joins import lookup
@@ -15,6 +15,7 @@ from phraseloom.session import materialize
 
 LIST_TYPE = "sim"
 KEY_PREFIX = "sim::"
+LIST_SCHEMA = "sims array<struct<id:string,sim:double>>"
 
 
 def list_key(sid: Column | str) -> Column:
@@ -40,22 +41,19 @@ def encode_lists(partners: DataFrame) -> DataFrame:
     )
 
 
+def decode_lists(entries: DataFrame) -> DataFrame:
+    """Undo :func:`encode_lists`: ``(doc_key, place, rank, similar_id, sim)``, with ``rank`` 1 at a list's end."""
+    sims = F.from_json("body", LIST_SCHEMA, {"mode": "FAILFAST"})["sims"]
+    return _placed(entries.withColumn("elements", computed_once(sims)), F.col("element.id"), F.col("element.sim"))
+
+
 def list_elements(entries: DataFrame) -> DataFrame:
-    """The elements of all lists as ``(doc_key, place, rank, similar_id, sim)``; ``rank`` is 1 at a list's end."""
-    elements = _lists(entries).select(
-        "doc_key", F.size("elements").alias("length"), F.posexplode("elements").alias("place", "element")
-    )
-    return elements.select(
-        "doc_key",
-        "place",
-        (F.col("length") - F.col("place")).alias("rank"),
-        J.string_at(F.col("element"), "$.id").alias("similar_id"),
-        J.number_at(F.col("element"), "$.sim").alias("sim"),
-    )
+    """Like :func:`decode_lists`, for entries of any origin: others are passed over, and mistyped members are null."""
+    return _placed(_lists(entries), J.string_at(F.col("element"), "$.id"), J.number_at(F.col("element"), "$.sim"))
 
 
 def serve_lists(entries: DataFrame, requests: DataFrame, sentences: DataFrame) -> DataFrame:
-    """The stored list of each distinct request, with the ``uri`` and ``text`` of the partners found in ``sentences``."""
+    """The stored list of each distinct request, with the ``uri`` and ``text`` of the partners in ``sentences``."""
     partners = sentences.select(F.col("sid").cast("string").alias("similar_id"), "uri", "text")
     lists = lookup(list_elements(requested(entries, requests)), partners, ["similar_id"], "left")
     answers = lookup(requests.select("request_id", "doc_key").distinct(), lists, ["doc_key"])
@@ -99,3 +97,10 @@ def changed_lists(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def _lists(entries: DataFrame) -> DataFrame:
     return of_type(entries, LIST_TYPE).withColumn("elements", J.elements_at(F.col("json"), "$.sims"))
+
+
+def _placed(lists: DataFrame, similar_id: Column, sim: Column) -> DataFrame:
+    length = F.size("elements").alias("length")
+    elements = lists.select("doc_key", length, F.posexplode("elements").alias("place", "element"))
+    rank = (F.col("length") - F.col("place")).alias("rank")
+    return elements.select("doc_key", "place", rank, similar_id.alias("similar_id"), sim.alias("sim"))

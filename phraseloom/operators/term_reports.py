@@ -43,7 +43,8 @@ def concordance(lines: DataFrame, sentences: DataFrame, examples: int = 5) -> Da
         return F.transform(starts, lambda start: F.array_join(F.slice("terms", start, length), " "))
 
     fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.size("terms"))
-    held = sentences.select("sid", F.explode(F.array_distinct(F.flatten(F.transform(fitting, phrases_of)))).alias("phrase"))
+    phrases = F.array_distinct(F.flatten(F.transform(fitting, phrases_of)))
+    held = sentences.select("sid", F.explode(phrases).alias("phrase"))
     uses = materialize(lookup(held, lines.select("phrase").distinct(), ["phrase"], "left_semi"))
     counts = uses.groupBy("phrase").agg(F.count("*").alias("sentence_count"))
     firsts = top_k(uses, ["phrase"], ["sid"], examples).groupBy("phrase").agg(F.collect_list("sid").alias("sids"))
@@ -53,12 +54,18 @@ def concordance(lines: DataFrame, sentences: DataFrame, examples: int = 5) -> Da
 
 
 def posting_runs(sentences: DataFrame, model: TermModel) -> DataFrame:
-    """The matrix by term, in rows of bounded size: ``(term_id, term, run_no, run)``.
+    """The matrix by term, in rows of bounded size: ``(term_id, term, first_sid, sids, weights)``.
 
-    ``run`` lists ``(sid, tfidf)`` in ascending order; a frequent term has several runs. This is the
-    form to store when the sentences of one term would not fit into one row.
+    A frequent term has several runs, which follow each other by ``first_sid``. This is the form to
+    store when the sentences of one term would not fit into one row.
     """
-    return ordered_runs(_matrix_cells(sentences, model), ["term_id", "term"], ["sid"])
+    return ordered_runs(_matrix_cells(sentences, model), ["term_id", "term"], ["sid"]).select(
+        "term_id",
+        "term",
+        F.col("run")[0]["sid"].alias("first_sid"),
+        F.col("run.sid").alias("sids"),
+        F.col("run.tfidf").alias("weights"),
+    )
 
 
 def postings(sentences: DataFrame, model: TermModel) -> DataFrame:

@@ -15,16 +15,18 @@ from phraseloom.functions.markup import DITA, Vocabulary, count_elements
 from phraseloom.operators.corpus import source_sentences
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.ordering import first_per_key, max_before, ordered_lists
-from phraseloom.session import materialize, spread
+from phraseloom.session import materialize
 
 EDIT_ORDER = ("edited_at", "edit_id")
 
 
 def per_language(corpus: DataFrame, languages: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
     """One row per sentence and ``lang``, with its source ``text`` and its ``translation``, null where it has none."""
-    return corpus.withColumn("lang", F.explode(F.lit(list(languages)))).withColumns(
-        {"text": filled_text_in(F.col("txt"), SOURCE_LANGUAGE), "translation": filled_text_in(F.col("txt"), F.col("lang"))}
-    )
+    texts = {
+        "text": filled_text_in(F.col("txt"), SOURCE_LANGUAGE),
+        "translation": filled_text_in(F.col("txt"), F.col("lang")),
+    }
+    return corpus.withColumn("lang", F.explode(F.lit(list(languages)))).withColumns(texts)
 
 
 def translated_pairs(corpus: DataFrame, languages: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
@@ -139,7 +141,7 @@ def usual_translations(pairs: DataFrame) -> DataFrame:
 def markup_mismatches(
     corpus: DataFrame, languages: Sequence[str] = TARGET_LANGUAGES, vocabulary: Vocabulary = DITA
 ) -> DataFrame:
-    """The inline elements that a translation has more or fewer of than its source, per ``sid``, ``lang`` and ``tag``."""
+    """Each ``(sid, lang, tag)`` whose translation has more or fewer of that inline element than its source."""
     counts = (
         F.struct(
             F.lit(tag).alias("tag"),
@@ -169,7 +171,7 @@ def word_translations(corpus: DataFrame, languages: Sequence[str], min_examples:
         .where(F.col("foreign").isNotNull())
     )
     examples = materialize(
-        spread(materialize(pairs.distinct())).select(
+        pairs.distinct().select(
             "lang",
             F.array_distinct(analysis.words(F.col("text"))).alias("word"),
             F.array_distinct(analysis.words(F.col("foreign"))).alias("translation"),
@@ -187,7 +189,8 @@ def word_translations(corpus: DataFrame, languages: Sequence[str], min_examples:
         .agg(F.count("*").alias("together"))
     )
     known_words = example_counts("word").where(F.col("word_examples") >= min_examples)
-    scored = lookup(lookup(together, known_words, ["lang", "word"]), example_counts("translation"), ["lang", "translation"])
+    scored = lookup(together, known_words, ["lang", "word"])
+    scored = lookup(scored, example_counts("translation"), ["lang", "translation"])
     scored = scored.withColumn("dice", 2 * F.col("together") / (F.col("word_examples") + F.col("translation_examples")))
     best = first_per_key(scored, ["lang", "word"], [F.desc("dice"), "translation"])
     return best.select("lang", "word", "translation", "together", "dice")

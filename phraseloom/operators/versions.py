@@ -32,12 +32,13 @@ def classify_deliveries(files: DataFrame, earlier: DataFrame) -> DataFrame:
     return (
         max_before(judged, "previous", known_holder, ["uri"], DELIVERY_ORDER)
         .where("is_news")
-        .select(*files.columns, "action", F.coalesce("stored_file_id", "previous.stored_file_id").alias("stored_file_id"))
+        .withColumn("stored_file_id", F.coalesce("stored_file_id", "previous.stored_file_id"))
+        .select(*files.columns, "action", "stored_file_id")
     )
 
 
 def version_changes(corpus: DataFrame) -> DataFrame:
-    """Per version ``(uri, doc_id)`` its ``previous_doc_id`` and the distinct texts ``kept``, ``added`` and ``removed``."""
+    """Per ``(uri, doc_id)`` its ``previous_doc_id`` and the distinct texts ``kept``, ``added`` and ``removed``."""
     wording = F.when(F.col("text").isNotNull(), digest("text"))
     texts = materialize(with_source_text(corpus).select("uri", "doc_id", wording.alias("wording")).distinct())
     sizes = texts.groupBy("uri", "doc_id").agg(F.count("wording").alias("size"))
@@ -62,7 +63,7 @@ def version_changes(corpus: DataFrame) -> DataFrame:
 
 
 def reused_sentences(corpus: DataFrame) -> DataFrame:
-    """The non-empty texts that occur word for word under several uris, with how many sentences and versions have them."""
+    """The non-empty texts that occur word for word under several uris, and how widely they are used."""
     return (
         with_source_text(corpus)
         .where(F.col("text") != "")

@@ -6,11 +6,11 @@ frequency is its share of a text's *weighted* occurrences, so unknown and rare t
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseloom.functions import vectors
-from phraseloom.functions.columns import digest, or_zero
+from phraseloom.functions.columns import digest, or_zero, sorted_structs
 from phraseloom.operators import joins
 from phraseloom.operators.ordering import number_rows
 from phraseloom.session import materialize
@@ -72,57 +72,48 @@ class TermModel:
         others = joins.lookup(cells.join(frequent, "term", "left_anti"), terms.where(~is_frequent), ["term"], how)
         return cells.join(frequent, "term").unionByName(others)
 
-    def cells(self, rows: DataFrame, keep_empty: bool = False) -> DataFrame:
-        """Replace ``terms`` by ``cells``: per weighted term its vocabulary row and ``occurrences``, rarest first.
+    def tfidf(self, rows: DataFrame, keep_empty: bool = False) -> DataFrame:
+        """Replace ``terms`` by one row per weighted term, with its vocabulary columns, ``tf`` and ``tfidf``.
 
-        The other columns must identify a row. Rows without a weighted term vanish unless ``keep_empty``.
+        The other columns must identify a row. With ``keep_empty``, terms without a weight and rows
+        without terms stay too, with null weights.
         """
-        keys = [name for name in rows.columns if name != "terms"]
-        unpack, how = (F.inline_outer, "left") if keep_empty else (F.inline, "inner")
-        counted = rows.select(*keys, unpack(vectors.term_counts(F.col("terms"))))
-        cell = F.struct("df", *self.vocabulary.drop("df").columns, "occurrences")
-        return (
-            self.join_terms(counted, self.weighted_terms(), how)
-            .groupBy(*keys)
-            .agg(F.sort_array(F.collect_list(F.when(F.col("df").isNotNull(), cell))).alias("cells"))
-        )
-
-    def tfidf(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` by one row per weighted term, with its vocabulary columns, ``tf`` and ``tfidf``."""
-        return self.cells(rows).select("*", F.inline(self._weighted(F.col("cells")))).drop("cells")
+        tf = F.col("occurrences") / F.sum("occurrences").over(Window.partitionBy(*_identity(rows)))
+        weights = {"tf": tf, "tfidf": tf * self.idf(F.col("df"))}
+        return self._occurrences(rows, keep_empty).withColumns(weights).drop("occurrences")
 
     def sparse_vectors(self, rows: DataFrame) -> DataFrame:
         """Replace ``terms`` by ``vector_size``, ascending ``term_ids`` and their ``weights``; needs term ids."""
-        weighted = self._weighted(F.col("cells"))
-        by_id = F.sort_array(F.transform(weighted, lambda cell: F.struct(cell["term_id"], cell["tfidf"])))
-        columns = {
-            "vector_size": F.lit(self.term_count).cast("bigint"),
-            "term_ids": F.col("cells.term_id"),
-            "weights": F.col("cells.tfidf"),
-        }
-        return self.cells(rows, keep_empty=True).withColumn("cells", by_id).withColumns(columns).drop("cells")
+        cells = F.sort_array(F.collect_list(F.when(F.col("df").isNotNull(), F.struct("term_id", "tfidf"))))
+        return (
+            self.tfidf(rows, keep_empty=True)
+            .groupBy(*_identity(rows))
+            .agg(
+                F.lit(self.term_count).cast("bigint").alias("vector_size"),
+                cells["term_id"].alias("term_ids"),
+                cells["tfidf"].alias("weights"),
+            )
+        )
 
     def unit_vectors(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` by a unit ``vector`` and a ``vector_key`` that copies share; the result is materialized."""
+        """Replace ``terms`` by a unit ``vector`` and a ``vector_key`` that copies share, and materialize the result.
+
+        Rows without a weighted term vanish. The corpus size and the text's length cancel out of a unit vector.
+        """
         cells = F.col("cells")
         columns = {
             "vector_key": digest(cells["term"].alias("terms"), cells["occurrences"].alias("occurrences")),
             "vector": vectors.unit_vector(cells["term"], F.transform(cells, lambda c: c["occurrences"] / c["df"])),
         }
-        return materialize(self.cells(rows).withColumns(columns).drop("cells"))
-
-    def _weighted(self, cells: Column) -> Column:
-        def weigh(cell: Column, total: Column) -> Column:
-            tf = cell["occurrences"] / total
-            known = [cell[name].alias(name) for name in self.vocabulary.columns]
-            return F.struct(*known, tf.alias("tf"), (tf * self.idf(cell["df"])).alias("tfidf"))
-
-        return F.aggregate(
-            cells["occurrences"],
-            F.lit(0),
-            lambda total, occurrences: total + occurrences,
-            lambda total: F.transform(cells, lambda cell: weigh(cell, total)),
-        )
+        rarest_first = sorted_structs("df", "term", "occurrences").alias("cells")
+        gathered = self._occurrences(rows).groupBy(*_identity(rows)).agg(rarest_first)
+        return materialize(gathered.withColumns(columns).drop("cells"))
+
+    def _occurrences(self, rows: DataFrame, keep_empty: bool = False) -> DataFrame:
+        unpack, how = (F.inline_outer, "left") if keep_empty else (F.inline, "inner")
+        counted = rows.select(*_identity(rows), unpack(vectors.term_counts(F.col("terms"))))
+        known = self.join_terms(counted, self.weighted_terms(), how)
+        return known.withColumn("occurrences", F.when(F.col("df").isNotNull(), F.col("occurrences")))
 
 
 def pooled_occurrences(sentences: DataFrame, key: str) -> DataFrame:
@@ -136,7 +127,7 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
 
     Such a text can be as long as the vocabulary, so its unit vector is never gathered into one row.
     Returns ``(key, vector_key)`` for the keys that have weights, and the cells of the distinct vectors
-    as ``(vector_key, length, term, place, weight)``, where ``place`` orders terms rarest first.
+    as ``(vector_key, length, term, band, weight)``, where ``band`` rises with the term's frequency.
     """
     pooled = materialize(pooled_occurrences(sentences, key))
     frequencies = pooled.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") > min_occurrence)
@@ -150,7 +141,12 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
             F.sqrt(F.sum(weight * weight)).alias("norm"),
         )
     )
+    band = vectors.band(F.col("df")).alias("band")
     distinct_cells = joins.lookup(cells, totals.dropDuplicates(["vector_key"]), [key]).select(
-        "vector_key", "length", "term", F.struct("df", "term").alias("place"), (weight / F.col("norm")).alias("weight")
+        "vector_key", "length", "term", band, (weight / F.col("norm")).alias("weight")
     )
     return totals.select(key, "vector_key"), materialize(distinct_cells)
+
+
+def _identity(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name != "terms"]

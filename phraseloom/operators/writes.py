@@ -42,13 +42,14 @@ def refused(judged: DataFrame) -> DataFrame:
 
 def last_writes(writes: DataFrame) -> DataFrame:
     """Per ``doc_key`` the ``written_at``, ``write_id`` and ``body`` of its last write."""
-    return writes.groupBy("doc_key").agg(F.max(F.struct(*WRITE_ORDER, "body")).alias("w")).select("doc_key", "w.*")
+    last = F.max(F.struct(*WRITE_ORDER, "body")).alias("last")
+    return writes.groupBy("doc_key").agg(last).select("doc_key", "last.*")
 
 
 def first_writes(writes: DataFrame) -> DataFrame:
-    """Per ``doc_key`` the ``written_at``, ``write_id`` and ``body`` of its first write, and its number of ``writes``."""
-    first = writes.groupBy("doc_key").agg(F.min(F.struct(*WRITE_ORDER, "body")).alias("w"), F.count("*").alias("writes"))
-    return first.select("doc_key", "w.*", "writes")
+    """Like :func:`last_writes` for each key's first write, with the key's number of ``writes``."""
+    first = F.min(F.struct(*WRITE_ORDER, "body")).alias("first")
+    return writes.groupBy("doc_key").agg(first, F.count("*").alias("writes")).select("doc_key", "first.*", "writes")
 
 
 def with_old_body(changes: DataFrame, entries: DataFrame) -> DataFrame:

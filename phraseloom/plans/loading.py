@@ -21,14 +21,15 @@ from phraseloom.sources.journal import Journal
 from phraseloom.sources.store import Store
 
 LEDGER_SCHEMA = (
-    "file_id bigint, uri string, modified_at timestamp, md5 string, action string, stored_file_id bigint, doc_key string"
+    "file_id bigint, uri string, modified_at timestamp, md5 string, "
+    "action string, stored_file_id bigint, doc_key string"
 )
 
 
 def validate_topics(files: DataFrame, output: Journal) -> DataFrame:
     """Tell which files can be parsed, as ``(file_id, uri, status, reason)``; the others go to ``rejected_files``."""
     checked = segmentation.check_topics(files)
-    output.commit("validate-topics", {"rejected_files": segmentation.unparsable(checked)})
+    output.replace("validate-topics", {"rejected_files": segmentation.unparsable(checked)})
     return checked.select("file_id", "uri", "status", "reason")
 
 

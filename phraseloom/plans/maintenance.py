@@ -11,7 +11,10 @@ from phraseloom.sources.store import Store
 
 
 def validate_documents(entries: DataFrame, output: Journal, strict: bool = False) -> DataFrame:
-    """``(doc_key, status, sentence_count)`` per entry. Broken ones go to ``rejected_documents``, or fail if ``strict``."""
+    """Check every entry against the document schema: ``(doc_key, status, sentence_count)``.
+
+    Broken entries are written as ``rejected_documents``; with ``strict``, the first one fails the job.
+    """
     judged = materialize(
         documents.decode_documents(entries, strict).select(
             "doc_key",
@@ -20,7 +23,8 @@ def validate_documents(entries: DataFrame, output: Journal, strict: bool = False
             F.array_size("sentences").alias("sentence_count"),
         )
     )
-    output.commit("validate-documents", {"rejected_documents": judged.where(documents.is_broken()).drop("sentence_count")})
+    rejected = judged.where(documents.is_broken()).drop("sentence_count")
+    output.replace("validate-documents", {"rejected_documents": rejected})
     return judged.drop("body")
 
 
@@ -56,7 +60,7 @@ def prune_similarity_lists(store: Store) -> DataFrame:
 
 
 def export_documents(corpus: DataFrame, folder: str) -> DataFrame:
-    """Write sentence rows to a new ``folder`` of JSON lines, one document each; returns ``(doc_id, sentence_count, body)``."""
+    """Write the corpus's documents to a new ``folder`` of JSON lines; returns ``(doc_id, sentence_count, body)``."""
     encoded = materialize(documents.encode_documents(corpus))
     encoded.select("body").write.text(folder)
     return encoded

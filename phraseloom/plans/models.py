@@ -28,7 +28,7 @@ def save_term_model(model: TermModel, folder: Journal, **companions: DataFrame)
         "sizes": single_row(folder.spark, _SIZES_SCHEMA, *sizes),
         **companions,
     }
-    folder.commit("fit", tables, whole=tables)
+    folder.replace("fit", tables)
 
 
 def load_term_model(folder: Journal) -> TermModel:
@@ -50,7 +50,7 @@ def load_matcher(folder: Journal) -> Matcher:
 
 def save_dictionary(terms: DataFrame, folder: Journal) -> None:
     """Start a saved dictionary from ``(term, term_id)``."""
-    folder.commit("dictionary", {"dictionary": terms.select("term", "term_id")}, whole=["dictionary"])
+    folder.replace("dictionary", {"dictionary": terms.select("term", "term_id")})
 
 
 def extend_dictionary(folder: Journal, requests: DataFrame) -> DataFrame:
@@ -69,10 +69,10 @@ def classify_guides(corpus: DataFrame, folder: Journal) -> DataFrame:
     topics = materialize(classification.split_topics(sentences))
     topic_terms = materialize(pooled_occurrences(sentences, "uri").select("uri", "term"))
     fitted = classification.GuideClassifier.fit(topics.where(F.col("split") == "train"), topic_terms)
-    saved = classification.GuideClassifier(**folder.commit("fit", vars(fitted), whole=vars(fitted)))
+    saved = classification.GuideClassifier(**folder.replace("fit", vars(fitted)))
     predictions = materialize(saved.predict(topics, topic_terms))
     results = {"predictions": predictions, "accuracy": classification.accuracy(predictions)}
-    return folder.commit("predict", results, whole=results)["predictions"]
+    return folder.replace("predict", results)["predictions"]
 
 
 def learn_latent_space(corpus: DataFrame, folder: Journal, dimensions: int = latent_space.DIMENSIONS) -> DataFrame:
@@ -80,10 +80,10 @@ def learn_latent_space(corpus: DataFrame, folder: Journal, dimensions: int = lat
     _, vectors = corpus_vectors(corpus)
     loadings = materialize(latent_space.fit_loadings(vectors, dimensions))
     tables = {"loadings": loadings, "dense_vectors": latent_space.project(vectors, loadings)}
-    return folder.commit("latent-space", tables, whole=tables)["loadings"]
+    return folder.replace("latent-space", tables)["loadings"]
 
 
 def compare_dense_columns(rows: DataFrame, output: Journal) -> DataFrame:
     """The column cosines of a dense matrix; its size and that of the result are written as the table ``shape``."""
-    shape = output.commit("dense-columns", {"shape": matrices.dense_shape(rows)}, whole=["shape"])["shape"].first()
+    shape = output.replace("dense-columns", {"shape": matrices.dense_shape(rows)})["shape"].first()
     return matrices.dense_column_cosines(rows, shape.matrix_columns)

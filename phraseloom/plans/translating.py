@@ -25,7 +25,7 @@ def apply_edits(corpus: DataFrame, edits: DataFrame, output: Journal) -> DataFra
     texts, rejected = translations.resolve_edits(corpus, edits)
     texts = materialize(texts)
     tables = {"sentences": translations.merge_texts(corpus, texts), "rejected_edits": rejected}
-    written = translations.language_texts(output.commit("apply-edits", tables, whole=tables)["sentences"])
+    written = translations.language_texts(output.replace("apply-edits", tables)["sentences"])
     counted = written.join(texts.drop("text"), ["sid", "lang"], "left")
     return counted.withColumn("edits_applied", or_zero("edits_applied"))
 
@@ -34,12 +34,12 @@ def carry_over(corpus: DataFrame, output: Journal, languages: Sequence[str] = TA
     """Write the corpus as ``sentences``, with the translations of older versions filled in; returns those."""
     carried = materialize(translations.carried_translations(corpus, languages))
     merged = translations.merge_texts(corpus, carried.withColumnRenamed("translation", "text"))
-    output.commit("carry-over", {"sentences": merged}, whole=["sentences"])
+    output.replace("carry-over", {"sentences": merged})
     return carried
 
 
 def align_topics(files: DataFrame, output: Journal) -> DataFrame:
-    """The sentence pairs of the files that break alike; the other translated files are written as ``unaligned_files``."""
+    """The sentence pairs of the files that break alike; the other translated files go to ``unaligned_files``."""
     pairs = alignment.pair_files(check_topics(files))
     unaligned = pairs.where(F.col("status") != "aligned").select(
         "file_id",
@@ -48,7 +48,7 @@ def align_topics(files: DataFrame, output: Journal) -> DataFrame:
         F.array_size("sentences").alias("source_sentences"),
         F.array_size("translations").alias("translated_sentences"),
     )
-    output.commit("align-topics", {"unaligned_files": unaligned}, whole=["unaligned_files"])
+    output.replace("align-topics", {"unaligned_files": unaligned})
     return alignment.aligned_sentences(pairs)
 
 

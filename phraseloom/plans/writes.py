@@ -34,7 +34,9 @@ def insert_absent_entries(store: Store, writes: DataFrame) -> DataFrame:
     firsts = materialize(_with_existed(ops.first_writes(ops.accepted(judged)), store))
     is_new = ~F.col("existed")
     outcome = firsts.select(
-        "doc_key", F.when(is_new, F.col("write_id")).alias("write_id"), (F.col("writes") - is_new.cast("int")).alias("refused")
+        "doc_key",
+        F.when(is_new, F.col("write_id")).alias("write_id"),
+        (F.col("writes") - is_new.cast("int")).alias("refused"),
     )
     return store.upsert("insert", firsts.where(is_new), inserts=outcome, rejected_writes=ops.refused(judged))["inserts"]
 
@@ -46,7 +48,8 @@ def save_json_entries(store: Store, writes: DataFrame) -> DataFrame:
     """
     is_container = F.col("shape").isin("object", "array")
     problem = F.coalesce("problem", F.when(~is_container, "not an object or array"))
-    judged = materialize(with_shape(ops.with_problem(writes, "set")).withColumn("problem", problem).drop("json", "shape"))
+    shaped = with_shape(ops.with_problem(writes, "set"))
+    judged = materialize(shaped.withColumn("problem", problem).drop("json", "shape"))
     winners = ops.last_writes(ops.accepted(judged))
     outcome = _with_existed(winners, store).select("doc_key", F.col("existed").alias("replaced"))
     written = store.upsert("save-json", winners, saved_keys=outcome, rejected_writes=ops.refused(judged))
@@ -109,7 +112,8 @@ def duplicate_documents(store: Store, requests: DataFrame) -> DataFrame:
     Returns ``(source_key, new_key, body)`` for all copies that this job has ever made, as read back.
     """
     schema = "source_key string, new_key string"
-    originals = select_documents(requested(store.entries(), requests)).select(F.col("doc_key").alias("source_key"), "body")
+    wanted = select_documents(requested(store.entries(), requests))
+    originals = wanted.select(F.col("doc_key").alias("source_key"), "body")
     originals = materialize(originals.join(store.read("duplicates", schema), "source_key", "left_anti"))
     copies = store.with_unused_keys(originals, "new_key", "source_key")
     store.upsert("duplicate", copies.withColumnRenamed("new_key", "doc_key"), duplicates=copies.drop("body"))

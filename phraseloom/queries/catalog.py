@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from difflib import get_close_matches
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,19 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every ready-made query by its name."""
-    return queries_of(topics, store, terms, similarity, translation, learning)
+    return public_functions(topics, store, terms, similarity, translation, learning)
 
 
-def queries_of(*modules: ModuleType) -> dict[str, Query]:
-    """The public functions that the modules define."""
+def find_query(name: str) -> Query:
+    """The query of this name; the error for an unknown one suggests the closest."""
+    queries = all_queries()
+    if name not in queries:
+        raise LookupError(f"No query is called {name}; try {', '.join(get_close_matches(name, queries, cutoff=0))}.")
+    return queries[name]
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
     return {
         name: function
         for module in modules

@@ -7,8 +7,15 @@ read, and to be compared with the Spark jobs in tests. ``${name}`` includes anot
 import re
 from importlib import resources
 
+_STATEMENTS = resources.files(__package__).joinpath("sql")
+
+
+def has_definition(name: str) -> bool:
+    """Whether SQL can state this query."""
+    return _STATEMENTS.joinpath(f"{name}.sql").is_file()
+
 
 def definition(name: str) -> str:
     """The complete statement for one query."""
-    text = resources.files(__package__).joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    text = _STATEMENTS.joinpath(f"{name}.sql").read_text(encoding="utf-8")
     return re.sub(r"\$\{(\w+)\}", lambda include: definition(include[1]), text)

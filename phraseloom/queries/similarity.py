@@ -1,9 +1,6 @@
 """Queries that compare sentences, topics or terms by the cosine of their TF-IDF vectors."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import digest
 from phraseloom.operators import estimates, families, matrices, similarity
@@ -25,8 +22,8 @@ def top_similar_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approximate_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nearly all of each sentence's five best partners, at a cost that is linear in the corpus."""
-    found = similarity.most_similar(inputs.sentence_vectors(spark, data_dir), "sid", search=estimates.champion_pairs)
+    """Nearly all of each sentence's five best partners, and all close ones, from a narrower search."""
+    found = estimates.nearly_most_similar(inputs.sentence_vectors(spark, data_dir), "sid")
     return found.select("sid", "similar_sid", "rank", "sim")
 
 
@@ -63,11 +60,7 @@ def match_new_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of distinct wordings above the threshold, with how many sentences each wording has."""
     corpus = with_source_text(inputs.corpus(spark, data_dir)).withColumn("wording", digest("text"))
-    wordings = similarity.distinct_vectors(corpus_vectors(corpus, keep=["wording"])[1], by="wording")
-    links = similarity.vector_links(wordings, similarity.DEFAULTS.threshold).where(F.col("query") < F.col("target"))
-    return links.select("query", "target", "sim", "query_copies", "target_copies").toDF(
-        "i", "j", "sim", "copies_i", "copies_j"
-    )
+    return similarity.similar_wordings(corpus_vectors(corpus, keep=["wording"])[1], "wording")
 
 
 def document_sentence_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +76,7 @@ def similarity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most similar topics for each topic, comparing the whole text of their newest versions."""
     topics, cells = topic_vectors(inputs.corpus(spark, data_dir))
-    return similarity.most_similar(topics, "uri", search=partial(similarity.pairs_from_cells, cells=cells))
+    return similarity.most_similar(topics, "uri", cells=cells)
 
 
 def similar_sentence_groups(spark: SparkSession, data_dir: str) -> DataFrame:

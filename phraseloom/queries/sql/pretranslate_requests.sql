@@ -1,6 +1,7 @@
 WITH requests AS (SELECT DISTINCT * FROM match_requests),
 candidates AS (
-    SELECT request_id, 'exact' AS match_kind, sid, 1::DOUBLE AS sim FROM requests JOIN corpus_sentences ON text = txt['en']
+    SELECT request_id, 'exact' AS match_kind, sid, 1::DOUBLE AS sim
+    FROM requests JOIN corpus_sentences ON text = txt['en']
     UNION ALL
     SELECT request_id, 'fuzzy', sid, sim FROM (${request_similarities})
 ), chosen AS (

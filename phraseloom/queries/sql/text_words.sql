@@ -6,7 +6,9 @@ WITH found AS (
     ) AS words
     FROM texts
 ), lowered AS (
-    SELECT id, [regexp_replace(lower(w), '[''’]s$', '') FOR w IN words IF length(w) <= 255 AND trim(w, '_') <> ''] AS words
+    SELECT id, [
+        regexp_replace(lower(w), '[''’]s$', '') FOR w IN words IF length(w) <= 255 AND trim(w, '_') <> ''
+    ] AS words
     FROM found
 )
 SELECT id, [w FOR w IN words IF w NOT IN (

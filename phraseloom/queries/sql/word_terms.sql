@@ -49,13 +49,15 @@ WITH marked AS (
     )
 ), step_5a AS (
     SELECT word, CASE
-        WHEN regexp_full_match(w, '.*[aeiouy][^aeiouy].*e') AND NOT regexp_full_match(w, '[^aeiouy]+[aeiouy][^aeiouywxY]e')
+        WHEN regexp_full_match(w, '.*[aeiouy][^aeiouy].*e')
+            AND NOT regexp_full_match(w, '[^aeiouy]+[aeiouy][^aeiouywxY]e')
         THEN left(w, -1) ELSE w END AS w
     FROM step_4
 ), stems AS (
     SELECT word, CASE
         WHEN length(word) <= 2 THEN word
-        WHEN ends_with(w, 'll') AND regexp_full_match(w, '(.*[aeiouy][^aeiouy]){2}.*') THEN replace(left(w, -1), 'Y', 'y')
+        WHEN ends_with(w, 'll') AND regexp_full_match(w, '(.*[aeiouy][^aeiouy]){2}.*')
+            THEN replace(left(w, -1), 'Y', 'y')
         ELSE replace(w, 'Y', 'y') END AS term
     FROM step_5a
 ), term_lists AS (

@@ -103,6 +103,12 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_reports.postings(sentences, TermModel.fit(sentences).numbered())
 
 
+def term_posting_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transposed matrix in rows of bounded size, for corpora in which one term's sentences outgrow a row."""
+    sentences = inputs.analysed_sentences(spark, data_dir)
+    return term_reports.posting_runs(sentences, TermModel.fit(sentences).numbered())
+
+
 def corpus_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the corpus, the dictionary and the matrix, for sizing a similarity run."""
     sentences = inputs.analysed_sentences(spark, data_dir)

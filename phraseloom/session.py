@@ -6,14 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Settings that a running session can still take.
+TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Text costs far more time per byte than Spark assumes, so even small partitions are worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+}
 SETTINGS = {
+    **TUNING,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs have many stages: keep their generated code, and don't record where each column was built.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,6 +29,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("phraseloom").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give a session that was built elsewhere those ``TUNING`` settings that its owner left open."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -50,10 +65,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Make sure that every core gets a share of a scan or a materialized frame before costly per-row work.
 
-    Without ``keys`` a large input is left as it is. With them, it is partitioned by these columns.
+    With ``keys``, the rows are partitioned by these columns. Otherwise an input with more partitions
+    than there are cores is left as it is. A smaller one is shuffled even if it seems to have a split
+    for each core, because a Parquet row group is read whole by just one of its splits.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     partitions = rows.rdd.getNumPartitions()
-    if keys or partitions < cores:
+    if keys or partitions <= cores:
         return rows.repartition(max(cores, partitions), *keys)
     return rows

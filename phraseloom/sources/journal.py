@@ -6,6 +6,7 @@ before it. Nothing is renamed, overwritten or removed, which also suits object s
 takes one writing job at a time.
 """
 
+import re
 import uuid
 from collections.abc import Collection, Mapping
 
@@ -44,7 +45,11 @@ class Journal:
             raise RuntimeError(f"Another job wrote to {self.path} in the meantime; run this one again.")
         self._files.create(self._hadoop_path(f"{self.path}/{commit}{_DONE}"), False).close()
         self.commits.append(commit)
-        return {name: self.spark.read.schema(rows.schema).parquet(folders[name]) for name, rows in tables.items()}
+        return {name: self._scan([folders[name]], rows.schema.toDDL()) for name, rows in tables.items()}
+
+    def replace(self, job: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """:meth:`commit` tables that take the place of their earlier versions, so that a rerun adds no rows."""
+        return self.commit(job, tables, whole=tables)
 
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         """All committed rows of a table. Given its ``schema``, one that was never written is empty."""
@@ -53,7 +58,7 @@ class Journal:
             return self._scan(folders, schema)
         if not folders:
             raise FileNotFoundError(f"{self.path} holds no table {name}")
-        return self.spark.read.parquet(*folders).drop("_commit")
+        return self.spark.read.parquet(*map(_literal, folders)).drop("_commit")
 
     def current(self, name: str, schema: str, key: str) -> DataFrame:
         """The newest row per key of a table to which each commit writes a key at most once.
@@ -69,7 +74,9 @@ class Journal:
         return oldest.join(changes, key, "left_anti").unionByName(newest.drop("_commit"))
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(_literal, folders))
 
     def _folders(self, name: str) -> list[str]:
         """The table's folders from its last whole version on, oldest first."""
@@ -85,5 +92,10 @@ class Journal:
         return sorted(path.getName().removesuffix(_DONE) for path in self._matching(f"*{_DONE}"))
 
     def _matching(self, pattern: str) -> list:
-        statuses = self._files.globStatus(self._hadoop_path(f"{self.path}/{pattern}"))
+        statuses = self._files.globStatus(self._hadoop_path(f"{_literal(self.path)}/{pattern}"))
         return [status.getPath() for status in statuses or []]
+
+
+def _literal(path: str) -> str:
+    """The glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)

@@ -4,6 +4,8 @@ Jobs write only the entries they change, together with their reports and quarant
 of a write follows the batch and not the store.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,14 @@ class Store(Journal):
         """The entry under one key: one row or none. The filter reaches the Parquet scans."""
         return self.entries().where(F.col("doc_key") == key)
 
-    def upsert(self, job: str, entries: DataFrame, **reports: DataFrame) -> dict[str, DataFrame]:
+    def upsert(
+        self, job: str, entries: DataFrame, whole: Collection[str] = (), **reports: DataFrame
+    ) -> dict[str, DataFrame]:
         """Insert or replace ``entries``, which hold each key once; a null body deletes its key.
 
-        ``reports`` are further tables of the same commit. Returns everything as read back.
+        ``reports`` are further tables of the same :meth:`commit`. Returns everything as read back.
         """
-        return self.commit(job, {ENTRIES: entries.select("doc_key", "body"), **reports})
+        return self.commit(job, {ENTRIES: entries.select("doc_key", "body"), **reports}, whole)
 
     def compact(self) -> None:
         """Merge all changes into one table sorted by key, which makes reading cheap again."""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from phraseloom.session import tuned
+
 
 @dataclass(frozen=True)
 class Table:
@@ -15,8 +17,8 @@ class Table:
     schema: str
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table as it lies in ``data_dir``."""
-        return self.read_path(spark, f"{data_dir}/{self.name}.parquet")
+        """The table as it lies in ``data_dir``, on the session :func:`~phraseloom.session.tuned` for the queries."""
+        return self.read_path(tuned(spark), f"{data_dir}/{self.name}.parquet")
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """A Parquet file or folder with this table's schema."""

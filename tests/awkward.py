@@ -6,12 +6,9 @@ Everything here is made up for the tests, the damaged XML and JSON on purpose.
 import json
 import random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tests.support import TABLES, at
+from tests.support import TABLES, arrow_table, at
 
 BOM = "\N{BYTE ORDER MARK}"
 NO_BREAK = "\N{NO-BREAK SPACE}"
@@ -20,6 +17,7 @@ BEYOND_BASIC_PLANE = "\N{MATHEMATICAL BOLD CAPITAL A}"
 
 COMMON_WORDS = "server servers node running policies the cluster's backup restored indexing of user relational".split()
 RARE_WORDS = [first + second + "k" for first in ("ba", "do", "fi", "gu", "le") for second in ("ma", "no", "pi", "ru")]
+STOCK_TRANSLATIONS = [None, "", " ", "Eins zwei", "Auf <uicontrol>Anwenden</uicontrol> ."]
 ODD_TEXTS = [
     "",
     " ",
@@ -172,7 +170,8 @@ def as_log(rng, rows):
 
 def topic_files(rng):
     contents = [topic(rng) for _ in range(60)]
-    uris = [f"/docs/{lang}/p/{name}.dita" for lang in ("en", "de", "EN") for name in "abcdef"] + ["/docs/en", "sentenceId"]
+    uris = [f"/docs/{lang}/p/{name}.dita" for lang in ("en", "de", "EN") for name in "abcdef"]
+    uris += ["/docs/en", "sentenceId"]
     rows = [(rng.choice(uris), at(rng.randint(0, 9)), c) for c in [*contents, *MALFORMED_TOPICS, None, "", BOM + " \n"]]
     rows += [("/docs/en/hot.dita", at(rng.randint(0, 20)), rng.choice([*contents[:2], "<a>"])) for _ in range(30)]
     greeting = '<topic xml:lang="en"><p>Click <uicontrol>Apply</uicontrol>. Bye.</p></topic>'
@@ -186,7 +185,7 @@ def corpus_sentences(rng):
         uri = "/docs/en/hot.dita" if doc_id % 3 == 0 else f"/docs/en/{doc_id % 25 + (rng.random() < 0.03)}.dita"
         texts = {"en": sentence(rng)} if rng.random() < 0.92 else rng.choice([{}, {"en": None}, {"EN": "Server node."}])
         for lang in rng.sample(["ja", "de", "fr"], rng.randint(0, 2)):
-            texts[lang] = rng.choice([None, "", " ", "Eins zwei", "Auf <uicontrol>Anwenden</uicontrol> .", sentence(rng)])
+            texts[lang] = rng.choice([*STOCK_TRANSLATIONS, sentence(rng)])
         guide, loaded_at = rng.choice([None, "api", "admin"]), at(rng.uniform(-3e6, 2e7))
         rows.append((sid, doc_id, uri, rng.randint(0, 3), texts if sid % 40 else None, guide, loaded_at))
     return rows
@@ -202,7 +201,8 @@ def document(rng):
         for place in range(rng.randint(0, 7))
     ]
     head = {"uri": f"/docs/é/{rng.randint(0, 25)}", "title": "t", "sentences": sentences, "_type": "document"}
-    return json.dumps({**head, "_createdAt": 1, "_updatedAt": rng.choice([-(2**63), 1, 2])}, ensure_ascii=rng.random() < 0.5)
+    times = {"_createdAt": 1, "_updatedAt": rng.choice([-(2**63), 1, 2])}
+    return json.dumps(head | times, ensure_ascii=rng.random() < 0.5)
 
 
 def similarity_list(rng):
@@ -225,6 +225,7 @@ def store_writes(rng, keys):
     keys = [None, *[*COUNTERS, "counter::new"] * 8, *rng.sample(keys, 40), *(f"new::{number}" for number in range(25))]
     rows = [("counter::2", "incr", None, amount, at(-9 + step)) for step, amount in enumerate([5, 5, -20])]
     rows += [("counter::full", "incr", None, amount, at(step)) for step, amount in enumerate([10**18 - 1, 1, -5, 2])]
+    rows += [(None, op, "1", 1, at(0)) for op in ("set", "add", "incr")]
     for _ in range(400):
         op = rng.choice(["incr"] * 8 + ["set"] * 3 + ["add"] * 3 + ["SET", None])
         body = rng.choice([None, "12", "-0", rng.choice(ODD_BODIES), document(rng)])
@@ -276,7 +277,5 @@ def awkward_tables(seed=1):
 def write_tables(folder, rows_by_table):
     """Write all input tables; one that isn't given is empty. Needs a running Spark session."""
     for table in TABLES:
-        schema = to_arrow_schema(StructType.fromDDL(table.schema))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in rows_by_table.get(table.name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{table.name}.parquet")
+        pq.write_table(arrow_table(table.schema, rows_by_table.get(table.name, [])), f"{folder}/{table.name}.parquet")
     return str(folder)

@@ -10,14 +10,21 @@ from tests.awkward import awkward_tables, write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in which even a few rows are spread over several tasks, and whose time zone isn't UTC."""
+    """A session that spreads even a few rows over several tasks, retries a failed one, and refuses cross joins.
+
+    Its time zone isn't UTC, and its JVM is set up for short runs.
+    """
     session = build_session(
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.crossJoin.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
         }

@@ -2,6 +2,7 @@
 
 import json
 import re
+from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 from tests.plain import text
@@ -118,3 +119,14 @@ def replay(store, writes):
         if key is not None and body is not None:
             store[key], last_ids[key] = body, write.write_id
     return store, last_ids
+
+
+def document_body(rows):
+    """The JSON text of the document that has these corpus rows, in this order."""
+    uri = min(row.uri for row in rows)
+    times = [(row.loaded_at - datetime.fromtimestamp(0, UTC)) // timedelta(milliseconds=1) for row in rows]
+    texts = ({lang: text for lang, text in sorted((row.txt or {}).items()) if text is not None} for row in rows)
+    sentences = [{"pos": row.pos, "id": row.sid, "txt": txt} for row, txt in zip(rows, texts)]
+    document = {"uri": uri, "title": uri, "sentences": sentences, "_type": "document"}
+    document |= {"_createdAt": min(times), "_updatedAt": max(times)}
+    return json.dumps(document, ensure_ascii=False, separators=(",", ":")).replace("\\u001f", "\\u001F")

@@ -7,6 +7,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from phraseloom.sources import tables
 
@@ -19,6 +21,17 @@ def at(seconds):
     return datetime(2024, 1, 1, tzinfo=UTC) + timedelta(seconds=seconds)
 
 
+def arrow_table(schema, rows):
+    """Tuples as an Arrow table with a Spark schema. Needs a running Spark session."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark, schema, rows):
+    """Tuples as a DataFrame that lives in the JVM."""
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
 def records(data_dir, name):
     """A table's rows as objects, ordered by the first column, without the copies that logs have."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")

@@ -11,7 +11,7 @@ from tests.plain import text
 from tests.support import english_texts, records, run_sql, tuples
 
 
-def test_champion_search_finds_nearly_all_partners(spark, data_dir):
+def test_narrow_search_finds_nearly_all_partners(spark, data_dir):
     partners = text.text_similarities(english_texts(data_dir))
     found = defaultdict(list)
     for row in similarity.approximate_top_similar(spark, data_dir).orderBy("rank").collect():

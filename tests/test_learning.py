@@ -5,8 +5,8 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from phraseloom.operators.matching import corpus_vectors
 from phraseloom.operators.latent_space import fit_loadings
+from phraseloom.operators.matching import corpus_vectors
 from phraseloom.plans import models
 from phraseloom.queries import learning
 from phraseloom.queries.definitions import definition
@@ -90,7 +90,8 @@ def test_latent_directions_capture_most_of_the_possible_energy(spark, data_dir,
 
 
 def test_latent_directions_stay_orthonormal_beyond_the_rank(spark):
-    corpus = spark.createDataFrame([(sid, {"en": "red green blue cyan"}) for sid in range(5)], "sid long, txt map<string,string>")
+    copies = [(sid, {"en": "red green blue cyan"}) for sid in range(5)]
+    corpus = spark.createDataFrame(copies, "sid long, txt map<string,string>")
     directions = np.array([row.loadings for row in fit_loadings(corpus_vectors(corpus)[1]).collect()])
     np.testing.assert_allclose(directions.T @ directions, np.eye(4), atol=1e-6)
     np.testing.assert_allclose(np.abs(directions[:, 0]), 0.5)

@@ -169,7 +169,8 @@ def test_partners_among_current_versions_come_from_other_topics(spark, data_dir,
     rows = {sid: row for sid, row in plain.usable_rows(store).items() if row.doc_key in latest}
     partners = text.text_similarities({sid: row.text for sid, row in rows.items()})
     apart = {sid: [p for p in found if rows[p[0]].uri != rows[sid].uri] for sid, found in partners.items()}
-    expected = [(sid, rank, rows[sid].uri, other, rows[other].uri, sim) for sid, rank, other, sim in text.top_rows(apart)]
+    best = text.top_rows(apart)
+    expected = [(sid, rank, rows[sid].uri, other, rows[other].uri, sim) for sid, rank, other, sim in best]
     assert_same_rows(similarity.current_similar_sentences(spark, data_dir), expected)
 
 

@@ -24,7 +24,7 @@ def parsable(files):
 
 @pytest.fixture
 def sentences(parsable):
-    return [(file, n, *sentence) for file in parsable for n, sentence in enumerate(topics.parse(file.content).sentences)]
+    return [(file, n, *found) for file in parsable for n, found in enumerate(topics.parse(file.content).sentences)]
 
 
 def by_age(files):

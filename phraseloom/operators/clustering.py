@@ -8,9 +8,7 @@ Only some of the vectors may move in each pass, or two similar ones would trade
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.functions.columns import or_zero
-from phraseloom.operators.joins import lookup
-from phraseloom.session import materialize
+from phraseloom.operators.joins import lookup, lookup_table
 
 CLUSTERS = 20
 PASSES = 4
@@ -24,12 +22,12 @@ def cluster_vectors(members: DataFrame, cells: DataFrame, clusters: int = CLUSTE
     The arguments are the two results of ``weighting.pooled_vectors``. The same input gives the same clusters.
     """
     copies = members.groupBy("vector_key").agg(F.count("*").alias("copies"))
-    assignment = materialize(_first_assignment(cells, clusters).join(copies, "vector_key"))
+    assignment = lookup_table(_first_assignment(cells, clusters).join(copies, "vector_key"))
     for number in range(passes):
         compared, lengths = _compare_with_centres(cells, assignment, clusters)
         may_move = F.pmod(F.xxhash64("vector_key", F.lit(number // 2)), F.lit(2)) == number % 2
         cluster = F.when(may_move, _closest_cluster(lengths)).otherwise(F.col("cluster_id"))
-        assignment = materialize(compared.select("vector_key", cluster.alias("cluster_id"), "copies"))
+        assignment = lookup_table(compared.select("vector_key", cluster.alias("cluster_id"), "copies"))
     compared, lengths = _compare_with_centres(cells, assignment, clusters)
     own = F.col("cluster_id")
     scored = compared.select("vector_key", own, (F.col("dots")[own] / lengths[own]).alias("centre_sim"))
@@ -46,12 +44,15 @@ def _first_assignment(cells: DataFrame, clusters: int) -> DataFrame:
 
 def _compare_with_centres(cells: DataFrame, assignment: DataFrame, clusters: int) -> tuple[DataFrame, Column]:
     """The assignment with each vector's ``dots`` with the sums of all clusters, and the lengths of these sums."""
-    each = range(clusters)
+
+    def per_cluster(aggregate: str) -> Column:
+        return F.expr(f"array({', '.join(aggregate.format(cluster) for cluster in range(clusters))})")
+
     placed = lookup(cells, assignment, ["vector_key"])
-    sums = (or_zero(F.sum(F.when(F.col("cluster_id") == c, F.col("copies") * F.col("weight")))) for c in each)
-    centres = materialize(placed.groupBy("term").agg(F.array(*sums).alias("sums")))
-    lengths = centres.agg(F.array(*(F.sqrt(or_zero(F.sum(F.col("sums")[c] ** 2))) for c in each))).first()[0]
-    dots = F.array(*(F.sum(F.col("weight") * F.col("sums")[c]) for c in each))
+    sums = per_cluster("sum(if(cluster_id = {}, copies * weight, 0))")
+    centres = lookup_table(placed.groupBy("term").agg(sums.alias("sums")))
+    lengths = centres.agg(per_cluster("sqrt(coalesce(sum(pow(sums[{}], 2)), 0))")).first()[0]
+    dots = per_cluster("sum(weight * sums[{}])")
     compared = lookup(cells, centres, ["term"]).groupBy("vector_key").agg(dots.alias("dots"))
     return compared.join(assignment, "vector_key"), F.lit(lengths)
 

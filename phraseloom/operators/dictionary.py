@@ -3,11 +3,19 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.functions.columns import or_zero
+from phraseloom.functions import analysis
+from phraseloom.functions.columns import computed_once, or_zero
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.ordering import number_rows
 
 
+def sorted_dictionary(texts: DataFrame) -> DataFrame:
+    """The terms of ``text``, numbered from 0 in code point order. Each distinct word is stemmed only once."""
+    words = texts.select(F.explode(analysis.words(F.col("text"))).alias("word")).distinct()
+    terms = words.select(computed_once(analysis.term_of_word(F.col("word"))).alias("term")).dropna().distinct()
+    return number_rows(terms, "term_id", ["term"])[0]
+
+
 def ordered_dictionary(lines: DataFrame, order: str) -> DataFrame:
     """Number the non-null ``term`` values in the order of a column: ``(term, term_id, line_count)``.
 

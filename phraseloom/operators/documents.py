@@ -17,6 +17,7 @@ from phraseloom.operators.ordering import ordered_lists
 
 DOCUMENT_TYPE = "document"
 SENTENCE_COUNTER = "sentenceId"
+_SENTENCES = "sentences array<struct<pos:int,id:bigint,txt:map<string,string>>>"
 
 
 def document_body(uri: Column, sentences: Column, created_ms: Column, updated_ms: Column) -> Column:
@@ -33,6 +34,11 @@ def document_body(uri: Column, sentences: Column, created_ms: Column, updated_ms
     )
 
 
+def body_sentences(body: Column) -> Column:
+    """The ``sentences`` of a :func:`document_body`. Bodies of other origin need :func:`decode_documents`."""
+    return F.from_json(body, _SENTENCES, {"mode": "FAILFAST"})["sentences"]
+
+
 def encode_documents(corpus: DataFrame) -> DataFrame:
     """Nest sentence rows into ``(doc_id, sentence_count, body)``; the times span the rows' ``loaded_at``."""
     rows = corpus.select(

@@ -10,12 +10,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, NumericType, StructField
 
-from phraseloom.functions.columns import or_empty
+from phraseloom.functions.columns import or_empty, or_zero
 from phraseloom.session import materialize
 
 # Tables of a term and a few numbers are broadcast up to this many rows, after counting them.
 BROADCAST_ROWS = 500_000
+# Tables whose rows vary in size are broadcast up to this many bytes, after measuring them.
+BROADCAST_BYTES = 48 * 2**20
 # One tile holds about this many rows of each side.
 TILE_SIDE = 512
 
@@ -32,6 +35,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys], how).drop(*theirs.values())
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize and measure a table for :func:`lookup`. A small one is broadcast, so the other side stays in place.
+
+    Its columns may be numbers, strings, binaries and arrays of numbers.
+    """
+    table = materialize(rows)
+    size = table.agg(or_zero(F.sum(sum(map(_bytes_of, table.schema))))).first()[0]
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join for keys that are frequent on both sides, with bounded work per tile. Reads its inputs twice."""
     ids = left.select(*keys, left_id).unionByName(right.select(*keys, right_id), allowMissingColumns=True)
@@ -91,6 +104,12 @@ def _size_grids(ids: DataFrame, keys: Sequence[str], left_id: str, right_id: str
     return with_grid
 
 
+def _bytes_of(field: StructField) -> Column:
+    if isinstance(field.dataType, NumericType):
+        return F.lit(8)
+    return 16 + or_zero(8 * F.size(field.name) if isinstance(field.dataType, ArrayType) else F.octet_length(field.name))
+
+
 def _one_of(count: str, row_id: str) -> Column:
     return F.when(F.col(row_id).isNotNull(), F.pmod(F.xxhash64(row_id), F.col(count)))
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.similarity import distinct_vectors
 from phraseloom.session import materialize
 
@@ -34,7 +34,7 @@ def fit_loadings(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     cells = materialize(rows.select("sid", "term", (F.sqrt("copies") * F.col("weight")).alias("weight")))
     energies = materialize(cells.groupBy("term").agg(F.sum(F.col("weight") ** 2).alias("energy")))
     width = min(dimensions + EXTRA_DIMENSIONS, energies.count())
-    basis = energies.select("term", _random_start(width).alias("values"))
+    basis = lookup_table(energies.select("term", _random_start(width).alias("values")))
     if width == 0:
         return basis.withColumnRenamed("values", "loadings")
 
@@ -50,7 +50,7 @@ def fit_loadings(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         # Go on from the images of the directions; one that the matrix maps to nothing stays as it is.
         is_alive = strengths > 1e-9 * strengths[0]
         step = np.vstack([directions * ~is_alive, directions * is_alive / np.where(is_alive, strengths, 1.0)])
-        basis = materialize(both.select("term", _times(F.col("values"), step).alias("values")))
+        basis = lookup_table(both.select("term", _times(F.col("values"), step).alias("values")))
     return both.select("term", _times(F.slice("values", 1, width), directions[:, :dimensions]).alias("loadings"))
 
 
@@ -58,7 +58,8 @@ def project(vectors: DataFrame, loadings: DataFrame) -> DataFrame:
     """Each sentence's ``coordinates`` along the directions of :func:`fit_loadings`."""
     width = loadings.agg(F.max(F.size("loadings"))).first()[0] or 1
     cells = vectors.select("sid", F.explode("vector").alias("term", "weight"))
-    return _multiply(cells, loadings.toDF("term", "values"), "term", "sid", width).toDF("sid", "coordinates")
+    directions = lookup_table(loadings.toDF("term", "values"))
+    return _multiply(cells, directions, "term", "sid", width).toDF("sid", "coordinates")
 
 
 def _random_start(width: int) -> Column:

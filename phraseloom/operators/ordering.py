@@ -38,12 +38,12 @@ def number_rows(
     Returns the rows and the next free number.
     """
     width = F.lit(1) if width is None else width
-    sliced = _in_slices(rows, order)
-    totals = dict(sliced.groupBy("_slice").agg(F.sum(width)).collect())
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    counted = materialize(_in_slices(rows, order).withColumn("_taken", F.sum(width).over(so_far)))
+    totals = dict(counted.groupBy("_slice").agg(F.max("_taken")).collect())
     firsts = list(accumulate((totals.get(part, 0) for part in range(max(totals, default=0) + 1)), initial=start))
     first_of_slice = F.from_json(F.lit(str(firsts)), "array<bigint>")[F.col("_slice")]
-    earlier = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return sliced.withColumn(name, first_of_slice + or_zero(F.sum(width).over(earlier))).drop("_slice"), firsts[-1]
+    return counted.withColumn(name, first_of_slice + F.col("_taken") - width).drop("_slice", "_taken"), firsts[-1]
 
 
 def sum_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -59,25 +59,19 @@ def max_before(rows: DataFrame, name: str, value: Column, keys: Sequence[str], o
     return _scan(rows, name, value, keys, order, F.max, F.greatest)
 
 
-def ordered_runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Gather each key's rows into sorted arrays of structs, one per slice: ``(keys, run_no, run)``."""
-    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
-    sliced = _in_slices(rows, [*keys, *order])
-    return sliced.groupBy(*keys, F.col("_slice").alias("run_no")).agg(sorted_structs(*fields).alias("run"))
-
-
 def ordered_lists(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Gather each key's rows into one sorted array, for results that are defined as such a list.
+    """Gather each key's rows into one sorted array of structs, for results that are defined as such a list.
 
     A long list is sorted and packed by many tasks; only joining the finished runs falls to one.
     """
-    whole = F.flatten(sorted_structs("run_no", "run")["run"])
-    return ordered_runs(rows, keys, order).groupBy(*keys).agg(whole.alias(name))
+    fields = [*order, *(name for name in rows.columns if name not in (*keys, *order))]
+    runs = _in_slices(rows, [*keys, *order]).groupBy(*keys, "_slice").agg(sorted_structs(*fields).alias("run"))
+    return runs.groupBy(*keys).agg(F.flatten(sorted_structs("_slice", "run")["run"]).alias(name))
 
 
 def _in_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Label rows with their range of ``order``. Range bounds come from a sample, so the result is frozen."""
-    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    """Label rows with their range of ``order``. The bounds come from a sample, so labels hold for one action only."""
+    return rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
 
 
 def _scan(
@@ -89,18 +83,20 @@ def _scan(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    sliced = _in_slices(rows, [*keys, *order])
-    earlier_rows = Window.partitionBy("_slice", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy(*keys, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the first key of a slice can have begun earlier, so this holds at most one row per slice.
+    scanned = materialize(_in_slices(rows, [*keys, *order]).withColumn("_local", aggregate(value).over(earlier_rows)))
+    # Only the last key of a slice can go on, and only as the first key of later ones: two rows per slice say it all.
+    row = F.struct(*keys, *order, combine(F.col("_local"), value).alias("_total"))
+    total_at_end = aggregate(F.when(F.col("_is_end"), F.col("_row._total")))
     carried = (
-        sliced.groupBy("_slice", *keys)
-        .agg(aggregate(value).alias("_total"))
-        .select("_slice", *keys, aggregate(F.col("_total")).over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    return (
-        sliced.withColumn("_local", aggregate(value).over(earlier_rows))
-        .join(F.broadcast(carried), ["_slice", *keys], "left")
-        .select(*rows.columns, combine(F.col("_carried"), F.col("_local")).alias(name))
+        scanned.groupBy("_slice")
+        .agg(F.create_map(F.lit(False), F.min(row), F.lit(True), F.max(row)).alias("_edges"))
+        .select("_slice", F.explode("_edges").alias("_is_end", "_row"))
+        .withColumns({key: F.col("_row")[key] for key in keys})
+        .repartition(*keys)
+        .groupBy(*keys, "_slice")
+        .agg(aggregate(total_at_end).over(earlier_slices).alias("_carried"))
     )
+    joined = scanned.join(F.broadcast(carried), [*keys, "_slice"], "left")
+    return joined.select(*rows.columns, combine(F.col("_carried"), F.col("_local")).alias(name))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from phraseloom.functions import vectors
 from phraseloom.functions.columns import or_zero
-from phraseloom.operators.joins import in_tiles, lookup, tiled_join
+from phraseloom.operators.joins import in_tiles, lookup, lookup_table, tiled_join
 from phraseloom.operators.ordering import top_k
 from phraseloom.operators.scoring import match_of, score_tiles
 from phraseloom.session import materialize
@@ -39,7 +39,7 @@ class Search:
         complete_above: If set, only matches above this higher bar are sure to be found, which is cheaper.
         cells: The vectors as ``(vector_key, length, term, band, weight)``, if the rows have no ``vector``.
 
-    The rows are read several times, so they should be materialized.
+    The rows must be :meth:`indexed`. They are read several times, so they should be materialized after that.
     """
 
     threshold: float
@@ -53,6 +53,13 @@ class Search:
         """The columns that tell queries apart."""
         return ["query", *self.scope, *([self.apart_by] if self.apart_by else [])]
 
+    def indexed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``leading_terms`` of each ``vector``."""
+        if self.cells is not None:
+            return rows
+        least_energy = (self.complete_above or self.threshold) ** 2 - _SLACK
+        return rows.withColumn("leading_terms", vectors.leading_terms(F.col("vector"), least_energy))
+
     def pairs(self, rows: DataFrame) -> DataFrame:
         """Every match once, as the :attr:`owner` columns, ``target`` and ``sim``."""
         return self._partial_lists(rows, limit=None).select(*self.owner, F.inline("matches")).drop("distance")
@@ -70,30 +77,23 @@ class Search:
         lists = self._score_carried(rows.where(~is_long), limit)
         if rows.where(is_long).count() == 0:
             return lists
-        with_long = self._join_cells(rows.drop("vector"), _as_cells(rows), limit, longer_than=MAX_CARRIED_TERMS)
-        return lists.unionByName(with_long)
+        ids, cells = rows.drop("vector", "leading_terms"), _cells_near(rows, is_long)
+        return lists.unionByName(self._join_cells(ids, cells, limit, longer_than=MAX_CARRIED_TERMS))
 
     def _score_carried(self, rows: DataFrame, limit: int | None) -> DataFrame:
-        least_energy = (self.complete_above or self.threshold) ** 2 - _SLACK
-        leading = F.posexplode(vectors.leading_terms(F.col("vector"), least_energy)).alias("place", "term")
+        leading = F.posexplode("leading_terms").alias("place", "term")
         keys = ["term", *self.scope]
         postings = in_tiles(rows.select(*self.owner, "target", "vector", leading), keys, "query", "target")
         return score_tiles(postings, [*keys, "tile"], self.owner, self.threshold, limit, self.apart_by)
 
     def _join_cells(self, rows: DataFrame, cells: DataFrame, limit: int | None, longer_than: int) -> DataFrame:
-        """The matches in which a vector is ``longer_than`` so many terms. A candidate costs its shorter vector."""
-
-        def weights(side: str) -> DataFrame:
-            return cells.select("vector_key", "term", "weight").toDF(side, "term", f"{side}_weight")
-
-        pairs = (
-            self._candidates(rows, cells, longer_than)
-            .join(weights("shorter"), "shorter")
-            .join(weights("longer"), ["longer", "term"])
-            .groupBy(*self.owner, "target")
-            .agg(vectors.as_similarity(F.sum(F.col("shorter_weight") * F.col("longer_weight"))).alias("sim"))
-            .where(F.col("sim") > self.threshold)
-        )
+        """The matches in which at least one of the vectors is ``longer_than`` so many terms."""
+        candidates = materialize(self._candidates(rows, cells, longer_than))
+        is_copy = F.col("shorter") == F.col("longer")
+        vector_pairs = candidates.where(~is_copy).select("shorter", "longer").distinct()
+        scored = lookup(candidates, _cosines(vector_pairs, cells), ["shorter", "longer"], "left")
+        pairs = scored.withColumn("sim", F.when(is_copy, 1.0).otherwise(F.col("sim")))
+        pairs = pairs.where(F.col("sim") > self.threshold)
         if limit is not None:
             pairs = top_k(pairs, self.owner, [F.desc("sim"), "target"], limit)
         return pairs.select(*self.owner, F.array(match_of(F.col("target"), F.col("sim"))).alias("matches"))
@@ -135,13 +135,31 @@ class Search:
         )
 
 
-def _as_cells(rows: DataFrame) -> DataFrame:
-    cells = rows.dropDuplicates(["vector_key"]).select(
+def _cells_near(rows: DataFrame, is_long: Column) -> DataFrame:
+    """The cells of the long vectors and of the few others that share a leading term with one."""
+    term = F.explode("leading_terms").alias("term")
+    long_terms = lookup_table(rows.where(is_long).select(term).distinct())
+    near = lookup(rows.select("vector_key", "vector", term), long_terms, ["term"], "left_semi")
+    cells = near.dropDuplicates(["vector_key"]).select(
         "vector_key", F.size("vector").alias("length"), F.posexplode("vector").alias("place", "term", "weight")
     )
     return materialize(cells.withColumn("band", vectors.band(F.col("place") + 1)).drop("place"))
 
 
+def _cosines(pairs: DataFrame, cells: DataFrame) -> DataFrame:
+    """Add the ``sim`` of two vectors given by their keys. A pair costs the cells of the ``shorter`` one."""
+
+    def weights(side: str) -> DataFrame:
+        return cells.select("vector_key", "term", "weight").toDF(side, "term", f"{side}_weight")
+
+    return (
+        pairs.join(weights("shorter"), "shorter")
+        .join(weights("longer"), ["longer", "term"])
+        .groupBy("shorter", "longer")
+        .agg(vectors.as_similarity(F.sum(F.col("shorter_weight") * F.col("longer_weight"))).alias("sim"))
+    )
+
+
 def _leading_cells(cells: DataFrame, least_energy: float) -> DataFrame:
     """The cells of the bands from which on more than ``least_energy`` remains, with the ``tail`` energy after them."""
     from_here_on = Window.partitionBy("vector_key").orderBy(F.desc("band"))

@@ -54,9 +54,10 @@ def most_similar(
     """
     # A vector's list has one more place, because each of its copies strikes itself out.
     places = settings.list_length + 1
-    stand_ins = top_k(rows.withColumnRenamed(key, "target"), ["vector_key"], ["target"], places)
+    search = Search(settings.threshold, complete_above=complete_above, cells=cells)
+    stand_ins = search.indexed(top_k(rows.withColumnRenamed(key, "target"), ["vector_key"], ["target"], places))
     stand_ins = materialize(stand_ins).withColumn("query", F.when(F.col("rank") == 1, F.col("vector_key")))
-    lists = Search(settings.threshold, complete_above=complete_above, cells=cells).best(stand_ins.drop("rank"), places)
+    lists = search.best(stand_ins.drop("rank"), places)
     others = F.slice(F.filter("matches", lambda match: match["target"] != F.col(key)), 1, settings.list_length)
     matches = _ranked(lookup(rows.select(key, F.col("vector_key").alias("query")), lists, ["query"]), others, key)
     return matches.withColumnRenamed("target", f"similar_{key}")
@@ -70,7 +71,8 @@ def most_similar_elsewhere(rows: DataFrame, key: str, group: str, settings: Simi
     length = settings.list_length
     # Enough copies of each vector to fill a list after those of any one group are struck out.
     copies = top_k(top_k(rows, ["vector_key", group], [key], length), ["vector_key"], [key], 2 * length)
-    index = materialize(copies.select(F.struct(key, group).alias("target"), group, "vector_key", "vector"))
+    targets = copies.select(F.struct(key, group).alias("target"), group, "vector_key", "vector")
+    index = materialize(Search(settings.threshold).indexed(targets))
     partner = (F.col("target")[name].alias(f"similar_{name}") for name in (key, group))
     return search_index(rows, index, settings, apart_by=group).select(key, "rank", group, *partner, "sim")
 
@@ -87,7 +89,8 @@ def best_matches(
 
 def build_index(targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
     """The targets that can appear in a list: of each vector, the copies with the lowest ids."""
-    return materialize(top_k(targets, ["vector_key", *scope], ["target"], settings.list_length).drop("rank"))
+    copies = top_k(targets, ["vector_key", *scope], ["target"], settings.list_length)
+    return materialize(Search(settings.threshold).indexed(copies.drop("rank")))
 
 
 def search_index(
@@ -100,8 +103,8 @@ def search_index(
     """:func:`best_matches` against the result of :func:`build_index`, which can be kept for many searches."""
     search = Search(settings.threshold, scope, apart_by)
     asked = queries.withColumn("query", F.col("vector_key"))
-    distinct = materialize(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
-    lists = search.best(distinct.unionByName(index, allowMissingColumns=True), settings.list_length)
+    distinct = search.indexed(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
+    lists = search.best(materialize(distinct).unionByName(index, allowMissingColumns=True), settings.list_length)
     return _ranked(lookup(asked, lists, search.owner), F.col("matches"), *queries.drop("vector_key", "vector").columns)
 
 
@@ -117,8 +120,8 @@ def vector_links(distinct: DataFrame, threshold: float) -> DataFrame:
 
     The columns are ``query`` and ``target``, both ``struct<sid, copies>``, and ``sim``.
     """
-    node = F.struct("sid", "copies")
-    return Search(threshold).pairs(distinct.select(node.alias("query"), node.alias("target"), "vector_key", "vector"))
+    search, node = Search(threshold), F.struct("sid", "copies")
+    return search.pairs(search.indexed(distinct.withColumns({"query": node, "target": node}).drop("sid", "copies")))
 
 
 def similar_wordings(rows: DataFrame, wording: str, threshold: float = DEFAULTS.threshold) -> DataFrame:

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions import analysis
-from phraseloom.functions.columns import computed_once, or_empty, or_zero
-from phraseloom.operators.joins import lookup
-from phraseloom.operators.ordering import ordered_lists, ordered_runs, top_k
+from phraseloom.functions.columns import computed_once, or_empty, or_zero, sorted_structs
+from phraseloom.operators.joins import lookup, lookup_table
+from phraseloom.operators.ordering import top_k
 from phraseloom.operators.weighting import TermModel, pooled_occurrences
 from phraseloom.session import materialize
 
+BLOCK_WIDTH = 65_536
+
 
 def stem_groups(texts: DataFrame) -> DataFrame:
     """Per term of ``text`` its word ``forms``, the commonest as ``display_form``, and all their ``occurrences``."""
@@ -37,15 +39,13 @@ def concordance(lines: DataFrame, sentences: DataFrame, examples: int = 5) -> Da
     """
     lines = lines.select("line_id", F.array_join("terms", " ").alias("phrase"), F.size("terms").alias("length"))
     lengths = lines.where(F.col("length") > 0).agg(F.collect_set("length")).first()[0]
-
-    def phrases_of(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.size("terms") - length + 1)
-        return F.transform(starts, lambda start: F.array_join(F.slice("terms", start, length), " "))
-
-    fitting = F.filter(F.lit(lengths).cast("array<int>"), lambda length: length <= F.size("terms"))
-    phrases = F.array_distinct(F.flatten(F.transform(fitting, phrases_of)))
-    held = sentences.select("sid", F.explode(phrases).alias("phrase"))
-    uses = materialize(lookup(held, lines.select("phrase").distinct(), ["phrase"], "left_semi"))
+    held = (
+        sentences.select("sid", "terms", F.explode(F.lit(lengths).cast("array<int>")).alias("length"))
+        .where(F.col("length") <= F.size("terms"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("terms") - F.col("length") + 1)))
+        .select("sid", F.array_join(F.slice("terms", F.col("start"), F.col("length")), " ").alias("phrase"))
+    )
+    uses = materialize(lookup(held, lookup_table(lines.select("phrase").distinct()), ["phrase"]).distinct())
     counts = uses.groupBy("phrase").agg(F.count("*").alias("sentence_count"))
     firsts = top_k(uses, ["phrase"], ["sid"], examples).groupBy("phrase").agg(F.collect_list("sid").alias("sids"))
     return lookup(lines, counts.join(firsts, "phrase"), ["phrase"], "left").select(
@@ -53,37 +53,38 @@ def concordance(lines: DataFrame, sentences: DataFrame, examples: int = 5) -> Da
     )
 
 
-def posting_runs(sentences: DataFrame, model: TermModel) -> DataFrame:
-    """The matrix by term, in rows of bounded size: ``(term_id, term, first_sid, sids, weights)``.
+def posting_blocks(sentences: DataFrame, model: TermModel, block_width: int = BLOCK_WIDTH) -> DataFrame:
+    """The matrix by term, cut into blocks of ``block_width`` sids: ``(term_id, term, block, sids, weights)``.
 
-    A frequent term has several runs, which follow each other by ``first_sid``. This is the form to
-    store when the sentences of one term would not fit into one row.
+    No row is longer than a block is wide, so this is the form to store when the sentences of a
+    frequent term would not fit into one row.
     """
-    return ordered_runs(_matrix_cells(sentences, model), ["term_id", "term"], ["sid"]).select(
-        "term_id",
-        "term",
-        F.col("run")[0]["sid"].alias("first_sid"),
-        F.col("run.sid").alias("sids"),
-        F.col("run.tfidf").alias("weights"),
+    cells = sorted_structs("sid", "tfidf")
+    return (
+        model.tfidf(sentences)
+        .groupBy("term_id", "term", F.expr(f"(sid - pmod(sid, {block_width})) div {block_width}").alias("block"))
+        .agg(cells["sid"].alias("sids"), cells["tfidf"].alias("weights"))
     )
 
 
 def postings(sentences: DataFrame, model: TermModel) -> DataFrame:
-    """One whole sparse row per weighted term: ``(term_id, term, vector_size, sids, weights)``."""
+    """One whole sparse row per weighted term: ``(term_id, term, vector_size, sids, weights)``.
+
+    Many tasks sort and pack the :func:`posting_blocks` of a frequent term; only joining them falls to one.
+    """
     column_count = sentences.agg(F.max("sid") + 1).first()[0]
-    return ordered_lists(_matrix_cells(sentences, model), "cells", ["term_id", "term"], ["sid"]).select(
-        "term_id",
-        "term",
-        F.lit(column_count).cast("bigint").alias("vector_size"),
-        F.col("cells.sid").alias("sids"),
-        F.col("cells.tfidf").alias("weights"),
+    blocks = sorted_structs("block", "sids", "weights")
+    return (
+        posting_blocks(sentences, model)
+        .groupBy("term_id", "term")
+        .agg(
+            F.lit(column_count).cast("bigint").alias("vector_size"),
+            F.flatten(blocks["sids"]).alias("sids"),
+            F.flatten(blocks["weights"]).alias("weights"),
+        )
     )
 
 
-def _matrix_cells(sentences: DataFrame, model: TermModel) -> DataFrame:
-    return model.tfidf(sentences).select("term_id", "term", "sid", "tfidf")
-
-
 def matrix_summary(sentences: DataFrame, model: TermModel) -> DataFrame:
     """One row with the sizes of the corpus, the dictionary and the matrix."""
     kept_df = F.when(F.col("df") > model.min_occurrence, F.col("df"))

@@ -90,16 +90,17 @@ def carried_translations(corpus: DataFrame, languages: Sequence[str] = TARGET_LA
     The donor is in the newest older version that has the translation, and there has the lowest sid.
     Sentences are lined up by version instead of being paired, so many versions cost no more than their rows.
     """
+    line = digest("uri", text_in(F.col("txt"), SOURCE_LANGUAGE))
     rows = (
-        per_language(corpus, languages)
+        per_language(corpus.withColumn("line", line), languages)
         .where(F.col("text").isNotNull())
-        .select(digest("uri", "text", "lang").alias("line"), "doc_id", "sid", "lang", "translation")
+        .select("line", "doc_id", "sid", "lang", "translation")
         .withColumn("is_donor", F.col("translation").isNotNull())
     )
     offer = F.when(F.col("is_donor"), F.struct("doc_id", F.bitwise_not("sid"), "sid", "translation"))
     # Within a version the takers come first, so that they don't see its own donors.
     return (
-        max_before(rows, "donor", offer, ["line"], ["doc_id", "is_donor", "sid"])
+        max_before(rows, "donor", offer, ["line", "lang"], ["doc_id", "is_donor", "sid"])
         .where(~F.col("is_donor") & F.col("donor").isNotNull())
         .select("sid", "lang", F.col("donor.sid").alias("donor_sid"), "donor.translation")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions import vectors
 from phraseloom.functions.columns import digest, or_zero, sorted_structs
 from phraseloom.operators import joins
-from phraseloom.operators.ordering import number_rows
+from phraseloom.operators.ordering import first_per_key, number_rows
 from phraseloom.session import materialize
 
 MIN_OCCURRENCE = 1
@@ -131,9 +131,11 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
     """
     pooled = materialize(pooled_occurrences(sentences, key))
     frequencies = pooled.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") > min_occurrence)
-    cells = materialize(joins.lookup(pooled, frequencies, ["term"]))
+    cells = materialize(joins.lookup(pooled, joins.lookup_table(frequencies), ["term"]))
     weight = F.col("occurrences") / F.col("df")
-    fingerprints = [F.bit_xor(F.xxhash64(F.lit(seed), "term", "occurrences")) for seed in range(2)]
+    # Exact means of the terms' hashes: texts that have the same terms in the same proportions agree in them.
+    hashes = (F.xxhash64(F.lit(seed), "term").cast("decimal(19,0)") for seed in range(2))
+    fingerprints = [F.sum(term_hash * F.col("occurrences")) / F.sum("occurrences") for term_hash in hashes]
     totals = materialize(
         cells.groupBy(key).agg(
             digest(*fingerprints).alias("vector_key"),
@@ -142,7 +144,8 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
         )
     )
     band = vectors.band(F.col("df")).alias("band")
-    distinct_cells = joins.lookup(cells, totals.dropDuplicates(["vector_key"]), [key]).select(
+    first_copies = joins.lookup_table(first_per_key(totals, ["vector_key"], [key]))
+    distinct_cells = joins.lookup(cells, first_copies, [key]).select(
         "vector_key", "length", "term", band, (weight / F.col("norm")).alias("weight")
     )
     return totals.select(key, "vector_key"), materialize(distinct_cells)

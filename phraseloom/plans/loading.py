@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
 from phraseloom.functions.markup import DITA, Vocabulary
 from phraseloom.operators import segmentation
-from phraseloom.operators.documents import SENTENCE_COUNTER, document_body, valid_documents
+from phraseloom.operators.documents import SENTENCE_COUNTER, body_sentences, document_body
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.ordering import number_rows
 from phraseloom.operators.versions import classify_deliveries
@@ -84,8 +84,8 @@ def delivery_ledger(store: Store) -> DataFrame:
 
 def loaded_sentences(store: Store, language: str = SOURCE_LANGUAGE) -> DataFrame:
     """The sentences of all loaded files as the store holds them: ``(file_id, ord, doc_key, uri, pos, sid, text)``."""
-    documents = valid_documents(store.entries().join(delivery_ledger(store).select("doc_key", "file_id"), "doc_key"))
-    return documents.select("*", F.posexplode("sentences").alias("ord", "sentence")).select(
+    documents = store.entries().join(delivery_ledger(store).select("doc_key", "file_id", "uri"), "doc_key")
+    return documents.select("*", F.posexplode(body_sentences(F.col("body"))).alias("ord", "sentence")).select(
         "file_id",
         "ord",
         "doc_key",
@@ -113,8 +113,8 @@ def save_topics_by_uri(
         saved_files=newest.join(versions, "uri").select(F.col("uri").alias("doc_key"), "file_id", "versions"),
         rejected_files=segmentation.unparsable(checked),
     )
-    texts = F.transform("sentences.txt", lambda txt: text_in(txt, language))
-    saved = valid_documents(written["entries"].join(written["saved_files"], "doc_key"))
+    texts = F.transform(body_sentences(F.col("body"))["txt"], lambda txt: text_in(txt, language))
+    saved = written["entries"].join(written["saved_files"], "doc_key")
     return saved.select("doc_key", "file_id", "versions", texts.alias("texts"))
 
 

@@ -10,7 +10,6 @@ from phraseloom.operators.matching import request_terms
 from phraseloom.operators.weighting import COMMON_MIN_OCCURRENCE, TermModel
 from phraseloom.plans import models
 from phraseloom.queries import inputs
-from phraseloom.session import materialize
 from phraseloom.sources.tables import GLOSSARY_TERMS
 
 SWEPT_MIN_OCCURRENCES = (0, 1, 2, 3, 5, 10)
@@ -44,7 +43,7 @@ def stem_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term with its index in sorted order."""
-    return TermModel.fit(sentence_terms(spark, data_dir)).numbered().vocabulary.select("term", "term_id")
+    return dictionary.sorted_dictionary(source_sentences(inputs.corpus(spark, data_dir)))
 
 
 def glossary_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +54,7 @@ def glossary_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_request_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's terms as dictionary indexes, those indexes decoded again, and the unknown terms."""
     requests = request_terms(inputs.match_requests(spark, data_dir))
-    return dictionary.encode_terms(requests, "request_id", materialize(term_dictionary(spark, data_dir)))
+    return dictionary.encode_terms(requests, "request_id", term_dictionary(spark, data_dir))
 
 
 def extend_term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +102,10 @@ def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_reports.postings(sentences, TermModel.fit(sentences).numbered())
 
 
-def term_posting_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_posting_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transposed matrix in rows of bounded size, for corpora in which one term's sentences outgrow a row."""
     sentences = inputs.analysed_sentences(spark, data_dir)
-    return term_reports.posting_runs(sentences, TermModel.fit(sentences).numbered())
+    return term_reports.posting_blocks(sentences, TermModel.fit(sentences).numbered())
 
 
 def corpus_matrix_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def apply_translation_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def carry_over_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The translations that unchanged sentences take over from older versions of their topic."""
-    return translating.carry_over(inputs.corpus(spark, data_dir), inputs.new_output(spark))
+    return translating.carry_over(CORPUS_SENTENCES.read(spark, data_dir), inputs.new_output(spark))
 
 
 def translation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

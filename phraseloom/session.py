@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings that a running session can still take.
 TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Estimates ignore how much a table grows when its arrays are exploded, so broadcast by measured size.
+    "spark.sql.autoBroadcastJoinThreshold": "1m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
     # Text costs far more time per byte than Spark assumes, so even small partitions are worth a task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }

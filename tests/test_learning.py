@@ -5,15 +5,17 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from phraseloom.operators.clustering import cluster_vectors
 from phraseloom.operators.latent_space import fit_loadings
 from phraseloom.operators.matching import corpus_vectors
+from phraseloom.operators.weighting import pooled_vectors
 from phraseloom.plans import models
 from phraseloom.queries import learning
 from phraseloom.queries.definitions import definition
 from phraseloom.sources.journal import Journal
 from phraseloom.sources.tables import CORPUS_SENTENCES
 from tests.plain import text
-from tests.support import assert_same_rows, english_texts, records, run_sql, tuples
+from tests.support import assert_same_rows, english_texts, frame, records, run_sql, tuples
 
 
 def as_matrix(vectors, terms):
@@ -72,6 +74,15 @@ def test_clusters_are_tighter_than_dealing_topics_in_turn(spark, data_dir):
         assert cosines.mean() >= 1.1 * centre_cosines(matrix, np.arange(len(uris)) % 20).mean()
 
 
+def test_topics_with_proportional_counts_share_a_cluster(spark):
+    bags = [[f"t{number}", f"t{number}", f"t{number + 1}", f"t{number * 7 % 40}"] for number in range(40)]
+    rows = [(f"{number}x{times}", bag * times) for number, bag in enumerate(bags) for times in (1, 3)]
+    members, cells = pooled_vectors(frame(spark, "uri string, terms array<string>", rows), "uri")
+    clusters = {row.uri: row.cluster_id for row in cluster_vectors(members, cells).collect()}
+    assert members.select("vector_key").distinct().count() == len(bags)
+    assert all(clusters[f"{number}x1"] == clusters[f"{number}x3"] for number in range(len(bags)))
+
+
 def test_latent_directions_capture_most_of_the_possible_energy(spark, data_dir, tmp_path):
     folder = Journal(spark, str(tmp_path))
     loadings = dict(models.learn_latent_space(CORPUS_SENTENCES.read(spark, data_dir), folder).collect())

@@ -44,6 +44,16 @@ def test_running_sums_carry_over_between_slices(rows, events):
     assert_same_rows(ordering.sum_before(rows, "before", F.col("amount"), ["key"], ["step"]), expected)
 
 
+def test_the_latest_earlier_value_carries_over_slices_that_have_none(rows, events):
+    latest, expected = {}, []
+    for key, step, amount in events:
+        expected.append((key, step, amount, latest.get(key)))
+        if step < 30:
+            latest[key] = step, amount
+    early = F.when(F.col("step") < 30, F.struct("step", "amount"))
+    assert_same_rows(ordering.max_before(rows, "latest", early, ["key"], ["step"]), expected)
+
+
 def test_numbering_leaves_no_gaps(rows, events):
     firsts = list(accumulate((abs(amount) for *_, amount in events), initial=2**40))
     numbered, next_free = ordering.number_rows(rows, "number", ["step"], 2**40, width=F.abs("amount"))
@@ -65,6 +75,7 @@ def test_top_k_is_applied_before_the_shuffle(rows, capsys):
 def test_lookup_lets_spark_split_a_hot_key(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
     rows = session.range(30_000).selectExpr("id", "if(id % 20 = 0, id, 0) AS key")

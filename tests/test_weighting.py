@@ -50,12 +50,13 @@ def test_weights_are_the_same_when_the_vocabulary_is_too_large_to_broadcast(spar
     assert_same_rows(terms.sentence_vectors(spark, awkward_dir), expected)
 
 
-def test_a_frequent_term_is_stored_in_several_runs(spark):
-    sentences = sentences_of(spark, *["common"] * 90, "rare", "rare")
-    runs = term_reports.posting_runs(sentences, TermModel.fit(sentences).numbered())
-    common = [row.sids for row in runs.where("term = 'common'").orderBy("first_sid").collect()]
-    assert len(common) > 1
-    assert [sid for run in common for sid in run] == list(range(90))
+def test_a_term_is_cut_into_blocks_and_joined_again(spark):
+    sids = [-1, 3, 7, 2**16, 2**60 + 1]
+    sentences = frame(spark, "sid bigint, terms array<string>", [(sid, ["common"]) for sid in reversed(sids)])
+    model = TermModel.fit(sentences).numbered()
+    blocks = term_reports.posting_blocks(sentences, model).select("block", "sids")
+    assert_same_rows(blocks, [(-1, [-1]), (0, [3, 7]), (1, [2**16]), (2**44, [2**60 + 1])])
+    assert_same_rows(term_reports.postings(sentences, model), [(0, "common", 2**60 + 2, sids, [1.0] * 5)])
 
 
 @pytest.mark.parametrize("max_dense_width", [matrices.MAX_DENSE_WIDTH, 0])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions import json_values as J
 from phraseloom.functions.columns import computed_once
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in, without_nulls
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.ordering import ordered_lists
 
 DOCUMENT_TYPE = "document"
@@ -128,16 +128,16 @@ def sentence_rows(documents: DataFrame, language: str = SOURCE_LANGUAGE) -> Data
         text_in(F.col("sentence.txt"), language).alias("text"),
         F.sort_array(F.map_keys("sentence.txt")).alias("langs"),
     )
-    place = F.struct("doc_key", "ord")
-    contested = (
+    contested = lookup_table(
         rows.where(F.col("sid") >= 1)
         .groupBy("sid")
-        .agg(F.min(place).alias("owner"), F.count("*").alias("claims"))
+        .agg(F.min(F.struct("doc_key", "ord")).alias("owner"), F.count("*").alias("claims"))
         .where(F.col("claims") > 1)
+        .select("sid", F.col("owner.doc_key").alias("owner_key"), F.col("owner.ord").alias("owner_ord"))
     )
     status = (
         F.when(F.col("sid") < 1, "unassigned")
-        .when(place != F.col("owner"), "repeated_id")
+        .when((F.col("doc_key") != F.col("owner_key")) | (F.col("ord") != F.col("owner_ord")), "repeated_id")
         .when(F.col("text").isNull(), "no_english")
         .otherwise("usable")
     )

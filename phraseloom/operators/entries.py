@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from phraseloom.functions import json_values as J
 from phraseloom.operators.documents import decode_documents
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 
 TREE_NODES = (
     "doc_key string, node_path string, depth int, name string, child_count int, "
@@ -38,7 +38,7 @@ def census(entries: DataFrame) -> DataFrame:
 
 def requested(entries: DataFrame, requests: DataFrame) -> DataFrame:
     """The entries whose ``doc_key`` is asked for, once each, so that a popular one is decoded only once."""
-    return entries.join(requests.select("doc_key").distinct(), "doc_key", "left_semi")
+    return entries.join(lookup_table(requests.select("doc_key").distinct()), "doc_key", "left_semi")
 
 
 def fetch_documents(entries: DataFrame, requests: DataFrame) -> DataFrame:

@@ -35,16 +35,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys], how).drop(*theirs.values())
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Materialize and measure a table for :func:`lookup`. A small one is broadcast, so the other side stays in place.
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored or materialized table. A small one is broadcast, so that the other side stays in place.
 
     Its columns may be numbers, strings, binaries and arrays of numbers.
     """
-    table = materialize(rows)
     size = table.agg(or_zero(F.sum(sum(map(_bytes_of, table.schema))))).first()[0]
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join ahead of it, and :func:`broadcast_if_small`."""
+    return broadcast_if_small(materialize(rows))
+
+
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
     """Inner join for keys that are frequent on both sides, with bounded work per tile. Reads its inputs twice."""
     ids = left.select(*keys, left_id).unionByName(right.select(*keys, right_id), allowMissingColumns=True)

@@ -16,6 +16,7 @@ from phraseloom.functions.vectors import SIMILARITY_DECIMALS
 
 # A task holds about this many products of two weights at a time.
 PRODUCTS_AT_ONCE = 500_000
+_SIM_STEPS = 10**SIMILARITY_DECIMALS
 
 
 def match_of(target: Column, sim: Column) -> Column:
@@ -111,9 +112,11 @@ def _cells(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _best_per_query(queries: np.ndarray, sims: np.ndarray, limit: int) -> np.ndarray:
-    """The positions of each query's highest sims. The sort is stable, so ties keep the order of the targets."""
-    ranked = np.lexsort((-sims, queries))
-    return ranked[_count_within(np.unique_counts(queries).counts) < limit]
+    """The positions of each query's highest sims; ties keep their order. One packed key sorts faster than three."""
+    parts = queries, np.rint((1 - sims) * _SIM_STEPS).astype(np.int64), np.arange(len(sims))
+    sizes = [part.max(initial=0) + 1 for part in parts]
+    ranked = np.sort(np.ravel_multi_index(parts, sizes))
+    return ranked[_count_within(np.bincount(queries)) < limit] % sizes[-1]
 
 
 def _as_lists(
@@ -141,4 +144,4 @@ def _codes(values: pa.Array) -> np.ndarray:
 
 def _rounded(cosines: np.ndarray) -> np.ndarray:
     """Round halves up, as ``vectors.as_similarity`` does."""
-    return np.floor(cosines * 10**SIMILARITY_DECIMALS + 0.5) / 10**SIMILARITY_DECIMALS
+    return np.floor(cosines * _SIM_STEPS + 0.5) / _SIM_STEPS

@@ -13,11 +13,16 @@ from phraseloom.functions.columns import computed_once, or_empty, or_zero, sorte
 from phraseloom.functions.markup import DITA, Vocabulary
 from phraseloom.functions.text import break_sentences, normalise_space
 from phraseloom.operators.ordering import first_per_key
-from phraseloom.session import materialize, spread
+from phraseloom.session import materialize
 
 
 def check_topics(files: DataFrame) -> DataFrame:
-    """Each distinct delivery with its ``status`` (``ok``, ``empty`` or ``malformed``) and, unless ok, a ``reason``."""
+    """Each distinct delivery :func:`with_status`, materialized so that no file is checked twice."""
+    return materialize(with_status(files.dropDuplicates(["file_id"])))
+
+
+def with_status(files: DataFrame) -> DataFrame:
+    """Add each file's ``status`` (``ok``, ``empty`` or ``malformed``) and, unless it is ok, a ``reason``."""
     content = F.col("content")
     is_empty = content.isNull() | content.rlike(r"\A\x{FEFF}?[ \t\r\n]*+\z")
     reason = (
@@ -26,7 +31,7 @@ def check_topics(files: DataFrame) -> DataFrame:
         .otherwise(markup.syntax_error(F.try_validate_utf8(content)))
     )
     status = F.when(is_empty, "empty").when(F.col("reason").isNotNull(), "malformed").otherwise("ok")
-    return materialize(files.dropDuplicates(["file_id"]).withColumn("reason", reason).withColumn("status", status))
+    return files.withColumn("reason", reason).withColumn("status", status)
 
 
 def parsable(checked: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def topic_tokens(checked: DataFrame, vocabulary: Vocabulary = DITA, keep_layout:
     - ``block_no``: how many elements that are neither inline nor ignored have started so far.
     """
     token, name = F.col("token"), F.col("name")
-    files = spread(parsable(checked).select("file_id", "content"), "file_id")
+    files = parsable(checked).select("file_id", "content").repartition("file_id")
     tokens = files.select("file_id", F.posexplode(markup.xml_tokens(F.col("content"))).alias("seq", "token"))
     tokens = tokens.withColumn("name", computed_once(markup.tag_name(token))).withColumns(
         {

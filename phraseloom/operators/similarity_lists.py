@@ -61,7 +61,7 @@ def serve_lists(entries: DataFrame, requests: DataFrame, sentences: DataFrame) -
 
 
 def prune_lists(entries: DataFrame, live_sids: DataFrame) -> DataFrame:
-    """Judge every list against the ids in the column ``sid``: ``(doc_key, action, kept_ids, body)``.
+    """Check every list against the ids in the column ``sid``: ``(doc_key, action, kept_ids, body)``.
 
     ``action`` is ``kept``, ``trimmed`` or ``deleted``; ``body`` is the new one of a trimmed list, else null.
     """

@@ -19,7 +19,7 @@ _EXACT = "decimal(38,0)"
 
 
 def with_problem(writes: DataFrame, op: str | None = None) -> DataFrame:
-    """The distinct writes, of one ``op`` if given, with the ``problem`` that makes a write invalid, or null."""
+    """The writes, of one ``op`` if given, with the ``problem`` that makes a write invalid, or null."""
     problem = (
         F.when(F.col("doc_key").isNull(), "no key")
         .when(~F.col("op").isin("set", "add", "incr").eqNullSafe(True), "unknown op")
@@ -27,7 +27,7 @@ def with_problem(writes: DataFrame, op: str | None = None) -> DataFrame:
         .when((F.col("op") == "incr") & F.col("amount").isNull(), "no amount")
     )
     chosen = writes if op is None else writes.where(F.col("op") == op)
-    return chosen.distinct().withColumn("problem", problem)
+    return chosen.withColumn("problem", problem)
 
 
 def accepted(judged: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 
 def refused(judged: DataFrame) -> DataFrame:
-    """The rows with a ``problem``."""
-    return judged.where(F.col("problem").isNotNull())
+    """The distinct rows with a ``problem``."""
+    return judged.where(F.col("problem").isNotNull()).distinct()
 
 
 def last_writes(writes: DataFrame) -> DataFrame:
@@ -47,20 +47,24 @@ def last_writes(writes: DataFrame) -> DataFrame:
 
 
 def first_writes(writes: DataFrame) -> DataFrame:
-    """Like :func:`last_writes` for each key's first write, with the key's number of ``writes``."""
+    """Like :func:`last_writes` for each key's first of distinct writes, with the key's number of ``writes``."""
     first = F.min(F.struct(*WRITE_ORDER, "body")).alias("first")
     return writes.groupBy("doc_key").agg(first, F.count("*").alias("writes")).select("doc_key", "first.*", "writes")
 
 
-def with_old_body(changes: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add ``old_body``, what ``entries`` hold under each change's key, or null."""
-    return lookup(changes, entries.select("doc_key", F.col("body").alias("old_body")), ["doc_key"], "left")
+def with_stored(changes: DataFrame, entries: DataFrame, **facts: Column) -> DataFrame:
+    """Add whether each change's key ``existed`` in ``entries``, and ``facts`` about its body there, else null.
+
+    The stored bodies themselves stay where they are.
+    """
+    stored = entries.withColumns({"existed": F.lit(True), **facts}).select("doc_key", "existed", *facts)
+    return lookup(changes, stored, ["doc_key"], "left").fillna(False, "existed")
 
 
 def counter_values(entries: DataFrame, increments: DataFrame) -> DataFrame:
     """Add to each valid increment the ``new_value`` that it returns; null if its key holds no counter."""
-    starts = with_old_body(increments.select("doc_key").distinct(), entries)
-    counted = _count_up(increments, starts.select("doc_key", _counter_start(F.col("old_body")).alias("start")))
+    keys = with_stored(increments.select("doc_key").distinct(), entries, stored_count=_as_counter(F.col("body")))
+    counted = _count_up(increments, keys.select("doc_key", _stored_start().alias("start")))
     return counted.select(*increments.columns, F.col("after").try_cast("bigint").alias("new_value"))
 
 
@@ -74,10 +78,11 @@ def replay(entries: DataFrame, writes: DataFrame) -> DataFrame:
     keys = writes.groupBy("doc_key").agg(
         F.max(F.when(F.col("op") == "set", write)).alias("last_set"), F.min(write).alias("first")
     )
-    creates = F.col("old_body").isNull() & (F.col("first.op") == "add")
+    creates = ~F.col("existed") & (F.col("first.op") == "add")
     base = F.coalesce("last_set", F.when(creates, F.col("first")))
-    start = _counter_start(F.coalesce(base["body"], "old_body"))
-    bases = materialize(with_old_body(keys, entries).select("doc_key", base.alias("base"), start.alias("start")))
+    start = F.when(base.isNull(), _stored_start()).otherwise(_as_counter(base["body"]))
+    keys = with_stored(keys, entries, stored_count=_as_counter(F.col("body")))
+    bases = materialize(keys.select("doc_key", base.alias("base"), start.alias("start")))
 
     since = bases.select("doc_key", F.struct(*(f"base.{name}" for name in WRITE_ORDER)).alias("since"))
     increments = lookup(writes.where(F.col("op") == "incr"), since, ["doc_key"])
@@ -98,9 +103,13 @@ def replay(entries: DataFrame, writes: DataFrame) -> DataFrame:
     )
 
 
-def _counter_start(body: Column) -> Column:
-    is_counter = body.rlike(rf"\A-?[0-9]{{1,{COUNTER_DIGITS}}}\z")
-    return F.when(body.isNull(), 0).when(is_counter, body.try_cast("bigint"))
+def _as_counter(body: Column) -> Column:
+    return F.when(body.rlike(rf"\A-?[0-9]{{1,{COUNTER_DIGITS}}}\z"), body.try_cast("bigint"))
+
+
+def _stored_start() -> Column:
+    """An absent counter starts at 0."""
+    return F.when(F.col("existed"), F.col("stored_count")).otherwise(0)
 
 
 def _count_up(increments: DataFrame, starts: DataFrame) -> DataFrame:

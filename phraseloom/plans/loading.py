@@ -13,7 +13,6 @@ from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
 from phraseloom.functions.markup import DITA, Vocabulary
 from phraseloom.operators import segmentation
 from phraseloom.operators.documents import SENTENCE_COUNTER, body_sentences, document_body
-from phraseloom.operators.joins import lookup
 from phraseloom.operators.ordering import number_rows
 from phraseloom.operators.versions import classify_deliveries
 from phraseloom.session import materialize
@@ -46,7 +45,8 @@ def load_topics(
     ``only_changed``, a file is passed over if its MD5 equals that of its uri's file before it.
     """
     ledger = delivery_ledger(store)
-    checked = segmentation.check_topics(lookup(files, ledger.select("file_id"), ["file_id"], "left_anti"))
+    unseen = files.dropDuplicates(["file_id"]).join(ledger, "file_id", "left_anti")
+    checked = segmentation.check_topics(unseen)
     if checked.isEmpty() and not store.get(SENTENCE_COUNTER).isEmpty():
         return
     checked = checked.withColumn("md5", F.md5("content"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.operators import documents, similarity_lists
+from phraseloom.operators.entries import requested
 from phraseloom.operators.ordering import number_rows
 from phraseloom.session import materialize
 from phraseloom.sources.journal import Journal
@@ -39,7 +40,7 @@ def repair_sentence_ids(store: Store) -> DataFrame:
     faulty = faulty.select("doc_key", "ord", F.col("sid").alias("old_sid"), F.col("status").alias("reason"))
     first_sid = max(0, highest_sid, store.counter(documents.SENTENCE_COUNTER)) + 1
     repairs, next_sid = number_rows(faulty, "new_sid", ["doc_key", "ord"], first_sid)
-    mended = documents.with_sentence_ids(store.entries(), repairs)
+    mended = documents.with_sentence_ids(requested(store.entries(), repairs), repairs)
     return store.upsert(
         "repair-ids",
         mended.union(store.counter_entry(documents.SENTENCE_COUNTER, next_sid - 1)),

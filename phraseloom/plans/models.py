@@ -39,13 +39,13 @@ def load_term_model(folder: Journal) -> TermModel:
 def save_matcher(matcher: Matcher, folder: Journal) -> None:
     """Write everything that matching needs, so that it no longer depends on the corpus table."""
     settings = single_row(folder.spark, _SETTINGS_SCHEMA, *astuple(matcher.settings))
-    save_term_model(matcher.model, folder, index=matcher.index, texts=matcher.texts, settings=settings)
+    save_term_model(matcher.model, folder, index=matcher.index, settings=settings)
 
 
 def load_matcher(folder: Journal) -> Matcher:
     """The matcher that :func:`save_matcher` wrote last."""
-    model, index, texts = load_term_model(folder), folder.read("index"), folder.read("texts")
-    return Matcher(model, index, texts, SimilaritySettings(*folder.read("settings", _SETTINGS_SCHEMA).first()))
+    model, index = load_term_model(folder), folder.read("index")
+    return Matcher(model, index, SimilaritySettings(*folder.read("settings", _SETTINGS_SCHEMA).first()))
 
 
 def save_dictionary(terms: DataFrame, folder: Journal) -> None:

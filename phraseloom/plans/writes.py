@@ -11,7 +11,6 @@ from phraseloom.functions import json_values as J
 from phraseloom.operators import writes as ops
 from phraseloom.operators.documents import select_documents
 from phraseloom.operators.entries import requested, with_shape
-from phraseloom.operators.joins import lookup
 from phraseloom.session import materialize
 from phraseloom.sources.store import ENTRIES, Store
 
@@ -21,7 +20,7 @@ def upsert_entries(store: Store, writes: DataFrame) -> DataFrame:
     judged = ops.with_problem(writes, "set")
     winners = materialize(ops.last_writes(ops.accepted(judged)))
     action = F.when(F.col("existed"), "replaced").otherwise("inserted")
-    outcome = _with_existed(winners, store).select("doc_key", action.alias("action"), "write_id")
+    outcome = ops.with_stored(winners, store.entries()).select("doc_key", action.alias("action"), "write_id")
     return store.upsert("upsert", winners, upserts=outcome, rejected_writes=ops.refused(judged))["upserts"]
 
 
@@ -31,7 +30,7 @@ def insert_absent_entries(store: Store, writes: DataFrame) -> DataFrame:
     Returns per key that was asked for the ``write_id`` that inserted it, or null, and how many were ``refused``.
     """
     judged = ops.with_problem(writes, "add")
-    firsts = materialize(_with_existed(ops.first_writes(ops.accepted(judged)), store))
+    firsts = materialize(ops.with_stored(ops.first_writes(ops.accepted(judged).distinct()), store.entries()))
     is_new = ~F.col("existed")
     outcome = firsts.select(
         "doc_key",
@@ -51,7 +50,7 @@ def save_json_entries(store: Store, writes: DataFrame) -> DataFrame:
     shaped = with_shape(ops.with_problem(writes, "set"))
     judged = materialize(shaped.withColumn("problem", problem).drop("json", "shape"))
     winners = ops.last_writes(ops.accepted(judged))
-    outcome = _with_existed(winners, store).select("doc_key", F.col("existed").alias("replaced"))
+    outcome = ops.with_stored(winners, store.entries()).select("doc_key", F.col("existed").alias("replaced"))
     written = store.upsert("save-json", winners, saved_keys=outcome, rejected_writes=ops.refused(judged))
     members = F.coalesce(F.array_size(J.elements_at(F.col("json"))), F.size(J.members_at(F.col("json"))))
     saved = with_shape(written[ENTRIES].join(written["saved_keys"], "doc_key"))
@@ -98,9 +97,10 @@ def copy_documents(entries: DataFrame, target: Store) -> DataFrame:
 
     Returns ``(doc_key, action)`` per document: ``inserted``, ``replaced`` or ``unchanged``.
     """
-    old_body = F.col("old_body")
-    action = F.when(old_body.isNull(), "inserted").when(old_body == F.col("body"), "unchanged").otherwise("replaced")
-    copies = ops.with_old_body(select_documents(entries), target.entries())
+    checksum = F.sha2("body", 256)
+    is_same = F.col("old_checksum") == checksum
+    action = F.when(~F.col("existed"), "inserted").when(is_same, "unchanged").otherwise("replaced")
+    copies = ops.with_stored(select_documents(entries), target.entries(), old_checksum=checksum)
     copies = materialize(copies.select("doc_key", "body", action.alias("action")))
     changed = copies.where(F.col("action") != "unchanged")
     return target.upsert("copy", changed, copied_keys=copies.drop("body"))["copied_keys"]
@@ -122,9 +122,5 @@ def duplicate_documents(store: Store, requests: DataFrame) -> DataFrame:
 
 
 def _unseen(writes: DataFrame, store: Store) -> DataFrame:
-    return writes.join(store.read("seen_writes", "write_id bigint"), "write_id", "left_anti")
-
-
-def _with_existed(changes: DataFrame, store: Store) -> DataFrame:
-    keys = store.entries().select("doc_key", F.lit(True).alias("existed"))
-    return lookup(changes, keys, ["doc_key"], "left").fillna(False, "existed")
+    seen = store.read("seen_writes", "write_id bigint")
+    return writes.dropDuplicates(["write_id"]).join(seen, "write_id", "left_anti")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phraseloom.operators.corpus import analyse, source_sentences
 from phraseloom.operators.matching import corpus_vectors
-from phraseloom.operators.segmentation import check_topics
+from phraseloom.operators.segmentation import with_status
 from phraseloom.session import new_run_folder, spread
 from phraseloom.sources import tables
 from phraseloom.sources.journal import Journal
@@ -32,8 +32,8 @@ def match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def checked_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct topic files with their status."""
-    return check_topics(tables.TOPIC_FILES.read(spark, data_dir))
+    """The distinct topic files with their status, for one pass. Parsing reuses the shuffle that drops the copies."""
+    return with_status(spread(tables.TOPIC_FILES.read(spark, data_dir))).dropDuplicates(["file_id"])
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:

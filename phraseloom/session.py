@@ -1,8 +1,10 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,11 +48,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.split("[")[0] != "local":
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not posixpath.dirname(current).endswith(urlparse(configured).path.rstrip("/")):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="phraseloom-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="phraseloom-"))
     return context.getCheckpointDir()
 
 
@@ -65,15 +70,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Make sure that every core gets a share of a scan or a materialized frame before costly per-row work.
+def spread(scan: DataFrame) -> DataFrame:
+    """Make sure that every core gets a share of a table before costly per-row work.
 
-    With ``keys``, the rows are partitioned by these columns. Otherwise an input with more partitions
-    than there are cores is left as it is. A smaller one is shuffled even if it seems to have a split
-    for each core, because a Parquet row group is read whole by just one of its splits.
+    A table with more partitions than there are cores is left as it is. A smaller one is shuffled even
+    if it seems to have a split for each core, because just one split reads a Parquet row group.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = rows.rdd.getNumPartitions()
-    if keys or partitions <= cores:
-        return rows.repartition(max(cores, partitions), *keys)
-    return rows
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)

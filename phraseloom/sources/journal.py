@@ -13,6 +13,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from phraseloom.operators.joins import broadcast_if_small
 from phraseloom.operators.ordering import first_per_key
 from phraseloom.sources.tables import no_rows
 
@@ -60,6 +61,11 @@ class Journal:
             raise FileNotFoundError(f"{self.path} holds no table {name}")
         return self.spark.read.parquet(*map(_literal, folders)).drop("_commit")
 
+    def newest(self, name: str, schema: str, key: str, value: object) -> DataFrame:
+        """The newest row, if any, that has this ``value`` as its key. The filter reaches the Parquet scans."""
+        versions = self._scan(self._folders(name), f"{schema}, _commit int").where(F.col(key) == value)
+        return versions.orderBy(F.desc("_commit")).limit(1).drop("_commit")
+
     def current(self, name: str, schema: str, key: str) -> DataFrame:
         """The newest row per key of a table to which each commit writes a key at most once.
 
@@ -71,7 +77,8 @@ class Journal:
             return oldest
         changes = self._scan(folders[1:], f"{schema}, _commit int")
         newest = first_per_key(changes, [key], [F.desc("_commit")]) if len(folders) > 2 else changes
-        return oldest.join(changes, key, "left_anti").unionByName(newest.drop("_commit"))
+        unchanged = oldest.join(broadcast_if_small(changes.select(key)), key, "left_anti")
+        return unchanged.unionByName(newest.drop("_commit"))
 
     def _scan(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:

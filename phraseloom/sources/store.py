@@ -5,6 +5,7 @@ of a write follows the batch and not the store.
 """
 
 from collections.abc import Collection
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +35,8 @@ class Store(Journal):
         return self.current(ENTRIES, STORE_ENTRIES.schema, "doc_key").where(F.col("body").isNotNull())
 
     def get(self, key: str) -> DataFrame:
-        """The entry under one key: one row or none. The filter reaches the Parquet scans."""
-        return self.entries().where(F.col("doc_key") == key)
+        """The entry under one key: one row or none."""
+        return self.newest(ENTRIES, STORE_ENTRIES.schema, "doc_key", key).where(F.col("body").isNotNull())
 
     def upsert(
         self, job: str, entries: DataFrame, whole: Collection[str] = (), **reports: DataFrame
@@ -64,9 +65,6 @@ class Store(Journal):
 
         Unlike random ones, they come out the same when a task is run again.
         """
-        attempt = 0
-        while True:
-            keyed = rows.withColumn(name, uuid_of(F.concat_ws(":", F.lit(f"{seed}:{attempt}"), seed)))
-            if self.entries().join(keyed.select(F.col(name).alias("doc_key")), "doc_key", "left_semi").count() == 0:
-                return keyed
-            attempt += 1
+        ever_used = self.read(ENTRIES, STORE_ENTRIES.schema).select(F.col("doc_key").alias(name))
+        attempts = (rows.withColumn(name, uuid_of(F.concat_ws(":", F.lit(f"{seed}:{n}"), seed))) for n in count())
+        return next(keyed for keyed in attempts if ever_used.join(keyed, name, "left_semi").count() == 0)

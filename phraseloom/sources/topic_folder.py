@@ -54,5 +54,7 @@ def write_topic_folder(files: DataFrame, folder: str) -> int:
 
 
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    file_system, root = fs.FileSystem.from_uri(folder if urlparse(folder).scheme else posixpath.abspath(folder))
+    """Spark has no writer for single files, so tasks use Arrow's file systems, which call Hadoop's s3a just s3."""
+    uri = folder.replace("s3a://", "s3://") if urlparse(folder).scheme else posixpath.abspath(folder)
+    file_system, root = fs.FileSystem.from_uri(uri)
     return file_system, posixpath.normpath(root)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, salted_lookup
 from phraseloom.operators.ordering import max_before
 from phraseloom.operators.similarity import distinct_vectors, vector_links
 from phraseloom.session import materialize
@@ -34,7 +34,7 @@ def sentence_groups(sids: DataFrame, vectors: DataFrame, threshold: float = LINK
     )
     groups = placed.groupBy("component").agg(F.min("sid").alias("group_id"), F.sum("copies").alias("group_size"))
     by_vector = lookup(placed.select("vector_key", "component"), groups, ["component"])
-    grouped = lookup(vectors.select("sid", "vector_key"), by_vector, ["vector_key"])
+    grouped = salted_lookup(vectors.select("sid", "vector_key"), by_vector, ["vector_key"], ["sid"])
     return sids.join(grouped, "sid", "left").select(
         "sid", F.coalesce("group_id", "sid").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
     )
@@ -50,7 +50,7 @@ def lead_sentences(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_
     links = materialize(_links(nodes, threshold))
     to_leads = lookup(links, followers(_earlier_neighbours(links)).toDF("target"), ["target"], "left_anti")
     node_ids = nodes.select("vector_key", F.col("sid").alias("query"))
-    members = lookup(vectors.select("sid", "vector_key"), node_ids, ["vector_key"])
+    members = salted_lookup(vectors.select("sid", "vector_key"), node_ids, ["vector_key"], ["sid"])
     # Line up each vector's copies and its linked leads by sid: a copy takes the best offer made before it.
     offer = F.struct("sim", F.bitwise_not("target").alias("seniority"), "target")
     lined_up = members.select("query", "sid", F.lit(False).alias("is_offer")).unionByName(

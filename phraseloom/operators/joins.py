@@ -7,6 +7,7 @@ one grid column, and every pair meets in exactly one tile.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ BROADCAST_ROWS = 500_000
 # Tables whose rows vary in size are broadcast up to this many bytes, after measuring them.
 BROADCAST_BYTES = 48 * 2**20
 # One tile holds about this many rows of each side.
-TILE_SIDE = 512
+TILE_SIDE = 1024
+# So many of the most frequent keys are salted, into parts of about this many rows, but into no more parts than this.
+SALTED_KEYS = 100
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -35,6 +40,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table, [F.col(key).eqNullSafe(F.col(theirs[key])) for key in keys], how).drop(*theirs.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_id: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup` that finds the hottest keys itself and deals their rows to many tasks. Reads ``rows`` twice.
+
+    Copies compress so well that adaptive execution, which goes by bytes, sees their skew late. A
+    sketch picks the keys; it only decides where rows go, never which rows match.
+    """
+    key_hash = F.xxhash64(*keys)
+    frequent = rows.agg(F.call_function("approx_top_k", key_hash, F.lit(SALTED_KEYS))).first()[0]
+    hot = {key: min(ceil(count / ROWS_PER_SALT), MAX_SALTS) for key, count in frequent if count > ROWS_PER_SALT}
+    if not hot:
+        return lookup(rows, table, keys, how)
+    salts_by_key = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    salts = F.coalesce(salts_by_key[key_hash], F.lit(1))
+    dealt = rows.withColumn("salt", F.pmod(F.hash(*row_id), salts))
+    repeated = table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, repeated, [*keys, "salt"], how).drop("salt")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Measure a stored or materialized table. A small one is broadcast, so that the other side stays in place.
 

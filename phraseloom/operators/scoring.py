@@ -1,10 +1,13 @@
 """The inner loop of the similarity search: the cosines of the vectors that meet in a tile.
 
-Spark brings the postings of each tile together. A task then multiplies all tiles of an Arrow batch
-at once, as one block-diagonal sparse product in numpy, and hands back only the best matches.
+Spark brings the postings of each tile together, and a task multiplies them in numpy and hands back
+only the best matches. Most tiles have a handful of rows, so many are done at once, as one
+block-diagonal sparse product. A large tile is one dense product.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +17,33 @@ from pyspark.sql import functions as F
 
 from phraseloom.functions.vectors import SIMILARITY_DECIMALS
 
-# A task holds about this many products of two weights at a time.
+# A tile of so many rows is large; it is multiplied densely unless its two sides share more terms than this.
+LARGE_TILE_ROWS = 128
+MAX_DENSE_TERMS = 2048
+# A sparse product holds about this many products of two weights at a time.
 PRODUCTS_AT_ONCE = 500_000
 _SIM_STEPS = 10**SIMILARITY_DECIMALS
 
 
+class _Cells(NamedTuple):
+    """The non-zero weights of one side, in row order."""
+
+    row: np.ndarray
+    term: np.ndarray
+    weight: np.ndarray
+
+
+class _Pairs(NamedTuple):
+    """Matching rows, ordered by query and then by target."""
+
+    query: np.ndarray
+    target: np.ndarray
+    sim: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Pairs":
+        return _Pairs(*(column[chosen] for column in self))
+
+
 def match_of(target: Column, sim: Column) -> Column:
     """One element of a list of ``matches``. Sorting a list puts the best first and breaks ties by the lower target."""
     return F.struct((1 - sim).alias("distance"), target.alias("target"), sim.alias("sim"))
@@ -41,96 +66,115 @@ def score_tiles(
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches, tile):
+        for rows, starts in _whole_tiles(batches, tile):
             groups = _codes(rows[apart_by]) if apart_by else None
-            for queries, targets, sims in _pairs_above(rows, _tile_starts(rows, tile), threshold):
-                chosen = np.flatnonzero(groups[queries] != groups[targets]) if apart_by else np.arange(len(sims))
-                if limit is not None:
-                    chosen = chosen[_best_per_query(queries[chosen], sims[chosen], limit)]
-                yield _as_lists(rows, owner, queries[chosen], targets[chosen], sims[chosen])
+            for pairs in _pairs_above(rows, starts, threshold):
+                allowed = pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target])
+                yield _as_lists(rows, owner, allowed if limit is None else _best_per_query(allowed, limit))
 
     schema = postings.select(*owner, F.array(match_of(F.col("target"), F.lit(1.0))).alias("matches")).schema
     return postings.repartition(*tile).sortWithinPartitions(*tile, "target").mapInArrow(score, schema)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """The same rows, cut only between tiles."""
+def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """The same rows, in parts that are one large tile or a run of small ones, with the rows at which tiles start."""
     unfinished: list[pa.RecordBatch] = []
     for batch in batches:
         rows = pa.concat_batches([*unfinished, batch])
-        last_start = _tile_starts(rows, tile)[-1]
-        unfinished = [rows.slice(last_start)]
-        if last_start:
-            yield rows.slice(0, last_start)
-    yield from unfinished
+        differs = [np.asarray(pc.not_equal(rows[name][1:], rows[name][:-1])) for name in tile]
+        starts = np.flatnonzero(np.append(True, np.any(differs, axis=0)))
+        large = np.flatnonzero(np.diff(starts) >= LARGE_TILE_ROWS)
+        for first, end in pairwise(np.unique([0, *large, *(large + 1), len(starts) - 1])):
+            yield rows[starts[first] : starts[end]], starts[first:end] - starts[first]
+        unfinished = [rows[starts[-1] :]]
+    yield from ((rows, np.array([0])) for rows in unfinished)
 
 
-def _tile_starts(rows: pa.RecordBatch, tile: Sequence[str]) -> np.ndarray:
-    differs = [pc.not_equal(rows[name][1:], rows[name][:-1]) for name in tile]
-    return np.flatnonzero(np.append(True, np.any([np.asarray(flags) for flags in differs], axis=0)))
+def _pairs_above(rows: pa.RecordBatch, starts: np.ndarray, threshold: float) -> Iterator[_Pairs]:
+    """The pairs of each tile above the threshold, in parts that keep the pairs of a query together."""
+    queries, targets = _sides(rows)
+    if len(starts) == 1 and len(rows) >= LARGE_TILE_ROWS:
+        shared_terms = np.intersect1d(queries.term, targets.term)
+        if len(shared_terms) <= MAX_DENSE_TERMS:
+            return _dense_pairs(queries, targets, shared_terms, threshold)
+    return _sparse_pairs(queries, targets, starts, len(rows), threshold)
 
 
-def _pairs_above(
-    rows: pa.RecordBatch, starts: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The query rows, target rows and sims of the matching pairs, in row order and in parts that keep a query whole."""
-    sizes = np.diff(starts, append=len(rows))
-    tile_start = np.repeat(starts, sizes)
-    is_query, is_target = (np.asarray(rows[side].is_valid()) for side in ("query", "target"))
-    row, term, weight = _cells(rows)
+def _sides(rows: pa.RecordBatch) -> tuple[_Cells, _Cells]:
+    """The cells of the queries and of the targets.
 
-    # Each cell of a query meets a run of the targets' cells: those of the same tile and term.
-    slot = tile_start[row] * len(term) + term
-    asked, held = np.flatnonzero(is_query[row]), np.flatnonzero(is_target[row])
-    held = held[np.argsort(slot[held])]
-    run_start = np.searchsorted(slot[held], slot[asked])
-    run_length = np.searchsorted(slot[held], slot[asked], side="right") - run_start
-
-    # A query has one sum for each row of its tile, and the sums of all queries lie end to end.
-    sums_end = np.cumsum(np.repeat(sizes, sizes) * is_query)
-    sums_start = np.append(0, sums_end[:-1])
-    work = np.cumsum(np.bincount(row[asked], run_length, len(rows))) + sums_end
-    for part in _equal_runs(work[row[asked]] // PRODUCTS_AT_ONCE):
-        own = np.repeat(asked[part], run_length[part])
-        other = held[np.repeat(run_start[part], run_length[part]) + _count_within(run_length[part])]
-        first_sum = sums_start[row[asked[part.start]]]
-        shift = sums_start - first_sum - tile_start
-        sims = _rounded(np.bincount(shift[row[own]] + row[other], weight[own] * weight[other]))
-        found = np.flatnonzero(sims > threshold)
-        queries = np.searchsorted(sums_end, found + first_sum, side="right")
-        yield queries, found - shift[queries], sims[found]
-
-
-def _cells(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, term code and weight of every cell. Weights before a row's ``place`` are NaN, which voids their sums."""
+    Terms before a row's ``place`` weigh 1 in a query and -1 in a target, which sinks a pair that shares one.
+    """
     vectors = rows["vector"]
     offsets = np.asarray(vectors.offsets)
     used, lengths = slice(offsets[0], offsets[-1]), np.diff(offsets)
-    row = np.repeat(np.arange(len(rows)), lengths)
+    row, term = np.repeat(np.arange(len(rows)), lengths), _codes(vectors.keys[used])
     is_earlier = _count_within(lengths) < np.asarray(rows["place"])[row]
-    return row, _codes(vectors.keys[used]), np.where(is_earlier, np.nan, np.asarray(vectors.items[used]))
 
+    def side(name: str, earlier_weight: float) -> _Cells:
+        has_role = np.asarray(rows[name].is_valid())[row]
+        weight = np.where(is_earlier, earlier_weight, np.asarray(vectors.items[used]))
+        return _Cells(row[has_role], term[has_role], weight[has_role])
 
-def _best_per_query(queries: np.ndarray, sims: np.ndarray, limit: int) -> np.ndarray:
-    """The positions of each query's highest sims; ties keep their order. One packed key sorts faster than three."""
-    parts = queries, np.rint((1 - sims) * _SIM_STEPS).astype(np.int64), np.arange(len(sims))
-    sizes = [part.max(initial=0) + 1 for part in parts]
-    ranked = np.sort(np.ravel_multi_index(parts, sizes))
-    return ranked[_count_within(np.bincount(queries)) < limit] % sizes[-1]
+    return side("query", 1.0), side("target", -1.0)
+
+
+def _dense_pairs(queries: _Cells, targets: _Cells, terms: np.ndarray, threshold: float) -> Iterator[_Pairs]:
+    def as_matrix(cells: _Cells) -> tuple[np.ndarray, np.ndarray]:
+        is_shared = np.isin(cells.term, terms)
+        rows, matrix_row = np.unique(cells.row[is_shared], return_inverse=True)
+        matrix = np.zeros((len(rows), len(terms)))
+        matrix[matrix_row, np.searchsorted(terms, cells.term[is_shared])] = cells.weight[is_shared]
+        return rows, matrix
 
+    (query_rows, left), (target_rows, right) = as_matrix(queries), as_matrix(targets)
+    sims = _rounded(left @ right.T)
+    query, target = np.nonzero(sims > threshold)
+    yield _Pairs(query_rows[query], target_rows[target], sims[query, target])
 
-def _as_lists(
-    rows: pa.RecordBatch, owner: Sequence[str], queries: np.ndarray, targets: np.ndarray, sims: np.ndarray
-) -> pa.RecordBatch:
-    starts = np.flatnonzero(np.diff(queries, prepend=-1))
-    matches = pa.StructArray.from_arrays([1 - sims, rows["target"].take(targets), sims], ["distance", "target", "sim"])
-    lists = pa.ListArray.from_arrays(np.append(starts, len(queries)), matches)
-    return rows.select(list(owner)).take(queries[starts]).append_column("matches", lists)
+
+def _sparse_pairs(
+    queries: _Cells, targets: _Cells, starts: np.ndarray, row_count: int, threshold: float
+) -> Iterator[_Pairs]:
+    sizes = np.diff(starts, append=row_count)
+    tile_start, tile_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
+
+    # Each cell of a query meets a run of the targets' cells: those of the same tile and term.
+    asked, held = (tile_start[cells.row] << 32 | cells.term for cells in (queries, targets))
+    by_slot = np.argsort(held)
+    run_start = np.searchsorted(held[by_slot], asked)
+    run_length = np.searchsorted(held[by_slot], asked, side="right") - run_start
+
+    # A row has one sum for each row of its tile, and the sums of all rows lie end to end.
+    sums_end = np.cumsum(tile_size)
+    sums_start = sums_end - tile_size
+    work = np.cumsum(np.bincount(queries.row, run_length, row_count)) + sums_end
+    parts = np.flatnonzero(np.diff(work[queries.row] // PRODUCTS_AT_ONCE, prepend=-1, append=-1))
+    for first, end in pairwise(parts):
+        own = np.repeat(np.arange(first, end), run_length[first:end])
+        other = by_slot[run_start[own] + _count_within(run_length[first:end])]
+        first_sum = sums_start[queries.row[first]]
+        shift = sums_start - first_sum - tile_start
+        products = queries.weight[own] * targets.weight[other]
+        sims = _rounded(np.bincount(shift[queries.row[own]] + targets.row[other], products))
+        found = np.flatnonzero(sims > threshold)
+        query = np.searchsorted(sums_end, found + first_sum, side="right")
+        yield _Pairs(query, found - shift[query], sims[found])
+
+
+def _best_per_query(pairs: _Pairs, limit: int) -> _Pairs:
+    """Each query's highest sims; ties keep the order of the targets. One packed key sorts faster than three."""
+    parts = pairs.query, np.rint((1 - pairs.sim) * _SIM_STEPS).astype(np.int64), np.arange(len(pairs.sim))
+    sizes = [part.max(initial=0) + 1 for part in parts]
+    ranked = np.sort(np.ravel_multi_index(parts, sizes))
+    return pairs.take(ranked[_count_within(np.bincount(pairs.query)) < limit] % sizes[-1])
 
 
-def _equal_runs(values: np.ndarray) -> list[slice]:
-    bounds = np.flatnonzero(np.diff(values, prepend=-1, append=-1))
-    return list(map(slice, bounds[:-1], bounds[1:]))
+def _as_lists(rows: pa.RecordBatch, owner: Sequence[str], pairs: _Pairs) -> pa.RecordBatch:
+    starts = np.flatnonzero(np.diff(pairs.query, prepend=-1))
+    fields = {"distance": 1 - pairs.sim, "target": rows["target"].take(pairs.target), "sim": pairs.sim}
+    lists = pa.ListArray.from_arrays(np.append(starts, len(pairs.sim)), pa.record_batch(fields).to_struct_array())
+    return rows.select(list(owner)).take(pairs.query[starts]).append_column("matches", lists)
 
 
 def _count_within(lengths: np.ndarray) -> np.ndarray:

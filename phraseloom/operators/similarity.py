@@ -9,12 +9,13 @@ of the corpus costs the search no more than any other.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from phraseloom.functions.columns import or_zero
-from phraseloom.operators.joins import lookup, tiled_join
+from phraseloom.functions.columns import computed_once, or_zero
+from phraseloom.operators.joins import salted_lookup, tiled_join
 from phraseloom.operators.ordering import top_k
+from phraseloom.operators.scoring import match_of
 from phraseloom.operators.search import Search
 from phraseloom.operators.weighting import MIN_OCCURRENCE, TermModel
 from phraseloom.session import materialize
@@ -55,12 +56,11 @@ def most_similar(
     # A vector's list has one more place, because each of its copies strikes itself out.
     places = settings.list_length + 1
     search = Search(settings.threshold, complete_above=complete_above, cells=cells)
-    stand_ins = search.indexed(top_k(rows.withColumnRenamed(key, "target"), ["vector_key"], ["target"], places))
-    stand_ins = materialize(stand_ins).withColumn("query", F.when(F.col("rank") == 1, F.col("vector_key")))
-    lists = search.best(stand_ins.drop("rank"), places)
+    distinct = materialize(search.indexed(_lowest_copies(rows.withColumnRenamed(key, "target"), places)))
+    lists = _best_copies(search, distinct.withColumn("query", F.col("vector_key")), places)
     others = F.slice(F.filter("matches", lambda match: match["target"] != F.col(key)), 1, settings.list_length)
-    matches = _ranked(lookup(rows.select(key, F.col("vector_key").alias("query")), lists, ["query"]), others, key)
-    return matches.withColumnRenamed("target", f"similar_{key}")
+    answered = salted_lookup(rows.select(key, F.col("vector_key").alias("query")), lists, ["query"], [key])
+    return _ranked(answered, others, key).withColumnRenamed("target", f"similar_{key}")
 
 
 def most_similar_elsewhere(rows: DataFrame, key: str, group: str, settings: SimilaritySettings = DEFAULTS) -> DataFrame:
@@ -68,11 +68,11 @@ def most_similar_elsewhere(rows: DataFrame, key: str, group: str, settings: Simi
 
     Returns ``(key, rank, group, similar_<key>, similar_<group>, sim)``.
     """
-    length = settings.list_length
-    # Enough copies of each vector to fill a list after those of any one group are struck out.
-    copies = top_k(top_k(rows, ["vector_key", group], [key], length), ["vector_key"], [key], 2 * length)
-    targets = copies.select(F.struct(key, group).alias("target"), group, "vector_key", "vector")
-    index = materialize(Search(settings.threshold).indexed(targets))
+    targets = rows.select(F.struct(key, group).alias("target"), group, "vector_key", "vector")
+    per_group = _lowest_copies(targets, settings.list_length, [group])
+    # Enough groups of each vector to fill a list after any one of them is struck out.
+    first_groups = top_k(per_group, ["vector_key"], ["target"], settings.list_length + 1).drop("rank")
+    index = materialize(Search(settings.threshold).indexed(first_groups))
     partner = (F.col("target")[name].alias(f"similar_{name}") for name in (key, group))
     return search_index(rows, index, settings, apart_by=group).select(key, "rank", group, *partner, "sim")
 
@@ -88,9 +88,8 @@ def best_matches(
 
 
 def build_index(targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
-    """The targets that can appear in a list: of each vector, the copies with the lowest ids."""
-    copies = top_k(targets, ["vector_key", *scope], ["target"], settings.list_length)
-    return materialize(Search(settings.threshold).indexed(copies.drop("rank")))
+    """The distinct vectors of ``targets``, each with those of its copies that can appear in a list."""
+    return materialize(Search(settings.threshold).indexed(_lowest_copies(targets, settings.list_length, scope)))
 
 
 def search_index(
@@ -104,8 +103,10 @@ def search_index(
     search = Search(settings.threshold, scope, apart_by)
     asked = queries.withColumn("query", F.col("vector_key"))
     distinct = search.indexed(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
-    lists = search.best(materialize(distinct).unionByName(index, allowMissingColumns=True), settings.list_length)
-    return _ranked(lookup(asked, lists, search.owner), F.col("matches"), *queries.drop("vector_key", "vector").columns)
+    both_sides = materialize(distinct).unionByName(index, allowMissingColumns=True)
+    lists = _best_copies(search, both_sides, settings.list_length)
+    identity = queries.drop("vector_key", "vector").columns
+    return _ranked(salted_lookup(asked, lists, search.owner, identity), F.col("matches"), *identity)
 
 
 def distinct_vectors(rows: DataFrame, by: str = "vector_key") -> DataFrame:
@@ -173,6 +174,24 @@ def cosines_within(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _lowest_copies(targets: DataFrame, count: int, scope: Sequence[str] = ()) -> DataFrame:
+    """One row per vector and scope, whose ``target`` is the array of its ``count`` lowest ones."""
+    keys = ["vector_key", *scope]
+    all_kept = Window.partitionBy(*keys).orderBy("target").rowsBetween(Window.unboundedPreceding, count - 1)
+    lowest = top_k(targets, keys, ["target"], count).withColumn("target", F.collect_list("target").over(all_kept))
+    return lowest.where(F.col("rank") == 1).drop("rank")
+
+
+def _best_copies(search: Search, rows: DataFrame, count: int) -> DataFrame:
+    """``search.best`` over :func:`_lowest_copies`. The best ``count`` copies are among those of the best vectors."""
+
+    def copies(match: Column) -> Column:
+        return F.transform(match["target"], lambda target: match_of(target, match["sim"]))
+
+    matches = F.slice(F.sort_array(F.flatten(F.transform("matches", copies))), 1, count)
+    return search.best(rows, count).withColumn("matches", computed_once(matches))
+
+
 def _ranked(rows: DataFrame, matches: Column, *keep: str) -> DataFrame:
     listed = rows.select(*keep, F.posexplode(matches).alias("_place", "_match"))
     return listed.select(*keep, (F.col("_place") + 1).alias("rank"), "_match.target", "_match.sim")

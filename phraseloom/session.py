@@ -14,7 +14,9 @@ TUNING = {
     # Estimates ignore how much a table grows when its arrays are exploded, so broadcast by measured size.
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    # Text costs far more time per byte than Spark assumes, so even small partitions are worth a task.
+    # Text costs far more time per byte than Spark assumes, so partitions are merged later and split sooner.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 SETTINGS = {

@@ -13,7 +13,8 @@ from tests.support import assert_same_rows, frame
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 LIMITS = {
-    "crowded terms": [(joins, "TILE_SIDE", 4), (scoring, "PRODUCTS_AT_ONCE", 30)],
+    "crowded terms": [(joins, "TILE_SIDE", 4), (joins, "ROWS_PER_SALT", 9), (scoring, "PRODUCTS_AT_ONCE", 30)],
+    "large tiles": [(joins, "TILE_SIDE", 24), (scoring, "LARGE_TILE_ROWS", 8), (scoring, "MAX_DENSE_TERMS", 20)],
     "too many terms to broadcast": [(joins, "TILE_SIDE", 16), (joins, "BROADCAST_ROWS", 3)],
     "long vectors": [(joins, "TILE_SIDE", 16), (search, "MAX_CARRIED_TERMS", 3)],
 }

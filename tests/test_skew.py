@@ -84,6 +84,15 @@ def test_lookup_lets_spark_split_a_hot_key(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_salted_lookup_deals_a_hot_key_to_all_tasks(rows, events, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    table = frame(rows.sparkSession, "key string, label string", [("hot", "a"), ("k1", "b")]).hint("merge")
+    joined = joins.salted_lookup(rows, table, ["key"], ["step"], "left")
+    assert_same_rows(joined, [(*event, {"hot": "a", "k1": "b"}.get(event[0])) for event in events])
+    tasks = Counter(task for (task,) in joined.select(F.spark_partition_id()).collect())
+    assert max(tasks.values()) < sum(key == "hot" for key, *_ in events)
+
+
 def test_components_that_span_many_tasks(spark, links, monkeypatch):
     monkeypatch.setattr(families, "LINKS_PER_TASK", 25)
     members = defaultdict(list)

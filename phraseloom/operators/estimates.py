@@ -2,7 +2,7 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseloom.functions import vectors
@@ -26,6 +26,9 @@ SKETCH_BITS = 14
 SKETCH_ERROR_FACTOR = 3.5
 MAX_COUNTERS = 1_000_000
 
+# The sketches of so many tasks are merged in one place, so that no task has to merge them all.
+SKETCHES_PER_MERGE = 1_000
+
 
 def nearly_most_similar(rows: DataFrame, key: str, complete_above: float = COMPLETE_ABOVE) -> DataFrame:
     """``similarity.most_similar`` with each vector filed under fewer terms, so that fewer pairs meet.
@@ -76,11 +79,15 @@ def vocabulary_growth(sentences: DataFrame) -> DataFrame:
     month = F.trunc(utc_date("loaded_at"), "month").alias("month_start")
     occurrences = with_terms(sentences).select(month, F.xxhash64("text").alias("wording"), "terms")
     occurrences = occurrences.select("month_start", "wording", F.posexplode_outer("terms").alias("place", "term"))
-    months = occurrences.groupBy("month_start").agg(
+    parts = occurrences.withColumn("merge", _merge_group()).groupBy("month_start", "merge")
+    sketches = parts.agg(
         F.count_if(or_zero("place") == 0).alias("sentences"),
         F.hll_sketch_agg("term", SKETCH_BITS).alias("terms"),
         F.hll_sketch_agg("wording", SKETCH_BITS).alias("wordings"),
     )
+    months = sketches.groupBy("month_start").agg(
+        F.sum("sentences").alias("sentences"), *(F.hll_union_agg(name).alias(name) for name in ("terms", "wordings"))
+    )
     # This window has one row per calendar month, however large the corpus is.
     so_far = Window.orderBy("month_start").rowsBetween(Window.unboundedPreceding, 0)
     return months.select(
@@ -105,7 +112,12 @@ def frequent_terms(sentences: DataFrame, share: float = 0.01) -> DataFrame:
     cells = sentences.select(F.explode(held).alias("term"))
     if counters <= MAX_COUNTERS:
         top = F.call_function("approx_top_k", F.col("term"), F.lit(counters), F.lit(counters))
-        counts = cells.agg(top.alias("top")).select(F.inline("top"))
+        sketches = cells.withColumn("merge", _merge_group()).groupBy("merge").agg(top.alias("top"))
+        counts = sketches.select(F.inline("top")).groupBy("item").sum("count")
     else:
         counts = cells.groupBy("term").count()
     return counts.toDF("term", "df_estimate").where(F.col("df_estimate") >= 3 * tolerance)
+
+
+def _merge_group() -> Column:
+    return F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE)

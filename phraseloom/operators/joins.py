@@ -49,7 +49,8 @@ def salted_lookup(
     sketch picks the keys; it only decides where rows go, never which rows match.
     """
     key_hash = F.xxhash64(*keys)
-    frequent = rows.agg(F.call_function("approx_top_k", key_hash, F.lit(SALTED_KEYS))).first()[0]
+    sketch = F.call_function("approx_top_k", key_hash, F.lit(SALTED_KEYS), F.lit(4 * SALTED_KEYS))
+    frequent = rows.agg(sketch).first()[0]
     hot = {key: min(ceil(count / ROWS_PER_SALT), MAX_SALTS) for key, count in frequent if count > ROWS_PER_SALT}
     if not hot:
         return lookup(rows, table, keys, how)

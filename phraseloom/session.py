@@ -1,26 +1,29 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
-import posixpath
 import tempfile
 import uuid
 from collections.abc import Mapping
-from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that a running session can still take.
-TUNING = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Estimates ignore how much a table grows when its arrays are exploded, so broadcast by measured size.
+# Estimates ignore how much a table grows when its arrays are exploded, so broadcast by measured size.
+_BROADCASTS = {
     "spark.sql.autoBroadcastJoinThreshold": "1m",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "16m",
-    # Text costs far more time per byte than Spark assumes, so partitions are merged later and split sooner.
+}
+# Text costs far more time per byte than Spark assumes, so partitions are merged later and split sooner.
+_PARTITIONS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
+_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 SETTINGS = {
-    **TUNING,
+    **_BROADCASTS,
+    **_PARTITIONS,
+    **_SKEW,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
@@ -37,10 +40,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session that was built elsewhere those ``TUNING`` settings that its owner left open."""
-    for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    """Give a session that was built elsewhere the recommended SQL settings, on the points its owner left open."""
+    for settings in (_BROADCASTS, _PARTITIONS, _SKEW):
+        if all(spark.conf.get(key, None) is None for key in settings):
+            for key, value in settings.items():
+                spark.conf.set(key, value)
     return spark
 
 
@@ -50,14 +54,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may go without the setting; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
-    if configured:
-        if current is None or not posixpath.dirname(current).endswith(urlparse(configured).path.rstrip("/")):
-            context.setCheckpointDir(configured)
-    elif current is None:
-        if context.master.split("[")[0] != "local":
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="phraseloom-"))
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="phraseloom-"))
     return context.getCheckpointDir()
 
 

@@ -57,7 +57,8 @@ def test_frequent_terms_are_all_reported(spark, data_dir, max_counters, monkeypa
     assert all(abs(df - exact[term]) <= 0.0025 * len(texts) for term, df in found.items())
 
 
-def test_frequent_terms_when_the_vocabulary_overflows_the_sketch(spark):
+def test_frequent_terms_when_the_vocabulary_overflows_the_sketch(spark, monkeypatch):
+    monkeypatch.setattr(estimates, "SKETCHES_PER_MERGE", 2)
     sentences = spark.range(60_000).selectExpr("array(concat('rare', id), concat('common', id % 7)) AS terms")
     found = dict(estimates.frequent_terms(sentences).collect())
     assert found == {f"common{number}": pytest.approx(60_000 / 7, abs=150) for number in range(7)}

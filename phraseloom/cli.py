@@ -13,6 +13,7 @@ OPTION_HELP = {
     "corpus": "Parquet table of sentences with their language maps",
     "data": "folder that holds the input tables as <name>.parquet",
     "documents": "Parquet table of (doc_id, text)",
+    "edits": "Parquet table of put and append edits",
     "entries": "Parquet table of (doc_key, body)",
     "files": "Parquet table of delivered topic files",
     "folder": "folder tree of .dita files",
@@ -27,8 +28,10 @@ OPTION_HELP = {
     "only_changed": "pass over a file whose MD5 equals that of its uri's file before it",
     "output": "folder to write to",
     "requests": "Parquet table of new sentences",
+    "source": "folder of the store or job output to read from",
     "store": "folder of the store",
     "strict": "fail on the first document that doesn't decode",
+    "table": "name of a table",
     "threshold": "a partner's cosine must be above this",
     "writes": "Parquet table of set, add and incr writes",
 }

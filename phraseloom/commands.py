@@ -1,18 +1,24 @@
-"""The jobs' entry points: they take a session, paths and settings. Every job is safe to run again after a stop."""
+"""The jobs' entry points: they take a session, paths and settings.
+
+Jobs that write to a store or to named tables are safe to run again after a stop. Those that write
+a *new* table or folder refuse a path that exists.
+"""
 
 from pyspark.sql import SparkSession
 
 from phraseloom.functions.languages import SOURCE_LANGUAGE
+from phraseloom.operators.documents import as_corpus, valid_documents
 from phraseloom.operators.matching import Matcher
 from phraseloom.operators.similarity import DEFAULTS, SimilaritySettings
-from phraseloom.plans import loading, maintenance, models, similarity
-from phraseloom.plans.writes import replay_writes
+from phraseloom.plans import loading, maintenance, models, similarity, translating
+from phraseloom.plans import writes as write_jobs
 from phraseloom.queries.catalog import find_query
-from phraseloom.session import spread
+from phraseloom.session import materialize, spread
 from phraseloom.sources import tables
 from phraseloom.sources.journal import Journal
 from phraseloom.sources.store import Store
 from phraseloom.sources.topic_folder import read_topic_folder
+from phraseloom.streaming import frequencies
 from phraseloom.streaming import requests as request_streams
 from phraseloom.streaming import store as store_streams
 
@@ -39,7 +45,8 @@ def compare(
     list_length: int = DEFAULTS.list_length,
 ) -> None:
     """Save the most similar sentences of every stored sentence under the key sim::<sentence id>."""
-    similarity.store_similar_sentences(Store(spark, store), SimilaritySettings(min_occurrence, threshold, list_length))
+    settings = SimilaritySettings(min_occurrence, threshold, list_length)
+    similarity.store_similar_sentences(Store.existing(spark, store), settings)
 
 
 def load_and_compare(
@@ -93,6 +100,18 @@ def match(spark: SparkSession, requests: str, model: str, output: str) -> None:
     Journal(spark, output).replace("match", {"matches": matches})
 
 
+def apply_edits(spark: SparkSession, corpus: str, edits: str, output: str) -> None:
+    """Merge a log of translators' edits into a corpus, and write the result as the table 'sentences'."""
+    sentences, log = tables.CORPUS_SENTENCES.read_path(spark, corpus), tables.TRANSLATION_EDITS.read_path(spark, edits)
+    translating.apply_edits(sentences, log, Journal(spark, output))
+
+
+def translate_topics(spark: SparkSession, files: str, corpus: str, output: str) -> None:
+    """Write each source topic to a new folder tree in the other languages, as far as the corpus knows its sentences."""
+    topics = tables.TOPIC_FILES.read_path(spark, files)
+    translating.rebuild_topics(topics, tables.CORPUS_SENTENCES.read_path(spark, corpus), output)
+
+
 def import_store(spark: SparkSession, entries: str, store: str) -> None:
     """Start a store with the entries of a table."""
     Store.create(spark, store, tables.STORE_ENTRIES.read_path(spark, entries))
@@ -100,38 +119,53 @@ def import_store(spark: SparkSession, entries: str, store: str) -> None:
 
 def export_store(spark: SparkSession, store: str, output: str) -> None:
     """Write the store's current entries to a new Parquet table."""
-    Store(spark, store).entries().write.parquet(output)
+    Store.existing(spark, store).entries().write.parquet(output)
+
+
+def export_corpus(spark: SparkSession, store: str, output: str) -> None:
+    """Write the store's sentences to a new Parquet table in the form that fit and the translation jobs read."""
+    as_corpus(materialize(valid_documents(Store.existing(spark, store).entries()))).write.parquet(output)
+
+
+def export_table(spark: SparkSession, source: str, table: str, output: str) -> None:
+    """Write one table of a job's output or of a store, such as 'matches' or 'rejected_files', as plain Parquet."""
+    Journal(spark, source).read(table).write.parquet(output)
 
 
 def get(spark: SparkSession, store: str, key: str) -> None:
     """Print the body of one entry."""
-    entry = Store(spark, store).get(key).first()
+    entry = Store.existing(spark, store).get(key).first()
     print(f"The store has no key {key!r}." if entry is None else entry.body)
 
 
 def apply_writes(spark: SparkSession, writes: str, store: str) -> None:
     """Apply a log of set, add and incr writes to the store, each of them once."""
-    replay_writes(Store(spark, store), tables.STORE_WRITES.read_path(spark, writes))
+    write_jobs.replay_writes(Store(spark, store), tables.STORE_WRITES.read_path(spark, writes))
+
+
+def copy_documents(spark: SparkSession, source: str, store: str) -> None:
+    """Copy all documents of another store into the store, under the same keys."""
+    write_jobs.copy_documents(Store.existing(spark, source).entries(), Store(spark, store))
 
 
 def check_store(spark: SparkSession, store: str, output: str, strict: bool = False) -> None:
     """Write the entries that should be documents but don't decode as the table 'rejected_documents'."""
-    maintenance.validate_documents(Store(spark, store).entries(), Journal(spark, output), strict)
+    maintenance.validate_documents(Store.existing(spark, store).entries(), Journal(spark, output), strict)
 
 
 def repair_ids(spark: SparkSession, store: str) -> None:
     """Give fresh ids to the stored sentences that have none or share one."""
-    maintenance.repair_sentence_ids(Store(spark, store))
+    maintenance.repair_sentence_ids(Store.existing(spark, store))
 
 
 def prune_lists(spark: SparkSession, store: str) -> None:
     """Clear the similarity lists of sentences that are gone or superseded."""
-    maintenance.prune_similarity_lists(Store(spark, store))
+    maintenance.prune_similarity_lists(Store.existing(spark, store))
 
 
 def compact(spark: SparkSession, store: str) -> None:
     """Merge the store's changes into one sorted table, which makes it fast to read again."""
-    Store(spark, store).compact()
+    Store.existing(spark, store).compact()
 
 
 def stream_topics(
@@ -161,6 +195,22 @@ def stream_matches(
     request_streams.stream_matches(requests, matcher, output, checkpoint, interval).awaitTermination()
 
 
+def stream_coverage(
+    spark: SparkSession, inbox: str, model: str, output: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Keep the table 'days' current: how much of each day's arriving text the model doesn't know."""
+    requests, terms = tables.MATCH_REQUESTS.read_stream(spark, inbox), models.load_term_model(Journal(spark, model))
+    request_streams.stream_coverage(requests, terms, output, checkpoint, interval).awaitTermination()
+
+
+def stream_frequencies(
+    spark: SparkSession, inbox: str, output: str, checkpoint: str, interval: str | None = None
+) -> None:
+    """Count the arriving sentences per term, and append the changed totals to the table 'frequencies'."""
+    sentences = tables.CORPUS_SENTENCES.read_stream(spark, inbox)
+    frequencies.stream_frequencies(sentences, output, checkpoint, interval).awaitTermination()
+
+
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
     """Run a ready-made query; write its result to a new Parquet table, or else show its first rows."""
     result = find_query(name)(spark, data)

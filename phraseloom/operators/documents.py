@@ -13,7 +13,7 @@ from phraseloom.functions import json_values as J
 from phraseloom.functions.columns import computed_once
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in, without_nulls
 from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.operators.ordering import ordered_lists
+from phraseloom.operators.ordering import number_rows, ordered_lists
 
 DOCUMENT_TYPE = "document"
 SENTENCE_COUNTER = "sentenceId"
@@ -149,6 +149,30 @@ def usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("status") == "usable")
 
 
+def as_corpus(documents: DataFrame) -> DataFrame:
+    """Undo :func:`encode_documents`: the sentences that have an id of their own, in the columns of a corpus.
+
+    Documents are numbered from the oldest on, so that a uri's :func:`latest_versions` has its greatest ``doc_id``.
+    """
+    ages = documents.select("doc_key", F.bitwise_not("updated_ms").alias("age"))
+    newest_first, document_count = number_rows(ages, "newer_documents", ["age", "doc_key"])
+    identified = sentence_rows(documents).where(F.col("status").isin("usable", "no_english"))
+    return (
+        documents.join(newest_first, "doc_key")
+        .select("*", F.posexplode("sentences").alias("ord", "sentence"))
+        .join(identified, ["doc_key", "ord"], "left_semi")
+        .select(
+            F.col("sentence.id").alias("sid"),
+            (document_count - F.col("newer_documents")).alias("doc_id"),
+            "uri",
+            "sentence.pos",
+            "sentence.txt",
+            F.lit(None).cast("string").alias("guide"),
+            F.timestamp_micros(F.try_multiply("updated_ms", F.lit(1000))).alias("loaded_at"),
+        )
+    )
+
+
 def latest_versions(documents: DataFrame) -> DataFrame:
     """Per ``uri`` of valid ``documents`` the newest one, ties to the lowest key, and the number of ``versions``."""
     age = F.bitwise_not("updated_ms")

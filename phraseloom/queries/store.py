@@ -29,6 +29,11 @@ def store_sentence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.sentence_rows(materialize(documents.valid_documents(inputs.entries(spark, data_dir))))
 
 
+def store_corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sentences as a corpus table, which opens the term and translation queries to loaded topics."""
+    return documents.as_corpus(materialize(documents.valid_documents(inputs.entries(spark, data_dir))))
+
+
 def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest stored version of every uri."""
     return documents.latest_versions(documents.valid_documents(inputs.entries(spark, data_dir)))

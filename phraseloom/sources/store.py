@@ -30,6 +30,14 @@ class Store(Journal):
         store.upsert("import", entries)
         return store
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "Store":
+        """Open a store for a job to which an empty one can only mean a wrong path."""
+        store = cls(spark, path)
+        if not store.commits:
+            raise FileNotFoundError(f"{path} holds no store")
+        return store
+
     def entries(self) -> DataFrame:
         """Every key with its current body."""
         return self.current(ENTRIES, STORE_ENTRIES.schema, "doc_key").where(F.col("body").isNotNull())

@@ -6,7 +6,6 @@ import pytest
 
 from phraseloom.cli import main
 from phraseloom.queries.definitions import definition
-from phraseloom.sources.journal import Journal
 from tests.plain import store as plain
 from tests.support import assert_same_rows, bodies, records, run_sql
 
@@ -28,11 +27,16 @@ def test_from_a_folder_to_a_stored_list(spark, tmp_path, capsys):
     assert "has no key" in capsys.readouterr().out
 
 
+def test_a_wrong_store_path_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="holds no store"):
+        run("compare", store=tmp_path / "typo")
+
+
 def test_matching_with_a_saved_model(spark, awkward_dir, tmp_path):
     run("fit", corpus=f"{awkward_dir}/corpus_sentences.parquet", model=tmp_path / "model")
     run("match", requests=f"{awkward_dir}/match_requests.parquet", model=tmp_path / "model", output=tmp_path / "out")
-    matches = Journal(spark, f"{tmp_path}/out").read("matches")
-    assert_same_rows(matches, run_sql(awkward_dir, definition("match_new_text")))
+    run("export-table", source=tmp_path / "out", table="matches", output=tmp_path / "matches")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/matches"), run_sql(awkward_dir, definition("match_new_text")))
 
 
 def test_from_a_table_through_writes_to_a_table(spark, awkward_dir, tmp_path):

@@ -4,9 +4,11 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from phraseloom.queries import similarity
 from phraseloom.queries import store as queries
+from phraseloom.sources.tables import CORPUS_SENTENCES
 from tests.plain import store as plain
 from tests.plain import text
 from tests.support import UUID, assert_same_rows, bodies, records
@@ -55,6 +57,21 @@ def test_sentence_rows(spark, data_dir, store):
     assert_same_rows(queries.store_sentence_rows(spark, data_dir), map(vars, plain.sentence_rows(store)))
 
 
+def test_stored_sentences_as_a_corpus(spark, data_dir, store):
+    documents = plain.documents(store)
+    oldest_first = sorted(reversed(documents), key=lambda key: documents[key]["_updatedAt"])
+    expected = []
+    for row in plain.sentence_rows(store):
+        if row.status in ("usable", "no_english"):
+            document, doc_id = documents[row.doc_key], oldest_first.index(row.doc_key) + 1
+            loaded_ms = document["_updatedAt"] if abs(document["_updatedAt"]) * 1000 < 2**63 else None
+            texts = sorted(document["sentences"][row.ord]["txt"].items())
+            expected.append((row.sid, doc_id, row.uri, row.pos, texts, None, loaded_ms))
+    corpus = queries.store_corpus_sentences(spark, data_dir)
+    assert corpus.dtypes == CORPUS_SENTENCES.read(spark, data_dir).dtypes
+    assert_same_rows(corpus.withColumn("loaded_at", F.unix_millis("loaded_at")), expected)
+
+
 def test_latest_versions(spark, data_dir, store):
     documents = plain.documents(store)
     versions = Counter(document["uri"] for document in documents.values())

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import regex
 
 from phraseloom.functions.analysis import STOP_WORDS
@@ -84,17 +85,18 @@ def unit_vectors(term_lists, min_occurrence=1):
 
 def similarities(vectors, threshold):
     """Per key, the other keys above the threshold as ``(other, sim)``, best first."""
-    holders = defaultdict(list)
-    for key, vector in vectors.items():
+    keys, holders = list(vectors), defaultdict(dict)
+    for row, vector in enumerate(vectors.values()):
         for term, weight in vector.items():
-            holders[term].append((key, weight))
+            holders[term][row] = weight
+    columns = {term: (np.array(list(held)), np.array(list(held.values()))) for term, held in holders.items()}
     partners = {}
     for key, vector in vectors.items():
-        cosines = defaultdict(float)
+        cosines = np.zeros(len(keys))
         for term, weight in vector.items():
-            for other, other_weight in holders[term]:
-                cosines[other] += weight * other_weight
-        close = ((other, round(cosine, 6)) for other, cosine in cosines.items() if cosine > threshold / 2)
+            rows, weights = columns[term]
+            cosines[rows] += weight * weights
+        close = ((keys[row], round(float(cosines[row]), 6)) for row in np.flatnonzero(cosines > threshold / 2))
         found = [(other, sim) for other, sim in close if other != key and sim > threshold]
         partners[key] = sorted(found, key=lambda partner: (-partner[1], partner[0]))
     return partners

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import broadcast_if_small, lookup
 from phraseloom.operators.ordering import first_per_key
 from phraseloom.session import materialize
 
@@ -44,7 +44,7 @@ class GuideClassifier:
         """Add ``predicted_guide``: the likeliest guide that shares a term with the topic, or else the largest."""
         known = lookup(topic_terms, self.evidence.select("term").distinct(), ["term"], "left_semi")
         lifts = lookup(topic_terms, self.evidence, ["term"]).groupBy("uri", "guide").agg(F.sum("lift").alias("lift"))
-        scored = lookup(lifts.join(known.groupBy("uri").count(), "uri"), self.guides, ["guide"])
+        scored = lookup(lifts.join(known.groupBy("uri").count(), "uri"), broadcast_if_small(self.guides), ["guide"])
         score = F.round(F.log("topics") + F.col("count") * F.col("log_unseen") + F.col("lift"), 6)
         best = first_per_key(scored, ["uri"], [score.desc(), "guide"]).select("uri", F.col("guide").alias("best"))
         largest = self.guides.agg(F.min(F.struct(-F.col("topics"), "guide"))["guide"]).first()[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions import vectors
 from phraseloom.functions.columns import or_zero, sorted_structs, utc_date
 from phraseloom.operators.corpus import with_terms
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.matrices import cell_pairs, distinct_matrix_rows
 from phraseloom.operators.similarity import most_similar
 from phraseloom.operators.weighting import TermModel
@@ -48,18 +48,18 @@ def sampled_term_cosines(sentences: DataFrame, model: TermModel, threshold: floa
     Pairs are skipped if the peak of one column times the sum of the other can't reach the threshold.
     """
     rows = distinct_matrix_rows(sentences, model)
-    cells = rows.select(F.xxhash64("cells").alias("row"), "copies", F.inline("cells"))
+    cells = rows.select("sid", "copies", F.inline("cells"))
     copies, weight = F.col("copies"), F.col("weight")
     norm = F.sqrt(F.sum(copies * weight * weight))
     columns = cells.groupBy("index").agg(
         norm.alias("norm"), (F.max(weight) / norm).alias("peak"), (F.sum(copies * weight) / norm).alias("mass")
     )
     scaled = sorted_structs("index", (weight / F.col("norm")).alias("weight"), "peak", "mass")
-    rows = lookup(cells, columns, ["index"]).groupBy("row", "copies").agg(scaled.alias("cells"))
+    rows = lookup(cells, lookup_table(columns), ["index"]).groupBy("sid", "copies").agg(scaled.alias("cells"))
 
     left, right = F.col("left"), F.col("right")
     share = copies * left["weight"] * right["weight"]
-    draw = F.pmod(F.xxhash64("row", left["index"], right["index"]), F.lit(2**52)) / 2**52
+    draw = F.pmod(F.xxhash64("sid", left["index"], right["index"]), F.lit(2**52)) / 2**52
     estimate = F.least(vectors.as_similarity(F.sum(F.greatest(share, F.lit(1 / SAMPLES_PER_COSINE)))), F.lit(1.0))
     return (
         cell_pairs(rows, with_diagonal=False)

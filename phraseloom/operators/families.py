@@ -14,9 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phraseloom.operators.forests import spanning_forest
 from phraseloom.operators.joins import lookup, salted_lookup
 from phraseloom.operators.ordering import max_before
-from phraseloom.operators.similarity import distinct_vectors, vector_links
+from phraseloom.operators.search import Search
+from phraseloom.operators.similarity import distinct_vectors
 from phraseloom.session import materialize
 
 LINK_THRESHOLD = 0.7
@@ -26,7 +28,9 @@ LINKS_PER_TASK = 500_000
 def sentence_groups(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Give every ``sid`` the ``group_id`` (lowest sid) and ``group_size`` of all sentences chained to it by links."""
     nodes = distinct_vectors(vectors)
-    components = connected_components(_earlier_neighbours(_links(nodes, threshold)))
+    search = Search(threshold)
+    links = search.connecting_pairs(_as_both_sides(nodes, search)).where(F.col("query") != F.col("target"))
+    components = connected_components(links.select("query", "target").toDF("node", "neighbour"))
     placed = materialize(
         nodes.join(components, F.col("sid") == F.col("node"), "left").select(
             "vector_key", "sid", "copies", F.coalesce("component", "sid").alias("component")
@@ -47,7 +51,8 @@ def lead_sentences(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_
     similar such lead, ties going to the lowest sid.
     """
     nodes = distinct_vectors(vectors)
-    links = materialize(_links(nodes, threshold))
+    search = Search(threshold)
+    links = materialize(search.pairs(_as_both_sides(nodes, search)))
     to_leads = lookup(links, followers(_earlier_neighbours(links)).toDF("target"), ["target"], "left_anti")
     node_ids = nodes.select("vector_key", F.col("sid").alias("query"))
     members = salted_lookup(vectors.select("sid", "vector_key"), node_ids, ["vector_key"], ["sid"])
@@ -109,8 +114,8 @@ def followers(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found).distinct()
 
 
-def _links(nodes: DataFrame, threshold: float) -> DataFrame:
-    return vector_links(nodes, threshold).select("query.sid", "target.sid", "sim").toDF("query", "target", "sim")
+def _as_both_sides(nodes: DataFrame, search: Search) -> DataFrame:
+    return search.indexed(nodes.withColumn("query", F.col("sid")).withColumnRenamed("sid", "target"))
 
 
 def _earlier_neighbours(links: DataFrame) -> DataFrame:
@@ -124,14 +129,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Re
         return
     ends = np.concatenate(ends).ravel()
     lots, first_seen, places = np.unique(_draw_lots(ends, seed), return_index=True, return_inverse=True)
-    root = np.arange(len(lots))
-    pairs = places.reshape(-1, 2)
-    while len(pairs):
-        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-        while (root[root] != root).any():
-            root = root[root]
-        pairs = root[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    root, _ = spanning_forest(places.reshape(-1, 2))
     nodes = ends[first_seen]
     yield pa.record_batch({"node": nodes, "root": nodes[root], "lot": lots[root]})
 

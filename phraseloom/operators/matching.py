@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions import analysis
 from phraseloom.functions.languages import TARGET_LANGUAGES
 from phraseloom.operators.corpus import analyse, source_sentences, with_terms
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.similarity import DEFAULTS, SimilaritySettings, best_matches, build_index, search_index
 from phraseloom.operators.translations import per_language
 from phraseloom.operators.weighting import TermModel
@@ -82,7 +82,7 @@ def pretranslate(corpus: DataFrame, requests: DataFrame, settings: SimilaritySet
     requests = requests.distinct()
     texts = source_sentences(corpus).where(F.col("text") != "")
     sources = texts.select("sid", "text", F.explode("txt").alias("target_lang", "translation"))
-    wanted = requests.select("target_lang").distinct()
+    wanted = lookup_table(requests.select("target_lang").distinct())
     sources = materialize(lookup(sources.where(F.col("translation") != ""), wanted, ["target_lang"], "left_semi"))
 
     wordings = sources.groupBy("target_lang", "text").agg(F.min("sid").alias("exact_sid"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import or_zero
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.weighting import TermModel
 from phraseloom.session import materialize
 
@@ -23,10 +23,13 @@ MAX_DENSE_WIDTH = 1024
 
 
 def distinct_matrix_rows(sentences: DataFrame, model: TermModel) -> DataFrame:
-    """The sentence-by-term matrix as ``cells``, ascending ``struct<index, weight>``, and their number of ``copies``."""
+    """The distinct rows of the sentence-by-term matrix: their lowest ``sid``, ``copies`` and ``cells``.
+
+    The cells are ``struct<index, weight>`` in ascending order.
+    """
     cells = F.arrays_zip(F.col("term_ids").alias("index"), F.col("weights").alias("weight"))
-    rows = model.sparse_vectors(sentences).select(cells.alias("cells"))
-    return materialize(rows.groupBy("cells").agg(F.count("*").alias("copies")))
+    rows = model.sparse_vectors(sentences).select("sid", cells.alias("cells"))
+    return materialize(rows.groupBy("cells").agg(F.min("sid").alias("sid"), F.count("*").alias("copies")))
 
 
 def cell_pairs(rows: DataFrame, with_diagonal: bool) -> DataFrame:
@@ -41,9 +44,8 @@ def cell_pairs(rows: DataFrame, with_diagonal: bool) -> DataFrame:
 
 def term_column_cosines(sentences: DataFrame, model: TermModel) -> DataFrame:
     """The cosine of every two terms that share a sentence: ``(i, j, term_i, term_j, sim)`` with term ids ``i < j``."""
-    pairs = _cosines(_sparse_products(distinct_matrix_rows(sentences, model)))
-    for side in "ij":
-        pairs = lookup(pairs, model.weighted_terms().select("term_id", "term").toDF(side, f"term_{side}"), [side])
+    names = model.weighted_terms().select(F.col("term_id").alias("i"), "term")
+    pairs = _cosines(_sparse_products(distinct_matrix_rows(sentences, model)), names)
     return pairs.select("i", "j", "term_i", "term_j", "sim")
 
 
@@ -94,13 +96,17 @@ def _dense_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[p
     yield pa.record_batch(columns, names=["i", "j", "shared_rows", "product"])
 
 
-def _cosines(products: DataFrame) -> DataFrame:
-    """Sum partial products with ``i <= j`` and scale them by the norms on the diagonal."""
+def _cosines(products: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """Sum partial products with ``i <= j`` and scale them by the norms on the diagonal.
+
+    ``labels`` describe the columns by their index ``i``. They are added for both sides, in the joins of the norms.
+    """
     sums = F.sum("shared_rows").alias("shared_rows"), F.sum("product").alias("product")
     gram = materialize(products.groupBy("i", "j").agg(*sums))
-    norms = gram.where(F.col("i") == F.col("j")).select("i", F.sqrt("product"))
+    norms = gram.where(F.col("i") == F.col("j")).select("i", F.sqrt("product").alias("norm"))
+    columns = lookup_table(norms if labels is None else norms.join(labels, "i"))
     pairs = gram.where(F.col("i") < F.col("j"))
     for side in "ij":
-        pairs = lookup(pairs, norms.toDF(side, f"norm_{side}"), [side])
+        pairs = lookup(pairs, columns.toDF(side, *(f"{name}_{side}" for name in columns.columns[1:])), [side])
     sim = F.try_divide("product", F.col("norm_i") * F.col("norm_j"))
-    return pairs.select("i", "j", "shared_rows", sim.alias("sim"))
+    return pairs.withColumn("sim", sim).drop("product", "norm_i", "norm_j")

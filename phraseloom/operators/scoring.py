@@ -5,7 +5,7 @@ only the best matches. Most tiles have a handful of rows, so many are done at on
 block-diagonal sparse product. A large tile is one dense product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions.vectors import SIMILARITY_DECIMALS
+from phraseloom.operators.forests import spanning_forest
 
 # A tile of so many rows is large; it is multiplied densely unless its two sides share more terms than this.
 LARGE_TILE_ROWS = 128
@@ -33,15 +34,19 @@ class _Cells(NamedTuple):
     weight: np.ndarray
 
 
-class _Pairs(NamedTuple):
+class Pairs(NamedTuple):
     """Matching rows, ordered by query and then by target."""
 
     query: np.ndarray
     target: np.ndarray
     sim: np.ndarray
 
-    def take(self, chosen: np.ndarray) -> "_Pairs":
-        return _Pairs(*(column[chosen] for column in self))
+    def take(self, chosen: np.ndarray) -> "Pairs":
+        """The pairs at some positions, or under a mask."""
+        return Pairs(*(column[chosen] for column in self))
+
+
+Keep = Callable[[Pairs], Pairs]
 
 
 def match_of(target: Column, sim: Column) -> Column:
@@ -54,15 +59,15 @@ def score_tiles(
     tile: Sequence[str],
     owner: Sequence[str],
     threshold: float,
-    limit: int | None = None,
+    keep: Keep | None = None,
     apart_by: str | None = None,
 ) -> DataFrame:
-    """Per query and tile, the query's ``owner`` columns and its ``matches`` above ``threshold``, or the best ``limit``.
+    """Per query and tile, the query's ``owner`` columns and its ``matches`` above ``threshold``.
 
     ``postings`` have the ``tile`` columns, a ``query`` id, a ``target`` id or both, a unit ``vector``,
     and the ``place`` in it of the term that they are filed under. Two vectors that share an earlier
     term are left to that term's tile, so every pair is found once. Rows that agree in the column
-    ``apart_by`` don't match.
+    ``apart_by`` don't match. ``keep`` picks the pairs that leave the task.
     """
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,12 +75,25 @@ def score_tiles(
             groups = _codes(rows[apart_by]) if apart_by else None
             for pairs in _pairs_above(rows, starts, threshold):
                 allowed = pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target])
-                yield _as_lists(rows, owner, allowed if limit is None else _best_per_query(allowed, limit))
+                yield _as_lists(rows, owner, keep(allowed) if keep else allowed)
 
     schema = postings.select(*owner, F.array(match_of(F.col("target"), F.lit(1.0))).alias("matches")).schema
     return postings.repartition(*tile).sortWithinPartitions(*tile, "target").mapInArrow(score, schema)
 
 
+def best_per_query(pairs: Pairs, limit: int) -> Pairs:
+    """Each query's highest sims; ties keep the order of the targets. One packed key sorts faster than three."""
+    parts = pairs.query, np.rint((1 - pairs.sim) * _SIM_STEPS).astype(np.int64), np.arange(len(pairs.sim))
+    sizes = [part.max(initial=0) + 1 for part in parts]
+    ranked = np.sort(np.ravel_multi_index(parts, sizes))
+    return pairs.take(ranked[_count_within(np.bincount(pairs.query)) < limit] % sizes[-1])
+
+
+def spanning_pairs(pairs: Pairs) -> Pairs:
+    """Just enough of the pairs to connect the same rows."""
+    return pairs.take(spanning_forest(np.column_stack([pairs.query, pairs.target]))[1])
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """The same rows, in parts that are one large tile or a run of small ones, with the rows at which tiles start."""
     unfinished: list[pa.RecordBatch] = []
@@ -90,7 +108,7 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Iter
     yield from ((rows, np.array([0])) for rows in unfinished)
 
 
-def _pairs_above(rows: pa.RecordBatch, starts: np.ndarray, threshold: float) -> Iterator[_Pairs]:
+def _pairs_above(rows: pa.RecordBatch, starts: np.ndarray, threshold: float) -> Iterator[Pairs]:
     """The pairs of each tile above the threshold, in parts that keep the pairs of a query together."""
     queries, targets = _sides(rows)
     if len(starts) == 1 and len(rows) >= LARGE_TILE_ROWS:
@@ -119,7 +137,7 @@ def _sides(rows: pa.RecordBatch) -> tuple[_Cells, _Cells]:
     return side("query", 1.0), side("target", -1.0)
 
 
-def _dense_pairs(queries: _Cells, targets: _Cells, terms: np.ndarray, threshold: float) -> Iterator[_Pairs]:
+def _dense_pairs(queries: _Cells, targets: _Cells, terms: np.ndarray, threshold: float) -> Iterator[Pairs]:
     def as_matrix(cells: _Cells) -> tuple[np.ndarray, np.ndarray]:
         is_shared = np.isin(cells.term, terms)
         rows, matrix_row = np.unique(cells.row[is_shared], return_inverse=True)
@@ -130,12 +148,12 @@ def _dense_pairs(queries: _Cells, targets: _Cells, terms: np.ndarray, threshold:
     (query_rows, left), (target_rows, right) = as_matrix(queries), as_matrix(targets)
     sims = _rounded(left @ right.T)
     query, target = np.nonzero(sims > threshold)
-    yield _Pairs(query_rows[query], target_rows[target], sims[query, target])
+    yield Pairs(query_rows[query], target_rows[target], sims[query, target])
 
 
 def _sparse_pairs(
     queries: _Cells, targets: _Cells, starts: np.ndarray, row_count: int, threshold: float
-) -> Iterator[_Pairs]:
+) -> Iterator[Pairs]:
     sizes = np.diff(starts, append=row_count)
     tile_start, tile_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
 
@@ -159,18 +177,10 @@ def _sparse_pairs(
         sims = _rounded(np.bincount(shift[queries.row[own]] + targets.row[other], products))
         found = np.flatnonzero(sims > threshold)
         query = np.searchsorted(sums_end, found + first_sum, side="right")
-        yield _Pairs(query, found - shift[query], sims[found])
-
-
-def _best_per_query(pairs: _Pairs, limit: int) -> _Pairs:
-    """Each query's highest sims; ties keep the order of the targets. One packed key sorts faster than three."""
-    parts = pairs.query, np.rint((1 - pairs.sim) * _SIM_STEPS).astype(np.int64), np.arange(len(pairs.sim))
-    sizes = [part.max(initial=0) + 1 for part in parts]
-    ranked = np.sort(np.ravel_multi_index(parts, sizes))
-    return pairs.take(ranked[_count_within(np.bincount(pairs.query)) < limit] % sizes[-1])
+        yield Pairs(query, found - shift[query], sims[found])
 
 
-def _as_lists(rows: pa.RecordBatch, owner: Sequence[str], pairs: _Pairs) -> pa.RecordBatch:
+def _as_lists(rows: pa.RecordBatch, owner: Sequence[str], pairs: Pairs) -> pa.RecordBatch:
     starts = np.flatnonzero(np.diff(pairs.query, prepend=-1))
     fields = {"distance": 1 - pairs.sim, "target": rows["target"].take(pairs.target), "sim": pairs.sim}
     lists = pa.ListArray.from_arrays(np.append(starts, len(pairs.sim)), pa.record_batch(fields).to_struct_array())

@@ -11,6 +11,7 @@ candidate pair is ever shuffled. Long vectors stay a table of cells and are comp
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from phraseloom.functions import vectors
 from phraseloom.functions.columns import or_zero
 from phraseloom.operators.joins import in_tiles, lookup, lookup_table, tiled_join
 from phraseloom.operators.ordering import top_k
-from phraseloom.operators.scoring import match_of, score_tiles
+from phraseloom.operators.scoring import Keep, best_per_query, match_of, score_tiles, spanning_pairs
 from phraseloom.session import materialize
 
 # Vectors of more terms than this are long.
@@ -62,29 +63,34 @@ class Search:
 
     def pairs(self, rows: DataFrame) -> DataFrame:
         """Every match once, as the :attr:`owner` columns, ``target`` and ``sim``."""
-        return self._partial_lists(rows, limit=None).select(*self.owner, F.inline("matches")).drop("distance")
+        return self._partial_lists(rows).select(*self.owner, F.inline("matches")).drop("distance")
+
+    def connecting_pairs(self, rows: DataFrame) -> DataFrame:
+        """Some of the :meth:`pairs` that connect the same rows as all of them: about one per row and tile."""
+        return self._partial_lists(rows, spanning_pairs).select(*self.owner, F.inline("matches")).drop("distance")
 
     def best(self, rows: DataFrame, limit: int) -> DataFrame:
         """The :attr:`owner` columns of each query that has a match, and its ``limit`` best ``matches``, best first."""
+        lists = self._partial_lists(rows, partial(best_per_query, limit=limit), limit)
         merged = F.sort_array(F.flatten(F.collect_list("matches")))
-        return self._partial_lists(rows, limit).groupBy(*self.owner).agg(F.slice(merged, 1, limit).alias("matches"))
+        return lists.groupBy(*self.owner).agg(F.slice(merged, 1, limit).alias("matches"))
 
-    def _partial_lists(self, rows: DataFrame, limit: int | None) -> DataFrame:
-        """Lists of at most ``limit`` matches which, taken together, hold each query's best ones."""
+    def _partial_lists(self, rows: DataFrame, keep: Keep | None = None, limit: int | None = None) -> DataFrame:
+        """A query's matches in several lists: what ``keep`` leaves of each tile, and ``limit`` with long vectors."""
         if self.cells is not None:
             return self._join_cells(rows, self.cells, limit, longer_than=0)
         is_long = F.size("vector") > MAX_CARRIED_TERMS
-        lists = self._score_carried(rows.where(~is_long), limit)
+        lists = self._score_carried(rows.where(~is_long), keep)
         if rows.where(is_long).count() == 0:
             return lists
         ids, cells = rows.drop("vector", "leading_terms"), _cells_near(rows, is_long)
         return lists.unionByName(self._join_cells(ids, cells, limit, longer_than=MAX_CARRIED_TERMS))
 
-    def _score_carried(self, rows: DataFrame, limit: int | None) -> DataFrame:
+    def _score_carried(self, rows: DataFrame, keep: Keep | None) -> DataFrame:
         leading = F.posexplode("leading_terms").alias("place", "term")
         keys = ["term", *self.scope]
         postings = in_tiles(rows.select(*self.owner, "target", "vector", leading), keys, "query", "target")
-        return score_tiles(postings, [*keys, "tile"], self.owner, self.threshold, limit, self.apart_by)
+        return score_tiles(postings, [*keys, "tile"], self.owner, self.threshold, keep, self.apart_by)
 
     def _join_cells(self, rows: DataFrame, cells: DataFrame, limit: int | None, longer_than: int) -> DataFrame:
         """The matches in which at least one of the vectors is ``longer_than`` so many terms."""

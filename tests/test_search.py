@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from phraseloom.operators import joins, scoring, search, similarity
+from phraseloom.operators import families, joins, scoring, search, similarity
 from phraseloom.operators.similarity import SimilaritySettings
 from phraseloom.operators.weighting import TermModel
 from tests.plain import text
@@ -65,6 +65,16 @@ def test_every_pair_is_found_once(vectors, partners, low_limits):
     assert_same_rows(similarity.similar_wordings(vectors.selectExpr("*", "sid AS own"), "own"), expected)
 
 
+def test_families_need_only_a_forest_of_each_tile(vectors, partners, low_limits):
+    groups = {sid: {sid} for sid in partners}
+    for sid, found in partners.items():
+        merged = groups[sid].union(*(groups[other] for other, sim in found if sim > 0.85))
+        groups |= dict.fromkeys(merged, merged)
+    sids = frame(vectors.sparkSession, "sid bigint", [(sid,) for sid in partners])
+    expected = [(sid, min(group), len(group)) for sid, group in groups.items()]
+    assert_same_rows(families.sentence_groups(sids, vectors, 0.85), expected)
+
+
 def test_partners_from_other_groups(vectors, partners, shelves, low_limits):
     apart = {sid: [p for p in found if shelves[p[0]] != shelves[sid]] for sid, found in partners.items()}
     expected = [(sid, rank, shelves[sid], other, shelves[other], sim) for sid, rank, other, sim in text.top_rows(apart)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions import analysis
 from phraseloom.functions.columns import computed_once
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
-from phraseloom.operators.joins import lookup
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.weighting import pooled_vectors
 from phraseloom.session import materialize
 
@@ -33,10 +33,10 @@ def analyse(rows: DataFrame, *keep: str) -> DataFrame:
 
 def latest_topic_rows(corpus: DataFrame) -> DataFrame:
     """The rows of each uri's newest version, the one with the greatest ``doc_id``."""
-    newest = corpus.groupBy("uri").agg(F.max("doc_id").alias("doc_id"))
+    newest = lookup_table(corpus.groupBy("uri").agg(F.max("doc_id").alias("doc_id")))
     return lookup(corpus, newest, ["uri", "doc_id"], "left_semi")
 
 
 def topic_vectors(corpus: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``weighting.pooled_vectors`` of the newest version of each ``uri``."""
-    return pooled_vectors(with_terms(source_sentences(latest_topic_rows(corpus))), "uri")
+    return pooled_vectors(with_terms(latest_topic_rows(with_source_text(corpus))), "uri")

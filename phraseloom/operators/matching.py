@@ -42,11 +42,9 @@ class Matcher:
         return matches.select("request_id", "rank", "target.sid", "sim", F.col("target.text").alias("matched_text"))
 
 
-def corpus_vectors(
-    corpus: DataFrame, settings: SimilaritySettings = DEFAULTS, keep: Sequence[str] = ()
-) -> tuple[TermModel, DataFrame]:
-    """The model of a corpus, and the unit vectors of its sentences with ``sid`` and the columns ``keep``."""
-    sentences = analyse(source_sentences(corpus), "sid", *keep)
+def corpus_vectors(corpus: DataFrame, settings: SimilaritySettings = DEFAULTS) -> tuple[TermModel, DataFrame]:
+    """The model of a corpus, and the unit vectors of its sentences by ``sid``."""
+    sentences = analyse(source_sentences(corpus), "sid")
     model = TermModel.fit(sentences, settings.min_occurrence)
     return model, model.unit_vectors(sentences)
 

@@ -17,7 +17,7 @@ from phraseloom.operators.joins import salted_lookup, tiled_join
 from phraseloom.operators.ordering import top_k
 from phraseloom.operators.scoring import match_of
 from phraseloom.operators.search import Search
-from phraseloom.operators.weighting import MIN_OCCURRENCE, TermModel
+from phraseloom.operators.weighting import MIN_OCCURRENCE, fit_vectors
 from phraseloom.session import materialize
 
 
@@ -39,7 +39,7 @@ DEFAULTS = SimilaritySettings()
 
 def similar_sentences(sentences: DataFrame, key: str = "sid", settings: SimilaritySettings = DEFAULTS) -> DataFrame:
     """Fit a model on the ``terms`` of ``sentences`` and give each one its :func:`most_similar` others."""
-    return most_similar(TermModel.fit(sentences, settings.min_occurrence).unit_vectors(sentences), key, settings)
+    return most_similar(fit_vectors(sentences, settings.min_occurrence), key, settings)
 
 
 def most_similar(

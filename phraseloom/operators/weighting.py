@@ -116,6 +116,11 @@ class TermModel:
         return known.withColumn("occurrences", F.when(F.col("df").isNotNull(), F.col("occurrences")))
 
 
+def fit_vectors(sentences: DataFrame, min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
+    """The :meth:`TermModel.unit_vectors` of ``sentences`` under a model of these very sentences."""
+    return TermModel.fit(sentences, min_occurrence).unit_vectors(sentences)
+
+
 def pooled_occurrences(sentences: DataFrame, key: str) -> DataFrame:
     """How often each term occurs in all sentences of a ``key``: ``(key, term, occurrences)``."""
     occurrences = sentences.select(key, F.explode("terms").alias("term"))

@@ -65,7 +65,7 @@ def classify_guides(corpus: DataFrame, folder: Journal) -> DataFrame:
 
     Writes the tables ``guides``, ``evidence``, ``predictions`` and ``accuracy``, and returns the predictions.
     """
-    sentences = analyse(with_source_text(latest_topic_rows(corpus)), "uri", "doc_id", "guide")
+    sentences = analyse(latest_topic_rows(with_source_text(corpus)), "uri", "doc_id", "guide")
     topics = materialize(classification.split_topics(sentences))
     topic_terms = materialize(pooled_occurrences(sentences, "uri").select("uri", "term"))
     fitted = classification.GuideClassifier.fit(topics.where(F.col("split") == "train"), topic_terms)

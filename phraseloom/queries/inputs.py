@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from phraseloom.operators.corpus import analyse, source_sentences
-from phraseloom.operators.matching import corpus_vectors
 from phraseloom.operators.segmentation import with_status
+from phraseloom.operators.weighting import fit_vectors
 from phraseloom.session import new_run_folder, spread
 from phraseloom.sources import tables
 from phraseloom.sources.journal import Journal
@@ -13,17 +13,22 @@ from phraseloom.sources.store import Store
 
 def corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentence corpus, spread for text analysis."""
-    return spread(tables.CORPUS_SENTENCES.read(spark, data_dir))
+    return spread(tables.CORPUS_SENTENCES.read(spark, data_dir), "sid")
+
+
+def english_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sentences that have an English ``text``, spread for analysis once that is taken from their language map."""
+    return spread(source_sentences(tables.CORPUS_SENTENCES.read(spark, data_dir)), "sid")
 
 
 def analysed_sentences(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """``sid``, the columns ``keep`` and the ``terms`` of every sentence that has an English text."""
-    return analyse(source_sentences(corpus(spark, data_dir)), "sid", *keep)
+    return analyse(english_sentences(spark, data_dir), "sid", *keep)
 
 
 def sentence_vectors(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     """``sid``, the columns ``keep`` and the unit vector of every sentence that has weights."""
-    return corpus_vectors(corpus(spark, data_dir), keep=keep)[1]
+    return fit_vectors(analysed_sentences(spark, data_dir, *keep))
 
 
 def match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,12 +43,12 @@ def checked_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the main store, spread for parsing."""
-    return spread(tables.STORE_ENTRIES.read(spark, data_dir))
+    return spread(tables.STORE_ENTRIES.read(spark, data_dir), "doc_key")
 
 
 def store_copy(spark: SparkSession, data_dir: str, table: tables.Table = tables.STORE_ENTRIES) -> Store:
     """A new store that starts with the entries of ``table``."""
-    return Store.create(spark, new_run_folder(spark, "store"), spread(table.read(spark, data_dir)))
+    return Store.create(spark, new_run_folder(spark, "store"), spread(table.read(spark, data_dir), "doc_key"))
 
 
 def empty_store(spark: SparkSession) -> Store:

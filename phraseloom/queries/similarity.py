@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from phraseloom.functions.columns import digest
 from phraseloom.operators import estimates, families, matrices, similarity
-from phraseloom.operators.corpus import topic_vectors, with_source_text
-from phraseloom.operators.matching import Matcher, corpus_vectors
-from phraseloom.operators.weighting import COMMON_MIN_OCCURRENCE, TermModel
+from phraseloom.operators.corpus import analyse, topic_vectors
+from phraseloom.operators.matching import Matcher
+from phraseloom.operators.weighting import COMMON_MIN_OCCURRENCE, TermModel, fit_vectors
 from phraseloom.plans import models
 from phraseloom.plans import similarity as jobs
 from phraseloom.queries import inputs
@@ -59,8 +59,8 @@ def match_new_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_sentence_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """All pairs of distinct wordings above the threshold, with how many sentences each wording has."""
-    corpus = with_source_text(inputs.corpus(spark, data_dir)).withColumn("wording", digest("text"))
-    return similarity.similar_wordings(corpus_vectors(corpus, keep=["wording"])[1], "wording")
+    sentences = inputs.english_sentences(spark, data_dir).withColumn("wording", digest("text"))
+    return similarity.similar_wordings(fit_vectors(analyse(sentences, "sid", "wording")), "wording")
 
 
 def document_sentence_cosines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +82,13 @@ def similar_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_sentence_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of close variants: sentences joined by chains of cosines above 0.7."""
     sentences = inputs.analysed_sentences(spark, data_dir)
-    return families.sentence_groups(sentences.select("sid"), TermModel.fit(sentences).unit_vectors(sentences))
+    return families.sentence_groups(sentences.select("sid"), fit_vectors(sentences))
 
 
 def choose_lead_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences to translate from scratch, and for every other one its closest earlier match among them."""
     sentences = inputs.analysed_sentences(spark, data_dir)
-    return families.lead_sentences(sentences.select("sid"), TermModel.fit(sentences).unit_vectors(sentences))
+    return families.lead_sentences(sentences.select("sid"), fit_vectors(sentences))
 
 
 def term_column_similarities(spark: SparkSession, data_dir: str) -> DataFrame:

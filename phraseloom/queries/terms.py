@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from phraseloom.functions import analysis, markup, vectors
 from phraseloom.operators import dictionary, estimates, term_reports
-from phraseloom.operators.corpus import analyse, source_sentences, with_terms
+from phraseloom.operators.corpus import analyse, with_terms
 from phraseloom.operators.matching import request_terms
 from phraseloom.operators.weighting import COMMON_MIN_OCCURRENCE, TermModel
 from phraseloom.plans import models
@@ -17,19 +17,19 @@ SWEPT_MIN_OCCURRENCES = (0, 1, 2, 3, 5, 10)
 
 def sentence_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lower-case words of each English sentence, without possessives and stop words."""
-    sentences = source_sentences(inputs.corpus(spark, data_dir))
+    sentences = inputs.english_sentences(spark, data_dir)
     return sentences.select("sid", analysis.words(F.col("text")).alias("words"))
 
 
 def sentence_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stemmed terms of each English sentence, on which all weights and similarities rest."""
-    return with_terms(source_sentences(inputs.corpus(spark, data_dir))).select("sid", "terms")
+    return with_terms(inputs.english_sentences(spark, data_dir)).select("sid", "terms")
 
 
 def sentence_terms_without_markup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of each English sentence once its inline tags are gone, so that tag names don't count."""
     text = F.col("text")
-    return source_sentences(inputs.corpus(spark, data_dir)).select(
+    return inputs.english_sentences(spark, data_dir).select(
         "sid",
         analysis.terms(markup.strip_inline_tags(text)).alias("terms"),
         markup.count_inline_tags(text).alias("tags_removed"),
@@ -38,12 +38,12 @@ def sentence_terms_without_markup(spark: SparkSession, data_dir: str) -> DataFra
 
 def stem_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word forms behind each term, with the commonest one for display."""
-    return term_reports.stem_groups(source_sentences(inputs.corpus(spark, data_dir)))
+    return term_reports.stem_groups(inputs.english_sentences(spark, data_dir))
 
 
 def term_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every term with its index in sorted order."""
-    return dictionary.sorted_dictionary(source_sentences(inputs.corpus(spark, data_dir)))
+    return dictionary.sorted_dictionary(inputs.english_sentences(spark, data_dir))
 
 
 def glossary_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def topic_key_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approximate_vocabulary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct terms and wordings that the corpus had reached by each month."""
-    return estimates.vocabulary_growth(source_sentences(inputs.corpus(spark, data_dir)))
+    return estimates.vocabulary_growth(inputs.english_sentences(spark, data_dir))
 
 
 def approximate_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:

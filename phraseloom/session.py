@@ -73,11 +73,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spread(scan: DataFrame) -> DataFrame:
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Make sure that every core gets a share of a table before costly per-row work.
 
     A table with more partitions than there are cores is left as it is. A smaller one is shuffled even
     if it seems to have a split for each core, because just one split reads a Parquet row group.
+    Dealing rows by a ``unique_key`` saves the sort that dealing them in turn needs.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *unique_key)

@@ -191,11 +191,12 @@ def with_sentence_ids(entries: DataFrame, changes: DataFrame) -> DataFrame:
     new_ids = F.map_from_entries(F.collect_list(F.struct("ord", "new_sid")))
     affected = J.with_json(entries.join(changes.groupBy("doc_key").agg(new_ids.alias("new_ids")), "doc_key"))
 
-    def renumber(sentence: Column, place: Column) -> Column:
-        new_id = F.col("new_ids")[place]
+    def renumber(_: Column, sentence: Column, new_id: Column) -> Column:
         return F.when(new_id.isNull(), sentence).otherwise(J.with_member(sentence, "id", new_id.cast("variant")))
 
-    sentences = F.to_variant_object(F.transform(J.elements_at(F.col("json"), "$.sentences"), renumber))
+    # Zipping two maps takes linear time, while each lookup in a map would scan it.
+    by_place = F.transform(J.elements_at(F.col("json"), "$.sentences"), lambda json, place: F.struct(place, json))
+    sentences = F.to_variant_object(F.map_values(F.map_zip_with(F.map_from_entries(by_place), "new_ids", renumber)))
     return affected.select("doc_key", F.to_json(J.with_member(F.col("json"), "sentences", sentences)).alias("body"))
 
 

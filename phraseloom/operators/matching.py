@@ -21,25 +21,29 @@ FUZZY_BANDS = {"high": 0.95, "medium": 0.75}
 
 @dataclass(frozen=True)
 class Matcher:
-    """A fitted corpus that new text is matched against: its model, and a search index that holds the texts too."""
+    """A fitted corpus that new text is matched against: its model, its search index and its ``(sid, text)``."""
 
     model: TermModel
     index: DataFrame
+    texts: DataFrame
     settings: SimilaritySettings
 
     @classmethod
     def fit(cls, corpus: DataFrame, settings: SimilaritySettings = DEFAULTS) -> "Matcher":
         """Weight and index the source sentences of a corpus."""
         model, vectors = corpus_vectors(corpus, settings)
-        texts = source_sentences(corpus).select("sid", "text")
-        targets = vectors.join(texts, "sid").select(F.struct("sid", "text").alias("target"), "vector_key", "vector")
-        return cls(model, build_index(targets, settings), settings)
+        index = build_index(vectors.withColumnRenamed("sid", "target"), settings)
+        return cls(model, index, source_sentences(corpus).select("sid", "text"), settings)
 
     def match(self, requests: DataFrame) -> DataFrame:
         """The best sentences for each distinct request: ``(request_id, rank, sid, sim, matched_text)``."""
         queries = self.model.unit_vectors(request_terms(requests))
-        matches = search_index(queries, self.index, self.settings)
-        return matches.select("request_id", "rank", "target.sid", "sim", F.col("target.text").alias("matched_text"))
+        matches = materialize(search_index(queries, self.index, self.settings).withColumnRenamed("target", "sid"))
+        # Only the texts that are needed move, so a small batch doesn't shuffle the corpus.
+        texts = self.texts.join(lookup_table(matches.select("sid").distinct()), "sid", "left_semi")
+        return lookup(matches, texts, ["sid"]).select(
+            "request_id", "rank", "sid", "sim", F.col("text").alias("matched_text")
+        )
 
 
 def corpus_vectors(corpus: DataFrame, settings: SimilaritySettings = DEFAULTS) -> tuple[TermModel, DataFrame]:

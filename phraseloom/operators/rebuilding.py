@@ -34,7 +34,8 @@ def translate_topics(checked: DataFrame, translations: DataFrame) -> DataFrame:
     stretch = F.count_if(interrupts).over(so_far)
     tokens = materialize(topic_tokens(checked, keep_layout=True).withColumn("stretch", stretch))
     # A start tag right after a period also closes the sentence before it, with an empty fragment.
-    fragments = materialize(sentence_fragments(tokens).where(~F.col("opens") | (F.col("fragment") != "")))
+    fragments = sentence_fragments(tokens).where(~F.col("opens") | (F.col("fragment") != ""))
+    fragments = materialize(fragments.drop("token", "text"))
 
     is_uncut = ~F.col("opens") | F.col("fragment").rlike(r'\A ?<(?:[^">]++|"[^"]*+")*+>\z')
     sentences = materialize(
@@ -51,7 +52,9 @@ def translate_topics(checked: DataFrame, translations: DataFrame) -> DataFrame:
 
     is_root_tag = F.col("opens") & (F.col("block_no") == 1)
     relabelled = F.regexp_replace("token", F.lit(r"""(\sxml:lang\s*=\s*["'])[^"']*"""), F.concat(F.lit("$1"), "lang"))
-    token = F.coalesce("new_token", F.when(is_root_tag, relabelled), "token").alias("token")
+    before, after = (F.regexp_extract("token", pattern, 0) for pattern in (r"\A\s*", r"(?<!\s)\s*+\z"))
+    rewritten = F.when(F.col("new_text").isNotNull(), F.concat(before, "new_text", after))
+    token = F.coalesce(rewritten, F.when(is_root_tag, relabelled), "token").alias("token")
     return (
         tokens.join(outputs, "file_id")
         .join(_rewritten_tokens(fragments, outputs, replaced), ["file_id", "lang", "seq"], "left")
@@ -68,15 +71,14 @@ def _rewritten_tokens(fragments: DataFrame, outputs: DataFrame, replaced: DataFr
         .when(F.col("seq") == F.col("first_seq"), F.col("translation"))
         .alias("fragment")
     )
-    before, after = (F.regexp_extract("token", pattern, 0) for pattern in (r"\A\s*", r"(?<!\s)\s*+\z"))
-    new_token = F.concat_ws("", before, F.array_join(sorted_structs("part", fragment)["fragment"], " "), after)
+    new_text = F.array_join(sorted_structs("part", fragment)["fragment"], " ")
     return (
         fragments.join(outputs, "file_id")
         .join(replaced, ["file_id", "lang", "ord"], "left")
-        .groupBy("file_id", "lang", "seq", "token")
-        .agg(new_token.alias("new_token"), F.count("translation").alias("replaced_fragments"))
+        .groupBy("file_id", "lang", "seq")
+        .agg(new_text.alias("new_text"), F.count("translation").alias("replaced_fragments"))
         .where(F.col("replaced_fragments") > 0)
-        .select("file_id", "lang", "seq", "new_token")
+        .select("file_id", "lang", "seq", "new_text")
     )
 
 

@@ -41,6 +41,7 @@ class Search:
         cells: The vectors as ``(vector_key, length, term, band, weight)``, if the rows have no ``vector``.
 
     The rows must be :meth:`indexed`. They are read several times, so they should be materialized after that.
+    Ids travel with every posting and should be short.
     """
 
     threshold: float
@@ -145,8 +146,9 @@ def _cells_near(rows: DataFrame, is_long: Column) -> DataFrame:
     """The cells of the long vectors and of the few others that share a leading term with one."""
     term = F.explode("leading_terms").alias("term")
     long_terms = lookup_table(rows.where(is_long).select(term).distinct())
-    near = lookup(rows.select("vector_key", "vector", term), long_terms, ["term"], "left_semi")
-    cells = near.dropDuplicates(["vector_key"]).select(
+    near = lookup(rows.where(~is_long).select("vector_key", "vector", term), long_terms, ["term"], "left_semi")
+    involved = rows.where(is_long).select("vector_key", "vector").union(near.drop("term"))
+    cells = involved.dropDuplicates(["vector_key"]).select(
         "vector_key", F.size("vector").alias("length"), F.posexplode("vector").alias("place", "term", "weight")
     )
     return materialize(cells.withColumn("band", vectors.band(F.col("place") + 1)).drop("place"))

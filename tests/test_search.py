@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 
 from phraseloom.operators import families, joins, scoring, search, similarity
+from phraseloom.operators.matching import Matcher
 from phraseloom.operators.similarity import SimilaritySettings
 from phraseloom.operators.weighting import TermModel
 from tests.plain import text
@@ -96,6 +98,17 @@ def test_other_settings(spark, term_lists, settings):
     assert_same_rows(found, text.top_rows(exact, settings.list_length))
 
 
+def test_a_sentence_of_megabytes_is_matched_whole(spark):
+    words = ["".join(letters) for letters in product("bcfhjkmpqvwxz", repeat=3)]
+    giant = " ".join(words * 300)
+    rows = [(1, {"en": giant}), (2, {"en": " ".join(words[-1000:])}), (3, {"en": " ".join(words[:-1000])})]
+    matcher = Matcher.fit(frame(spark, "sid bigint, txt map<string,string>", rows))
+    matches = matcher.match(frame(spark, "request_id bigint, text string", [(7, giant)]))
+    shares = {1: 1.0, 3: 1 - 1000 / len(words), 2: 1000 / len(words)}
+    expected = [(7, rank, sid, round(shares[sid] ** 0.5, 6)) for rank, sid in enumerate(shares, 1)]
+    assert_same_rows(matches.drop("matched_text"), expected)
+
+
 def test_settings_are_checked():
     with pytest.raises(ValueError, match="out of range"):
         SimilaritySettings(threshold=1.5)

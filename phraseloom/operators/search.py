@@ -73,6 +73,7 @@ class Search:
     def best(self, rows: DataFrame, limit: int) -> DataFrame:
         """The :attr:`owner` columns of each query that has a match, and its ``limit`` best ``matches``, best first."""
         lists = self._partial_lists(rows, partial(best_per_query, limit=limit), limit)
+        # A query arrives with one short list per tile that it was in, however many partners it has.
         merged = F.sort_array(F.flatten(F.collect_list("matches")))
         return lists.groupBy(*self.owner).agg(F.slice(merged, 1, limit).alias("matches"))
 

@@ -4,13 +4,15 @@ A file is put together again from its own tokens, so everything that isn't a rep
 as it was: declarations, structure, comments, code blocks and the sentences nobody has translated.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseloom.functions import markup
-from phraseloom.functions.columns import sorted_structs
+from phraseloom.functions.columns import or_zero, sorted_structs
 from phraseloom.operators.joins import lookup
-from phraseloom.operators.segmentation import sentence_fragments, sentences_of, topic_tokens
+from phraseloom.operators.segmentation import parsable, sentence_fragments, sentences_of, topic_tokens
 from phraseloom.operators.translations import usual_translations
 from phraseloom.session import materialize
 
@@ -23,11 +25,12 @@ def insertable_translations(pairs: DataFrame) -> DataFrame:
     return usual.select("text", "lang", F.col("usual_translation").alias("translation"))
 
 
-def translate_topics(checked: DataFrame, translations: DataFrame) -> DataFrame:
-    """``(file_id, lang, sentence_count, translated_count, content)`` for each file and language with a translation.
+def translate_topics(checked: DataFrame, translations: DataFrame, languages: Sequence[str]) -> DataFrame:
+    """``(file_id, lang, sentence_count, translated_count, content)`` for each parsable file and language.
 
     A sentence is replaced only if it is one unbroken stretch of the file with whole inline elements.
     One that runs across paragraphs or ends inside an element is left alone, so the result is well-formed.
+    A file without any known translation is passed on as it is, so that links to it still lead somewhere.
     """
     so_far = Window.partitionBy("file_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     interrupts = ~F.col("is_inline_tag") & F.col("text").isNull() & F.col("token").rlike(r"\S")
@@ -47,9 +50,25 @@ def translate_topics(checked: DataFrame, translations: DataFrame) -> DataFrame:
     )
     replaceable = lookup(sentences.where("is_unbroken"), translations, ["text"]).where(_is_well_formed(F.col("text")))
     replaced = materialize(replaceable.select("file_id", "lang", "ord", "first_seq", "translation"))
-    outputs = replaced.groupBy("file_id", "lang").agg(F.count("*").alias("translated_count"))
-    outputs = outputs.join(sentences.groupBy("file_id").agg(F.count("*").alias("sentence_count")), "file_id")
+    return (
+        parsable(checked)
+        .select("file_id", "content")
+        .join(sentences.groupBy("file_id").count(), "file_id", "left")
+        .withColumn("lang", F.explode(F.lit(list(languages))))
+        .join(_rewritten_files(tokens, fragments, replaced), ["file_id", "lang"], "left")
+        .select(
+            "file_id",
+            "lang",
+            or_zero("count").alias("sentence_count"),
+            or_zero("translated_count").alias("translated_count"),
+            F.coalesce("new_content", "content").alias("content"),
+        )
+    )
+
 
+def _rewritten_files(tokens: DataFrame, fragments: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The ``new_content`` of each file in the languages in which one of its sentences is replaced."""
+    outputs = replaced.groupBy("file_id", "lang").agg(F.count("*").alias("translated_count"))
     is_root_tag = F.col("opens") & (F.col("block_no") == 1)
     relabelled = F.regexp_replace("token", F.lit(r"""(\sxml:lang\s*=\s*["'])[^"']*"""), F.concat(F.lit("$1"), "lang"))
     before, after = (F.regexp_extract("token", pattern, 0) for pattern in (r"\A\s*", r"(?<!\s)\s*+\z"))
@@ -58,8 +77,8 @@ def translate_topics(checked: DataFrame, translations: DataFrame) -> DataFrame:
     return (
         tokens.join(outputs, "file_id")
         .join(_rewritten_tokens(fragments, outputs, replaced), ["file_id", "lang", "seq"], "left")
-        .groupBy("file_id", "lang", "sentence_count", "translated_count")
-        .agg(F.array_join(sorted_structs("seq", token)["token"], "").alias("content"))
+        .groupBy("file_id", "lang", "translated_count")
+        .agg(F.array_join(sorted_structs("seq", token)["token"], "").alias("new_content"))
     )
 
 

@@ -55,7 +55,7 @@ def align_topics(files: DataFrame, output: Journal) -> DataFrame:
 def rebuild_topics(
     files: DataFrame, corpus: DataFrame, folder: str, languages: Sequence[str] = TARGET_LANGUAGES
 ) -> DataFrame:
-    """Write a translated file below a new ``folder`` for each source topic and language that the corpus can serve.
+    """Write each source topic in each language below a new ``folder``, translated as far as the corpus allows.
 
     Returns ``(source_uri, lang, uri, relative_path, sentence_count, translated_count, content)``. A file
     lies at its uri, or under its delivery's id if the uri wouldn't make a safe path.
@@ -67,7 +67,7 @@ def rebuild_topics(
     path = F.when(uri.rlike(_PLAIN_PATH), F.substr(uri, F.lit(2)))
     path = path.otherwise(F.format_string("renamed/%s/%d.dita", "lang", "file_id"))
     rebuilt = materialize(
-        rebuilding.translate_topics(sources, known)
+        rebuilding.translate_topics(sources, known, languages)
         .join(names, "file_id")
         .withColumns({"uri": uri, "relative_path": path})
         .select("source_uri", "lang", "uri", "relative_path", "sentence_count", "translated_count", "content")

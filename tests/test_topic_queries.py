@@ -114,7 +114,10 @@ def test_rebuilt_topics_are_well_formed_and_keep_their_structure(spark, data_dir
 
     sources = {file.uri: file.content for file in by_age(parsable)}
     rebuilt = queries.rebuild_translated_topics(spark, data_dir).collect()
-    assert bool(rebuilt) == bool(sources)
+    expected = [(uri, lang) for uri in sources if re.fullmatch("/docs/en/.+", uri) for lang in ("ja", "de", "fr")]
+    assert_same_rows([(file.source_uri, file.lang) for file in rebuilt], expected)
+    assert any(file.translated_count for file in rebuilt) == bool(sources)
     for file in rebuilt:
         assert structure(file.content) == structure(sources[file.source_uri])
-        assert 0 < file.translated_count <= file.sentence_count == len(topics.parse(sources[file.source_uri]).sentences)
+        assert file.translated_count > 0 or file.content == sources[file.source_uri]
+        assert file.translated_count <= file.sentence_count == len(topics.parse(sources[file.source_uri]).sentences)

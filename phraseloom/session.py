@@ -1,8 +1,11 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,14 +54,14 @@ def tuned(spark: SparkSession) -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may go without the setting; it then gets a temporary folder.
+    Only a local session may go without the setting; it then gets a temporary folder that is removed at exit.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.split("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="phraseloom-"))
+        context.setCheckpointDir(configured or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -73,6 +76,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for wide or large results: kept as Parquet, so readers fetch only what they need.
+
+    The shuffle files behind the table are released as soon as it is written.
+    """
+    spark = rows.sparkSession
+    path = new_run_folder(spark, "table")
+    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Make sure that every core gets a share of a table before costly per-row work.
 
@@ -82,3 +97,19 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *unique_key)
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="phraseloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

@@ -4,6 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseloom.llm.chat import rotate_perspectives
+from phraseloom.llm.decontamination import flag_leaks
+from phraseloom.llm.forest import embedding_classes
+from phraseloom.llm.jaccard import jaccard_classes
 from phraseloom.llm.packing import pack_sequences
 from phraseloom.llm.quality import score_quality
 from phraseloom.llm.recipe import (
@@ -17,7 +20,7 @@ from phraseloom.llm.recipe import (
     toxicity_model,
 )
 from phraseloom.llm.secrets import KNOWN_SHAPES, scan_secrets
-from phraseloom.llm.tables import CONVERSATIONS, DOCUMENTS, LABELS, PAGES
+from phraseloom.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from phraseloom.llm.token_counts import count_tokens
 from phraseloom.llm.toxicity import score_toxicity
 from phraseloom.llm.urls import filter_urls
@@ -56,6 +59,11 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's class of near duplicates within its label, and whether it is the one to keep."""
+    return embedding_classes(EMBEDDINGS.read(spark, data_dir))
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of those of a known shape."""
     kinds = [pattern.kind for pattern in KNOWN_SHAPES]
@@ -74,6 +82,16 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document contains items of the benchmark, and which."""
+    return flag_leaks(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation once per participant, with that speaker as the assistant and the loss mask to match."""
     return rotate_perspectives(CONVERSATIONS.read(spark, data_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates by the Jaccard similarity of five-word shingles."""
+    return jaccard_classes(DOCUMENTS.read(spark, data_dir)).select("doc_id", "n_shingles", "component_id", "n_links")

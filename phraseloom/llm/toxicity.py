@@ -1,12 +1,13 @@
 """A toxicity classifier that learns about sentences from labels on whole documents.
 
 A document is a bag of sentences and is toxic if any of them is. Each sentence gets a logistic score
-from the *cue words* in it, and the document gets their noisy-or, ``1 - prod(1 - score)``. Training
+from the *cues* in it, and the document gets their noisy-or, ``1 - prod(1 - score)``. Training
 maximises the likelihood of the document labels, so blame settles on the sentences that explain
 them, and the same sentence scores later point at the offending passages.
 
 A sentence ends at a line break, or at white space after ``.``, ``!`` or ``?``. Words are runs of
-letters, marks and digits, in lower case.
+letters, marks and digits, in lower case. A cue is a word or a stem, such as ``idiot*``, which stands
+for all words that begin so and lets rare inflections share their evidence.
 """
 
 from collections.abc import Iterator
@@ -27,7 +28,8 @@ from phraseloom.session import spread, stored
 
 # A cue must be this many times as frequent in toxic documents, with a likelihood-ratio statistic of at least this.
 MIN_LIFT = 2.0
-MIN_EVIDENCE = 7.0
+MIN_EVIDENCE = 15.0
+STEM_LENGTHS = (4, 5, 6)
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,7 @@ def fit_toxicity_model(
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label), where label 1 is toxic and 0 clean.
 
     At most ``examples_per_label`` documents of each label are drawn. Spark picks the ``max_cues``
-    words that best tell them apart and reduces each document to its cues by sentence. Whole documents
+    cues that best tell them apart and reduces each document to its cues by sentence. Whole documents
     are then collected in the order of their lots, up to ``max_occurrences`` cues in all, to fit the
     weights. Without toxic examples, every text scores about 0.
     """
@@ -92,18 +94,20 @@ class _Sentences:
         chunks = pc.ascii_split_whitespace(self.texts)
         spellings = chunks.flatten().dictionary_encode()
         self._sentence, self._spelling = chunks.value_parent_indices().to_numpy(), spellings.indices.to_numpy()
-        self._words = pc.split_pattern_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pM\pN]+")
+        split = pc.split_pattern_regex(pc.utf8_lower(spellings.dictionary), r"[^\pL\pM\pN]+")
+        words = split.flatten().cast(pa.string())
+        self._word_bounds = split.offsets.to_numpy()
+        self._features = [_at_least(words, 1), *(_stems(words, length) for length in STEM_LENGTHS)]
 
     def vocabulary(self) -> pa.Array:
-        """The distinct words."""
-        words = self._words.flatten().unique()
-        return words.filter(pc.not_equal(words, ""))
+        """The distinct words and stems."""
+        return pa.concat_arrays(self._features).drop_null().unique()
 
     def occurrences(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and a word of ``vocabulary`` in it, as two index arrays, by sentence."""
-        codes = pc.index_in(self._words.flatten(), vocabulary.cast(pa.large_string())).fill_null(-1).to_numpy()
-        known_before = np.concatenate([[0], np.cumsum(codes >= 0)])
-        by_spelling = pa.LargeListArray.from_arrays(known_before[self._words.offsets.to_numpy()], codes[codes >= 0])
+        """The distinct pairs of a sentence and an entry of ``vocabulary`` in it, as two index arrays, by sentence."""
+        codes = np.column_stack([pc.index_in(feature, vocabulary).fill_null(-1) for feature in self._features])
+        known_before = np.concatenate([[0], np.cumsum((codes >= 0).sum(axis=1))])
+        by_spelling = pa.LargeListArray.from_arrays(known_before[self._word_bounds], codes[codes >= 0])
         found = by_spelling.take(self._spelling)
         return _distinct_pairs(self._sentence[found.value_parent_indices().to_numpy()], found.flatten().to_numpy())
 
@@ -113,6 +117,14 @@ class _Sentences:
         return pa.ListArray.from_arrays(np.searchsorted(sentences, self.bounds), structs)
 
 
+def _at_least(words: pa.Array, length: int) -> pa.Array:
+    return pc.if_else(pc.greater_equal(pc.utf8_length(words), length), words, None)
+
+
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(_at_least(words, length), 0, length), "*", "")
+
+
 def _with_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Sentences]]:
     for batch in batches:
         for rows in text_slices(batch["text"]):
@@ -125,7 +137,7 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
-    """The words whose documents are toxic far more often than those of words in general."""
+    """The words and stems whose documents are toxic far more often than those of words in general."""
     counts = stored(
         sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
         .groupBy("word")
@@ -150,7 +162,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         document, word = _distinct_pairs(sentences.document[sentence], word)
         label = rows["label"].to_numpy()[document]
         clean, toxic = (np.bincount(word[label == value], minlength=len(words)) for value in (0, 1))
-        yield pa.record_batch({"word": words.cast(pa.string()), "toxic": toxic, "clean": clean})
+        yield pa.record_batch({"word": words, "toxic": toxic, "clean": clean})
 
 
 def _reduce_to_cues(batches: Iterator[pa.RecordBatch], cues: pa.Array) -> Iterator[pa.RecordBatch]:

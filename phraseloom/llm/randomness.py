@@ -1,8 +1,8 @@
 """A battery of tests for whether a string could have been drawn at random from its encoding.
 
 Keys and tokens are random; identifiers, paths and placeholders in the same alphabets are not. Three
-tests look for structure: chi-squared for uneven use of the alphabet, a runs test for staying too long
-or too briefly in one half of it, and the serial correlation of neighbouring symbols.
+one-sided tests look for structure: chi-squared for uneven use of the alphabet, a runs test for staying
+too long in one half of it, and serial correlation for neighbouring symbols that are too much alike.
 """
 
 from math import log2, pi, sqrt
@@ -53,7 +53,7 @@ def battery(token: Column, alphabet: Column) -> Column:
         uniformity = (F.cbrt(chi_squared / (k - 1)) - 1 + variance) / F.sqrt(variance)
         runs = sum_over_neighbours(values, lambda a, b: F.signum(a * b)) / F.sqrt(n - 1)
         serial = sum_over_neighbours(values, lambda a, b: a * b) / ((k * k - 1) / 12 * F.sqrt(n - 1))
-        return F.transform(F.array(uniformity, runs, serial), _two_sided_tail)
+        return F.transform(F.array(uniformity, runs, serial), _upper_tail)
 
     return let(F.transform(F.split(token, ""), lambda symbol: F.instr(alphabet, symbol) - (k + 1) / 2), p_values)
 
@@ -89,6 +89,7 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _two_sided_tail(z: Column) -> Column:
-    """The probability that a standard normal value is further from 0, within 0.3% (Börjesson and Sundberg)."""
-    return F.least(sqrt(2 / pi) * F.exp(-z * z / 2) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51)), F.lit(1.0))
+def _upper_tail(z: Column) -> Column:
+    """The probability that a standard normal value is greater, within 0.3% (Börjesson and Sundberg)."""
+    beyond = F.exp(-z * z / 2) / sqrt(2 * pi) / (0.661 * F.abs(z) + 0.339 * F.sqrt(z * z + 5.51))
+    return F.when(z >= 0, beyond).otherwise(1 - beyond)

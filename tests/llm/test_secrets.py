@@ -91,10 +91,10 @@ def test_the_battery_equals_the_textbook_statistics(spark):
         changes = sum((a < 0) != (b < 0) for a, b in pairwise(values))
         scores = (
             ((chi_squared / (k - 1)) ** (1 / 3) - 1 + 2 / (9 * (k - 1))) / sqrt(2 / (9 * (k - 1))),
-            (changes - (n - 1) / 2) / sqrt((n - 1) / 4),
+            ((n - 1) / 2 - changes) / sqrt((n - 1) / 4),
             sum(a * b for a, b in pairwise(values)) / ((k * k - 1) / 12) / sqrt(n - 1),
         )
-        return tuple(erfc(abs(z) / sqrt(2)) for z in scores)
+        return tuple(erfc(z / sqrt(2)) / 2 for z in scores)
 
     random = Random(2)
     rows = [("".join(random.choices(alphabet, k=n)), alphabet) for _, alphabet in ENCODINGS for n in (20, 45, 300)]

@@ -96,8 +96,9 @@ class _ChunkCounts(dict):
     def totals(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         raw = TextBytes(texts)
-        spaces = np.flatnonzero(raw.data[:-1] == ord(" "))
-        chunks, text_of_chunk = raw.cut(spaces[self._starts_chunk[raw.data[spaces + 1]]])
+        is_visible = self._starts_chunk[np.append(raw.data, np.uint8(0))]
+        is_visible[raw.bounds] = False
+        chunks, text_of_chunk = raw.cut(np.flatnonzero((raw.data == ord(" ")) & is_visible[1:]))
         distinct = chunks.dictionary_encode()
         counts = np.fromiter(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)), np.int64)
         return np.bincount(text_of_chunk, counts[distinct.indices.to_numpy()], len(texts))

@@ -11,15 +11,17 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
 from phraseloom.functions.columns import or_empty, or_zero
-from phraseloom.session import materialize
+from phraseloom.session import measured
 
 # Tables of a term and a few numbers are broadcast up to this many rows, after counting them.
 BROADCAST_ROWS = 500_000
 # Tables whose rows vary in size are broadcast up to this many bytes, after measuring them.
 BROADCAST_BYTES = 48 * 2**20
+# A filter names up to so many keys one by one.
+LISTED_KEYS = 500
 # One tile holds about this many rows of each side.
 TILE_SIDE = 1024
 # So many of the most frequent keys are salted, into parts of about this many rows, but into no more parts than this.
@@ -62,17 +64,26 @@ def salted_lookup(
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Measure a stored or materialized table. A small one is broadcast, so that the other side stays in place.
+    """Measure a stored or materialized table. A small one is broadcast, so that the other side stays in place."""
+    return F.broadcast(table) if table.agg(_total_bytes(table)).first()[0] <= BROADCAST_BYTES else table
 
-    Its columns may be numbers, strings, binaries and arrays of numbers.
-    """
-    size = table.agg(or_zero(F.sum(sum(map(_bytes_of, table.schema))))).first()[0]
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Compute the smaller side of a join ahead of it, and broadcast it if it measures small."""
+    table, (size,) = measured(rows, _total_bytes(rows))
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Compute the smaller side of a join ahead of it, and :func:`broadcast_if_small`."""
-    return broadcast_if_small(materialize(rows))
+def may_be_among(keys: DataFrame) -> Column:
+    """A filter that lets all values of the one column of ``keys`` pass, and that Parquet can skip data by.
+
+    It lists them if they are few, and is their range otherwise. It only spares reading; a join still has to follow.
+    """
+    (name,) = keys.columns
+    some = [key for (key,) in keys.dropna().distinct().limit(LISTED_KEYS + 1).collect()]
+    if len(some) <= LISTED_KEYS:
+        return F.col(name).isin(some)
+    return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
@@ -112,16 +123,17 @@ def in_tiles(rows: DataFrame, keys: Sequence[str], left_id: str, right_id: str)
 
 def _size_grids(ids: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> Callable[[DataFrame], DataFrame]:
     """Count both sides of each key; returns a function that adds its grid's ``_rows`` and ``_columns`` to rows."""
-    grids = materialize(
+    is_crowded = F.greatest("_rows", "_columns") > 1
+    grids, (shared_keys, crowded_keys) = measured(
         ids.groupBy(*keys)
         .agg(
             F.ceil(F.count(left_id) / TILE_SIDE).alias("_rows"),
             F.ceil(F.count(right_id) / TILE_SIDE).alias("_columns"),
         )
-        .where((F.col("_rows") > 0) & (F.col("_columns") > 0))
+        .where((F.col("_rows") > 0) & (F.col("_columns") > 0)),
+        F.count("*"),
+        F.count_if(is_crowded),
     )
-    is_crowded = F.greatest("_rows", "_columns") > 1
-    shared_keys, crowded_keys = grids.agg(F.count("*"), F.count_if(is_crowded)).first()
 
     def with_grid(side: DataFrame) -> DataFrame:
         if shared_keys <= BROADCAST_ROWS:
@@ -134,10 +146,19 @@ def _size_grids(ids: DataFrame, keys: Sequence[str], left_id: str, right_id: str
     return with_grid
 
 
+def _total_bytes(table: DataFrame) -> Column:
+    return or_zero(F.sum(sum(map(_bytes_of, table.schema))))
+
+
 def _bytes_of(field: StructField) -> Column:
-    if isinstance(field.dataType, NumericType):
-        return F.lit(8)
-    return 16 + or_zero(8 * F.size(field.name) if isinstance(field.dataType, ArrayType) else F.octet_length(field.name))
+    match field.dataType:
+        case NumericType():
+            return F.lit(8)
+        case StringType() | BinaryType():
+            return 16 + or_zero(F.octet_length(field.name))
+        case ArrayType(elementType=NumericType()):
+            return 16 + or_zero(8 * F.array_size(field.name))
+    return 16 + 4 * F.octet_length(F.to_json(F.struct(field.name)))
 
 
 def _one_of(count: str, row_id: str) -> Column:

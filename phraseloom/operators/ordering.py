@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import or_zero, sorted_structs
+from phraseloom.operators.joins import lookup_table
 from phraseloom.session import materialize
 
 
@@ -98,5 +99,5 @@ def _scan(
         .groupBy(*keys, "_slice")
         .agg(aggregate(total_at_end).over(earlier_slices).alias("_carried"))
     )
-    joined = scanned.join(F.broadcast(carried), [*keys, "_slice"], "left")
+    joined = scanned.join(lookup_table(carried), [*keys, "_slice"], "left")
     return joined.select(*rows.columns, combine(F.col("_carried"), F.col("_local")).alias(name))

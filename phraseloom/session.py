@@ -4,10 +4,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Estimates ignore how much a table grows when its arrays are exploded, so broadcast by measured size.
 _BROADCASTS = {
@@ -88,6 +88,16 @@ def stored(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(
+    rows: DataFrame, *totals: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, list]:
+    """``keep(rows)``, and the values of aggregates over them, taken on the way instead of in a second pass."""
+    observation = Observation()
+    kept = keep(rows.observe(observation, *(total.alias(str(place)) for place, total in enumerate(totals))))
+    values = observation.get
+    return kept, [values[str(place)] for place in range(len(totals))]
+
+
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     """Make sure that every core gets a share of a table before costly per-row work.
 

@@ -4,20 +4,44 @@ Every accessor gives null unless the value really has the type asked for: ``"7"`
 ``7`` is no string. Paths are JSON paths such as ``$.uri``; ``$`` is the value itself.
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StringType, VariantType
 
+from phraseloom.functions import json_text
 from phraseloom.functions.columns import computed_once
 
+# Spark's parser limits depth and the lengths of numbers, names and strings. A shorter body exceeds none of them.
+_WITHIN_ALL_LIMITS = 1000
+
 
 def with_json(entries: DataFrame) -> DataFrame:
     """Add the column ``json``: the parsed ``body``, or null unless the whole body is one strict JSON value.
 
     Of repeated member names the last counts. Spark offers that only as a session setting, so this
-    turns ``spark.sql.variant.allowDuplicateKeys`` on.
+    turns ``spark.sql.variant.allowDuplicateKeys`` on. Spark's parser also rejects valid JSON beyond its
+    limits, so the long bodies that it rejects, and only those, get a second reading in Python.
     """
     entries.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return entries.withColumn("json", computed_once(_parse_whole(F.col("body"))))
+    body, json = F.col("body"), F.col("json")
+    doubtful = F.when(json.isNull() & (F.octet_length(body) > _WITHIN_ALL_LIMITS), F.try_validate_utf8(body))
+    parsed = entries.withColumn("json", computed_once(_parse_whole(body)))
+    second_reading = F.arrow_udf(_parse_without_limits, VariantType())(doubtful)
+    return parsed.withColumn("json", computed_once(F.coalesce(json, second_reading)))
+
+
+def _parse_without_limits(bodies: pa.Array) -> pa.Array:
+    def parse(body: str | None) -> dict[str, bytes] | None:
+        try:
+            return body and json_text.as_variant(json_text.parse(body))
+        except ValueError:
+            return None
+
+    return pa.array(map(parse, bodies.to_numpy(zero_copy_only=False)), to_arrow_type(VariantType()))
 
 
 def _parse_whole(body: Column) -> Column:
@@ -74,10 +98,22 @@ def members_at(json: Column, path: str = "$") -> Column:
     return F.try_variant_get(json, path, "map<string,variant>")
 
 
-def with_member(json: Column, name: str, value: Column) -> Column:
-    """The object with one member set to the variant ``value`` and all others kept."""
-    others = F.map_filter(members_at(json), lambda key, _: key != name)
-    return F.to_variant_object(F.map_concat(others, F.create_map(F.lit(name), value)))
+def quoted(text: Column) -> Column:
+    """A text as a JSON string, or ``null``."""
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def edited(edit: Callable[[str, object], str], body: Column | str, change: Column | str) -> Column:
+    """``edit(body, change)``, for edits made in the text itself; null for a null body.
+
+    Writing a parsed value out again would round long numbers and replace unpaired surrogates.
+    """
+
+    def edit_bodies(bodies: pa.Array, changes: pa.Array) -> pa.Array:
+        pairs = zip(bodies.to_pylist(), changes.to_pylist(), strict=True)
+        return pa.array([body and edit(body, change) for body, change in pairs], pa.string())
+
+    return F.arrow_udf(edit_bodies, StringType())(body, change)
 
 
 def _type_at(json: Column, path: str) -> Column:

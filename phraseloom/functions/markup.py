@@ -35,7 +35,13 @@ _DOCTYPE = rf"<!DOCTYPE(?:{_QUOTED}|{_INTERNAL_SUBSET}|[^>])*+>"
 _TAG = rf"""<(?:[^>"']++|{_QUOTED})*+>"""
 _TOKEN = rf"(?s)[^<&]++|&[^;]*+;|{_COMMENT}|{_INSTRUCTION}|{_CDATA}|{_DOCTYPE}|{_TAG}"
 _ATTRIBUTE = r"""\s++([^\s=]++)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)')"""
-_NAMED_ENTITY = re.compile(r"&(?:[^\W\d]|:)[\w.:-]*;")
+# The characters that XML 1.0 allows at the start of a name, and the further ones that it allows inside.
+_NAME_START = (
+    r":A-Z_a-z\xC0-\xD6\xD8-\xF6\xF8-˿Ͱ-ͽͿ-῿‌-‍⁰-↏"
+    r"Ⰰ-⿯、-퟿豈-﷏ﷰ-�\U00010000-\U000EFFFF"
+)
+_NAME_INSIDE = r"\-.0-9\xB7̀-ͯ‿-⁀"
+_NAMED_ENTITY = re.compile(f"&[{_NAME_START}][{_NAME_START}{_NAME_INSIDE}]*;")
 
 
 def xml_tokens(content: Column) -> Column:

@@ -9,6 +9,7 @@ A document's body is::
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phraseloom.functions import json_text
 from phraseloom.functions import json_values as J
 from phraseloom.functions.columns import computed_once
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in, without_nulls
@@ -20,12 +21,14 @@ SENTENCE_COUNTER = "sentenceId"
 _SENTENCES = "sentences array<struct<pos:int,id:bigint,txt:map<string,string>>>"
 
 
-def document_body(uri: Column, sentences: Column, created_ms: Column, updated_ms: Column) -> Column:
-    """The JSON text of a document; ``sentences`` is an array of ``struct<pos, id, txt>``. The title is the uri."""
+def document_body(
+    uri: Column, sentences: Column, created_ms: Column, updated_ms: Column, title: Column | None = None
+) -> Column:
+    """The JSON text of a document; ``sentences`` is an array of ``struct<pos, id, txt>``. The default title is the uri."""
     return F.to_json(
         F.struct(
             uri.alias("uri"),
-            uri.alias("title"),
+            (uri if title is None else title).alias("title"),
             sentences.alias("sentences"),
             F.lit(DOCUMENT_TYPE).alias("_type"),
             created_ms.alias("_createdAt"),
@@ -188,16 +191,24 @@ def in_latest_versions(rows: DataFrame, documents: DataFrame) -> DataFrame:
 
 def with_sentence_ids(entries: DataFrame, changes: DataFrame) -> DataFrame:
     """The entries named in ``changes``, ``(doc_key, ord, new_sid)``, with these ids replaced and all else kept."""
-    new_ids = F.map_from_entries(F.collect_list(F.struct("ord", "new_sid")))
-    affected = J.with_json(entries.join(changes.groupBy("doc_key").agg(new_ids.alias("new_ids")), "doc_key"))
+    new_ids = changes.groupBy("doc_key").agg(F.collect_list(F.array("ord", "new_sid")).alias("new_ids"))
+    return entries.join(new_ids, "doc_key").select("doc_key", J.edited(_renumbered, "body", "new_ids").alias("body"))
 
-    def renumber(_: Column, sentence: Column, new_id: Column) -> Column:
-        return F.when(new_id.isNull(), sentence).otherwise(J.with_member(sentence, "id", new_id.cast("variant")))
 
-    # Zipping two maps takes linear time, while each lookup in a map would scan it.
-    by_place = F.transform(J.elements_at(F.col("json"), "$.sentences"), lambda json, place: F.struct(place, json))
-    sentences = F.to_variant_object(F.map_values(F.map_zip_with(F.map_from_entries(by_place), "new_ids", renumber)))
-    return affected.select("doc_key", F.to_json(J.with_member(F.col("json"), "sentences", sentences)).alias("body"))
+def with_title(body: Column, title: Column) -> Column:
+    """A valid document's body with another title and all else kept."""
+    return J.edited(_retitled, body, J.quoted(title))
+
+
+def _renumbered(body: str, new_ids: list[list[int]]) -> str:
+    sentences = json_text.element_spans(body, json_text.member_span(body, "sentences").start)
+    return json_text.with_replaced(
+        body, [(json_text.member_span(body, "id", sentences[place].start), str(sid)) for place, sid in new_ids]
+    )
+
+
+def _retitled(body: str, quoted_title: str) -> str:
+    return json_text.with_replaced(body, [(json_text.member_span(body, "title"), quoted_title)])
 
 
 def _decode_sentence(json: Column) -> Column:

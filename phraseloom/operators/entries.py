@@ -1,25 +1,12 @@
-"""Store entries of any kind: what they are, fetching them by key, and typed or recursive records."""
+"""Store entries of any kind: what they are, fetching them by key, and typed records."""
 
-import json
-from collections.abc import Iterator
-from itertools import islice
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from phraseloom.functions import json_values as J
 from phraseloom.operators.documents import decode_documents
 from phraseloom.operators.joins import lookup, lookup_table
 
-TREE_NODES = (
-    "doc_key string, node_path string, depth int, name string, child_count int, "
-    "attributes array<struct<key:string,value:string>>"
-)
-NODES_PER_BATCH = 10_000
-
 
 def with_shape(entries: DataFrame) -> DataFrame:
     """Add the parsed ``json`` and its ``shape``: ``object``, ``array``, ``scalar`` or ``not_json``."""
@@ -63,55 +50,3 @@ def fetch_records(entries: DataFrame, requests: DataFrame, *fields: str) -> Data
         F.when(is_complete, "found").when(~is_complete, "wrong_shape").otherwise("missing").alias("status"),
         *(F.when(is_complete, F.col("values")[place]).alias(field) for place, field in enumerate(fields)),
     )
-
-
-def flatten_trees(entries: DataFrame) -> DataFrame:
-    """One row per node of every entry that is an object with an array ``children``; see ``TREE_NODES``.
-
-    A node's path is its parent's and its index, like ``$/0/2``. ``attributes`` are the strings in its
-    ``map``. Spark has no recursive types, so each body is walked where it is read, without a shuffle.
-    """
-    schema = StructType.fromDDL(TREE_NODES)
-    arrow_schema = to_arrow_schema(schema)
-
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes = (node for batch in batches for entry in batch.to_pylist() for node in _tree_nodes(**entry))
-        while some := list(islice(nodes, NODES_PER_BATCH)):
-            yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
-
-    may_be_tree = F.col("body").contains('"children"') | F.col("body").contains("\\u00")
-    return entries.where(may_be_tree).select("doc_key", "body").mapInArrow(flatten, schema)
-
-
-def _tree_nodes(doc_key: str, body: str) -> Iterator[tuple]:
-    try:
-        root = json.loads(body, parse_int=float, parse_constant=_refuse)
-    except ValueError:
-        return
-    is_tree = isinstance(root, dict) and isinstance(root.get("children"), list)
-    pending = [("$", 0, root)] if is_tree else []
-    while pending:
-        path, depth, node = pending.pop()
-        children = [
-            (f"{path}/{index}", depth + 1, child)
-            for index, child in enumerate(_member(node, "children", list))
-            if isinstance(child, dict)
-        ]
-        strings = [(key, value) for key, value in _member(node, "map", dict).items() if isinstance(value, str)]
-        attributes = sorted((_as_text(key), _as_text(value)) for key, value in strings)
-        yield doc_key, path, depth, _as_text(node.get("name")), len(children), attributes
-        pending += children
-
-
-def _member(node: dict, name: str, kind: type) -> list | dict:
-    value = node.get(name)
-    return value if isinstance(value, kind) else kind()
-
-
-def _as_text(value: object) -> str | None:
-    """A JSON string as Spark decodes it, with a question mark for half a surrogate pair; None for other values."""
-    return value.encode(errors="replace").decode() if isinstance(value, str) else None
-
-
-def _refuse(constant: str) -> None:
-    raise ValueError(f"{constant} is not JSON")

@@ -6,12 +6,13 @@ A body is ``{"_type": "sim", "sims": [{"id": "17", "sim": 0.5}]}``, with the bes
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phraseloom.functions import json_text
 from phraseloom.functions import json_values as J
 from phraseloom.functions.columns import computed_once, or_empty, sorted_structs
 from phraseloom.operators.documents import of_type
 from phraseloom.operators.entries import requested
 from phraseloom.operators.joins import lookup
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
 
 LIST_TYPE = "sim"
 KEY_PREFIX = "sim::"
@@ -66,20 +67,19 @@ def prune_lists(entries: DataFrame, live_sids: DataFrame) -> DataFrame:
     ``action`` is ``kept``, ``trimmed`` or ``deleted``; ``body`` is the new one of a trimmed list, else null.
     """
     live = materialize(live_sids.select(F.col("sid").cast("string").alias("id")).distinct())
-    lists = materialize(_lists(entries.where(F.col("doc_key").startswith(KEY_PREFIX))).drop("body"))
-    ids = F.transform("elements", lambda element: J.string_at(element, "$.id"))
+    ids = F.transform("elements", lambda element: J.string_at(element, "$.id")).alias("ids")
+    lists = stored(_lists(entries.where(F.col("doc_key").startswith(KEY_PREFIX))).select("doc_key", "body", ids))
     of_live_owners = lists.join(live, owner_of("doc_key") == F.col("id"), "left_semi")
-    elements = of_live_owners.select("doc_key", F.posexplode(ids).alias("place", "id"))
+    elements = of_live_owners.select("doc_key", F.posexplode("ids").alias("place", "id"))
     survivors = lookup(elements, live, ["id"], "left_semi").groupBy("doc_key").agg(sorted_structs("place", "id"))
 
     kept = F.col("kept")
-    action = F.when(kept.isNull(), "deleted").when(F.size(kept) == F.size("elements"), "kept").otherwise("trimmed")
-    remaining = F.to_variant_object(F.transform(kept["place"], lambda place: F.col("elements")[place]))
+    action = F.when(kept.isNull(), "deleted").when(F.size(kept) == F.size("ids"), "kept").otherwise("trimmed")
     return lists.join(survivors.toDF("doc_key", "kept"), "doc_key", "left").select(
         "doc_key",
         action.alias("action"),
         or_empty(kept["id"]).alias("kept_ids"),
-        F.when(action == "trimmed", F.to_json(J.with_member(F.col("json"), "sims", remaining))).alias("body"),
+        J.edited(_trimmed, F.when(action == "trimmed", F.col("body")), kept["place"]).alias("body"),
     )
 
 
@@ -95,6 +95,12 @@ def changed_lists(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
+def _trimmed(body: str, kept_places: list[int]) -> str:
+    sims = json_text.member_span(body, "sims")
+    elements = json_text.element_spans(body, sims.start)
+    return json_text.with_replaced(body, [(sims, f"[{','.join(body[elements[place]] for place in kept_places)}]")])
+
+
 def _lists(entries: DataFrame) -> DataFrame:
     return of_type(entries, LIST_TYPE).withColumn("elements", J.elements_at(F.col("json"), "$.sims"))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from phraseloom.operators import documents, entries, similarity_lists
+from phraseloom.operators import documents, entries, similarity_lists, trees
 from phraseloom.plans import maintenance, writes
 from phraseloom.queries import inputs
 from phraseloom.session import materialize, new_run_folder
@@ -57,7 +57,7 @@ def lookup_stored_similars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_tree_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per node of the recursive records."""
-    return entries.flatten_trees(inputs.entries(spark, data_dir))
+    return trees.flatten_trees(inputs.entries(spark, data_dir))
 
 
 def upsert_store_entries(spark: SparkSession, data_dir: str) -> DataFrame:

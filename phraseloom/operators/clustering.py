@@ -5,32 +5,43 @@ centre that it is itself part of. Here a vector is compared with its own centre
 Only some of the vectors may move in each pass, or two similar ones would trade places forever.
 """
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.operators.joins import lookup, lookup_table
 
 CLUSTERS = 20
-PASSES = 4
+# Iteration ends when two passes, in which every vector may move once, raise the summed cosines by less than this.
+TOLERANCE = 0.01
 # Scores are compared at this precision, so that the order of a sum can't change a decision.
 DECIMALS = 9
 
 
-def cluster_vectors(members: DataFrame, cells: DataFrame, clusters: int = CLUSTERS, passes: int = PASSES) -> DataFrame:
+def cluster_vectors(
+    members: DataFrame, cells: DataFrame, clusters: int = CLUSTERS, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Replace the ``vector_key`` of ``members`` by a ``cluster_id`` and the cosine to its centre, ``centre_sim``.
 
     The arguments are the two results of ``weighting.pooled_vectors``. The same input gives the same clusters.
+    The cosines are bounded, so they can't keep rising by ``tolerance``, and the iteration needs no other limit.
     """
     copies = members.groupBy("vector_key").agg(F.count("*").alias("copies"))
     assignment = lookup_table(_first_assignment(cells, clusters).join(copies, "vector_key"))
-    for number in range(passes):
+    tightness = 0.0
+    for number in count():
         compared, lengths = _compare_with_centres(cells, assignment, clusters)
+        if number % 2 == 0:
+            # The cosines of a cluster's members to its centre add up to the length of their sum.
+            if sum(lengths) <= (1 + tolerance) * tightness:
+                break
+            tightness = sum(lengths)
         may_move = F.pmod(F.xxhash64("vector_key", F.lit(number // 2)), F.lit(2)) == number % 2
-        cluster = F.when(may_move, _closest_cluster(lengths)).otherwise(F.col("cluster_id"))
+        cluster = F.when(may_move, _closest_cluster(F.lit(lengths))).otherwise(F.col("cluster_id"))
         assignment = lookup_table(compared.select("vector_key", cluster.alias("cluster_id"), "copies"))
-    compared, lengths = _compare_with_centres(cells, assignment, clusters)
     own = F.col("cluster_id")
-    scored = compared.select("vector_key", own, (F.col("dots")[own] / lengths[own]).alias("centre_sim"))
+    scored = compared.select("vector_key", own, (F.col("dots")[own] / F.lit(lengths)[own]).alias("centre_sim"))
     return lookup(members, scored, ["vector_key"]).drop("vector_key")
 
 
@@ -42,7 +53,7 @@ def _first_assignment(cells: DataFrame, clusters: int) -> DataFrame:
     return lookup(cells, totals, ["term"]).groupBy("vector_key").agg(cluster.alias("cluster_id"))
 
 
-def _compare_with_centres(cells: DataFrame, assignment: DataFrame, clusters: int) -> tuple[DataFrame, Column]:
+def _compare_with_centres(cells: DataFrame, assignment: DataFrame, clusters: int) -> tuple[DataFrame, list[float]]:
     """The assignment with each vector's ``dots`` with the sums of all clusters, and the lengths of these sums."""
 
     def per_cluster(aggregate: str) -> Column:
@@ -54,7 +65,7 @@ def _compare_with_centres(cells: DataFrame, assignment: DataFrame, clusters: int
     lengths = centres.agg(per_cluster("sqrt(coalesce(sum(pow(sums[{}], 2)), 0))")).first()[0]
     dots = per_cluster("sum(weight * sums[{}])")
     compared = lookup(cells, centres, ["term"]).groupBy("vector_key").agg(dots.alias("dots"))
-    return compared.join(assignment, "vector_key"), F.lit(lengths)
+    return compared.join(assignment, "vector_key"), lengths
 
 
 def _closest_cluster(lengths: Column) -> Column:

@@ -8,7 +8,7 @@ from phraseloom.functions.columns import computed_once
 from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
 from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.weighting import pooled_vectors
-from phraseloom.session import materialize
+from phraseloom.session import stored
 
 
 def with_source_text(corpus: DataFrame, language: str = SOURCE_LANGUAGE) -> DataFrame:
@@ -27,8 +27,8 @@ def with_terms(rows: DataFrame) -> DataFrame:
 
 
 def analyse(rows: DataFrame, *keep: str) -> DataFrame:
-    """The columns ``keep`` and the ``terms`` of ``text``, materialized so that no text is analysed twice."""
-    return materialize(with_terms(rows).select(*keep, "terms"))
+    """The columns ``keep`` and the ``terms`` of ``text``, stored so that no text is analysed twice."""
+    return stored(with_terms(rows).select(*keep, "terms"))
 
 
 def latest_topic_rows(corpus: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.matrices import cell_pairs, distinct_matrix_rows
 from phraseloom.operators.similarity import most_similar
 from phraseloom.operators.weighting import TermModel
+from phraseloom.session import materialize
 
 # Similar sentences: at this bar about 60% of the pairs meet, and about 96% of the partners are found.
 COMPLETE_ABOVE = 0.45
@@ -62,7 +63,7 @@ def sampled_term_cosines(sentences: DataFrame, model: TermModel, threshold: floa
     draw = F.pmod(F.xxhash64("sid", left["index"], right["index"]), F.lit(2**52)) / 2**52
     estimate = F.least(vectors.as_similarity(F.sum(F.greatest(share, F.lit(1 / SAMPLES_PER_COSINE)))), F.lit(1.0))
     return (
-        cell_pairs(rows, with_diagonal=False)
+        cell_pairs(materialize(rows), with_diagonal=False)
         .where(F.least(left["peak"] * right["mass"], left["mass"] * right["peak"]) > threshold)
         .where(draw < share * SAMPLES_PER_COSINE)
         .groupBy(left["index"].alias("i"), right["index"].alias("j"))
@@ -102,20 +103,24 @@ def frequent_terms(sentences: DataFrame, share: float = 0.01) -> DataFrame:
     """The ``terms`` in more than ``share`` of the sentences, as ``(term, df_estimate)``; reads ``sentences`` twice.
 
     An estimate is off by less than a quarter of that share, so terms down to half the share may be
-    reported too. Tasks keep a frequent-items sketch of fixed size and the vocabulary is never shuffled,
-    unless the accuracy asked for would need more counters than a sketch can have.
+    reported too. Tasks keep frequent-items sketches and the vocabulary is never shuffled. Terms are dealt
+    by hash to as many sketches as the counters need, with a factor of two to spare for uneven shares.
     """
     held = F.array_distinct("terms")
     sentence_count, cell_count = sentences.agg(F.count("*"), or_zero(F.sum(F.size(held)))).first()
     tolerance = share / 4 * max(sentence_count, 1)
-    counters = ceil(SKETCH_ERROR_FACTOR * cell_count / tolerance) + 1
-    cells = sentences.select(F.explode(held).alias("term"))
-    if counters <= MAX_COUNTERS:
-        top = F.call_function("approx_top_k", F.col("term"), F.lit(counters), F.lit(counters))
-        sketches = cells.withColumn("merge", _merge_group()).groupBy("merge").agg(top.alias("top"))
-        counts = sketches.select(F.inline("top")).groupBy("item").sum("count")
-    else:
-        counts = cells.groupBy("term").count()
+    counters = 2 * ceil(SKETCH_ERROR_FACTOR * cell_count / tolerance) + 1
+    shards = ceil(counters / MAX_COUNTERS)
+    size = F.lit(ceil(counters / shards))
+    counts = (
+        sentences.select(F.explode(held).alias("term"))
+        .withColumns({"merge": _merge_group(), "shard": F.pmod(F.xxhash64("term"), shards)})
+        .groupBy("merge", "shard")
+        .agg(F.call_function("approx_top_k", F.col("term"), size, size).alias("top"))
+        .select(F.inline("top"))
+        .groupBy("item")
+        .sum("count")
+    )
     return counts.toDF("term", "df_estimate").where(F.col("df_estimate") >= 3 * tolerance)
 
 

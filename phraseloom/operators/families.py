@@ -17,19 +17,22 @@ from pyspark.sql import functions as F
 from phraseloom.operators.forests import spanning_forest
 from phraseloom.operators.joins import lookup, salted_lookup
 from phraseloom.operators.ordering import max_before
+from phraseloom.operators.scoring import spanning_pairs
 from phraseloom.operators.search import Search
 from phraseloom.operators.similarity import distinct_vectors
-from phraseloom.session import materialize
+from phraseloom.session import materialize, measured, stored
 
 LINK_THRESHOLD = 0.7
 LINKS_PER_TASK = 500_000
+# A node is the opposite of its strongest earlier neighbour.
+_FOLLOWER, _UNDECIDED, _LEAD = -1, 0, 1
 
 
 def sentence_groups(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
     """Give every ``sid`` the ``group_id`` (lowest sid) and ``group_size`` of all sentences chained to it by links."""
     nodes = distinct_vectors(vectors)
-    search = Search(threshold)
-    links = search.connecting_pairs(_as_both_sides(nodes, search)).where(F.col("query") != F.col("target"))
+    search = Search(threshold, symmetric=True)
+    links = search.links(_as_both_sides(nodes, search), spanning_pairs).where(F.col("query") != F.col("target"))
     components = connected_components(links.select("query", "target").toDF("node", "neighbour"))
     placed = materialize(
         nodes.join(components, F.col("sid") == F.col("node"), "left").select(
@@ -51,9 +54,10 @@ def lead_sentences(sids: DataFrame, vectors: DataFrame, threshold: float = LINK_
     similar such lead, ties going to the lowest sid.
     """
     nodes = distinct_vectors(vectors)
-    search = Search(threshold)
-    links = materialize(search.pairs(_as_both_sides(nodes, search)))
-    to_leads = lookup(links, followers(_earlier_neighbours(links)).toDF("target"), ["target"], "left_anti")
+    search = Search(threshold, symmetric=True)
+    links = stored(search.links(_as_both_sides(nodes, search)))
+    both_ways = links.union(links.where(F.col("query") != F.col("target")).select("target", "query", "sim"))
+    to_leads = lookup(both_ways, followers(_earlier_neighbours(both_ways)).toDF("target"), ["target"], "left_anti")
     node_ids = nodes.select("vector_key", F.col("sid").alias("query"))
     members = salted_lookup(vectors.select("sid", "vector_key"), node_ids, ["vector_key"], ["sid"])
     # Line up each vector's copies and its linked leads by sid: a copy takes the best offer made before it.
@@ -74,8 +78,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     a constant factor in expectation.
     """
     merges = []
-    links = materialize(links)
-    while link_count := links.count():
+    links, (link_count,) = measured(links, F.count("*"))
+    while link_count:
         ranges = links.repartitionByRange(ceil(link_count / LINKS_PER_TASK), "node", "neighbour")
         roots = ranges.mapInArrow(partial(_local_roots, seed=len(merges)), "node bigint, root bigint, lot bigint")
         merge = materialize(roots.groupBy("node").agg(F.min_by("root", "lot").alias("component")))
@@ -83,7 +87,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         for end in ("node", "neighbour"):
             links = lookup(links, merge.toDF(end, "component"), [end]).drop(end).withColumnRenamed("component", end)
         ends = F.greatest("node", "neighbour").alias("node"), F.least("node", "neighbour").alias("neighbour")
-        links = materialize(links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct())
+        open_links = links.where(F.col("node") != F.col("neighbour")).select(*ends).distinct()
+        links, (link_count,) = measured(open_links, F.count("*"))
 
     def follow(later: DataFrame, merge: DataFrame) -> DataFrame:
         moved = lookup(merge, later.toDF("component", "final"), ["component"], "left")
@@ -96,11 +101,10 @@ def followers(links: DataFrame) -> DataFrame:
     """The nodes that aren't leads, given ``(node, neighbour)`` links whose neighbour is the lower end.
 
     The leads are the greedy independent set in the order of the ids. A follower's links no longer
-    matter, and a node without links to lower ones is a lead.
+    matter, and a node without links to lower ones is a lead. ``links`` are read several times.
     """
-    links = materialize(links)
-    found = [links.select("node").limit(0)]
-    while link_count := links.count():
+    found, link_count = [links.select("node").limit(0)], links.count()
+    while link_count:
         undecided = links.select(F.col("node").alias("neighbour")).distinct().withColumn("is_open", F.lit(True))
         ranges = (
             lookup(links, undecided, ["neighbour"], "left")
@@ -110,7 +114,7 @@ def followers(links: DataFrame) -> DataFrame:
         found.append(materialize(ranges.sortWithinPartitions("node").mapInArrow(_local_followers, "node bigint")))
         for end in ("node", "neighbour"):
             links = lookup(links, found[-1].toDF(end), [end], "left_anti")
-        links = materialize(links)
+        links, (link_count,) = measured(links, F.count("*"))
     return reduce(DataFrame.union, found).distinct()
 
 
@@ -144,17 +148,14 @@ def _draw_lots(nodes: np.ndarray, seed: int) -> np.ndarray:
 
 def _local_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Go through one range of links in the order of their nodes and report the nodes that must be followers."""
-    following, doubtful, seen = set(), set(), set()
-    for batch in batches:
-        for node, neighbour, is_lead in zip(*batch.to_pydict().values()):
-            if not seen:
-                # The first node may have more links in the range before this one.
-                doubtful.add(node)
-            seen.add(node)
-            if neighbour in following:
-                continue
-            if is_lead or (neighbour in seen and neighbour not in doubtful):
-                following.add(node)
-            else:
-                doubtful.add(node)
-    yield pa.record_batch({"node": pa.array(following, pa.int64())})
+    if not (batches := list(batches)):
+        return
+    node, neighbour, is_lead = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+    nodes, starts = np.unique(node, return_index=True)
+    # Two more slots stand for all neighbours outside the range: the undecided ones and the leads.
+    verdicts = np.append(np.full(len(nodes) + 1, _UNDECIDED), _LEAD)
+    slots = np.where(np.isin(neighbour, nodes), np.searchsorted(nodes, neighbour), len(nodes) + is_lead)
+    for place, neighbours in enumerate(np.split(slots, starts[1:])):
+        # The first node may have more links in the range before this one.
+        verdicts[place] = -verdicts[neighbours].max(initial=_FOLLOWER if place else _UNDECIDED)
+    yield pa.record_batch({"node": nodes[verdicts[:-2] == _FOLLOWER]})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, NumericType, StringType, StructField
 
-from phraseloom.functions.columns import or_empty, or_zero
+from phraseloom.functions.columns import or_zero
 from phraseloom.session import measured
 
 # Tables of a term and a few numbers are broadcast up to this many rows, after counting them.
@@ -23,7 +23,9 @@ BROADCAST_BYTES = 48 * 2**20
 # A filter names up to so many keys one by one.
 LISTED_KEYS = 500
 # One tile holds about this many rows of each side.
-TILE_SIDE = 1024
+TILE_SIDE = 2048
+# Long arrays are paired in blocks of this many elements.
+BLOCK_SIDE = 256
 # So many of the most frequent keys are salted, into parts of about this many rows, but into no more parts than this.
 SALTED_KEYS = 100
 ROWS_PER_SALT = 20_000
@@ -99,26 +101,21 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
     return left_tiles.join(right_tiles.hint("merge"), [*keys, "_row", "_column"]).drop("_row", "_column")
 
 
-def in_tiles(rows: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
-    """Repeat each row for every ``tile`` of its key that it belongs to. Reads ``rows`` twice.
+def in_blocks(rows: DataFrame, left: str, right: str) -> DataFrame:
+    """Prepare rows for pairing all elements of their arrays ``left`` and ``right``. Reads ``rows`` twice.
 
-    A row is on the sides whose id isn't null, so a self-join moves it only once. In a tile where it
-    has just one of its two roles, the other id becomes null.
+    A row with many pairs is repeated for each pair of blocks of its arrays, and these are dealt to all
+    tasks. The other rows stay where they are.
     """
-    tile, columns = F.col("tile"), F.col("_columns")
-    row, column = _one_of("_rows", left_id), _one_of("_columns", right_id)
-    across = F.sequence(row * columns, (row + 1) * columns - 1)
-    down = F.sequence(column, F.col("_rows") * columns - 1, columns)
-    roles = {
-        left_id: F.when(F.floor(tile / columns) == row, F.col(left_id)),
-        right_id: F.when(tile % columns == column, F.col(right_id)),
-    }
-    return (
-        _size_grids(rows, keys, left_id, right_id)(rows)
-        .withColumn("tile", F.explode(F.array_union(or_empty(across), or_empty(down))))
-        .withColumns(roles)
-        .drop("_rows", "_columns")
-    )
+
+    def blocks(name: str) -> Column:
+        return F.explode(F.transform(F.sequence(F.lit(1), F.size(name), F.lit(BLOCK_SIDE)), lambda i: F.slice(name, i, BLOCK_SIDE)))
+
+    is_large = F.size(left).cast("bigint") * F.size(right) > BLOCK_SIDE**2
+    large = rows.where(is_large).withColumn(left, blocks(left)).withColumn(right, blocks(right))
+    # Blocks are small in bytes, so without a fixed number their partitions would be merged again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.where(~is_large).union(large.repartition(tasks, F.xxhash64(*rows.columns)))
 
 
 def _size_grids(ids: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> Callable[[DataFrame], DataFrame]:

@@ -20,8 +20,8 @@ from phraseloom.session import materialize
 
 DIMENSIONS = 20
 EXTRA_DIMENSIONS = 20
-MAX_PASSES = 20
 # Iteration ends when a pass adds less than this share to the energy that the directions capture.
+# That energy is bounded, so this always comes to pass.
 TOLERANCE = 0.02
 
 
@@ -39,7 +39,7 @@ def fit_loadings(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
         return basis.withColumnRenamed("values", "loadings")
 
     captured = 0.0
-    for _ in range(MAX_PASSES):
+    while True:
         images = _multiply(cells, _multiply(cells, basis, "term", "sid", width), "sid", "term", width)
         both = basis.join(images.withColumnRenamed("values", "images"), "term")
         both = materialize(both.select("term", F.concat("values", "images").alias("values")))

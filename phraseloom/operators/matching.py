@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 from phraseloom.functions import analysis
 from phraseloom.functions.languages import TARGET_LANGUAGES
 from phraseloom.operators.corpus import analyse, source_sentences, with_terms
-from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.operators.similarity import DEFAULTS, SimilaritySettings, best_matches, build_index, search_index
+from phraseloom.operators.joins import lookup, lookup_table, may_be_among
+from phraseloom.operators.ordering import first_per_key
+from phraseloom.operators.search import Search
+from phraseloom.operators.similarity import (
+    DEFAULTS,
+    SimilaritySettings,
+    best_matches,
+    build_index,
+    most_similar_elsewhere,
+    search_index,
+)
 from phraseloom.operators.translations import per_language
 from phraseloom.operators.weighting import TermModel
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
 
 # The least similarity of the bands by which translators bill fuzzy matches; anything lower is "low".
 FUZZY_BANDS = {"high": 0.95, "medium": 0.75}
+# The lower ends, in percent, of the bands of similarity by which suggestions are tested.
+TESTED_BANDS = (30, 40, 50, 60, 70, 80, 90)
 
 
 @dataclass(frozen=True)
@@ -38,19 +49,48 @@ class Matcher:
     def match(self, requests: DataFrame) -> DataFrame:
         """The best sentences for each distinct request: ``(request_id, rank, sid, sim, matched_text)``."""
         queries = self.model.unit_vectors(request_terms(requests))
-        matches = materialize(search_index(queries, self.index, self.settings).withColumnRenamed("target", "sid"))
-        # Only the texts that are needed move, so a small batch doesn't shuffle the corpus.
-        texts = self.texts.join(lookup_table(matches.select("sid").distinct()), "sid", "left_semi")
-        return lookup(matches, texts, ["sid"]).select(
+        matches = search_index(queries, self._index_for(queries), self.settings)
+        matches = materialize(matches.withColumnRenamed("target", "sid"))
+        return lookup(matches, self._texts_of(lookup_table(matches.select("sid").distinct())), ["sid"]).select(
             "request_id", "rank", "sid", "sim", F.col("text").alias("matched_text")
         )
 
+    def postings(self) -> DataFrame:
+        """The index as a :class:`SavedMatcher` reads it: each row once under each leading ``term``, sorted by that."""
+        return self.index.withColumn("term", F.explode("leading_terms")).orderBy("term")
 
-def corpus_vectors(corpus: DataFrame, settings: SimilaritySettings = DEFAULTS) -> tuple[TermModel, DataFrame]:
-    """The model of a corpus, and the unit vectors of its sentences by ``sid``."""
+    def _index_for(self, queries: DataFrame) -> DataFrame:
+        return self.index
+
+    def _texts_of(self, sids: DataFrame) -> DataFrame:
+        """Only the texts that are needed move, so a small batch doesn't shuffle the corpus."""
+        return self.texts.join(sids, "sid", "left_semi")
+
+
+class SavedMatcher(Matcher):
+    """A matcher over sorted :meth:`Matcher.postings` and texts, of which a small batch reads only its own part."""
+
+    def postings(self) -> DataFrame:
+        """The saved postings."""
+        return self.index
+
+    def _index_for(self, queries: DataFrame) -> DataFrame:
+        leading = Search(self.settings.threshold).indexed(queries).select(F.explode("leading_terms").alias("term"))
+        terms = lookup_table(leading.distinct())
+        met = lookup(self.index.where(may_be_among(terms)), terms, ["term"], "left_semi")
+        return materialize(first_per_key(met, ["vector_key"], ["term"]).drop("term"))
+
+    def _texts_of(self, sids: DataFrame) -> DataFrame:
+        return super()._texts_of(sids).where(may_be_among(sids))
+
+
+def corpus_vectors(
+    corpus: DataFrame, settings: SimilaritySettings = DEFAULTS, by: str = "term_key"
+) -> tuple[TermModel, DataFrame]:
+    """The model of a corpus, and the ``TermModel.unit_vectors`` of its sentences with their ``sid``."""
     sentences = analyse(source_sentences(corpus), "sid")
     model = TermModel.fit(sentences, settings.min_occurrence)
-    return model, model.unit_vectors(sentences)
+    return model, model.unit_vectors(sentences, by)
 
 
 def request_terms(requests: DataFrame, *keep: str) -> DataFrame:
@@ -75,6 +115,34 @@ def suggest_translations(
     return suggested.select("sid", "lang", F.col("target").alias("source_sid"), "sim", "suggestion")
 
 
+def backtest_suggestions(
+    corpus: DataFrame, languages: Sequence[str] = TARGET_LANGUAGES, bands: Sequence[int] = TESTED_BANDS
+) -> DataFrame:
+    """Compare each known translation with the one that the most similar sentence of another topic suggests.
+
+    Returns per ``lang`` and ``band`` of similarity the ``sentence_count``, the ``identical_count``, the
+    ``edit_count`` in code points and the translations' ``char_count``. Band 0 has no suggestion to start from.
+    """
+    slots = per_language(source_sentences(corpus), languages).dropna(subset="translation")
+    known = stored(slots.select("sid", "uri", "lang", "translation"))
+    settings = replace(DEFAULTS, threshold=min(bands) / 100, list_length=1)
+    vectors = stored(corpus_vectors(corpus, settings)[1].join(known.drop("translation"), "sid"))
+    sources = known.select("sid", "lang", "translation").toDF("similar_sid", "lang", "suggestion")
+    suggested = lookup(most_similar_elsewhere(vectors, "sid", "uri", settings, ["lang"]), sources, ["similar_sid", "lang"])
+
+    band = F.greatest(F.lit(0), *(F.when(F.col("sim") > percent / 100, percent) for percent in bands))
+    return (
+        known.join(suggested, ["sid", "lang"], "left")
+        .groupBy("lang", band.alias("band"))
+        .agg(
+            F.count("*").alias("sentence_count"),
+            F.count_if(F.col("suggestion") == F.col("translation")).alias("identical_count"),
+            F.sum(F.levenshtein(F.coalesce("suggestion", F.lit("")), "translation")).alias("edit_count"),
+            F.sum(F.length("translation")).alias("char_count"),
+        )
+    )
+
+
 def pretranslate(corpus: DataFrame, requests: DataFrame, settings: SimilaritySettings = DEFAULTS) -> DataFrame:
     """Add to each distinct request ``match_kind``, ``sid``, ``sim`` and ``translation`` in its ``target_lang``.
 

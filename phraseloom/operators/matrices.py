@@ -10,11 +10,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.functions.columns import or_zero
-from phraseloom.operators.joins import lookup, lookup_table
+from phraseloom.functions.columns import digest, or_zero
+from phraseloom.operators.joins import in_blocks, lookup, lookup_table
 from phraseloom.operators.weighting import TermModel
 from phraseloom.session import materialize
 
@@ -27,18 +27,24 @@ def distinct_matrix_rows(sentences: DataFrame, model: TermModel) -> DataFrame:
 
     The cells are ``struct<index, weight>`` in ascending order.
     """
+    bags = sentences.groupBy(digest(F.sort_array("terms").alias("terms")).alias("bag")).agg(
+        F.min("sid").alias("sid"), F.count("*").alias("copies")
+    )
     cells = F.arrays_zip(F.col("term_ids").alias("index"), F.col("weights").alias("weight"))
-    rows = model.sparse_vectors(sentences).select("sid", cells.alias("cells"))
-    return materialize(rows.groupBy("cells").agg(F.min("sid").alias("sid"), F.count("*").alias("copies")))
+    rows = model.sparse_vectors(sentences.select("sid", "terms").join(bags.drop("bag"), "sid"))
+    return materialize(rows.select("sid", "copies", cells.alias("cells")))
 
 
 def cell_pairs(rows: DataFrame, with_diagonal: bool) -> DataFrame:
-    """Replace ``cells`` by each of its elements as ``left`` with each later one as ``right``."""
-    first_partner = F.col("place") + (1 if with_diagonal else 2)
+    """Replace ``cells`` by each of its elements as ``left`` with each later one as ``right``. Reads ``rows`` twice."""
+    own_start, partner_start = (F.get(name, 0)["index"] for name in ("cells", "partners"))
+    first_partner = F.when(own_start == partner_start, F.col("place") + (1 if with_diagonal else 2)).otherwise(1)
     return (
-        rows.select("*", F.posexplode("cells").alias("place", "left"))
-        .withColumn("right", F.explode(F.slice("cells", first_partner, F.size("cells"))))
-        .drop("cells", "place")
+        in_blocks(rows.withColumn("partners", F.col("cells")), "cells", "partners")
+        .where(own_start <= partner_start)
+        .select("*", F.posexplode("cells").alias("place", "left"))
+        .withColumn("right", F.explode(F.slice("partners", first_partner, F.size("partners"))))
+        .drop("cells", "partners", "place")
     )
 
 
@@ -64,15 +70,28 @@ def dense_column_cosines(rows: DataFrame, width: int) -> DataFrame:
     """The cosine of every two columns of ``weights`` that share a non-zero row: ``(i, j, shared_rows, sim)``.
 
     ``width`` is the length of the longest array. Null, NaN, infinite and missing elements count as 0.
+    Each column is first divided by its greatest magnitude, so that no square overflows or vanishes.
     """
+    cells = rows.select(F.posexplode("weights").alias("index", "weight")).where(_is_set(F.col("weight")))
+    # One number per column: as much as a single row of the matrix.
+    peak_of = dict(cells.groupBy("index").agg(F.max(F.abs("weight"))).collect())
+    peaks = [peak_of.get(index, 1.0) for index in range(width)]
     if width <= MAX_DENSE_WIDTH:
         schema = "i int, j int, shared_rows bigint, product double"
-        return _cosines(rows.select("weights").mapInArrow(partial(_dense_products, width=width), schema))
-    cells = F.transform("weights", lambda weight, index: F.struct(index.alias("index"), weight.alias("weight")))
-    nonzero = F.filter(cells, lambda cell: (cell["weight"] != 0) & (F.abs(cell["weight"]) < float("inf")))
+        return _cosines(rows.select("weights").mapInArrow(partial(_dense_products, peaks=peaks), schema))
+    peak = F.from_json(F.lit(str(peaks)), "array<double>")
+
+    def cell(weight: Column, index: Column) -> Column:
+        return F.when(_is_set(weight), F.struct(index.alias("index"), (weight / peak[index]).alias("weight")))
+
+    nonzero = F.array_compact(F.transform("weights", cell))
     return _cosines(_sparse_products(rows.select(nonzero.alias("cells"), F.lit(1).alias("copies"))))
 
 
+def _is_set(weight: Column) -> Column:
+    return (weight != 0) & (F.abs(weight) < float("inf"))
+
+
 def _sparse_products(rows: DataFrame) -> DataFrame:
     return cell_pairs(rows, with_diagonal=True).select(
         F.col("left.index").alias("i"),
@@ -82,13 +101,15 @@ def _sparse_products(rows: DataFrame) -> DataFrame:
     )
 
 
-def _dense_products(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _dense_products(batches: Iterator[pa.RecordBatch], peaks: list[float]) -> Iterator[pa.RecordBatch]:
+    width = len(peaks)
     products, shared = np.zeros((2, width, width))
     for batch in batches:
         padded = pc.list_slice(batch["weights"].drop_null(), 0, max(width, 1), return_fixed_size_list=True)
         values = padded.flatten().to_numpy(zero_copy_only=False).reshape(-1, max(width, 1))[:, :width]
         block = np.where(np.isfinite(values), values, 0.0)
         is_set = (block != 0).astype(np.float64)
+        block /= peaks
         products += block.T @ block
         shared += is_set.T @ is_set
     i, j = np.nonzero(np.triu(shared))

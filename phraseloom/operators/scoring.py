@@ -6,6 +6,7 @@ block-diagonal sparse product. A large tile is one dense product.
 """
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -45,8 +46,15 @@ class Pairs(NamedTuple):
         """The pairs at some positions, or under a mask."""
         return Pairs(*(column[chosen] for column in self))
 
+    def mirrored(self) -> "Pairs":
+        """The pairs in both directions."""
+        back = Pairs(self.target, self.query, self.sim).take(self.query != self.target)
+        both = Pairs(*map(np.concatenate, zip(self, back, strict=True)))
+        return both.take(np.argsort(both.query << 32 | both.target))
+
 
 Keep = Callable[[Pairs], Pairs]
+_Report = Callable[[pa.RecordBatch, Pairs], pa.RecordBatch]
 
 
 def match_of(target: Column, sim: Column) -> Column:
@@ -54,31 +62,52 @@ def match_of(target: Column, sim: Column) -> Column:
     return F.struct((1 - sim).alias("distance"), target.alias("target"), sim.alias("sim"))
 
 
-def score_tiles(
-    postings: DataFrame,
-    tile: Sequence[str],
-    owner: Sequence[str],
-    threshold: float,
-    keep: Keep | None = None,
-    apart_by: str | None = None,
-) -> DataFrame:
-    """Per query and tile, the query's ``owner`` columns and its ``matches`` above ``threshold``.
-
-    ``postings`` have the ``tile`` columns, a ``query`` id, a ``target`` id or both, a unit ``vector``,
-    and the ``place`` in it of the term that they are filed under. Two vectors that share an earlier
-    term are left to that term's tile, so every pair is found once. Rows that agree in the column
-    ``apart_by`` don't match. ``keep`` picks the pairs that leave the task.
+@dataclass(frozen=True)
+class Tiles:
+    """The result of ``tiles.in_tiles``, to be scored for the cosines above ``threshold``.
+
+    ``columns`` tell tiles apart. Two vectors that share an earlier term than the one they are filed under
+    are left to that term's tile, so every pair is scored once. If ``symmetric``, it then counts in both
+    directions. Rows that agree in the column ``apart_by`` don't match.
     """
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, starts in _whole_tiles(batches, tile):
-            groups = _codes(rows[apart_by]) if apart_by else None
-            for pairs in _pairs_above(rows, starts, threshold):
-                allowed = pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target])
-                yield _as_lists(rows, owner, keep(allowed) if keep else allowed)
+    postings: DataFrame
+    columns: Sequence[str]
+    threshold: float
+    symmetric: bool
+    apart_by: str | None = None
+
+    def lists(self, owner: Sequence[str], keep: Keep | None = None, mirrored: bool = True) -> DataFrame:
+        """Per query and tile, the query's ``owner`` columns and the ``matches`` that ``keep`` picks."""
+
+        def report(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+            return _as_lists(rows, owner, keep(pairs) if keep else pairs)
+
+        return self._score(report, mirrored, *owner, F.array(match_of(F.col("target"), F.lit(1.0))).alias("matches"))
+
+    def partner_counts(self, thresholds: Sequence[float]) -> DataFrame:
+        """Per ``query`` and tile, the sum of ``target.copies`` above each threshold, as the array ``partners``."""
+
+        def report(rows: pa.RecordBatch, pairs: Pairs) -> pa.RecordBatch:
+            starts = np.flatnonzero(np.diff(pairs.query, prepend=-1))
+            copies = np.asarray(rows["target"].field("copies"))[pairs.target]
+            sums = np.column_stack([np.add.reduceat(copies * (pairs.sim > bar), starts) for bar in thresholds])
+            partners = pa.ListArray.from_arrays(np.arange(len(starts) + 1) * len(thresholds), sums.ravel())
+            return pa.record_batch({"query": rows["query"].take(pairs.query[starts]), "partners": partners})
+
+        return self._score(report, True, "query", F.lit(None).cast("array<bigint>").alias("partners"))
 
-    schema = postings.select(*owner, F.array(match_of(F.col("target"), F.lit(1.0))).alias("matches")).schema
-    return postings.repartition(*tile).sortWithinPartitions(*tile, "target").mapInArrow(score, schema)
+    def _score(self, report: _Report, mirrored: bool, *result: Column | str) -> DataFrame:
+        tile, threshold, symmetric, apart_by = self.columns, self.threshold, self.symmetric, self.apart_by
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows, starts in _whole_tiles(batches, tile):
+                groups = _codes(rows[apart_by]) if apart_by else None
+                for pairs in _pairs_above(rows, starts, threshold, symmetric, symmetric and mirrored):
+                    yield report(rows, pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target]))
+
+        in_order = self.postings.repartition(*tile).sortWithinPartitions(*tile, F.desc("is_left"), "target")
+        return in_order.mapInArrow(score, self.postings.select(*result).schema)
 
 
 def best_per_query(pairs: Pairs, limit: int) -> Pairs:
@@ -108,18 +137,24 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch], tile: Sequence[str]) -> Iter
     yield from ((rows, np.array([0])) for rows in unfinished)
 
 
-def _pairs_above(rows: pa.RecordBatch, starts: np.ndarray, threshold: float) -> Iterator[Pairs]:
-    """The pairs of each tile above the threshold, in parts that keep the pairs of a query together."""
+def _pairs_above(
+    rows: pa.RecordBatch, starts: np.ndarray, threshold: float, upper_only: bool, mirrored: bool
+) -> Iterator[Pairs]:
+    """The pairs of each tile above the threshold, in parts of bounded size.
+
+    With ``upper_only`` a row is scored only with itself and later ones; ``mirrored`` adds the other direction.
+    """
     queries, targets = _sides(rows)
     if len(starts) == 1 and len(rows) >= LARGE_TILE_ROWS:
         shared_terms = np.intersect1d(queries.term, targets.term)
         if len(shared_terms) <= MAX_DENSE_TERMS:
-            return _dense_pairs(queries, targets, shared_terms, threshold)
-    return _sparse_pairs(queries, targets, starts, len(rows), threshold)
+            return _dense_pairs(queries, targets, shared_terms, threshold, upper_only, mirrored)
+    parts = _sparse_pairs(queries, targets, starts, len(rows), threshold, upper_only)
+    return map(Pairs.mirrored, parts) if mirrored else parts
 
 
 def _sides(rows: pa.RecordBatch) -> tuple[_Cells, _Cells]:
-    """The cells of the queries and of the targets.
+    """The cells of the left rows, as queries, and of the right rows, as targets.
 
     Terms before a row's ``place`` weigh 1 in a query and -1 in a target, which sinks a pair that shares one.
     """
@@ -130,14 +165,16 @@ def _sides(rows: pa.RecordBatch) -> tuple[_Cells, _Cells]:
     is_earlier = _count_within(lengths) < np.asarray(rows["place"])[row]
 
     def side(name: str, earlier_weight: float) -> _Cells:
-        has_role = np.asarray(rows[name].is_valid())[row]
+        has_role = np.asarray(rows[name])[row]
         weight = np.where(is_earlier, earlier_weight, np.asarray(vectors.items[used]))
         return _Cells(row[has_role], term[has_role], weight[has_role])
 
-    return side("query", 1.0), side("target", -1.0)
+    return side("is_left", 1.0), side("is_right", -1.0)
 
 
-def _dense_pairs(queries: _Cells, targets: _Cells, terms: np.ndarray, threshold: float) -> Iterator[Pairs]:
+def _dense_pairs(
+    queries: _Cells, targets: _Cells, terms: np.ndarray, threshold: float, upper_only: bool, mirrored: bool
+) -> Iterator[Pairs]:
     def as_matrix(cells: _Cells) -> tuple[np.ndarray, np.ndarray]:
         is_shared = np.isin(cells.term, terms)
         rows, matrix_row = np.unique(cells.row[is_shared], return_inverse=True)
@@ -145,23 +182,35 @@ def _dense_pairs(queries: _Cells, targets: _Cells, terms: np.ndarray, threshold:
         matrix[matrix_row, np.searchsorted(terms, cells.term[is_shared])] = cells.weight[is_shared]
         return rows, matrix
 
+    def found(cosines: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> Iterator[Pairs]:
+        step = PRODUCTS_AT_ONCE // (len(columns) + 1) + 1
+        for first in range(0, len(rows), step):
+            sims = _rounded(cosines[first : first + step])
+            row, column = np.nonzero(sims > threshold)
+            yield Pairs(rows[first + row], columns[column], sims[row, column])
+
     (query_rows, left), (target_rows, right) = as_matrix(queries), as_matrix(targets)
-    sims = _rounded(left @ right.T)
-    query, target = np.nonzero(sims > threshold)
-    yield Pairs(query_rows[query], target_rows[target], sims[query, target])
+    cosines = left @ right.T
+    for pairs in found(cosines, query_rows, target_rows):
+        yield pairs.take(pairs.query <= pairs.target) if upper_only and not mirrored else pairs
+    # The product of a part with itself has both directions already.
+    if mirrored and not np.array_equal(query_rows, target_rows):
+        yield from found(cosines.T, target_rows, query_rows)
 
 
 def _sparse_pairs(
-    queries: _Cells, targets: _Cells, starts: np.ndarray, row_count: int, threshold: float
+    queries: _Cells, targets: _Cells, starts: np.ndarray, row_count: int, threshold: float, upper_only: bool
 ) -> Iterator[Pairs]:
     sizes = np.diff(starts, append=row_count)
     tile_start, tile_size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
 
     # Each cell of a query meets a run of the targets' cells: those of the same tile and term.
-    asked, held = (tile_start[cells.row] << 32 | cells.term for cells in (queries, targets))
-    by_slot = np.argsort(held)
-    run_start = np.searchsorted(held[by_slot], asked)
-    run_length = np.searchsorted(held[by_slot], asked, side="right") - run_start
+    term_count = max(queries.term.max(initial=0), targets.term.max(initial=0)) + 1
+    asked, held = ((tile_start[cells.row] * term_count + cells.term) * row_count for cells in (queries, targets))
+    by_slot = np.argsort(held + targets.row)
+    held = (held + targets.row)[by_slot]
+    run_start = np.searchsorted(held, asked + queries.row * upper_only)
+    run_length = np.searchsorted(held, asked + row_count) - run_start
 
     # A row has one sum for each row of its tile, and the sums of all rows lie end to end.
     sums_end = np.cumsum(tile_size)

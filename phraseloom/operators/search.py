@@ -9,7 +9,7 @@ A short vector travels whole with each of its leading terms and is scored where
 candidate pair is ever shuffled. Long vectors stay a table of cells and are compared by joins.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from phraseloom.functions import vectors
 from phraseloom.functions.columns import or_zero
-from phraseloom.operators.joins import in_tiles, lookup, lookup_table, tiled_join
+from phraseloom.operators.joins import lookup, lookup_table, tiled_join
 from phraseloom.operators.ordering import top_k
-from phraseloom.operators.scoring import Keep, best_per_query, match_of, score_tiles, spanning_pairs
+from phraseloom.operators.scoring import Keep, Tiles, best_per_query, match_of
+from phraseloom.operators.tiles import in_tiles
 from phraseloom.session import materialize
 
 # Vectors of more terms than this are long.
@@ -31,7 +32,7 @@ _SLACK = 2 * 10**-vectors.SIMILARITY_DECIMALS
 
 @dataclass(frozen=True)
 class Search:
-    """A search among rows that have a ``vector_key``, a unit ``vector``, and ids as ``query``, ``target`` or both.
+    """A search among rows that have a ``vector_key``, a unit ``vector``, and an id as ``query`` or as ``target``.
 
     Attributes:
         threshold: A match has a ``sim`` above this.
@@ -39,6 +40,7 @@ class Search:
         apart_by: A column in which they must differ.
         complete_above: If set, only matches above this higher bar are sure to be found, which is cheaper.
         cells: The vectors as ``(vector_key, length, term, band, weight)``, if the rows have no ``vector``.
+        symmetric: Every row has both ids, and the rows are searched among themselves.
 
     The rows must be :meth:`indexed`. They are read several times, so they should be materialized after that.
     Ids travel with every posting and should be short.
@@ -49,6 +51,7 @@ class Search:
     apart_by: str | None = None
     complete_above: float | None = None
     cells: DataFrame | None = None
+    symmetric: bool = False
 
     @property
     def owner(self) -> list[str]:
@@ -62,54 +65,71 @@ class Search:
         least_energy = (self.complete_above or self.threshold) ** 2 - _SLACK
         return rows.withColumn("leading_terms", vectors.leading_terms(F.col("vector"), least_energy))
 
-    def pairs(self, rows: DataFrame) -> DataFrame:
-        """Every match once, as the :attr:`owner` columns, ``target`` and ``sim``."""
-        return self._partial_lists(rows).select(*self.owner, F.inline("matches")).drop("distance")
+    def links(self, rows: DataFrame, keep: Keep | None = None) -> DataFrame:
+        """Each match of a symmetric search in one of its directions, as ``(query, target, sim)``; a row matches itself.
 
-    def connecting_pairs(self, rows: DataFrame) -> DataFrame:
-        """Some of the :meth:`pairs` that connect the same rows as all of them: about one per row and tile."""
-        return self._partial_lists(rows, spanning_pairs).select(*self.owner, F.inline("matches")).drop("distance")
+        ``query`` and ``target`` must be the same id. ``keep`` may thin out the matches of each tile.
+        """
+        return self._scored(
+            rows,
+            lambda tiles: tiles.lists(self.owner, keep, mirrored=False).select("query", F.inline("matches")).drop("distance"),
+            lambda pairs: pairs.where(F.col("query") <= F.col("target")).select("query", "target", "sim"),
+        )
+
+    def partner_counts(self, rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
+        """Per ``query``, the sum of ``target.copies`` of its matches above each threshold, as the array ``partners``."""
+        of_pair = F.array(*(F.when(F.col("sim") > bar, F.col("target.copies")).otherwise(0) for bar in thresholds))
+        counts = self._scored(
+            rows, lambda tiles: tiles.partner_counts(thresholds), lambda pairs: pairs.select("query", of_pair.alias("partners"))
+        )
+        sums = (F.sum(F.col("partners")[place]) for place in range(len(thresholds)))
+        return counts.groupBy("query").agg(F.array(*sums).alias("partners"))
 
     def best(self, rows: DataFrame, limit: int) -> DataFrame:
         """The :attr:`owner` columns of each query that has a match, and its ``limit`` best ``matches``, best first."""
-        lists = self._partial_lists(rows, partial(best_per_query, limit=limit), limit)
-        # A query arrives with one short list per tile that it was in, however many partners it has.
+        lists = self._scored(
+            rows,
+            lambda tiles: tiles.lists(self.owner, partial(best_per_query, limit=limit)),
+            lambda pairs: pairs.select(*self.owner, F.array(match_of(F.col("target"), F.col("sim"))).alias("matches")),
+        )
+        # The best matches are in the lists that begin best, so however many tiles a query was in, few lists arrive.
+        head = F.col("matches")[0]
+        best_lists = top_k(lists, self.owner, [head["distance"], head["target"]], limit)
         merged = F.sort_array(F.flatten(F.collect_list("matches")))
-        return lists.groupBy(*self.owner).agg(F.slice(merged, 1, limit).alias("matches"))
+        return best_lists.groupBy(*self.owner).agg(F.slice(merged, 1, limit).alias("matches"))
 
-    def _partial_lists(self, rows: DataFrame, keep: Keep | None = None, limit: int | None = None) -> DataFrame:
-        """A query's matches in several lists: what ``keep`` leaves of each tile, and ``limit`` with long vectors."""
+    def _scored(
+        self, rows: DataFrame, of_tiles: Callable[[Tiles], DataFrame], of_pairs: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """A result in two parts: from the tiles of the short vectors, and from the pairs that have a long one."""
         if self.cells is not None:
-            return self._join_cells(rows, self.cells, limit, longer_than=0)
+            return of_pairs(self._join_cells(rows, self.cells.withColumn("leads", F.lit(True)), longer_than=0))
         is_long = F.size("vector") > MAX_CARRIED_TERMS
-        lists = self._score_carried(rows.where(~is_long), keep)
+        result = of_tiles(self._tiles(rows.where(~is_long)))
         if rows.where(is_long).count() == 0:
-            return lists
+            return result
         ids, cells = rows.drop("vector", "leading_terms"), _cells_near(rows, is_long)
-        return lists.unionByName(self._join_cells(ids, cells, limit, longer_than=MAX_CARRIED_TERMS))
+        return result.unionByName(of_pairs(self._join_cells(ids, cells, longer_than=MAX_CARRIED_TERMS)))
 
-    def _score_carried(self, rows: DataFrame, keep: Keep | None) -> DataFrame:
-        leading = F.posexplode("leading_terms").alias("place", "term")
+    def _tiles(self, rows: DataFrame) -> Tiles:
         keys = ["term", *self.scope]
-        postings = in_tiles(rows.select(*self.owner, "target", "vector", leading), keys, "query", "target")
-        return score_tiles(postings, [*keys, "tile"], self.owner, self.threshold, keep, self.apart_by)
+        postings = rows.select(*self.owner, "target", "vector", F.posexplode("leading_terms").alias("place", "term"))
+        tiled = in_tiles(postings, keys, self.threshold**2 - _SLACK, self.symmetric)
+        return Tiles(tiled, [*keys, "tile"], self.threshold, self.symmetric, self.apart_by)
 
-    def _join_cells(self, rows: DataFrame, cells: DataFrame, limit: int | None, longer_than: int) -> DataFrame:
+    def _join_cells(self, rows: DataFrame, cells: DataFrame, longer_than: int) -> DataFrame:
         """The matches in which at least one of the vectors is ``longer_than`` so many terms."""
         candidates = materialize(self._candidates(rows, cells, longer_than))
         is_copy = F.col("shorter") == F.col("longer")
         vector_pairs = candidates.where(~is_copy).select("shorter", "longer").distinct()
         scored = lookup(candidates, _cosines(vector_pairs, cells), ["shorter", "longer"], "left")
-        pairs = scored.withColumn("sim", F.when(is_copy, 1.0).otherwise(F.col("sim")))
-        pairs = pairs.where(F.col("sim") > self.threshold)
-        if limit is not None:
-            pairs = top_k(pairs, self.owner, [F.desc("sim"), "target"], limit)
-        return pairs.select(*self.owner, F.array(match_of(F.col("target"), F.col("sim"))).alias("matches"))
+        return scored.withColumn("sim", F.when(is_copy, 1.0).otherwise(F.col("sim"))).where(F.col("sim") > self.threshold)
 
     def _candidates(self, rows: DataFrame, cells: DataFrame, longer_than: int) -> DataFrame:
         """The pairs that could still pass, given the products of their leading terms and the energy left after these.
 
         Leading terms reach further here than they must, which rules out most pairs before the costly scoring.
+        But as among short vectors, a pair counts only if it shares a term that ``leads`` in both.
         """
         leading = _leading_cells(cells, (self.threshold / 2) ** 2 - _SLACK)
         postings = materialize(leading.join(rows, "vector_key"))
@@ -117,9 +137,8 @@ class Search:
 
         def side(name: str, lane: Column, *columns: Column | str) -> DataFrame:
             vector = F.struct("length", "vector_key", "tail").alias(f"{name}_vector")
-            return postings.where(F.col(name).isNotNull()).select(
-                *columns, "term", lane.alias("lane"), vector, F.col("weight").alias(f"{name}_weight")
-            )
+            cell = (F.col(field).alias(f"{name}_{field}") for field in ("weight", "leads"))
+            return postings.where(F.col(name).isNotNull()).select(*columns, "term", lane.alias("lane"), vector, *cell)
 
         # Long queries meet all targets in one lane, short queries only the long targets in another.
         is_long = F.col("length") > longer_than
@@ -132,8 +151,11 @@ class Search:
         most_to_come = F.sqrt(F.greatest("query_vector.tail", "target_vector.tail"))
         return (
             met.groupBy(*self.owner, "target", "query_vector", "target_vector")
-            .agg(F.sum(F.col("query_weight") * F.col("target_weight")).alias("so_far"))
-            .where(F.col("so_far") + most_to_come > self.threshold - _SLACK)
+            .agg(
+                F.sum(F.col("query_weight") * F.col("target_weight")).alias("so_far"),
+                F.bool_or(F.col("query_leads") & F.col("target_leads")).alias("counts"),
+            )
+            .where(F.col("counts") & (F.col("so_far") + most_to_come > self.threshold - _SLACK))
             .select(
                 *self.owner,
                 "target",
@@ -147,12 +169,16 @@ def _cells_near(rows: DataFrame, is_long: Column) -> DataFrame:
     """The cells of the long vectors and of the few others that share a leading term with one."""
     term = F.explode("leading_terms").alias("term")
     long_terms = lookup_table(rows.where(is_long).select(term).distinct())
-    near = lookup(rows.where(~is_long).select("vector_key", "vector", term), long_terms, ["term"], "left_semi")
-    involved = rows.where(is_long).select("vector_key", "vector").union(near.drop("term"))
-    cells = involved.dropDuplicates(["vector_key"]).select(
-        "vector_key", F.size("vector").alias("length"), F.posexplode("vector").alias("place", "term", "weight")
+    columns = "vector_key", "vector", F.size("leading_terms").alias("n_leading")
+    near = lookup(rows.where(~is_long).select(*columns, term), long_terms, ["term"], "left_semi")
+    involved = rows.where(is_long).select(*columns).union(near.drop("term")).dropDuplicates(["vector_key"])
+    place = F.col("place")
+    return materialize(
+        involved.withColumn("length", F.size("vector"))
+        .select("vector_key", "length", "n_leading", F.posexplode("vector").alias("place", "term", "weight"))
+        .withColumns({"band": vectors.band(place + 1), "leads": place < F.col("n_leading")})
+        .drop("place", "n_leading")
     )
-    return materialize(cells.withColumn("band", vectors.band(F.col("place") + 1)).drop("place"))
 
 
 def _cosines(pairs: DataFrame, cells: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from phraseloom.operators.ordering import top_k
 from phraseloom.operators.scoring import match_of
 from phraseloom.operators.search import Search
 from phraseloom.operators.weighting import MIN_OCCURRENCE, fit_vectors
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
 
 
 @dataclass(frozen=True)
@@ -55,26 +55,29 @@ def most_similar(
     """
     # A vector's list has one more place, because each of its copies strikes itself out.
     places = settings.list_length + 1
-    search = Search(settings.threshold, complete_above=complete_above, cells=cells)
-    distinct = materialize(search.indexed(_lowest_copies(rows.withColumnRenamed(key, "target"), places)))
+    search = Search(settings.threshold, complete_above=complete_above, cells=cells, symmetric=True)
+    distinct = stored(search.indexed(_lowest_copies(rows.withColumnRenamed(key, "target"), places)))
     lists = _best_copies(search, distinct.withColumn("query", F.col("vector_key")), places)
     others = F.slice(F.filter("matches", lambda match: match["target"] != F.col(key)), 1, settings.list_length)
     answered = salted_lookup(rows.select(key, F.col("vector_key").alias("query")), lists, ["query"], [key])
     return _ranked(answered, others, key).withColumnRenamed("target", f"similar_{key}")
 
 
-def most_similar_elsewhere(rows: DataFrame, key: str, group: str, settings: SimilaritySettings = DEFAULTS) -> DataFrame:
+def most_similar_elsewhere(
+    rows: DataFrame, key: str, group: str, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()
+) -> DataFrame:
     """Like :func:`most_similar`, but partners come from another ``group``, and the row's own takes up no place.
 
-    Returns ``(key, rank, group, similar_<key>, similar_<group>, sim)``.
+    They agree with the row in the ``scope`` columns. Returns ``(key, *scope, rank, group, similar_<key>,
+    similar_<group>, sim)``.
     """
-    targets = rows.select(F.struct(key, group).alias("target"), group, "vector_key", "vector")
-    per_group = _lowest_copies(targets, settings.list_length, [group])
+    targets = rows.select(F.struct(key, group).alias("target"), group, *scope, "vector_key", "vector")
+    per_group = _lowest_copies(targets, settings.list_length, [group, *scope])
     # Enough groups of each vector to fill a list after any one of them is struck out.
-    first_groups = top_k(per_group, ["vector_key"], ["target"], settings.list_length + 1).drop("rank")
-    index = materialize(Search(settings.threshold).indexed(first_groups))
+    first_groups = top_k(per_group, ["vector_key", *scope], ["target"], settings.list_length + 1).drop("rank")
+    index = stored(Search(settings.threshold).indexed(first_groups))
     partner = (F.col("target")[name].alias(f"similar_{name}") for name in (key, group))
-    return search_index(rows, index, settings, apart_by=group).select(key, "rank", group, *partner, "sim")
+    return search_index(rows, index, settings, scope, group).select(key, *scope, "rank", group, *partner, "sim")
 
 
 def best_matches(
@@ -89,7 +92,7 @@ def best_matches(
 
 def build_index(targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct vectors of ``targets``, each with those of its copies that can appear in a list."""
-    return materialize(Search(settings.threshold).indexed(_lowest_copies(targets, settings.list_length, scope)))
+    return stored(Search(settings.threshold).indexed(_lowest_copies(targets, settings.list_length, scope)))
 
 
 def search_index(
@@ -113,16 +116,7 @@ def distinct_vectors(rows: DataFrame, by: str = "vector_key") -> DataFrame:
     """One row per value of ``by``: its lowest ``sid``, its number of ``copies`` and its vector."""
     vector = [F.any_value(name).alias(name) for name in ("vector_key", "vector") if name != by]
     grouped = rows.groupBy(by).agg(F.min("sid").alias("sid"), F.count("*").alias("copies"), *vector)
-    return materialize(grouped.select("sid", "copies", "vector_key", "vector"))
-
-
-def vector_links(distinct: DataFrame, threshold: float) -> DataFrame:
-    """All ordered pairs of :func:`distinct_vectors` above ``threshold``, each with itself too.
-
-    The columns are ``query`` and ``target``, both ``struct<sid, copies>``, and ``sim``.
-    """
-    search, node = Search(threshold), F.struct("sid", "copies")
-    return search.pairs(search.indexed(distinct.withColumns({"query": node, "target": node}).drop("sid", "copies")))
+    return stored(grouped.select("sid", "copies", "vector_key", "vector"))
 
 
 def similar_wordings(rows: DataFrame, wording: str, threshold: float = DEFAULTS.threshold) -> DataFrame:
@@ -130,22 +124,24 @@ def similar_wordings(rows: DataFrame, wording: str, threshold: float = DEFAULTS.
 
     Returns ``(i, j, sim, copies_i, copies_j)`` with ``i < j``.
     """
-    links = vector_links(distinct_vectors(rows, by=wording), threshold)
-    pairs = links.select("query.sid", "target.sid", "sim", "query.copies", "target.copies")
+    search = Search(threshold, symmetric=True)
+    links = search.links(_as_counted_nodes(distinct_vectors(rows, by=wording), search))
+    low, high = F.least("query", "target"), F.greatest("query", "target")
+    pairs = links.select(low["sid"], high["sid"], "sim", low["copies"], high["copies"])
     return pairs.toDF("i", "j", "sim", "copies_i", "copies_j").where(F.col("i") < F.col("j"))
 
 
 def threshold_sweep(rows: DataFrame, percents: Sequence[int], list_length: int = DEFAULTS.list_length) -> DataFrame:
     """Per threshold, how many pairs, matched sentences and list entries ``rows`` would give.
 
-    One search at the lowest threshold serves them all. Pairs among copies are counted, not formed.
+    One search at the lowest threshold serves them all. Pairs are counted where they are scored.
     """
-    links = vector_links(distinct_vectors(rows), min(percents) / 100)
-    partners = [F.sum(F.when(F.col("sim") > percent / 100, F.col("target.copies"))) - 1 for percent in percents]
-    per_vector = links.groupBy("query.sid", "query.copies").agg(F.array(*partners).alias("partners"))
+    thresholds = [percent / 100 for percent in percents]
+    search = Search(min(thresholds), symmetric=True)
+    per_vector = search.partner_counts(_as_counted_nodes(distinct_vectors(rows), search), thresholds)
 
     def totals(index: int, percent: int) -> Column:
-        copies, count = F.col("copies"), or_zero(F.col("partners")[index])
+        copies, count = F.col("query.copies"), F.greatest(F.col("partners")[index] - 1, F.lit(0))
         return F.struct(
             F.lit(percent).alias("threshold_percent"),
             or_zero(F.sum(copies.cast("decimal(19,0)") * count) / 2).cast("bigint").alias("pair_count"),
@@ -174,6 +170,11 @@ def cosines_within(rows: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _as_counted_nodes(distinct: DataFrame, search: Search) -> DataFrame:
+    node = F.struct("sid", "copies")
+    return search.indexed(distinct.withColumns({"query": node, "target": node}).drop("sid", "copies"))
+
+
 def _lowest_copies(targets: DataFrame, count: int, scope: Sequence[str] = ()) -> DataFrame:
     """One row per vector and scope, whose ``target`` is the array of its ``count`` lowest ones."""
     keys = ["vector_key", *scope]

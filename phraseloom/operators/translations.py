@@ -13,7 +13,7 @@ from phraseloom.functions.columns import digest
 from phraseloom.functions.languages import SOURCE_LANGUAGE, TARGET_LANGUAGES, filled_text_in, put_texts, text_in
 from phraseloom.functions.markup import DITA, Vocabulary, count_elements
 from phraseloom.operators.corpus import source_sentences
-from phraseloom.operators.joins import lookup, lookup_table
+from phraseloom.operators.joins import in_blocks, lookup, lookup_table
 from phraseloom.operators.ordering import first_per_key, max_before, ordered_lists
 from phraseloom.session import materialize
 
@@ -184,7 +184,8 @@ def word_translations(corpus: DataFrame, languages: Sequence[str], min_examples:
         return lookup_table(held.groupBy("lang", side).agg(F.count("*").alias(f"{side}_examples")))
 
     together = (
-        examples.withColumn("word", F.explode("word"))
+        in_blocks(examples, "word", "translation")
+        .withColumn("word", F.explode("word"))
         .withColumn("translation", F.explode("translation"))
         .groupBy("lang", "word", "translation")
         .agg(F.count("*").alias("together"))

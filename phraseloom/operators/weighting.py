@@ -13,7 +13,7 @@ from phraseloom.functions import vectors
 from phraseloom.functions.columns import digest, or_zero, sorted_structs
 from phraseloom.operators import joins
 from phraseloom.operators.ordering import first_per_key, number_rows
-from phraseloom.session import materialize
+from phraseloom.session import materialize, measured, stored
 
 MIN_OCCURRENCE = 1
 # For models that describe terms rather than sentences, where two or three occurrences say too little.
@@ -24,8 +24,8 @@ COMMON_MIN_OCCURRENCE = 3
 class TermModel:
     """Document frequencies of a corpus. Only terms in more than ``min_occurrence`` sentences get a weight.
 
-    ``vocabulary`` holds every term, however rare, as ``(term, df)``, and its ``term_id`` once the
-    model is :meth:`numbered`. ``cell_count`` is the sum of all ``df``.
+    ``vocabulary`` holds every term, however rare, as ``(term, df, term_key)``, and its ``term_id`` once the
+    model is :meth:`numbered`. The key is an arbitrary unique number. ``cell_count`` is the sum of all ``df``.
     """
 
     vocabulary: DataFrame
@@ -39,11 +39,14 @@ class TermModel:
         """Count the ``terms`` of ``sentences``. Sentences without terms count towards the corpus size."""
         # Every sentence also holds the null term, whose frequency is therefore the corpus size.
         held = F.explode(F.array_append(F.array_distinct("terms"), F.lit(None).cast("string")))
-        counts = materialize(sentences.select(held.alias("term")).groupBy("term").agg(F.count("*").alias("df")))
-        is_term = F.col("term").isNotNull()
-        sizes = counts.agg(
-            or_zero(F.sum(F.when(~is_term, F.col("df")))), F.count("term"), or_zero(F.sum(F.when(is_term, F.col("df"))))
-        ).first()
+        counts = sentences.select(held.alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+        is_term, df = F.col("term").isNotNull(), F.col("df")
+        counts, sizes = measured(
+            counts.withColumn("term_key", F.monotonically_increasing_id()),
+            or_zero(F.sum(F.when(~is_term, df))),
+            F.count("term"),
+            or_zero(F.sum(F.when(is_term, df))),
+        )
         return cls(counts.where(is_term), *sizes, min_occurrence)
 
     def numbered(self) -> "TermModel":
@@ -95,19 +98,20 @@ class TermModel:
             )
         )
 
-    def unit_vectors(self, rows: DataFrame) -> DataFrame:
-        """Replace ``terms`` by a unit ``vector`` and a ``vector_key`` that copies share, and materialize the result.
+    def unit_vectors(self, rows: DataFrame, by: str = "term_key") -> DataFrame:
+        """Replace ``terms`` by a unit ``vector`` and a ``vector_key`` that copies share, and store the result.
 
-        Rows without a weighted term vanish. The corpus size and the text's length cancel out of a unit vector.
+        The vector's keys are the vocabulary's column ``by``. Rows without a weighted term vanish.
+        The corpus size and the text's length cancel out of a unit vector.
         """
         cells = F.col("cells")
         columns = {
             "vector_key": digest(cells["term"].alias("terms"), cells["occurrences"].alias("occurrences")),
-            "vector": vectors.unit_vector(cells["term"], F.transform(cells, lambda c: c["occurrences"] / c["df"])),
+            "vector": vectors.unit_vector(cells[by], F.transform(cells, lambda c: c["occurrences"] / c["df"])),
         }
-        rarest_first = sorted_structs("df", "term", "occurrences").alias("cells")
+        rarest_first = sorted_structs("df", "term", "occurrences", "term_key").alias("cells")
         gathered = self._occurrences(rows).groupBy(*_identity(rows)).agg(rarest_first)
-        return materialize(gathered.withColumns(columns).drop("cells"))
+        return stored(gathered.withColumns(columns).drop("cells"))
 
     def _occurrences(self, rows: DataFrame, keep_empty: bool = False) -> DataFrame:
         unpack, how = (F.inline_outer, "left") if keep_empty else (F.inline, "inner")

@@ -5,9 +5,9 @@ from dataclasses import astuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.operators import classification, dictionary, latent_space, matrices
+from phraseloom.operators import classification, dictionary, features, latent_space, matrices
 from phraseloom.operators.corpus import analyse, latest_topic_rows, with_source_text
-from phraseloom.operators.matching import Matcher, corpus_vectors
+from phraseloom.operators.matching import Matcher, SavedMatcher, corpus_vectors
 from phraseloom.operators.similarity import SimilaritySettings
 from phraseloom.operators.weighting import TermModel, pooled_occurrences
 from phraseloom.session import materialize
@@ -39,13 +39,14 @@ def load_term_model(folder: Journal) -> TermModel:
 def save_matcher(matcher: Matcher, folder: Journal) -> None:
     """Write everything that matching needs, so that it no longer depends on the corpus table."""
     settings = single_row(folder.spark, _SETTINGS_SCHEMA, *astuple(matcher.settings))
-    save_term_model(matcher.model, folder, index=matcher.index, texts=matcher.texts, settings=settings)
+    texts = matcher.texts.orderBy("sid")
+    save_term_model(matcher.model, folder, postings=matcher.postings(), texts=texts, settings=settings)
 
 
 def load_matcher(folder: Journal) -> Matcher:
     """The matcher that :func:`save_matcher` wrote last."""
-    model, index, texts = load_term_model(folder), folder.read("index"), folder.read("texts")
-    return Matcher(model, index, texts, SimilaritySettings(*folder.read("settings", _SETTINGS_SCHEMA).first()))
+    model, postings, texts = load_term_model(folder), folder.read("postings"), folder.read("texts")
+    return SavedMatcher(model, postings, texts, SimilaritySettings(*folder.read("settings", _SETTINGS_SCHEMA).first()))
 
 
 def save_dictionary(terms: DataFrame, folder: Journal) -> None:
@@ -60,6 +61,13 @@ def extend_dictionary(folder: Journal, requests: DataFrame) -> DataFrame:
     return folder.read("dictionary", DICTIONARY_SCHEMA)
 
 
+def export_features(sentences: DataFrame, folder: Journal) -> None:
+    """Write the ``features`` of sentences with ``terms`` as MLlib vectors, and the ``dictionary`` of their indexes."""
+    model = TermModel.fit(sentences).numbered()
+    vectors = model.sparse_vectors(sentences).select("sid", features.as_ml_vector().alias("features"))
+    folder.replace("features", {"features": vectors, "dictionary": model.vocabulary.select("term", "term_id")})
+
+
 def classify_guides(corpus: DataFrame, folder: Journal) -> DataFrame:
     """Train and save a guide classifier, then predict with the saved one for the newest version of every topic.
 
@@ -77,7 +85,7 @@ def classify_guides(corpus: DataFrame, folder: Journal) -> DataFrame:
 
 def learn_latent_space(corpus: DataFrame, folder: Journal, dimensions: int = latent_space.DIMENSIONS) -> DataFrame:
     """Write the terms' ``loadings`` and, made with them, the short ``dense_vectors`` of the sentences."""
-    _, vectors = corpus_vectors(corpus)
+    _, vectors = corpus_vectors(corpus, by="term")
     loadings = materialize(latent_space.fit_loadings(vectors, dimensions))
     tables = {"loadings": loadings, "dense_vectors": latent_space.project(vectors, loadings)}
     return folder.replace("latent-space", tables)["loadings"]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phraseloom.functions import analysis, markup, vectors
-from phraseloom.operators import dictionary, estimates, term_reports
+from phraseloom.operators import dictionary, estimates, features, term_reports
 from phraseloom.operators.corpus import analyse, with_terms
 from phraseloom.operators.matching import request_terms
 from phraseloom.operators.weighting import COMMON_MIN_OCCURRENCE, TermModel
@@ -73,7 +73,7 @@ def glossary_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document frequency and its linear inverse for each term that is in more than one sentence."""
     model = TermModel.fit(sentence_terms(spark, data_dir))
-    return model.weighted_terms().withColumn("idf", model.idf(F.col("df")))
+    return model.weighted_terms().select("term", "df", model.idf(F.col("df")).alias("idf"))
 
 
 def sentence_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,13 @@ def fit_and_vectorize_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.load_term_model(folder).sparse_vectors(request_terms(inputs.match_requests(spark, data_dir)))
 
 
+def export_sentence_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the sentences' weights as vectors that MLlib takes directly; a profile of every feature of the saved ones."""
+    folder = inputs.new_output(spark)
+    models.export_features(inputs.analysed_sentences(spark, data_dir), folder)
+    return features.profile(folder.read("features"), folder.read("dictionary"))
+
+
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transposed matrix: one sparse row per term, with the sentences as its columns."""
     sentences = inputs.analysed_sentences(spark, data_dir)

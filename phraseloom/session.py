@@ -23,10 +23,13 @@ _SKEW = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+# Rows can be whole documents, so the batches that Python workers get are bounded in bytes as well as in rows.
+_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 SETTINGS = {
     **_BROADCASTS,
     **_PARTITIONS,
     **_SKEW,
+    **_BATCHES,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
@@ -44,7 +47,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def tuned(spark: SparkSession) -> SparkSession:
     """Give a session that was built elsewhere the recommended SQL settings, on the points its owner left open."""
-    for settings in (_BROADCASTS, _PARTITIONS, _SKEW):
+    for settings in (_BROADCASTS, _PARTITIONS, _SKEW, _BATCHES):
         if all(spark.conf.get(key, None) is None for key in settings):
             for key, value in settings.items():
                 spark.conf.set(key, value)

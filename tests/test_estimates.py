@@ -46,7 +46,7 @@ def test_vocabulary_sizes_are_close(spark, data_dir):
         assert row.term_estimate == pytest.approx(len(set().union(*map(text.terms, so_far))), rel=0.05, abs=2)
 
 
-@pytest.mark.parametrize("max_counters", [estimates.MAX_COUNTERS, 0])
+@pytest.mark.parametrize("max_counters", [estimates.MAX_COUNTERS, 500])
 def test_frequent_terms_are_all_reported(spark, data_dir, max_counters, monkeypatch):
     monkeypatch.setattr(estimates, "MAX_COUNTERS", max_counters)
     texts = english_texts(data_dir)

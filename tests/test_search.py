@@ -9,9 +9,10 @@ import pytest
 from phraseloom.operators import families, joins, scoring, search, similarity
 from phraseloom.operators.matching import Matcher
 from phraseloom.operators.similarity import SimilaritySettings
+from phraseloom.operators.tiles import in_tiles
 from phraseloom.operators.weighting import TermModel
 from tests.plain import text
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, tuples
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 LIMITS = {
@@ -114,10 +115,38 @@ def test_settings_are_checked():
         SimilaritySettings(threshold=1.5)
 
 
-def test_a_crowded_key_is_dealt_to_small_tiles(spark, monkeypatch):
+def test_the_narrow_search_does_not_depend_on_which_vectors_are_long(vectors, partners, monkeypatch):
+    carried = tuples(similarity.most_similar(vectors, "sid", complete_above=0.8))
+    monkeypatch.setattr(search, "MAX_CARRIED_TERMS", 3)
+    assert_same_rows(similarity.most_similar(vectors, "sid", complete_above=0.8), carried)
+    assert set(carried) != set(text.top_rows(partners))
+
+
+def test_partners_are_counted_inside_the_tiles(vectors, partners, low_limits):
+    def totals(percent):
+        counts = [sum(sim > percent / 100 for _, sim in found) for found in partners.values()]
+        return percent, sum(counts) // 2, sum(map(bool, counts)), sum(min(count, 5) for count in counts)
+
+    assert_same_rows(similarity.threshold_sweep(vectors, [30, 60, 100]), map(totals, [30, 60, 100]))
+
+
+def crowded_postings(spark, energies):
+    """Postings of one term from a template, each of which has the given energy left from that term on."""
+    rows = [("hot", n, n, {n + 1: (1 - energy) ** 0.5, 0: energy**0.5}, 1) for n, energy in enumerate(energies)]
+    return frame(spark, "term string, query bigint, target bigint, vector map<bigint,double>, place int", rows)
+
+
+def test_a_crowded_term_is_dealt_to_a_triangle_of_small_tiles(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_SIDE", 50)
+    tiled = in_tiles(crowded_postings(spark, [1.0] * 1000), ["term"], 0.09, symmetric=True).collect()
+    left, right = (Counter(row.tile for row in tiled if row[side]) for side in ("is_left", "is_right"))
+    diagonal = {row.tile for row in tiled if row.is_left and row.is_right}
+    assert max([*left.values(), *right.values()]) < 2 * joins.TILE_SIDE
+    assert sum(left[tile] * right[tile] * (1 if tile in diagonal else 2) for tile in left) == 1000 * 1000
+    assert len(tiled) == 1000 * 1000 // joins.TILE_SIDE
+
+
+def test_postings_too_weak_for_each_other_are_not_shuffled_together(spark, monkeypatch):
     monkeypatch.setattr(joins, "TILE_SIDE", 50)
-    rows = frame(spark, "key string, query bigint, target bigint", [("hot", n, n) for n in range(1000)])
-    tiled = joins.in_tiles(rows, ["key"], "query", "target").collect()
-    queries, targets = (Counter(row.tile for row in tiled if row[side] is not None) for side in ("query", "target"))
-    assert max([*queries.values(), *targets.values()]) < 2 * joins.TILE_SIDE
-    assert sum(queries[tile] * targets[tile] for tile in queries) == 1000 * 1000
+    tiled = in_tiles(crowded_postings(spark, [0.2] * 950 + [1.0] * 50), ["term"], 0.09, symmetric=True)
+    assert tiled.count() == 950 + 50 * 1000 // joins.TILE_SIDE

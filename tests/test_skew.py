@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import accumulate, pairwise
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from phraseloom.operators import families, joins, ordering
+from phraseloom.operators import families, joins, matrices, ordering
 from tests.support import assert_same_rows, frame
 
 
@@ -109,3 +109,19 @@ def test_followers_that_span_many_tasks(spark, links, monkeypatch):
             following.add(node)
     found = families.followers(frame(spark, "node bigint, neighbour bigint", links))
     assert_same_rows(found, [(node,) for node in following])
+
+
+def test_the_pairs_of_a_giant_row_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BLOCK_SIDE", 16)
+    rows = frame(spark, "sid int, cells array<struct<index:int>>", [(size, [(i,) for i in range(size)]) for size in (0, 3, 200)])
+    pairs = matrices.cell_pairs(rows, with_diagonal=False)
+    found = pairs.select("sid", "left.index", "right.index", F.spark_partition_id()).collect()
+    assert_same_rows([row[:3] for row in found], [(size, *pair) for size in (3, 200) for pair in combinations(range(size), 2)])
+    assert max(Counter(row[3] for row in found).values()) < len(found) / 2
+
+
+@pytest.mark.parametrize("max_dense_width", [0, 10])
+def test_column_cosines_of_extreme_weights(spark, monkeypatch, max_dense_width):
+    monkeypatch.setattr(matrices, "MAX_DENSE_WIDTH", max_dense_width)
+    rows = frame(spark, "weights array<double>", [([1e200, 1e-200, 3.0],), ([2e200, 2e-200, 6.0],)])
+    assert_same_rows(matrices.dense_column_cosines(rows, 3), [(*pair, 2, 1.0) for pair in combinations(range(3), 2)])

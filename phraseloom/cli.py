@@ -27,6 +27,7 @@ OPTION_HELP = {
     "name": "name of a query, as the command 'queries' lists them",
     "only_changed": "pass over a file whose MD5 equals that of its uri's file before it",
     "output": "folder to write to",
+    "reports": "folder for the tables that say what was left out, and why",
     "requests": "Parquet table of new sentences",
     "source": "folder of the store or job output to read from",
     "store": "folder of the store",

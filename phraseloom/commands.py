@@ -7,13 +7,14 @@ a *new* table or folder refuse a path that exists.
 from pyspark.sql import SparkSession
 
 from phraseloom.functions.languages import SOURCE_LANGUAGE
+from phraseloom.operators.corpus import analyse, source_sentences
 from phraseloom.operators.documents import as_corpus, valid_documents
 from phraseloom.operators.matching import Matcher
 from phraseloom.operators.similarity import DEFAULTS, SimilaritySettings
 from phraseloom.plans import loading, maintenance, models, similarity, translating
 from phraseloom.plans import writes as write_jobs
 from phraseloom.queries.catalog import find_query
-from phraseloom.session import materialize, spread
+from phraseloom.session import spread, stored
 from phraseloom.sources import tables
 from phraseloom.sources.journal import Journal
 from phraseloom.sources.store import Store
@@ -34,7 +35,12 @@ def load_folder(
     spark: SparkSession, folder: str, store: str, language: str = SOURCE_LANGUAGE, only_changed: bool = False
 ) -> None:
     """Like load, for a folder tree of topic files."""
-    loading.load_topics(read_topic_folder(spark, folder), Store(spark, store), language, only_changed)
+    loading.load_found_topics(read_topic_folder(spark, folder), Store(spark, store), language, only_changed)
+
+
+def load_translated(spark: SparkSession, files: str, store: str) -> None:
+    """Add the newest source topics to the store, each sentence with its texts from the translated files."""
+    loading.load_translated_topics(tables.TOPIC_FILES.read_path(spark, files), Store(spark, store))
 
 
 def compare(
@@ -106,10 +112,21 @@ def apply_edits(spark: SparkSession, corpus: str, edits: str, output: str) -> No
     translating.apply_edits(sentences, log, Journal(spark, output))
 
 
-def translate_topics(spark: SparkSession, files: str, corpus: str, output: str) -> None:
+def translate_topics(spark: SparkSession, files: str, corpus: str, output: str, reports: str) -> None:
     """Write each source topic to a new folder tree in the other languages, as far as the corpus knows its sentences."""
-    topics = tables.TOPIC_FILES.read_path(spark, files)
-    translating.rebuild_topics(topics, tables.CORPUS_SENTENCES.read_path(spark, corpus), output)
+    topics, sentences = tables.TOPIC_FILES.read_path(spark, files), tables.CORPUS_SENTENCES.read_path(spark, corpus)
+    translating.rebuild_topics(topics, sentences, output, Journal(spark, reports))
+
+
+def export_units(spark: SparkSession, corpus: str, output: str, reports: str) -> None:
+    """Write a corpus's translations to a new folder of TMX files, one subfolder per target language."""
+    translating.export_units(tables.CORPUS_SENTENCES.read_path(spark, corpus), output, Journal(spark, reports))
+
+
+def export_features(spark: SparkSession, corpus: str, output: str) -> None:
+    """Write each sentence's weights as an MLlib vector to the table 'features', and their 'dictionary'."""
+    sentences = source_sentences(spread(tables.CORPUS_SENTENCES.read_path(spark, corpus)))
+    models.export_features(analyse(sentences, "sid"), Journal(spark, output))
 
 
 def import_store(spark: SparkSession, entries: str, store: str) -> None:
@@ -124,7 +141,7 @@ def export_store(spark: SparkSession, store: str, output: str) -> None:
 
 def export_corpus(spark: SparkSession, store: str, output: str) -> None:
     """Write the store's sentences to a new Parquet table in the form that fit and the translation jobs read."""
-    as_corpus(materialize(valid_documents(Store.existing(spark, store).entries()))).write.parquet(output)
+    as_corpus(stored(valid_documents(Store.existing(spark, store).entries()))).write.parquet(output)
 
 
 def export_table(spark: SparkSession, source: str, table: str, output: str) -> None:
@@ -158,13 +175,18 @@ def repair_ids(spark: SparkSession, store: str) -> None:
     maintenance.repair_sentence_ids(Store.existing(spark, store))
 
 
+def set_titles(spark: SparkSession, files: str, store: str) -> None:
+    """Give the stored documents the heading of their newest topic file as their title."""
+    maintenance.set_titles(Store.existing(spark, store), tables.TOPIC_FILES.read_path(spark, files))
+
+
 def prune_lists(spark: SparkSession, store: str) -> None:
     """Clear the similarity lists of sentences that are gone or superseded."""
     maintenance.prune_similarity_lists(Store.existing(spark, store))
 
 
 def compact(spark: SparkSession, store: str) -> None:
-    """Merge the store's changes into one sorted table, which makes it fast to read again."""
+    """Merge and sort each table of a store or of a stream's output, which makes lookups in it fast again."""
     Store.existing(spark, store).compact()
 
 

@@ -38,6 +38,19 @@ def uuid_of(name: Column) -> Column:
     return F.regexp_replace(F.sha1(name), "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-5$3-8$4-$5")
 
 
+def newest_first_uuid(timestamp: Column, number: Column, shift: int = 0) -> Column:
+    """A UUID (version 8) that is the lower the greater ``(timestamp, number)`` is; no two numbers share one.
+
+    Its 122 free bits are the inverted microseconds, moved by ``shift``, and the inverted 64-bit number.
+    """
+    age = F.greatest(F.least(2**57 - 1 - F.unix_micros(timestamp), F.lit(2**58 - 2**32)), F.lit(0)) + shift
+    rank = number.bitwiseXOR(2**63 - 1)
+    free_high = F.shiftleft(age, 2) + F.shiftrightunsigned(rank, 62)
+    high = F.shiftleft(F.shiftright(free_high, 12), 16).bitwiseOR(0x8000).bitwiseOR(free_high % 2**12)
+    low = rank.bitwiseAND(2**62 - 1).bitwiseOR(-(2**63))
+    return F.regexp_replace(F.format_string("%016x%016x", high, low), "(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+
 def utc_date(timestamp: Column | str) -> Column:
     """The date of an instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))

@@ -16,7 +16,7 @@ from phraseloom.functions.columns import or_empty, sorted_structs
 from phraseloom.functions.languages import SOURCE_LANGUAGE
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.segmentation import newest_files, with_sentences
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
 
 _TOPIC_URI = r"(?s)\A/docs/([^/]+)/(.+)\z"
 _FILE_PAIR = ("topic_path", "lang")
@@ -26,7 +26,12 @@ _ANCHORS = "array<struct<ord:int,translation_ord:int,evidence:double>>"
 def localised_files(checked: DataFrame) -> DataFrame:
     """The newest parsable file of every uri that names a language, with its ``lang`` and ``topic_path``."""
     parts = {name: F.regexp_extract("uri", _TOPIC_URI, group) for group, name in enumerate(("lang", "topic_path"), 1)}
-    return materialize(newest_files(checked.where(F.col("uri").rlike(_TOPIC_URI))).withColumns(parts))
+    return stored(newest_files(checked.where(F.col("uri").rlike(_TOPIC_URI))).withColumns(parts))
+
+
+def segmented_files(checked: DataFrame) -> DataFrame:
+    """The :func:`localised_files` with their ``sentences``."""
+    return stored(with_sentences(localised_files(checked)).select(*_FILE_PAIR, "uri", "file_id", "modified_at", "sentences"))
 
 
 def pair_files(checked: DataFrame, language: str = SOURCE_LANGUAGE) -> DataFrame:
@@ -35,7 +40,11 @@ def pair_files(checked: DataFrame, language: str = SOURCE_LANGUAGE) -> DataFrame
     ``status`` is ``unpaired`` without a source file, ``aligned`` if both files have their sentences at
     the same positions, and otherwise ``diverged``.
     """
-    files = materialize(with_sentences(localised_files(checked)).select(*_FILE_PAIR, "uri", "file_id", "sentences"))
+    return pair_segmented(segmented_files(checked), language)
+
+
+def pair_segmented(files: DataFrame, language: str = SOURCE_LANGUAGE) -> DataFrame:
+    """:func:`pair_files`, from the :func:`segmented_files`."""
     sources = files.where(F.col("lang") == language).select("topic_path", "sentences")
     translated = files.where(F.col("lang") != language).withColumnRenamed("sentences", "translations")
     status = (
@@ -65,9 +74,7 @@ def realigned_sentences(pairs: DataFrame) -> DataFrame:
     Returns ``(topic_path, lang, ord, translation_ord, text, translation, evidence)``; ``evidence`` is
     the sum of the votes, 0 for a pair made by place.
     """
-    pieces = F.transform("translations.text", lambda text: F.split(text, "(?<=[。！？])(?!</|[。！？」）]) ?"))
-    both_sides = F.col("sentences.text").alias("texts"), F.array_remove(F.flatten(pieces), "").alias("translations")
-    files = materialize(pairs.where(F.col("status") == "diverged").select(*_FILE_PAIR, *both_sides))
+    files = materialize(_diverged_texts(pairs))
     votes = _votes(files).groupBy(*_FILE_PAIR).agg(sorted_structs("ord", "translation_ord", "evidence").alias("votes"))
     anchors = votes.select(*_FILE_PAIR, F.arrow_udf(_heaviest_chains, _ANCHORS)("votes").alias("anchors"))
     links = _fill_gaps(or_empty("anchors"), F.size("texts"), F.size("translations"))
@@ -83,6 +90,61 @@ def realigned_sentences(pairs: DataFrame) -> DataFrame:
     )
 
 
+def leftover_sentences(pairs: DataFrame, realigned: DataFrame) -> DataFrame:
+    """The sentences of diverged files that :func:`realigned_sentences` found no partner for.
+
+    Returns ``(topic_path, lang, side, ord, text, reason)``, where ``side`` is ``source`` or ``translation``.
+    """
+
+    def of_side(side: str, texts: str, place: str) -> DataFrame:
+        sentences = _diverged_texts(pairs).select(*_FILE_PAIR, F.posexplode(texts).alias(place, "text"))
+        alone = sentences.join(realigned, [*_FILE_PAIR, place], "left_anti")
+        return alone.select(*_FILE_PAIR, F.lit(side).alias("side"), F.col(place).alias("ord"), "text")
+
+    leftovers = of_side("source", "texts", "ord").union(of_side("translation", "translations", "translation_ord"))
+    reason = F.when(F.col("count").isNull(), "the files have no anchor in common").otherwise(
+        "the files have different numbers of sentences between the nearest anchors"
+    )
+    paired_files = realigned.groupBy(*_FILE_PAIR).count()
+    return lookup(leftovers, paired_files, _FILE_PAIR, "left").select(*leftovers.columns, reason.alias("reason"))
+
+
+def placed_translations(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Where the text of all translated :func:`pair_files` belongs, whether they are aligned or not.
+
+    Returns ``(topic_path, lang, ord, translation)`` for the text that found a source sentence, and
+    ``(topic_path, lang, ord, text, reason)``, with its place in its own file, for the rest.
+    """
+    realigned = materialize(realigned_sentences(pairs))
+    columns = *_FILE_PAIR, "ord", "translation"
+    orphans = pairs.where(F.col("status") == "unpaired").select(
+        *_FILE_PAIR, F.posexplode("translations.text").alias("ord", "text"), F.lit("there is no source file")
+    )
+    leftovers = leftover_sentences(pairs, realigned).where(F.col("side") == "translation").drop("side")
+    return aligned_sentences(pairs).select(*columns).union(realigned.select(*columns)), leftovers.union(orphans)
+
+
+def with_translations(sources: DataFrame, placed: DataFrame) -> DataFrame:
+    """Give each of the ``sentences`` of source files the map of its ``translations``, or null, from those ``placed``."""
+    by_sentence = placed.groupBy("topic_path", "ord").agg(
+        F.map_from_entries(sorted_structs("lang", "translation")).alias("translations")
+    )
+    sentences = sources.select("topic_path", F.posexplode("sentences").alias("ord", "sentence"))
+    translated = (
+        sentences.join(by_sentence, ["topic_path", "ord"], "left")
+        .groupBy("topic_path")
+        .agg(F.collect_list(F.struct("ord", "sentence.pos", "sentence.text", "translations")).alias("sentences"))
+    )
+    in_order = F.array_sort(or_empty("sentences"), lambda left, right: left["ord"] - right["ord"])
+    return sources.drop("sentences").join(translated, "topic_path", "left").withColumn("sentences", in_order)
+
+
+def _diverged_texts(pairs: DataFrame) -> DataFrame:
+    pieces = F.transform("translations.text", lambda text: F.split(text, "(?<=[。！？])(?!</|[。！？」）]) ?"))
+    both_sides = F.col("sentences.text").alias("texts"), F.array_remove(F.flatten(pieces), "").alias("translations")
+    return pairs.where(F.col("status") == "diverged").select(*_FILE_PAIR, *both_sides)
+
+
 def _votes(files: DataFrame) -> DataFrame:
     def turns(texts: str, place: str) -> DataFrame:
         sentences = files.select(*_FILE_PAIR, F.posexplode(texts).alias(place, "text"))

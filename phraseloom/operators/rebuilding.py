@@ -14,7 +14,7 @@ from phraseloom.functions.columns import or_zero, sorted_structs
 from phraseloom.operators.joins import lookup
 from phraseloom.operators.segmentation import parsable, sentence_fragments, sentences_of, topic_tokens
 from phraseloom.operators.translations import usual_translations
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
 
 
 def insertable_translations(pairs: DataFrame) -> DataFrame:
@@ -25,12 +25,15 @@ def insertable_translations(pairs: DataFrame) -> DataFrame:
     return usual.select("text", "lang", F.col("usual_translation").alias("translation"))
 
 
-def translate_topics(checked: DataFrame, translations: DataFrame, languages: Sequence[str]) -> DataFrame:
+def translate_topics(
+    checked: DataFrame, translations: DataFrame, languages: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
     """``(file_id, lang, sentence_count, translated_count, content)`` for each parsable file and language.
 
     A sentence is replaced only if it is one unbroken stretch of the file with whole inline elements.
     One that runs across paragraphs or ends inside an element is left alone, so the result is well-formed.
     A file without any known translation is passed on as it is, so that links to it still lead somewhere.
+    The second result lists the known translations that were left out: ``(file_id, lang, ord, text, reason)``.
     """
     so_far = Window.partitionBy("file_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     interrupts = ~F.col("is_inline_tag") & F.col("text").isNull() & F.col("token").rlike(r"\S")
@@ -48,9 +51,12 @@ def translate_topics(checked: DataFrame, translations: DataFrame, languages: Seq
             ((F.min("stretch") == F.max("stretch")) & F.bool_and(is_uncut)).alias("is_unbroken"),
         )
     )
-    replaceable = lookup(sentences.where("is_unbroken"), translations, ["text"]).where(_is_well_formed(F.col("text")))
-    replaced = materialize(replaceable.select("file_id", "lang", "ord", "first_seq", "translation"))
-    return (
+    reason = F.when(~F.col("is_unbroken"), "other markup interrupts the sentence").when(
+        ~_is_well_formed(F.col("text")), "the sentence is no well-formed XML by itself"
+    )
+    known = stored(lookup(sentences, translations, ["text"]).withColumn("reason", reason))
+    replaced = known.where(F.col("reason").isNull()).select("file_id", "lang", "ord", "first_seq", "translation")
+    files = (
         parsable(checked)
         .select("file_id", "content")
         .join(sentences.groupBy("file_id").count(), "file_id", "left")
@@ -64,6 +70,7 @@ def translate_topics(checked: DataFrame, translations: DataFrame, languages: Seq
             F.coalesce("new_content", "content").alias("content"),
         )
     )
+    return files, known.dropna(subset="reason").select("file_id", "lang", "ord", "text", "reason")
 
 
 def _rewritten_files(tokens: DataFrame, fragments: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -13,12 +13,12 @@ from phraseloom.functions.columns import computed_once, or_empty, or_zero, sorte
 from phraseloom.functions.markup import DITA, Vocabulary
 from phraseloom.functions.text import break_sentences, normalise_space
 from phraseloom.operators.ordering import first_per_key
-from phraseloom.session import materialize
+from phraseloom.session import stored
 
 
 def check_topics(files: DataFrame) -> DataFrame:
-    """Each distinct delivery :func:`with_status`, materialized so that no file is checked twice."""
-    return materialize(with_status(files.dropDuplicates(["file_id"])))
+    """Each distinct delivery :func:`with_status`, stored so that no file is checked twice."""
+    return stored(with_status(files.dropDuplicates(["file_id"])))
 
 
 def with_status(files: DataFrame) -> DataFrame:
@@ -106,6 +106,24 @@ def inline_runs(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame:
     )
 
 
+def headings(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame:
+    """``(file_id, heading)`` per parsable file: the text nodes in the root's first child named ``title``, joined."""
+    file = Window.partitionBy("file_id")
+    so_far = file.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    nesting = F.col("opens").cast("int") - F.col("closes").cast("int")
+    starts_child = F.col("opens") & (F.col("ancestors") == 1)
+    in_heading = F.col("text").isNotNull() & (F.col("ancestors") > 1) & (F.col("child") == F.col("title_child"))
+    nodes = F.sort_array(F.collect_list(F.when(in_heading, F.struct("seq", "text"))))
+    return (
+        topic_tokens(checked, vocabulary, keep_layout=True)
+        .withColumn("ancestors", F.sum(nesting).over(so_far) - nesting)
+        .withColumn("child", F.count_if(starts_child).over(so_far))
+        .withColumn("title_child", F.min(F.when(starts_child & (markup.tag_name(F.col("token")) == "title"), F.col("child"))).over(file))
+        .groupBy("file_id")
+        .agg(F.array_join(nodes["text"], " ").alias("heading"))
+    )
+
+
 def segment_topics(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame:
     """The sentences of each file as ``(file_id, ord, pos, text)``, with their inline markup.
 

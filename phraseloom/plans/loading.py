@@ -2,27 +2,32 @@
 
 Documents, the sentence counter, the quarantine and a ledger of the files seen are published in one
 commit. A stopped run therefore leaves nothing behind, and a repeated one skips what is in the ledger.
+Loaders may run side by side: one that another got ahead of starts over from what that one published.
 """
 
 import time
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
+from phraseloom.functions.columns import newest_first_uuid, or_zero
+from phraseloom.functions.languages import SOURCE_LANGUAGE, put_texts, text_in
 from phraseloom.functions.markup import DITA, Vocabulary
-from phraseloom.operators import segmentation
+from phraseloom.operators import alignment, segmentation
 from phraseloom.operators.documents import SENTENCE_COUNTER, body_sentences, document_body
 from phraseloom.operators.ordering import number_rows
-from phraseloom.operators.versions import classify_deliveries
-from phraseloom.session import materialize
-from phraseloom.sources.journal import Journal
+from phraseloom.operators.versions import DELIVERY_ORDER, classify_deliveries
+from phraseloom.session import materialize, measured, stored
+from phraseloom.sources.journal import CommitConflictError, Journal
 from phraseloom.sources.store import Store
 
 LEDGER_SCHEMA = (
     "file_id bigint, uri string, modified_at timestamp, md5 string, "
     "action string, stored_file_id bigint, doc_key string"
 )
+_SAVED_SCHEMA = "doc_key string, modified_at timestamp, file_id bigint, versions bigint"
 
 
 def validate_topics(files: DataFrame, output: Journal) -> DataFrame:
@@ -44,87 +49,183 @@ def load_topics(
     Sentences are numbered on from the store's counter, in the order of ``file_id``. With
     ``only_changed``, a file is passed over if its MD5 equals that of its uri's file before it.
     """
-    ledger = delivery_ledger(store)
-    unseen = files.dropDuplicates(["file_id"]).join(ledger, "file_id", "left_anti")
-    checked = segmentation.check_topics(unseen)
-    if checked.isEmpty() and not store.get(SENTENCE_COUNTER).isEmpty():
-        return
-    checked = checked.withColumn("md5", F.md5("content"))
-    heads = checked.select("file_id", "uri", "modified_at", "md5", "status")
-    verdicts = segmentation.parsable(heads).drop("status")
-    is_loaded = F.col("stored_file_id") == F.col("file_id")
-    if only_changed:
-        earlier = ledger.where(F.col("action") != "rejected").drop("doc_key")
-        verdicts = materialize(classify_deliveries(verdicts, earlier))
-        to_load = materialize(checked.join(verdicts.where(is_loaded), "file_id", "left_semi"))
-    else:
-        verdicts = verdicts.withColumns({"action": F.lit("new"), "stored_file_id": F.col("file_id")})
-        to_load = checked
-
-    topics = materialize(segmentation.with_sentences(to_load, vocabulary).select("file_id", "uri", "sentences"))
-    topics = store.with_unused_keys(topics, "doc_key", "file_id")
-    sizes = topics.select("file_id", F.size("sentences").alias("size"))
-    firsts, next_sid = number_rows(sizes, "first_sid", ["file_id"], store.counter(SENTENCE_COUNTER) + 1, F.col("size"))
-    documents = topics.join(firsts, "file_id").select("doc_key", _body(language, F.col("first_sid")).alias("body"))
+    _until_published(store, lambda: _load(files, store, language, only_changed, vocabulary))
 
-    rejected = heads.where(F.col("status") != "ok").drop("status").withColumn("action", F.lit("rejected"))
-    keyed = verdicts.join(topics.select("file_id", "doc_key"), "file_id", "left")
-    store.upsert(
-        "load-topics",
-        documents.union(store.counter_entry(SENTENCE_COUNTER, next_sid - 1)),
-        deliveries=keyed.unionByName(rejected, allowMissingColumns=True),
-        rejected_files=segmentation.unparsable(checked),
-    )
 
+def load_found_topics(files: DataFrame, store: Store, language: str = SOURCE_LANGUAGE, only_changed: bool = False) -> None:
+    """:func:`load_topics` for files whose ``file_id`` is only a hash, such as those read from a folder.
 
-def delivery_ledger(store: Store) -> DataFrame:
-    """Every file that :func:`load_topics` has seen: its ``action``, and the document's key if it was loaded."""
-    return store.read("deliveries", LEDGER_SCHEMA)
+    A file is known by its uri, time and ``md5``. One whose id collides with that of another gets a new id.
+    """
+    _until_published(store, lambda: _load(_new_with_distinct_ids(files, store), store, language, only_changed, DITA))
 
 
-def loaded_sentences(store: Store, language: str = SOURCE_LANGUAGE) -> DataFrame:
-    """The sentences of all loaded files as the store holds them: ``(file_id, ord, doc_key, uri, pos, sid, text)``."""
+def load_translated_topics(files: DataFrame, store: Store) -> None:
+    """Save each uri's newest source file, unless it was loaded before, with the sentences of its translated files.
+
+    Translated text that found no sentence goes to the table ``unplaced_translations``, with the reason.
+    """
+    checked = _with_checksums(files)
+    topics = alignment.segmented_files(checked)
+    translations, unplaced = alignment.placed_translations(alignment.pair_segmented(topics))
+    sources = alignment.with_translations(topics.where(F.col("lang") == SOURCE_LANGUAGE), translations)
+
+    def texts(sentence: Column) -> Column:
+        return put_texts(_only_in(SOURCE_LANGUAGE, sentence), sentence["translations"])
+
+    def load() -> None:
+        ledger = delivery_ledger(store, checked.select("file_id"))
+        new_topics, unseen = (rows.join(ledger, "file_id", "left_anti") for rows in (sources, checked))
+        new_topics = stored(new_topics)
+        verdicts = _as_new(unseen.join(new_topics, "file_id", "left_semi"))
+        _save(store, unseen, verdicts, new_topics, texts, unplaced_translations=unplaced)
+
+    _until_published(store, load)
+
+
+def delivery_ledger(store: Store, near: DataFrame | None = None) -> DataFrame:
+    """Every file that a loader has seen: its ``action``, and the document's key if it was loaded."""
+    return store.read("deliveries", LEDGER_SCHEMA, near)
+
+
+def loaded_sentence_maps(store: Store) -> DataFrame:
+    """The sentences of all loaded files as the store holds them: ``(file_id, ord, doc_key, uri, pos, sid, txt)``."""
     documents = store.entries().join(delivery_ledger(store).select("doc_key", "file_id", "uri"), "doc_key")
     return documents.select("*", F.posexplode(body_sentences(F.col("body"))).alias("ord", "sentence")).select(
-        "file_id",
-        "ord",
-        "doc_key",
-        "uri",
-        "sentence.pos",
-        F.col("sentence.id").alias("sid"),
-        text_in(F.col("sentence.txt"), language).alias("text"),
+        "file_id", "ord", "doc_key", "uri", "sentence.pos", F.col("sentence.id").alias("sid"), "sentence.txt"
     )
 
 
+def loaded_sentences(store: Store, language: str = SOURCE_LANGUAGE) -> DataFrame:
+    """:func:`loaded_sentence_maps` with the ``text`` in one language in place of ``txt``."""
+    return loaded_sentence_maps(store).withColumn("text", text_in(F.col("txt"), language)).drop("txt")
+
+
 def save_topics_by_uri(
     files: DataFrame, store: Store, language: str = SOURCE_LANGUAGE, vocabulary: Vocabulary = DITA
 ) -> DataFrame:
     """Save each uri's newest parsable file with the uri as its key, without issuing sentence ids.
 
-    Returns ``(doc_key, file_id, versions, texts)``, with the texts as the store now holds them.
+    A file that arrives late never replaces a newer one. Returns ``(doc_key, file_id, versions, texts)``
+    for every uri that this job has ever saved, with the texts as the store now holds them.
     """
-    checked = segmentation.check_topics(files)
-    newest = materialize(segmentation.newest_files(checked))
-    versions = segmentation.parsable(checked).groupBy("uri").agg(F.count("*").alias("versions"))
-    topics = segmentation.with_sentences(newest, vocabulary)
-    written = store.upsert(
+    seen = store.read("offered_files", "file_id bigint", near=files.select("file_id"))
+    checked = segmentation.check_topics(files.join(seen, "file_id", "left_anti"))
+    arrived = materialize(
+        segmentation.parsable(checked)
+        .groupBy(F.col("uri").alias("doc_key"))
+        .agg(F.max(F.struct(*DELIVERY_ORDER)).alias("newest"), F.count("*").alias("files"))
+    )
+    # The fields of a uri that was never saved are null, and null sorts first.
+    winner = F.greatest("newest", F.struct(*DELIVERY_ORDER))
+    saved = materialize(
+        arrived.join(store.read("saved_files", _SAVED_SCHEMA, arrived.select("doc_key")), "doc_key", "left").select(
+            "doc_key",
+            *(winner[name].alias(name) for name in DELIVERY_ORDER),
+            (or_zero("versions") + F.col("files")).alias("versions"),
+        )
+    )
+    topics = segmentation.with_sentences(checked.join(saved, "file_id", "left_semi"), vocabulary)
+    store.upsert(
         "save-topics",
-        topics.select(F.col("uri").alias("doc_key"), _body(language).alias("body")),
-        saved_files=newest.join(versions, "uri").select(F.col("uri").alias("doc_key"), "file_id", "versions"),
+        topics.select(F.col("uri").alias("doc_key"), _body(partial(_only_in, language)).alias("body")),
+        keyed=["saved_files"],
+        saved_files=saved,
+        offered_files=checked.select("file_id"),
         rejected_files=segmentation.unparsable(checked),
     )
     texts = F.transform(body_sentences(F.col("body"))["txt"], lambda txt: text_in(txt, language))
-    saved = written["entries"].join(written["saved_files"], "doc_key")
-    return saved.select("doc_key", "file_id", "versions", texts.alias("texts"))
+    documents = store.entries().join(store.read("saved_files", _SAVED_SCHEMA), "doc_key")
+    return documents.select("doc_key", "file_id", "versions", texts.alias("texts"))
+
+
+def _until_published(store: Store, job: Callable[[], None]) -> None:
+    """A conflict means that another job has finished a commit, so the loaders as a whole always advance."""
+    while True:
+        try:
+            return job()
+        except CommitConflictError:
+            store.refresh()
+
+
+def _load(files: DataFrame, store: Store, language: str, only_changed: bool, vocabulary: Vocabulary) -> None:
+    checked = _with_checksums(files.join(delivery_ledger(store, files.select("file_id")), "file_id", "left_anti"))
+    if checked.isEmpty() and not store.get(SENTENCE_COUNTER).isEmpty():
+        return
+    to_load = segmentation.parsable(checked)
+    verdicts = _as_new(to_load)
+    if only_changed:
+        earlier = delivery_ledger(store, to_load.select("uri")).where(F.col("action") != "rejected").drop("doc_key")
+        verdicts = materialize(classify_deliveries(_heads(to_load), earlier.join(to_load, "uri", "left_semi")))
+        to_load = to_load.join(verdicts.where(F.col("stored_file_id") == F.col("file_id")), "file_id", "left_semi")
+    topics = stored(segmentation.with_sentences(to_load, vocabulary).select("file_id", "uri", "modified_at", "sentences"))
+    _save(store, checked, verdicts, topics, partial(_only_in, language))
+
+
+def _save(
+    store: Store,
+    checked: DataFrame,
+    verdicts: DataFrame,
+    topics: DataFrame,
+    texts: Callable[[Column], Column],
+    **reports: DataFrame,
+) -> None:
+    """Number the sentences of ``topics`` and publish them, with ledger rows for the ``verdicts`` and the bad files.
+
+    The documents of one load share their time, and the lowest key breaks that tie. So newer files get lower keys.
+    """
+    topics = store.with_unused_keys(topics, partial(newest_first_uuid, F.col("modified_at"), F.col("file_id")))
+    sizes = topics.select("file_id", F.size("sentences").alias("size"))
+    firsts, next_sid = number_rows(sizes, "first_sid", ["file_id"], store.counter(SENTENCE_COUNTER) + 1, F.col("size"))
+    documents = topics.join(firsts, "file_id").select("doc_key", _body(texts, F.col("first_sid")).alias("body"))
+
+    rejected = _heads(checked.where(F.col("status") != "ok")).withColumn("action", F.lit("rejected"))
+    keyed = verdicts.join(topics.select("file_id", "doc_key"), "file_id", "left")
+    store.upsert(
+        "load-topics",
+        documents.union(store.counter_entry(SENTENCE_COUNTER, next_sid - 1)),
+        whole=reports,
+        deliveries=keyed.unionByName(rejected, allowMissingColumns=True),
+        rejected_files=segmentation.unparsable(checked),
+        **reports,
+    )
+
+
+def _new_with_distinct_ids(files: DataFrame, store: Store) -> DataFrame:
+    known = delivery_ledger(store, files.select("uri"))
+    files = stored(files.join(known, ["uri", "modified_at", "md5"], "left_anti"))
+    while True:
+        ids = files.select("file_id")
+        uses = ids.union(delivery_ledger(store, ids).select("file_id")).groupBy("file_id").count()
+        collisions, (collision_count,) = measured(uses.where(F.col("count") > 1), F.count("*"))
+        if not collision_count:
+            return files
+        file_id = F.when(F.col("count").isNull(), F.col("file_id")).otherwise(F.xxhash64("file_id", "uri"))
+        files = files.join(collisions, "file_id", "left").withColumn("file_id", file_id).drop("count")
+
+
+def _with_checksums(files: DataFrame) -> DataFrame:
+    return segmentation.check_topics(files.withColumn("md5", F.md5("content")))
+
+
+def _heads(checked: DataFrame) -> DataFrame:
+    return checked.select("file_id", "uri", "modified_at", "md5")
+
+
+def _as_new(checked: DataFrame) -> DataFrame:
+    return _heads(checked).withColumns({"action": F.lit("new"), "stored_file_id": F.col("file_id")})
+
+
+def _only_in(language: str, sentence: Column) -> Column:
+    return F.create_map(F.lit(language), sentence["text"])
 
 
-def _body(language: str, first_sid: Column | None = None) -> Column:
+def _body(texts: Callable[[Column], Column], first_sid: Column | None = None) -> Column:
     """The document of a row's ``uri`` and ``sentences``, stamped now. Without ``first_sid`` all ids are 0."""
 
-    def stored(sentence: Column, place: Column) -> Column:
+    def as_stored(sentence: Column, place: Column) -> Column:
         sid = F.lit(0) if first_sid is None else first_sid + place
-        texts = F.create_map(F.lit(language), sentence["text"])
-        return F.struct(sentence["pos"].alias("pos"), sid.alias("id"), texts.alias("txt"))
+        return F.struct(sentence["pos"].alias("pos"), sid.alias("id"), texts(sentence).alias("txt"))
 
     now_ms = F.lit(time.time_ns() // 1_000_000)
-    return document_body(F.col("uri"), F.transform("sentences", stored), now_ms, now_ms)
+    return document_body(F.col("uri"), F.transform("sentences", as_stored), now_ms, now_ms)

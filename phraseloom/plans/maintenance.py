@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.operators import documents, similarity_lists
+from phraseloom.operators import documents, segmentation, similarity_lists, trees
 from phraseloom.operators.entries import requested
+from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.ordering import number_rows
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
 from phraseloom.sources.journal import Journal
-from phraseloom.sources.store import Store
+from phraseloom.sources.store import ENTRIES, Store
 
 
 def validate_documents(entries: DataFrame, output: Journal, strict: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def repair_sentence_ids(store: Store) -> DataFrame:
 
     Returns ``(doc_key, ord, old_sid, new_sid, reason)`` per mended sentence.
     """
-    valid = materialize(documents.valid_documents(store.entries()))
+    valid = stored(documents.valid_documents(store.entries()))
     highest_sid = valid.agg(F.max(F.array_max("sentences.id"))).first()[0] or 0
     faulty = documents.sentence_rows(valid).where(F.col("status").isin("unassigned", "repeated_id"))
     faulty = faulty.select("doc_key", "ord", F.col("sid").alias("old_sid"), F.col("status").alias("reason"))
@@ -53,13 +54,33 @@ def prune_similarity_lists(store: Store) -> DataFrame:
 
     Returns ``(doc_key, action, kept_ids)`` per list.
     """
-    valid = materialize(documents.valid_documents(store.entries()))
+    valid = stored(documents.valid_documents(store.entries()))
     live = documents.in_latest_versions(valid, valid).select(F.explode("sentences.id").alias("sid"))
     verdicts = materialize(similarity_lists.prune_lists(store.entries(), live.where(F.col("sid") > 0)))
     changes = verdicts.where(F.col("action") != "kept")
     return store.upsert("prune-lists", changes, pruned_lists=verdicts.drop("body"))["pruned_lists"]
 
 
+def set_titles(store: Store, files: DataFrame) -> DataFrame:
+    """Make the heading of each uri's newest parsable file the title of all its valid documents.
+
+    Returns ``(doc_key, uri, file_id, title)`` per valid document, as read back; ``file_id`` is null without such a file.
+    """
+    newest = stored(segmentation.newest_files(segmentation.check_topics(files)))
+    titles = lookup_table(segmentation.headings(newest).join(newest.select("file_id", "uri"), "file_id"))
+    valid = documents.decode_documents(store.entries()).where(F.col("status") == "valid")
+    outdated = lookup(valid, titles, ["uri"]).where(F.col("title") != F.col("heading"))
+    store.upsert("set-titles", outdated.withColumn("body", documents.with_title(F.col("body"), F.col("heading"))))
+    titled = lookup(documents.valid_documents(store.entries()), titles, ["uri"], "left")
+    return titled.select("doc_key", "uri", "file_id", "title")
+
+
+def save_trees(nodes: DataFrame, store: Store) -> DataFrame:
+    """Nest node rows into recursive records and save them: ``(doc_key, node_count, max_depth, body)``, as read back."""
+    nested = stored(trees.nest_trees(nodes))
+    return nested.drop("body").join(store.upsert("save-trees", nested)[ENTRIES], "doc_key")
+
+
 def export_documents(corpus: DataFrame, folder: str) -> DataFrame:
     """Write the corpus's documents to a new ``folder`` of JSON lines; returns ``(doc_id, sentence_count, body)``."""
     encoded = materialize(documents.encode_documents(corpus))

@@ -9,7 +9,8 @@ from phraseloom.functions.columns import or_zero
 from phraseloom.functions.languages import SOURCE_LANGUAGE, TARGET_LANGUAGES
 from phraseloom.operators import alignment, rebuilding, translations
 from phraseloom.operators.segmentation import check_topics
-from phraseloom.session import materialize
+from phraseloom.session import materialize, stored
+from phraseloom.sources import exchange_files
 from phraseloom.sources.journal import Journal
 from phraseloom.sources.topic_folder import write_topic_folder
 
@@ -52,13 +53,39 @@ def align_topics(files: DataFrame, output: Journal) -> DataFrame:
     return alignment.aligned_sentences(pairs)
 
 
+def align_diverged_topics(files: DataFrame, output: Journal) -> DataFrame:
+    """The sentence pairs of the files that break differently; sentences without a partner go to ``unpaired_sentences``."""
+    pairs = alignment.pair_files(check_topics(files))
+    realigned = materialize(alignment.realigned_sentences(pairs))
+    output.replace("align-diverged", {"unpaired_sentences": alignment.leftover_sentences(pairs, realigned)})
+    return realigned
+
+
+def export_units(corpus: DataFrame, folder: str, output: Journal, languages: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
+    """Write each distinct pair of a text and a translation to TMX files below a new ``folder``, and read them back.
+
+    Returns ``(first_sid, lang, text, translation, sentence_count)``. Units that XML can't hold go to ``rejected_units``.
+    """
+    units = stored(
+        translations.translated_pairs(corpus, languages)
+        .groupBy("lang", "text", "translation")
+        .agg(F.min("sid").alias("first_sid"), F.count("*").alias("sentence_count"))
+    )
+    is_writable = exchange_files.is_writable(F.col("text")) & exchange_files.is_writable(F.col("translation"))
+    exchange_files.write_units(units.where(is_writable), folder)
+    rejected = units.where(~is_writable).withColumn("reason", F.lit("it has a character that XML forbids"))
+    output.replace("export-units", {"rejected_units": rejected})
+    return exchange_files.read_units(corpus.sparkSession, folder)
+
+
 def rebuild_topics(
-    files: DataFrame, corpus: DataFrame, folder: str, languages: Sequence[str] = TARGET_LANGUAGES
+    files: DataFrame, corpus: DataFrame, folder: str, output: Journal, languages: Sequence[str] = TARGET_LANGUAGES
 ) -> DataFrame:
     """Write each source topic in each language below a new ``folder``, translated as far as the corpus allows.
 
     Returns ``(source_uri, lang, uri, relative_path, sentence_count, translated_count, content)``. A file
-    lies at its uri, or under its delivery's id if the uri wouldn't make a safe path.
+    lies at its uri, or under its delivery's id if the uri wouldn't make a safe path. Known translations
+    that couldn't be put in their place go to the table ``unplaced_sentences``, with the reason.
     """
     sources = alignment.localised_files(check_topics(files)).where(F.col("lang") == SOURCE_LANGUAGE)
     known = rebuilding.insertable_translations(translations.translated_pairs(corpus, languages))
@@ -66,11 +93,12 @@ def rebuild_topics(
     uri = F.concat_ws("/", F.lit("/docs"), "lang", "topic_path")
     path = F.when(uri.rlike(_PLAIN_PATH), F.substr(uri, F.lit(2)))
     path = path.otherwise(F.format_string("renamed/%s/%d.dita", "lang", "file_id"))
-    rebuilt = materialize(
-        rebuilding.translate_topics(sources, known, languages)
-        .join(names, "file_id")
+    translated, unplaced = rebuilding.translate_topics(sources, known, languages)
+    rebuilt = stored(
+        translated.join(names, "file_id")
         .withColumns({"uri": uri, "relative_path": path})
         .select("source_uri", "lang", "uri", "relative_path", "sentence_count", "translated_count", "content")
     )
     write_topic_folder(rebuilt, folder)
+    output.replace("rebuild-topics", {"unplaced_sentences": unplaced.join(names.drop("topic_path"), "file_id")})
     return rebuilt

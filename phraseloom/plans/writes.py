@@ -8,19 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions import json_values as J
+from phraseloom.functions.columns import uuid_of
 from phraseloom.operators import writes as ops
 from phraseloom.operators.documents import select_documents
 from phraseloom.operators.entries import requested, with_shape
-from phraseloom.session import materialize
+from phraseloom.session import materialize, measured, stored
 from phraseloom.sources.store import ENTRIES, Store
 
+_APPLIED_COLUMNS = ("doc_key", *ops.WRITE_ORDER, "op", "body", "amount")
+_REPLAYED_SCHEMA = "doc_key string, last_write_id bigint, newest struct<written_at:timestamp,write_id:bigint>"
+
 
 def upsert_entries(store: Store, writes: DataFrame) -> DataFrame:
     """Apply the ``set`` writes; a key's last one wins. Returns ``(doc_key, action, write_id)`` per written key."""
     judged = ops.with_problem(writes, "set")
     winners = materialize(ops.last_writes(ops.accepted(judged)))
     action = F.when(F.col("existed"), "replaced").otherwise("inserted")
-    outcome = ops.with_stored(winners, store.entries()).select("doc_key", action.alias("action"), "write_id")
+    outcome = ops.with_stored(winners, store.entries(near=winners)).select("doc_key", action.alias("action"), "write_id")
     return store.upsert("upsert", winners, upserts=outcome, rejected_writes=ops.refused(judged))["upserts"]
 
 
@@ -30,7 +34,8 @@ def insert_absent_entries(store: Store, writes: DataFrame) -> DataFrame:
     Returns per key that was asked for the ``write_id`` that inserted it, or null, and how many were ``refused``.
     """
     judged = ops.with_problem(writes, "add")
-    firsts = materialize(ops.with_stored(ops.first_writes(ops.accepted(judged).distinct()), store.entries()))
+    firsts = ops.first_writes(ops.accepted(judged).distinct())
+    firsts = materialize(ops.with_stored(firsts, store.entries(near=judged)))
     is_new = ~F.col("existed")
     outcome = firsts.select(
         "doc_key",
@@ -50,7 +55,7 @@ def save_json_entries(store: Store, writes: DataFrame) -> DataFrame:
     shaped = with_shape(ops.with_problem(writes, "set"))
     judged = materialize(shaped.withColumn("problem", problem).drop("json", "shape"))
     winners = ops.last_writes(ops.accepted(judged))
-    outcome = ops.with_stored(winners, store.entries()).select("doc_key", F.col("existed").alias("replaced"))
+    outcome = ops.with_stored(winners, store.entries(near=winners)).select("doc_key", F.col("existed").alias("replaced"))
     written = store.upsert("save-json", winners, saved_keys=outcome, rejected_writes=ops.refused(judged))
     members = F.coalesce(F.array_size(J.elements_at(F.col("json"))), F.size(J.members_at(F.col("json"))))
     saved = with_shape(written[ENTRIES].join(written["saved_keys"], "doc_key"))
@@ -63,7 +68,7 @@ def issue_counter_values(store: Store, writes: DataFrame) -> DataFrame:
     Returns ``(write_id, doc_key, new_value)`` for all increments that this job has ever served.
     """
     judged = materialize(_unseen(ops.with_problem(writes, "incr"), store))
-    issued = materialize(ops.counter_values(store.entries(), ops.accepted(judged)))
+    issued = materialize(ops.counter_values(store.entries(near=judged), ops.accepted(judged)))
     counted = issued.where(F.col("new_value").isNotNull()).withColumn("body", F.col("new_value").cast("string"))
     store.upsert(
         "increment",
@@ -78,18 +83,46 @@ def issue_counter_values(store: Store, writes: DataFrame) -> DataFrame:
 def replay_writes(store: Store, writes: DataFrame) -> DataFrame:
     """Apply the ``set``, ``add`` and ``incr`` writes that the store hasn't seen, as if one after the other.
 
+    A key that gets a write older than one already applied is worked out anew, from the body that it had
+    before its first write and from all its writes. So the batches in which a log arrives don't matter.
     Returns the ``last_write_id`` that took effect for every key that this job has ever written.
     """
-    judged = materialize(_unseen(ops.with_problem(writes), store))
-    outcome = materialize(ops.replay(store.entries(), ops.accepted(judged)))
+    judged = stored(_unseen(ops.with_problem(writes), store))
+    accepted = ops.accepted(judged).select(*_APPLIED_COLUMNS)
+    order = F.struct(*ops.WRITE_ORDER)
+    entries = store.entries(near=accepted)
+    keys, (late_keys,) = measured(
+        accepted.groupBy("doc_key")
+        .agg(F.min(order).alias("first"), F.max(order).alias("last"))
+        .join(store.read("replayed_keys", _REPLAYED_SCHEMA, accepted.select("doc_key")), "doc_key", "left")
+        .withColumn("is_late", F.col("first") < F.col("newest")),
+        F.count_if("is_late"),
+    )
+    starts, log = entries, accepted
+    if late_keys:
+        late = keys.where("is_late").select("doc_key")
+        origins, history = (
+            store.read(name, near=late).join(late, "doc_key", "left_semi") for name in ("original_entries", "applied_writes")
+        )
+        starts, log = entries.join(late, "doc_key", "left_anti").unionByName(origins), accepted.unionByName(history)
+    outcome = materialize(ops.replay(starts, log))
+
+    replayed = keys.withColumnRenamed("last_write_id", "earlier_id").join(outcome, "doc_key", "left")
     store.upsert(
         "replay",
         outcome,
-        replayed_keys=outcome.drop("body"),
+        keyed=["replayed_keys"],
+        replayed_keys=replayed.select(
+            "doc_key",
+            F.coalesce("last_write_id", "earlier_id").alias("last_write_id"),
+            F.greatest("last", "newest").alias("newest"),
+        ),
+        original_entries=entries.join(keys.where(F.col("newest").isNull()), "doc_key", "left_semi"),
+        applied_writes=accepted,
         seen_writes=judged.select("write_id"),
         rejected_writes=ops.refused(judged),
     )
-    return store.current("replayed_keys", "doc_key string, last_write_id bigint", "doc_key")
+    return store.read("replayed_keys", _REPLAYED_SCHEMA).drop("newest").dropna()
 
 
 def copy_documents(entries: DataFrame, target: Store) -> DataFrame:
@@ -112,15 +145,15 @@ def duplicate_documents(store: Store, requests: DataFrame) -> DataFrame:
     Returns ``(source_key, new_key, body)`` for all copies that this job has ever made, as read back.
     """
     schema = "source_key string, new_key string"
-    wanted = select_documents(requested(store.entries(), requests))
+    wanted = select_documents(requested(store.entries(near=requests), requests))
     originals = wanted.select(F.col("doc_key").alias("source_key"), "body")
     originals = materialize(originals.join(store.read("duplicates", schema), "source_key", "left_anti"))
-    copies = store.with_unused_keys(originals, "new_key", "source_key")
-    store.upsert("duplicate", copies.withColumnRenamed("new_key", "doc_key"), duplicates=copies.drop("body"))
-    stored = store.read("duplicates", schema).join(store.entries().withColumnRenamed("doc_key", "new_key"), "new_key")
-    return stored.select("source_key", "new_key", "body")
+    copies = store.with_unused_keys(originals, lambda attempt: uuid_of(F.concat(F.lit(f"{attempt}:"), "source_key")))
+    store.upsert("duplicate", copies, duplicates=copies.select("source_key", F.col("doc_key").alias("new_key")))
+    saved = store.read("duplicates", schema).join(store.entries().withColumnRenamed("doc_key", "new_key"), "new_key")
+    return saved.select("source_key", "new_key", "body")
 
 
 def _unseen(writes: DataFrame, store: Store) -> DataFrame:
-    seen = store.read("seen_writes", "write_id bigint")
+    seen = store.read("seen_writes", "write_id bigint", near=writes.select("write_id"))
     return writes.dropDuplicates(["write_id"]).join(seen, "write_id", "left_anti")

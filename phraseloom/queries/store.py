@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from phraseloom.operators import documents, entries, similarity_lists, trees
 from phraseloom.plans import maintenance, writes
 from phraseloom.queries import inputs
-from phraseloom.session import materialize, new_run_folder
-from phraseloom.sources.tables import CORPUS_SENTENCES, KEY_REQUESTS, SPARE_ENTRIES, STORE_WRITES
+from phraseloom.session import new_run_folder, stored
+from phraseloom.sources.tables import CORPUS_SENTENCES, KEY_REQUESTS, SPARE_ENTRIES, STORE_WRITES, TOPIC_FILES
 
 
 def store_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,12 +26,12 @@ def validate_store_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_sentence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored sentence, flagging missing ids, colliding ids and missing English text."""
-    return documents.sentence_rows(materialize(documents.valid_documents(inputs.entries(spark, data_dir))))
+    return documents.sentence_rows(stored(documents.valid_documents(inputs.entries(spark, data_dir))))
 
 
 def store_corpus_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sentences as a corpus table, which opens the term and translation queries to loaded topics."""
-    return documents.as_corpus(materialize(documents.valid_documents(inputs.entries(spark, data_dir))))
+    return documents.as_corpus(stored(documents.valid_documents(inputs.entries(spark, data_dir))))
 
 
 def latest_document_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,6 +60,11 @@ def flatten_tree_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return trees.flatten_trees(inputs.entries(spark, data_dir))
 
 
+def nest_tree_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the recursive records together again from a table of their nodes, and save them in a new store."""
+    return maintenance.save_trees(stored(flatten_tree_entries(spark, data_dir)), inputs.empty_store(spark))
+
+
 def upsert_store_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after the insert-or-replace writes, with what happened to each key."""
     store = inputs.store_copy(spark, data_dir)
@@ -114,6 +119,11 @@ def repair_sentence_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.repair_sentence_ids(inputs.store_copy(spark, data_dir))
 
 
+def set_document_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the stored documents the heading of their topic file as their title; the title of each."""
+    return maintenance.set_titles(inputs.store_copy(spark, data_dir), TOPIC_FILES.read(spark, data_dir))
+
+
 def prune_stale_similars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the similarity lists of sentences that are gone or superseded; what is left of each list."""
     return maintenance.prune_similarity_lists(inputs.store_copy(spark, data_dir))

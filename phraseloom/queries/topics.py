@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseloom.operators import alignment, segmentation
+from phraseloom.functions.languages import SOURCE_LANGUAGE, text_in
+from phraseloom.operators import segmentation
 from phraseloom.operators.corpus import with_terms
 from phraseloom.plans import loading, translating
 from phraseloom.queries import inputs
@@ -56,6 +57,18 @@ def load_changed_topic_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.delivery_ledger(store).select("file_id", "uri", "md5", "action", "stored_file_id")
 
 
+def load_multilingual_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load each English topic together with its translated files; the stored sentences in all their languages."""
+    store = inputs.empty_store(spark)
+    loading.load_translated_topics(TOPIC_FILES.read(spark, data_dir), store)
+    others = F.filter(F.map_entries("txt"), lambda entry: entry["key"] != SOURCE_LANGUAGE)
+    texts = {
+        "text": text_in(F.col("txt"), SOURCE_LANGUAGE),
+        "translations": F.sort_array(others).cast("array<struct<lang:string,text:string>>"),
+    }
+    return loading.loaded_sentence_maps(store).withColumns(texts).drop("txt")
+
+
 def save_topics_by_uri(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save each uri's newest file under the uri itself, replacing older versions; the saved texts."""
     return loading.save_topics_by_uri(TOPIC_FILES.read(spark, data_dir), inputs.store_copy(spark, data_dir))
@@ -68,10 +81,10 @@ def align_translated_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_diverged_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """English sentences with their translations, from files that break differently or translate an older version."""
-    return alignment.realigned_sentences(alignment.pair_files(inputs.checked_topics(spark, data_dir)))
+    return translating.align_diverged_topics(TOPIC_FILES.read(spark, data_dir), inputs.new_output(spark))
 
 
 def rebuild_translated_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each English topic in the other languages, as far as the corpus knows its sentences; the files."""
-    files = TOPIC_FILES.read(spark, data_dir)
-    return translating.rebuild_topics(files, inputs.corpus(spark, data_dir), new_run_folder(spark, "topics"))
+    files, corpus = TOPIC_FILES.read(spark, data_dir), inputs.corpus(spark, data_dir)
+    return translating.rebuild_topics(files, corpus, new_run_folder(spark, "topics"), inputs.new_output(spark))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from phraseloom.operators import matching, translations, versions
 from phraseloom.plans import translating
 from phraseloom.queries import inputs
+from phraseloom.session import new_run_folder
 from phraseloom.sources.tables import CORPUS_SENTENCES, MATCH_REQUESTS, TRANSLATION_EDITS
 
 # Word lists need languages that put spaces between words.
@@ -43,6 +44,11 @@ def suggest_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.suggest_translations(inputs.corpus(spark, data_dir))
 
 
+def backtest_translation_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much editing suggestions from other topics would need to give the known translations, by similarity."""
+    return matching.backtest_suggestions(inputs.corpus(spark, data_dir))
+
+
 def pretranslate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request with the translation of an identical sentence, or else of the most similar one."""
     filled = matching.pretranslate(inputs.corpus(spark, data_dir), MATCH_REQUESTS.read(spark, data_dir))
@@ -66,6 +72,12 @@ def translation_markup_mismatches(spark: SparkSession, data_dir: str) -> DataFra
     return translations.markup_mismatches(CORPUS_SENTENCES.read(spark, data_dir))
 
 
+def export_translation_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all known translations as TMX files for translators' tools; the units as read back."""
+    corpus = CORPUS_SENTENCES.read(spark, data_dir)
+    return translating.export_units(corpus, new_run_folder(spark, "units"), inputs.new_output(spark))
+
+
 def learn_word_translations(spark: SparkSession, data_dir: str) -> DataFrame:
     """A bilingual word list, learnt from the sentences that exist in two languages."""
     return translations.word_translations(CORPUS_SENTENCES.read(spark, data_dir), WORD_LIST_LANGUAGES)

@@ -1,106 +1,150 @@
 """An output folder to which jobs add several Parquet tables at once, or nothing.
 
-Each commit is a new subfolder with one Parquet table per name. It counts from the moment an empty
-``<subfolder>.done`` file stands beside it, so a job that stops halfway leaves readers the state
-before it. Nothing is renamed, overwritten or removed, which also suits object stores. A folder
-takes one writing job at a time.
+A commit writes its tables to a new subfolder and then publishes the marker ``<number>.done``, which
+lists the folders of every table. A job that stops halfway leaves readers the state before it, and of
+two jobs that start from the same state only one can publish. No data is overwritten or removed.
 """
 
+import json
+import os
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseloom.operators.joins import broadcast_if_small
+from phraseloom.operators.joins import broadcast_if_small, may_be_among
 from phraseloom.operators.ordering import first_per_key
 from phraseloom.sources.tables import no_rows
 
-_DONE = ".done"
-_WHOLE = ".whole"
+
+class CommitConflictError(RuntimeError):
+    """Another job published first, so what this one computed may be out of date."""
 
 
 class Journal:
-    """The commits below ``path``, as of the moment of opening plus those made through this object."""
+    """The commits below ``path``, as of the last :meth:`refresh` plus those made through this object.
+
+    The first column of a table is its key.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        self.commits = self._finished_commits()
-
-    def commit(self, job: str, tables: Mapping[str, DataFrame], whole: Collection[str] = ()) -> dict[str, DataFrame]:
+        self._markers = _Markers(spark, self.path)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with the commits of other jobs."""
+        self.commit_count = self._markers.count()
+        state = json.loads(self._markers.read(self.commit_count - 1)) if self.commit_count else {}
+        self._folders: dict[str, list[str]] = state.get("folders", {})
+        self._keyed: set[str] = set(state.get("keyed", ()))
+
+    def commit(
+        self, job: str, tables: Mapping[str, DataFrame], whole: Collection[str] = (), keyed: Collection[str] = ()
+    ) -> dict[str, DataFrame]:
         """Write the tables, publish them together, and return them as read back.
 
-        Their rows add to those of earlier commits, except for the tables named in ``whole``, which
-        take the place of everything written under that name before.
+        Their rows add to those of earlier commits. A table named in ``whole`` takes the place of all
+        earlier ones of its name. One named in ``keyed`` has each key once, and replaces that key's row.
         """
-        number = len(self.commits)
+        number = self.commit_count
         commit = f"{number:09d}-{job}-{uuid.uuid4().hex[:8]}"
-        folders = {name: f"{self.path}/{commit}/{name}{_WHOLE if name in whole else ''}" for name in tables}
+        folders, keyed = dict(self._folders), self._keyed.union(keyed)
         for name, rows in tables.items():
-            rows.withColumn("_commit", F.lit(number)).write.parquet(folders[name])
-        if self._finished_commits() != self.commits:
-            raise RuntimeError(f"Another job wrote to {self.path} in the meantime; run this one again.")
-        self._files.create(self._hadoop_path(f"{self.path}/{commit}{_DONE}"), False).close()
-        self.commits.append(commit)
-        return {name: self._scan([folders[name]], rows.schema.toDDL()) for name, rows in tables.items()}
+            rows.withColumn("_commit", F.lit(number)).write.parquet(f"{self.path}/{commit}/{name}")
+            folders[name] = [*([] if name in whole else folders.get(name, [])), f"{commit}/{name}"]
+        if not self._markers.publish(number, json.dumps({"folders": folders, "keyed": sorted(keyed)}), commit):
+            raise CommitConflictError(f"Another job wrote to {self.path} in the meantime; run this one again.")
+        self.commit_count, self._folders, self._keyed = number + 1, folders, keyed
+        return {name: self._scan(folders[name][-1:], rows.schema.toDDL()) for name, rows in tables.items()}
 
     def replace(self, job: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """:meth:`commit` tables that take the place of their earlier versions, so that a rerun adds no rows."""
         return self.commit(job, tables, whole=tables)
 
-    def read(self, name: str, schema: str | None = None) -> DataFrame:
-        """All committed rows of a table. Given its ``schema``, one that was never written is empty."""
-        folders = self._folders(name)
-        if schema is not None:
-            return self._scan(folders, schema)
-        if not folders:
-            raise FileNotFoundError(f"{self.path} holds no table {name}")
-        return self.spark.read.parquet(*map(_literal, folders)).drop("_commit")
-
-    def newest(self, name: str, schema: str, key: str, value: object) -> DataFrame:
-        """The newest row, if any, that has this ``value`` as its key. The filter reaches the Parquet scans."""
-        versions = self._scan(self._folders(name), f"{schema}, _commit int").where(F.col(key) == value)
-        return versions.orderBy(F.desc("_commit")).limit(1).drop("_commit")
-
-    def current(self, name: str, schema: str, key: str) -> DataFrame:
-        """The newest row per key of a table to which each commit writes a key at most once.
+    def read(self, name: str, schema: str | None = None, near: DataFrame | None = None) -> DataFrame:
+        """A table's rows. Given its ``schema``, a table that was never written is empty.
 
-        The oldest part, usually by far the largest, is only filtered by the keys written after it.
+        ``near`` is a column of the values that the caller will look up, named like a column of the table:
+        the key, if the table is keyed. Rows with other values may then be left out, unread.
         """
-        folders = self._folders(name)
-        oldest = self._scan(folders[:1], schema)
-        if len(folders) < 2:
-            return oldest
-        changes = self._scan(folders[1:], f"{schema}, _commit int")
-        newest = first_per_key(changes, [key], [F.desc("_commit")]) if len(folders) > 2 else changes
-        unchanged = oldest.join(broadcast_if_small(changes.select(key)), key, "left_anti")
-        return unchanged.unionByName(newest.drop("_commit"))
-
-    def _scan(self, folders: list[str], schema: str) -> DataFrame:
+        folders = self._folders.get(name)
+        if not folders and schema is None:
+            raise FileNotFoundError(f"{self.path} holds no table {name}")
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(_literal, folders))
-
-    def _folders(self, name: str) -> list[str]:
-        """The table's folders from its last whole version on, oldest first."""
-        found = {path.getParent().getName(): path.getName() for path in self._matching(f"*/{name}{{,{_WHOLE}}}")}
-        folders: list[str] = []
-        for commit in filter(found.__contains__, self.commits):
-            if found[commit].endswith(_WHOLE):
-                folders.clear()
-            folders.append(f"{self.path}/{commit}/{found[commit]}")
-        return folders
-
-    def _finished_commits(self) -> list[str]:
-        return sorted(path.getName().removesuffix(_DONE) for path in self._matching(f"*{_DONE}"))
-
-    def _matching(self, pattern: str) -> list:
-        statuses = self._files.globStatus(self._hadoop_path(f"{_literal(self.path)}/{pattern}"))
-        return [status.getPath() for status in statuses or []]
+        wanted = F.lit(True) if near is None else may_be_among(near)
+
+        def scan(some: list[str]) -> DataFrame:
+            return self._scan(some, schema and f"{schema}, _commit int").where(wanted)
+
+        if name not in self._keyed or len(folders) == 1:
+            return scan(folders).drop("_commit")
+        # The oldest part, usually by far the largest, is only filtered by the keys written after it.
+        oldest, changes = scan(folders[:1]), scan(folders[1:])
+        key = oldest.columns[0]
+        newest = first_per_key(changes, [key], [F.desc("_commit")]) if len(folders) > 2 else changes
+        return oldest.join(broadcast_if_small(changes.select(key)), key, "left_anti").unionByName(newest).drop("_commit")
+
+    def compact(self) -> None:
+        """Merge the commits of each table into one that is sorted by key, so that lookups skip most of it."""
+        tables = {name: self._worth_keeping(name) for name in self._folders}
+        self.replace("compact", {name: rows.orderBy(rows.columns[0]) for name, rows in tables.items()})
+
+    def _worth_keeping(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def _scan(self, folders: list[str], schema: str | None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", len(folders) > 1)
+        return reader.parquet(*(_literal(f"{self.path}/{folder}") for folder in folders))
+
+
+class _Markers:
+    """The files ``000000000.done``, ``000000001.done``, ... of a folder. Each appears whole, and only once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._folder = folder
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._files = self._path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def count(self) -> int:
+        """The numbers have no gaps, so a binary search finds their end without listing the folder."""
+
+        def is_free(number: int) -> bool:
+            return not self._files.exists(self._marker(number))
+
+        beyond = next(filter(is_free, (2**power - 1 for power in count())))
+        return bisect_left(range(beyond), True, key=is_free)
+
+    def read(self, number: int) -> bytes:
+        stream = self._files.open(self._marker(number))
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def publish(self, number: int, text: str, subfolder: str) -> bool:
+        """Draft the marker in ``subfolder`` and put it in place, unless one with this number is there already."""
+        draft, marker = self._path(f"{self._folder}/{subfolder}/_marker"), self._marker(number)
+        stream = self._files.create(draft, False)
+        stream.write(text.encode())
+        stream.close()
+        if self._files.getUri().getScheme() != "file":
+            return self._files.rename(draft, marker)
+        # A local rename would replace the marker, but a link refuses to.
+        try:
+            os.link(draft.toUri().getPath(), marker.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
+
+    def _marker(self, number: int) -> object:
+        return self._path(f"{self._folder}/{number:09d}.done")
 
 
 def _literal(path: str) -> str:

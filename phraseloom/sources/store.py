@@ -4,18 +4,17 @@ Jobs write only the entries they change, together with their reports and quarant
 of a write follows the batch and not the store.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phraseloom.functions import json_values
-from phraseloom.functions.columns import uuid_of
 from phraseloom.sources.journal import Journal
 from phraseloom.sources.tables import STORE_ENTRIES, single_row
 
 ENTRIES = "entries"
+_JSON_INTEGER = r"\A[ \t\r\n]*+(-?(?:0|[1-9][0-9]*+))[ \t\r\n]*+\z"
 
 
 class Store(Journal):
@@ -25,7 +24,7 @@ class Store(Journal):
     def create(cls, spark: SparkSession, path: str, entries: DataFrame) -> "Store":
         """Start a store with a copy of ``entries``."""
         store = cls(spark, path)
-        if store.commits:
+        if store.commit_count:
             raise FileExistsError(f"{path} already holds a store")
         store.upsert("import", entries)
         return store
@@ -34,45 +33,48 @@ class Store(Journal):
     def existing(cls, spark: SparkSession, path: str) -> "Store":
         """Open a store for a job to which an empty one can only mean a wrong path."""
         store = cls(spark, path)
-        if not store.commits:
+        if not store.commit_count:
             raise FileNotFoundError(f"{path} holds no store")
         return store
 
-    def entries(self) -> DataFrame:
-        """Every key with its current body."""
-        return self.current(ENTRIES, STORE_ENTRIES.schema, "doc_key").where(F.col("body").isNotNull())
+    def entries(self, near: DataFrame | None = None) -> DataFrame:
+        """Every key with its current body; given rows with a ``doc_key``, at least the entries of those keys."""
+        keys = near and near.select("doc_key")
+        return self.read(ENTRIES, STORE_ENTRIES.schema, keys).where(F.col("body").isNotNull())
 
     def get(self, key: str) -> DataFrame:
         """The entry under one key: one row or none."""
-        return self.newest(ENTRIES, STORE_ENTRIES.schema, "doc_key", key).where(F.col("body").isNotNull())
+        return self.entries(single_row(self.spark, "doc_key string", key)).where(F.col("doc_key") == key)
 
     def upsert(
-        self, job: str, entries: DataFrame, whole: Collection[str] = (), **reports: DataFrame
+        self, job: str, entries: DataFrame, whole: Collection[str] = (), keyed: Collection[str] = (), **reports: DataFrame
     ) -> dict[str, DataFrame]:
         """Insert or replace ``entries``, which hold each key once; a null body deletes its key.
 
         ``reports`` are further tables of the same :meth:`commit`. Returns everything as read back.
         """
-        return self.commit(job, {ENTRIES: entries.select("doc_key", "body"), **reports}, whole)
-
-    def compact(self) -> None:
-        """Merge all changes into one table sorted by key, which makes reading cheap again."""
-        self.commit("compact", {ENTRIES: self.entries().orderBy("doc_key")}, whole=[ENTRIES])
+        return self.commit(job, {ENTRIES: entries.select("doc_key", "body"), **reports}, whole, [ENTRIES, *keyed])
 
     def counter(self, key: str) -> int:
         """The JSON integer under ``key``; 0 if there is none."""
-        found = json_values.with_json(self.get(key)).select(json_values.integer_at(F.col("json"))).collect()
+        found = self.get(key).select(F.regexp_extract("body", _JSON_INTEGER, 1).try_cast("bigint")).collect()
         return (found[0][0] or 0) if found else 0
 
     def counter_entry(self, key: str, value: int) -> DataFrame:
         """The entry that sets a counter, to be saved along with whatever used its values."""
         return single_row(self.spark, STORE_ENTRIES.schema, key, value)
 
-    def with_unused_keys(self, rows: DataFrame, name: str, seed: str) -> DataFrame:
-        """Add a column of UUIDs that no entry has, derived from the unique column ``seed``.
+    def with_unused_keys(self, rows: DataFrame, key: Callable[[int], Column]) -> DataFrame:
+        """Add the first of ``key(0)``, ``key(1)``, ... that gives no row the ``doc_key`` of an entry.
 
-        Unlike random ones, they come out the same when a task is run again.
+        Unlike random keys, these come out the same when a task is run again.
         """
-        ever_used = self.read(ENTRIES, STORE_ENTRIES.schema).select(F.col("doc_key").alias(name))
-        attempts = (rows.withColumn(name, uuid_of(F.concat_ws(":", F.lit(f"{seed}:{n}"), seed))) for n in count())
-        return next(keyed for keyed in attempts if ever_used.join(keyed, name, "left_semi").count() == 0)
+
+        def is_unused(keyed: DataFrame) -> bool:
+            used = self.read(ENTRIES, "doc_key string", near=keyed.select("doc_key"))
+            return not self.commit_count or used.join(keyed, "doc_key", "left_semi").isEmpty()
+
+        return next(filter(is_unused, (rows.withColumn("doc_key", key(attempt)) for attempt in count())))
+
+    def _worth_keeping(self, name: str) -> DataFrame:
+        return self.entries() if name == ENTRIES else self.read(name)

@@ -14,7 +14,7 @@ def read_topic_folder(spark: SparkSession, folder: str, pattern: str = "*.dita")
     """Every matching file below ``folder`` as one row, in the columns of a topic delivery and some more.
 
     ``path`` and ``uri`` are where the file was read. ``byte_count`` and ``md5`` describe its bytes.
-    ``file_id`` is a hash of path, time and bytes, so reading an untouched file again is the same delivery.
+    ``file_id`` is a hash of path, time and bytes; ``loading.load_found_topics`` settles its collisions.
     """
     files = spark.read.format("binaryFile").options(recursiveFileLookup="true", pathGlobFilter=pattern).load(folder)
     return files.select(

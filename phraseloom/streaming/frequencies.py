@@ -29,14 +29,15 @@ def stream_frequencies(
     )
 
     def save(changed: DataFrame) -> None:
-        Journal(changed.sparkSession, output_path).commit("frequencies", {"frequencies": changed})
+        output = Journal(changed.sparkSession, output_path)
+        output.commit("frequencies", {"frequencies": changed}, keyed=["frequencies"])
 
     return start_batches(totals, save, checkpoint, interval, output_mode="update")
 
 
 def current_idf(output: Journal, min_occurrence: int = MIN_OCCURRENCE) -> DataFrame:
     """``(term, df, idf, first_seen)`` over all sentences so far, for the terms in more than ``min_occurrence``."""
-    totals = output.current("frequencies", "term string, df bigint, first_seen timestamp", "term")
+    totals = output.read("frequencies", "term string, df bigint, first_seen timestamp")
     sentence_count = totals.where(F.col("term") == _EVERY_SENTENCE).agg(F.max("df")).first()[0] or 0
     terms = totals.where((F.col("term") != _EVERY_SENTENCE) & (F.col("df") > min_occurrence))
     return terms.select("term", "df", (F.lit(sentence_count) / F.col("df")).alias("idf"), "first_seen")

@@ -31,16 +31,21 @@ def stream_writes(writes: DataFrame, store_path: str, checkpoint: str, interval:
 def merge_writes(store: Store, writes: DataFrame) -> None:
     """Apply each key's last ``set`` write unless the store already holds that one or a later one."""
     judged = ops.with_problem(writes, "set")
-    held = write_versions(store).select("doc_key", F.struct(*ops.WRITE_ORDER).alias("held"))
+    held = write_versions(store, judged.select("doc_key")).select("doc_key", F.struct(*ops.WRITE_ORDER).alias("held"))
     newer = materialize(
         ops.last_writes(ops.accepted(judged))
         .join(held, "doc_key", "left")
         .where(F.col("held").isNull() | (F.struct(*ops.WRITE_ORDER) > F.col("held")))
     )
-    versions = newer.select("doc_key", *ops.WRITE_ORDER)
-    store.upsert("merge-writes", newer, write_versions=versions, rejected_writes=ops.refused(judged))
+    store.upsert(
+        "merge-writes",
+        newer,
+        keyed=["write_versions"],
+        write_versions=newer.select("doc_key", *ops.WRITE_ORDER),
+        rejected_writes=ops.refused(judged),
+    )
 
 
-def write_versions(store: Store) -> DataFrame:
+def write_versions(store: Store, near: DataFrame | None = None) -> DataFrame:
     """The ``written_at`` and ``write_id`` of the streamed write that each key holds."""
-    return store.current("write_versions", "doc_key string, written_at timestamp, write_id bigint", "doc_key")
+    return store.read("write_versions", "doc_key string, written_at timestamp, write_id bigint", near)

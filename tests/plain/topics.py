@@ -61,6 +61,17 @@ def status(content):
     return "ok"
 
 
+def heading(content):
+    path, texts = [], []
+    for kind, value, _ in events(content):
+        if kind == "end" and path[1:] == ["title"]:
+            break
+        path = [*path, value] if kind == "start" else path[:-1] if kind == "end" else path
+        if kind == "text" and path[1:2] == ["title"] and "codeblock" not in path:
+            texts.append(normalise(value))
+    return " ".join(filter(None, texts))
+
+
 def written_start_tag(name, raw):
     tag, rest = f"<{name}", raw[len(name) + 1 :]
     while attribute := re.match(r"""\s+([^\s=/>]+)\s*=\s*(["'])(.*?)\2""", rest, re.DOTALL):

@@ -32,6 +32,12 @@ def frame(spark, schema, rows):
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def deliveries(spark, contents_by_uri):
+    """Topic files that were all delivered at one time, numbered from 0."""
+    rows = [(file_id, uri, at(0), content) for file_id, (uri, content) in enumerate(contents_by_uri.items())]
+    return frame(spark, tables.TOPIC_FILES.schema, rows)
+
+
 def records(data_dir, name):
     """A table's rows as objects, ordered by the first column, without the copies that logs have."""
     rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist(maps_as_pydicts="strict")

@@ -1,6 +1,8 @@
 """The corpus queries that SQL can't state, against loops over all rows and all pairs."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+
+import numpy as np
 
 from phraseloom.queries import similarity, translation
 from tests.plain import text, topics
@@ -45,6 +47,28 @@ def test_leads_are_chosen_in_order_of_their_ids(spark, data_dir):
     assert_same_rows(similarity.choose_lead_sentences(spark, data_dir), expected)
 
 
+def test_backtest_of_suggestions(spark, data_dir):
+    def edits(left, right):
+        places, symbols = np.arange(len(right) + 1), np.array([*map(ord, right)])
+        row = places
+        for symbol in map(ord, left):
+            row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (symbols != symbol)))
+            row = np.minimum.accumulate(row - places) + places
+        return int(row[-1])
+
+    corpus = {row.sid: row for row in records(data_dir, "corpus_sentences")}
+    bands = defaultdict(list)
+    for sid, partners in text.text_similarities(english_texts(data_dir)).items():
+        own = corpus[sid]
+        for lang in filter(own.txt.get, ("ja", "de", "fr")):
+            sources = ((corpus[other].txt.get(lang), sim) for other, sim in partners if corpus[other].uri != own.uri)
+            suggestion, sim = next((source for source in sources if source[0]), ("", 0))
+            band = max((band for band in range(30, 100, 10) if sim > band / 100), default=0)
+            bands[lang, band].append((1, suggestion == own.txt[lang], edits(suggestion, own.txt[lang]), len(own.txt[lang])))
+    expected = [(*key, *map(sum, zip(*counts))) for key, counts in bands.items()]
+    assert_same_rows(translation.backtest_translation_suggestions(spark, data_dir), expected)
+
+
 def test_similar_sentences_of_plain_text(spark, data_dir):
     documents = {row.doc_id: topics.normalise(row.text or "") for row in records(data_dir, "documents")}
     texts = {(doc, n): piece for doc, whole in documents.items() if whole for n, piece in enumerate(topics.cut(whole))}

@@ -5,9 +5,9 @@ import pytest
 from phraseloom.functions.markup import Vocabulary
 from phraseloom.operators import alignment, segmentation
 from phraseloom.plans import translating
-from phraseloom.sources.tables import TOPIC_FILES
+from phraseloom.sources.journal import Journal
 from phraseloom.sources.topic_folder import read_topic_folder, write_topic_folder
-from tests.support import assert_same_rows, at, frame
+from tests.support import assert_same_rows, deliveries, frame
 
 MENU = "<menucascade> <uicontrol>File</uicontrol> <uicontrol>Open</uicontrol></menucascade>"
 SENTENCES = {
@@ -30,17 +30,29 @@ SENTENCES = {
 }
 
 
-def deliveries(spark, contents_by_uri):
-    rows = [(file_id, uri, at(0), content) for file_id, (uri, content) in enumerate(contents_by_uri.items())]
-    return frame(spark, TOPIC_FILES.schema, rows)
-
-
 def test_known_topics(spark):
     checked = segmentation.check_topics(deliveries(spark, {body: f"<topic>{body}</topic>" for body in SENTENCES}))
     expected = [(file_id, n, *one) for file_id, found in enumerate(SENTENCES.values()) for n, one in enumerate(found)]
     assert_same_rows(segmentation.segment_topics(checked), expected)
 
 
+def test_entity_names_are_those_of_xml(spark):
+    legal, illegal = ["a·b", "नाम", "e\u0301", "_a:b-1.c", "𐌰"], ["a²", "1a", "·a", "a×b", "ª"]
+    checked = segmentation.check_topics(deliveries(spark, {name: f"<p>&{name};</p>" for name in legal + illegal}))
+    assert dict(checked.select("uri", "status").collect()) == dict.fromkeys(legal, "ok") | dict.fromkeys(illegal, "malformed")
+
+
+def test_a_heading_is_the_text_of_the_root_s_first_title(spark):
+    expected = {
+        "<t>x<p><title>no</title></p><title>A <b>b</b>&amp;c<br/>d</title>y<title>later</title></t>": "A b c d",
+        "<t><title/>after<title>later</title></t>": "",
+        "<title>root <Title>case</Title></title>": "",
+        "<t/>": "",
+    }
+    found = segmentation.headings(segmentation.check_topics(deliveries(spark, {body: body for body in expected})))
+    assert_same_rows(found, enumerate(expected.values()))
+
+
 def test_another_vocabulary(spark):
     page = deliveries(spark, {"page": "<html><script>a. b</script><p>See <a>this</a> <xref>too</xref></p></html>"})
     sentences = segmentation.segment_topics(segmentation.check_topics(page), Vocabulary(("a",), ("script",)))
@@ -70,7 +82,8 @@ def test_rebuilding_replaces_known_sentences_and_nothing_else(spark, tmp_path):
     files = deliveries(spark, {"/docs/en/a.dita": layout.format("en", "Hello.", "Click <codeph>OK</codeph> now.")})
     known = {"Hello.": "Hallo & willkommen.", "Click <codeph>OK</codeph> now.": "Jetzt <codeph>OK</codeph> klicken."}
     rows = [(sid, {"en": text, "de": known[text]}) for sid, text in enumerate(known)]
-    translating.rebuild_topics(files, frame(spark, "sid bigint, txt map<string,string>", rows), f"{tmp_path}/out")
+    corpus = frame(spark, "sid bigint, txt map<string,string>", rows)
+    translating.rebuild_topics(files, corpus, f"{tmp_path}/out", Journal(spark, f"{tmp_path}/reports"))
     expected = layout.format("de", "Hallo &amp; willkommen.", "Jetzt <codeph>OK</codeph> klicken.  ")
     assert (tmp_path / "out/docs/de/a.dita").read_text() == expected
 

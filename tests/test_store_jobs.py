@@ -47,9 +47,9 @@ def stopping_before_publishing():
     """Let the next commit write all its tables, and then fail."""
     commit = Journal.commit
 
-    def failing_commit(journal, job, written, whole=()):
+    def failing_commit(journal, job, written, *options, **named):
         failure = journal.spark.range(1).select(F.raise_error(F.lit("stopped")).cast("int").alias("never"))
-        return commit(journal, job, {**written, "failure": failure}, whole)
+        return commit(journal, job, {**written, "failure": failure}, *options, **named)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
         patch.setattr(Journal, "commit", failing_commit)

@@ -1,5 +1,6 @@
 """The queries on the store against a dict that is read with the json module."""
 
+import json
 import re
 from collections import Counter, defaultdict
 
@@ -122,6 +123,20 @@ def test_flattening_trees(spark, data_dir, store):
     assert_same_rows(queries.flatten_tree_entries(spark, data_dir), expected)
 
 
+def test_nesting_trees(spark, data_dir, store):
+    def tidy(node):
+        children = [tidy(child) for child in plain.member(node, "children", list) or [] if isinstance(child, dict)]
+        _, _, name, _, attributes = next(plain.tree_nodes(node))
+        return {"name": name, "children": children, "map": dict(attributes)}
+
+    expected = []
+    for key, root in ((key, plain.parse(body)) for key, body in store.items()):
+        if plain.member(root, "children", list) is not None:
+            depths = [depth for _, depth, *_ in plain.tree_nodes(root)]
+            expected.append((key, len(depths), max(depths), json.dumps(tidy(root), ensure_ascii=False, separators=",:")))
+    assert_same_rows(queries.nest_tree_entries(spark, data_dir), expected)
+
+
 def test_replaying_writes(spark, data_dir, store):
     final, last_ids = plain.replay(store, records(data_dir, "store_writes"))
     expected = [(key, body, last_ids.get(key)) for key, body in final.items()]

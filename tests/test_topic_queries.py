@@ -2,12 +2,13 @@
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from phraseloom.queries import topics as queries
 from phraseloom.queries.similarity import files_to_similar_sentences
+from phraseloom.queries.store import set_document_titles
 from tests.plain import store, text, topics
 from tests.support import UUID, assert_same_rows, bodies, records
 
@@ -100,6 +101,30 @@ def test_alignment_of_files_that_break_alike(spark, data_dir, parsable):
     assert_same_rows(queries.align_translated_topics(spark, data_dir), expected)
 
 
+def test_multilingual_documents_hold_the_aligned_translations(spark, data_dir, parsable):
+    aligned = queries.align_translated_topics(spark, data_dir).collect()
+    translations = defaultdict(list)
+    for row in aligned + queries.align_diverged_translations(spark, data_dir).collect():
+        translations[f"/docs/en/{row.topic_path}", row.ord].append((row.lang, row.translation))
+    newest = {file.uri: file for file in by_age(parsable) if re.fullmatch("/docs/en/.+", file.uri)}
+    files = sorted(newest.values(), key=lambda file: file.file_id)
+    sentences = [(file, n, *found) for file in files for n, found in enumerate(topics.parse(file.content).sentences)]
+    expected = [
+        (file.file_id, n, file.uri, pos, sid, sentence, sorted(translations[file.uri, n]))
+        for sid, (file, n, pos, sentence) in enumerate(sentences, 1)
+    ]
+    assert_same_rows(queries.load_multilingual_topics(spark, data_dir).drop("doc_key"), expected)
+
+
+def test_titles_are_the_headings_of_the_newest_files(spark, data_dir, parsable):
+    newest = {file.uri: (file.file_id, topics.heading(file.content)) for file in by_age(parsable)}
+    expected = [
+        (key, document["uri"], *newest.get(document["uri"], (None, document["title"])))
+        for key, document in store.documents(bodies(data_dir)).items()
+    ]
+    assert_same_rows(set_document_titles(spark, data_dir), expected)
+
+
 def test_from_files_to_similar_sentences(spark, data_dir, sentences):
     known = {sid: (file.uri, sentence) for sid, (file, _, _, sentence) in enumerate(sentences, 1)}
     best = text.top_rows(text.text_similarities({sid: sentence for sid, (_, sentence) in known.items()}))

@@ -35,7 +35,7 @@ from phraseloom.session import spread, stored
 SCREEN_MARGIN = 1.5
 SHINGLES_PER_BUCKET = 500_000
 # Half a tile holds about this many shingles, where each set counts for so many more than it has.
-SHINGLES_PER_PART, SHINGLES_PER_SET = 400_000, 100
+SHINGLES_PER_PART, SHINGLES_PER_SET = 150_000, 100
 
 
 def jaccard_classes(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:

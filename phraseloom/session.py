@@ -5,8 +5,10 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Estimates ignore how much a table grows when its arrays are exploded, so broadcast by measured size.
@@ -39,6 +41,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings; master and sizes come from ``spark-submit`` or ``settings``."""
@@ -73,6 +77,12 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The file system through which Spark reaches ``path``, and the path as that takes it."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -82,15 +92,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stored(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, for wide or large results: kept as Parquet, so readers fetch only what they need.
 
-    The shuffle files behind the table are released as soon as it is written.
+    The shuffle files behind the table are released as soon as it is written. The table itself is removed
+    when the application ends, or else with the :func:`scratch_scope` in which it was made.
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, "table")
-    with _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with _switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
         rows.write.parquet(path)
+    files, folder = hadoop_path(spark, path)
+    if scope := _scratch.get():
+        scope.callback(files.delete, folder, True)
+    else:
+        files.deleteOnExit(folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at its end, the tables that this thread :func:`stored` inside the block: for jobs that never stop."""
+    with ExitStack() as scope:
+        scope.callback(_scratch.reset, _scratch.set(scope))
+        yield
+
+
 def measured(
     rows: DataFrame, *totals: Column, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, list]:
@@ -119,10 +143,9 @@ def _temporary_folder() -> str:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    with ExitStack() as afterwards:
+        if spark.conf.get(setting) != "true":
+            spark.conf.set(setting, "true")
+            afterwards.callback(spark.conf.set, setting, "false")
         yield
-    finally:
-        spark.conf.set(key, before)

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from phraseloom.operators.joins import broadcast_if_small, may_be_among
 from phraseloom.operators.ordering import first_per_key
+from phraseloom.session import hadoop_path
 from phraseloom.sources.tables import no_rows
 
 
@@ -108,9 +109,7 @@ class _Markers:
     """The files ``000000000.done``, ``000000001.done``, ... of a folder. Each appears whole, and only once."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._folder = folder
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(folder).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._files, self._folder = hadoop_path(spark, folder)
 
     def count(self) -> int:
         """The numbers have no gaps, so a binary search finds their end without listing the folder."""
@@ -130,7 +129,7 @@ class _Markers:
 
     def publish(self, number: int, text: str, subfolder: str) -> bool:
         """Draft the marker in ``subfolder`` and put it in place, unless one with this number is there already."""
-        draft, marker = self._path(f"{self._folder}/{subfolder}/_marker"), self._marker(number)
+        draft, marker = self._folder.suffix(f"/{subfolder}/_marker"), self._marker(number)
         stream = self._files.create(draft, False)
         stream.write(text.encode())
         stream.close()
@@ -144,7 +143,7 @@ class _Markers:
         return True
 
     def _marker(self, number: int) -> object:
-        return self._path(f"{self._folder}/{number:09d}.done")
+        return self._folder.suffix(f"/{number:09d}.done")
 
 
 def _literal(path: str) -> str:

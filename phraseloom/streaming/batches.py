@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from phraseloom.session import materialize
+from phraseloom.session import materialize, scratch_scope
 
 
 def start_batches(
@@ -22,9 +22,14 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``handle`` with each batch, every ``interval``; without one, work off what has arrived and stop."""
+
+    def handle_and_tidy_up(batch: DataFrame, _number: int) -> None:
+        with scratch_scope():
+            handle(batch)
+
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(lambda batch, _: handle(batch)).start()
+    return writer.foreachBatch(handle_and_tidy_up).start()
 
 
 def unseen_rows(batch: DataFrame, seen: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Sessions that were built elsewhere."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
@@ -33,3 +35,14 @@ def test_tuning_respects_what_the_owner_set(spark):
     assert other.conf.get(ADAPTIVE, None) is None
     other.conf.unset(STATIC)
     assert session.tuned(other).conf.get(ADAPTIVE) == session.SETTINGS[ADAPTIVE]
+
+
+def test_stored_tables_are_read_by_column_and_go_with_their_scope(spark, capsys):
+    lasting = session.stored(spark.range(3))
+    with session.scratch_scope():
+        passing = session.stored(spark.range(3).selectExpr("id", "'wide' AS body"))
+        passing.where("id = 1").select("id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "ReadSchema: struct<id:bigint>" in plan and "EqualTo(id,1)" in plan
+    exists = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (lasting, passing)]
+    assert exists == [True, False]

@@ -10,8 +10,6 @@ import numpy as np
 
 from phraseloom.llm.training import sigmoid
 
-# Each unit of weight costs this much log likelihood, so a feature must explain bags that others don't.
-WEIGHT_PENALTY = 0.1
 # The bias is drawn weakly towards this value, which keeps it finite when the features explain every bag.
 PRIOR_BIAS, PRIOR_PRECISION = -9.0, 0.1
 TOLERANCE = 1e-4
@@ -35,18 +33,19 @@ class Bags:
         return cls(sizes - np.bincount(bag_of_instance, minlength=len(sizes)), bag_of_instance, instance_of_hit, feature)
 
 
-def fit_noisy_or(bags: Bags, is_positive: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
+def fit_noisy_or(bags: Bags, is_positive: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:
     """The non-negative feature weights and the bias that best explain the labels.
 
+    Each unit of a feature's weight costs its entry of ``penalties`` in log likelihood.
     Rare and frequent features differ widely in the size of their gradients, so each follows only the
     sign of its own, with a step that adapts (resilient propagation), until the loss stops falling.
     """
-    parameters = np.append(np.zeros(n_features), PRIOR_BIAS / 2)
-    steps, previous = np.full(n_features + 1, 0.1), np.zeros(n_features + 1)
+    parameters = np.append(np.zeros(len(penalties)), PRIOR_BIAS / 2)
+    steps, previous = np.full_like(parameters, 0.1), np.zeros_like(parameters)
     best = np.inf
     while True:
         for _ in range(STEPS_PER_TEST):
-            loss, gradient = _loss_and_gradient(parameters, bags, is_positive)
+            loss, gradient = _loss_and_gradient(parameters, bags, is_positive, penalties)
             agreement = np.sign(gradient) * previous
             steps = np.clip(steps * np.select([agreement > 0, agreement < 0], [1.2, 0.5], 1.0), 1e-6, 0.5)
             previous = np.where(agreement < 0, 0.0, np.sign(gradient))
@@ -57,17 +56,19 @@ def fit_noisy_or(bags: Bags, is_positive: np.ndarray, n_features: int) -> tuple[
         best = loss
 
 
-def _loss_and_gradient(parameters: np.ndarray, bags: Bags, is_positive: np.ndarray) -> tuple[float, np.ndarray]:
+def _loss_and_gradient(
+    parameters: np.ndarray, bags: Bags, is_positive: np.ndarray, penalties: np.ndarray
+) -> tuple[float, np.ndarray]:
     weights, bias = parameters[:-1], parameters[-1]
     logits = bias + np.bincount(bags.instance_of_hit, weights[bags.feature_of_hit], len(bags.bag_of_instance))
     hazards = np.bincount(bags.bag_of_instance, np.logaddexp(0, logits), len(bags.blank))
     hazards = np.maximum(hazards + bags.blank * np.logaddexp(0, bias), 1e-12)
     positive = -np.expm1(-hazards)
     loss = np.where(is_positive, -np.log(positive), hazards).sum()
-    loss += WEIGHT_PENALTY * weights.sum() + PRIOR_PRECISION * (bias - PRIOR_BIAS) ** 2 / 2
+    loss += penalties @ weights + PRIOR_PRECISION * (bias - PRIOR_BIAS) ** 2 / 2
 
     by_hazard = np.where(is_positive, 1 - 1 / positive, 1)
     by_logit = by_hazard[bags.bag_of_instance] * sigmoid(logits)
-    by_weight = np.bincount(bags.feature_of_hit, by_logit[bags.instance_of_hit], len(weights)) + WEIGHT_PENALTY
+    by_weight = np.bincount(bags.feature_of_hit, by_logit[bags.instance_of_hit], len(weights)) + penalties
     by_bias = by_logit.sum() + by_hazard @ bags.blank * sigmoid(bias) + PRIOR_PRECISION * (bias - PRIOR_BIAS)
     return loss, np.append(by_weight, by_bias)

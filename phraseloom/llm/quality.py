@@ -28,6 +28,10 @@ from phraseloom.session import spread
 
 BLOCK_BYTES = 1024
 LEVEL = 3
+CALIBRATION_FOLDS = 3
+# A dictionary is built from at least this many times its size, so that it holds what recurs and not the examples.
+EXAMPLE_BYTES_PER_BYTE = 8
+MIN_DICTIONARY_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -66,13 +70,13 @@ class QualityModel:
 
 
 def fit_quality_model(
-    documents: DataFrame, labels: DataFrame, examples_per_label: int = 3000, dictionary_bytes: int = 2**15
+    documents: DataFrame, labels: DataFrame, examples_per_label: int = 3000, dictionary_bytes: int = 2**14
 ) -> QualityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label), where label 1 is good and 0 bad.
 
     At most ``examples_per_label`` documents of each label are drawn, and one block of each is
-    collected. Two thirds build the dictionaries; the rest calibrates the score, to the share of good
-    documents among all labels. Without examples of both labels, every text scores that share.
+    collected. Each third of them is measured with dictionaries of the other two to calibrate the score,
+    to the share of good documents among all labels. Without examples of both labels, every text scores that share.
     """
     last_start = F.greatest(F.length("text") - BLOCK_BYTES, F.lit(0))
     block = F.substring("text", (1 + F.pmod("lot", last_start + 1)).cast("int"), BLOCK_BYTES).cast("binary")
@@ -83,9 +87,20 @@ def fit_quality_model(
     if not (good and bad):
         return QualityModel(b"", b"", intercept=prior)
 
-    model = QualityModel(*(_dictionary(texts[1::3] + texts[2::3], dictionary_bytes) for texts in (good, bad)))
-    *slopes, intercept = _likelihood_ratio_line(model.measure(good[::3]), model.measure(bad[::3]))
-    return replace(model, slopes=tuple(slopes), intercept=intercept + prior)
+    affordable = min(sum(map(len, texts)) for texts in (good, bad)) // EXAMPLE_BYTES_PER_BYTE
+    size = max(min(dictionary_bytes, affordable), MIN_DICTIONARY_BYTES)
+
+    def built_without(fold: int | None) -> QualityModel:
+        examples = ([text for i, text in enumerate(texts) if i % CALIBRATION_FOLDS != fold] for texts in (good, bad))
+        return QualityModel(*(_dictionary(texts, size) for texts in examples))
+
+    folds = {fold: built_without(fold) for fold in range(CALIBRATION_FOLDS)}
+
+    def measured_unseen(texts: list[bytes]) -> np.ndarray:
+        return np.concatenate([model.measure(texts[fold::CALIBRATION_FOLDS]) for fold, model in folds.items()])
+
+    *slopes, intercept = _likelihood_ratio_line(measured_unseen(good), measured_unseen(bad))
+    return replace(built_without(None), slopes=tuple(slopes), intercept=intercept + prior)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -101,10 +116,10 @@ def _blocks(text: bytes) -> list[bytes]:
 
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     """A trained dictionary; examples that are too few to train on serve as the dictionary themselves."""
-    content = b"".join(texts)
-    if len(content) <= 2 * size:
-        return content[-size:]
-    return zstandard.train_dictionary(size, texts, k=256, d=6, level=LEVEL).as_bytes()
+    try:
+        return zstandard.train_dictionary(size, texts, k=64, d=6, level=LEVEL, split_point=1.0).as_bytes()
+    except zstandard.ZstdError:
+        return b"".join(texts)[-size:]
 
 
 def _likelihood_ratio_line(good: np.ndarray, bad: np.ndarray) -> list[float]:

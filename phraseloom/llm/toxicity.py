@@ -28,7 +28,9 @@ from phraseloom.session import spread, stored
 
 # A cue must be this many times as frequent in toxic documents, with a likelihood-ratio statistic of at least this.
 MIN_LIFT = 2.0
-MIN_EVIDENCE = 15.0
+MIN_EVIDENCE = 7.0
+# A unit of weight costs this much log likelihood, divided by the cue's evidence: doubtful cues must explain more.
+WEIGHT_PENALTY = 2.0
 STEM_LENGTHS = (4, 5, 6)
 
 
@@ -56,7 +58,7 @@ def fit_toxicity_model(
     weights. Without toxic examples, every text scores about 0.
     """
     sample = stored(labelled_sample(documents, labels, examples_per_label))
-    cues = _choose_cues(sample, max_cues)
+    cues, evidence = _choose_cues(sample, max_cues)
     schema = "lot bigint, label int, n_sentences bigint, hits array<struct<sentence bigint, cue bigint>>"
     bags = stored(sample.mapInArrow(partial(_reduce_to_cues, cues=cues), schema))
     sizes = bags.select("lot", F.size("hits").alias("size")).toArrow().sort_by("lot")
@@ -66,7 +68,7 @@ def fit_toxicity_model(
     hits = drawn["hits"].combine_chunks()
     sentence, cue = (field.to_numpy() for field in hits.flatten().flatten())
     examples = Bags.from_hits(drawn["n_sentences"].to_numpy(), hits.value_parent_indices().to_numpy(), sentence, cue)
-    return ToxicityModel(cues, *fit_noisy_or(examples, drawn["label"].to_numpy() == 1, len(cues)))
+    return ToxicityModel(cues, *fit_noisy_or(examples, drawn["label"].to_numpy() == 1, WEIGHT_PENALTY / evidence))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
@@ -136,8 +138,8 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 2**32)
 
 
-def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
-    """The words and stems whose documents are toxic far more often than those of words in general."""
+def _choose_cues(sample: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """The words and stems whose documents are toxic far more often than usual, and the evidence for each."""
     counts = stored(
         sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
         .groupBy("word")
@@ -152,7 +154,9 @@ def _choose_cues(sample: DataFrame, max_cues: int) -> pa.Array:
 
     evidence = surprise(toxic, all_toxic) + surprise(clean, all_clean)
     telling = counts.where((toxic / all_toxic >= MIN_LIFT * clean / all_clean) & (evidence >= MIN_EVIDENCE))
-    return telling.orderBy(evidence.desc(), "word").limit(max_cues).toArrow()["word"].combine_chunks()
+    best = telling.select("word", evidence.alias("evidence")).orderBy(F.desc("evidence"), "word").limit(max_cues)
+    words, strengths = best.toArrow().columns
+    return words.combine_chunks(), strengths.to_numpy()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

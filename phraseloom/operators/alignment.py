@@ -31,7 +31,8 @@ def localised_files(checked: DataFrame) -> DataFrame:
 
 def segmented_files(checked: DataFrame) -> DataFrame:
     """The :func:`localised_files` with their ``sentences``."""
-    return stored(with_sentences(localised_files(checked)).select(*_FILE_PAIR, "uri", "file_id", "modified_at", "sentences"))
+    files = with_sentences(localised_files(checked))
+    return stored(files.select(*_FILE_PAIR, "uri", "file_id", "modified_at", "sentences"))
 
 
 def pair_files(checked: DataFrame, language: str = SOURCE_LANGUAGE) -> DataFrame:
@@ -125,7 +126,7 @@ def placed_translations(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def with_translations(sources: DataFrame, placed: DataFrame) -> DataFrame:
-    """Give each of the ``sentences`` of source files the map of its ``translations``, or null, from those ``placed``."""
+    """Give each of the ``sentences`` of source files the map of its ``placed`` ``translations``, or null."""
     by_sentence = placed.groupBy("topic_path", "ord").agg(
         F.map_from_entries(sorted_structs("lang", "translation")).alias("translations")
     )

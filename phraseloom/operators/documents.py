@@ -24,7 +24,7 @@ _SENTENCES = "sentences array<struct<pos:int,id:bigint,txt:map<string,string>>>"
 def document_body(
     uri: Column, sentences: Column, created_ms: Column, updated_ms: Column, title: Column | None = None
 ) -> Column:
-    """The JSON text of a document; ``sentences`` is an array of ``struct<pos, id, txt>``. The default title is the uri."""
+    """The JSON text of a document with ``sentences`` of ``struct<pos, id, txt>``. The default title is the uri."""
     return F.to_json(
         F.struct(
             uri.alias("uri"),

@@ -26,7 +26,7 @@ def as_ml_vector() -> Column:
 
 
 def profile(vectors: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """``(term_id, term, nonzeros, mean_weight, max_weight, norm)`` per index of the sparse ``features``; zeros count."""
+    """``(term_id, term, nonzeros, mean_weight, max_weight, norm)`` per index of the ``features``; zeros count."""
     fields, weight = F.unwrap_udt("features"), F.col("weight")
     cells = vectors.select(F.inline(F.arrays_zip(fields["indices"], fields["values"]))).toDF("term_id", "weight")
     statistics = cells.groupBy("term_id").agg(

@@ -109,7 +109,8 @@ def in_blocks(rows: DataFrame, left: str, right: str) -> DataFrame:
     """
 
     def blocks(name: str) -> Column:
-        return F.explode(F.transform(F.sequence(F.lit(1), F.size(name), F.lit(BLOCK_SIDE)), lambda i: F.slice(name, i, BLOCK_SIDE)))
+        starts = F.sequence(F.lit(1), F.size(name), F.lit(BLOCK_SIDE))
+        return F.explode(F.transform(starts, lambda start: F.slice(name, start, BLOCK_SIDE)))
 
     is_large = F.size(left).cast("bigint") * F.size(right) > BLOCK_SIDE**2
     large = rows.where(is_large).withColumn(left, blocks(left)).withColumn(right, blocks(right))

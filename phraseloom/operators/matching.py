@@ -128,7 +128,8 @@ def backtest_suggestions(
     settings = replace(DEFAULTS, threshold=min(bands) / 100, list_length=1)
     vectors = stored(corpus_vectors(corpus, settings)[1].join(known.drop("translation"), "sid"))
     sources = known.select("sid", "lang", "translation").toDF("similar_sid", "lang", "suggestion")
-    suggested = lookup(most_similar_elsewhere(vectors, "sid", "uri", settings, ["lang"]), sources, ["similar_sid", "lang"])
+    best = most_similar_elsewhere(vectors, "sid", "uri", settings, ["lang"])
+    suggested = lookup(best, sources, ["similar_sid", "lang"])
 
     band = F.greatest(F.lit(0), *(F.when(F.col("sim") > percent / 100, percent) for percent in bands))
     return (

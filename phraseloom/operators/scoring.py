@@ -104,7 +104,8 @@ class Tiles:
             for rows, starts in _whole_tiles(batches, tile):
                 groups = _codes(rows[apart_by]) if apart_by else None
                 for pairs in _pairs_above(rows, starts, threshold, symmetric, symmetric and mirrored):
-                    yield report(rows, pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target]))
+                    allowed = pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target])
+                    yield report(rows, allowed)
 
         in_order = self.postings.repartition(*tile).sortWithinPartitions(*tile, F.desc("is_left"), "target")
         return in_order.mapInArrow(score, self.postings.select(*result).schema)

@@ -70,34 +70,37 @@ class Search:
 
         ``query`` and ``target`` must be the same id. ``keep`` may thin out the matches of each tile.
         """
-        return self._scored(
+        lists = self._scored(
             rows,
-            lambda tiles: tiles.lists(self.owner, keep, mirrored=False).select("query", F.inline("matches")).drop("distance"),
-            lambda pairs: pairs.where(F.col("query") <= F.col("target")).select("query", "target", "sim"),
+            lambda tiles: tiles.lists(self.owner, keep, mirrored=False),
+            lambda pairs: self._as_lists(pairs.where(F.col("query") <= F.col("target"))),
         )
+        return lists.select("query", F.inline("matches")).drop("distance")
 
     def partner_counts(self, rows: DataFrame, thresholds: Sequence[float]) -> DataFrame:
-        """Per ``query``, the sum of ``target.copies`` of its matches above each threshold, as the array ``partners``."""
+        """Per ``query``, the sum of ``target.copies`` above each threshold, as the array ``partners``."""
         of_pair = F.array(*(F.when(F.col("sim") > bar, F.col("target.copies")).otherwise(0) for bar in thresholds))
         counts = self._scored(
-            rows, lambda tiles: tiles.partner_counts(thresholds), lambda pairs: pairs.select("query", of_pair.alias("partners"))
+            rows,
+            lambda tiles: tiles.partner_counts(thresholds),
+            lambda pairs: pairs.select("query", of_pair.alias("partners")),
         )
         sums = (F.sum(F.col("partners")[place]) for place in range(len(thresholds)))
         return counts.groupBy("query").agg(F.array(*sums).alias("partners"))
 
     def best(self, rows: DataFrame, limit: int) -> DataFrame:
         """The :attr:`owner` columns of each query that has a match, and its ``limit`` best ``matches``, best first."""
-        lists = self._scored(
-            rows,
-            lambda tiles: tiles.lists(self.owner, partial(best_per_query, limit=limit)),
-            lambda pairs: pairs.select(*self.owner, F.array(match_of(F.col("target"), F.col("sim"))).alias("matches")),
-        )
+        keep = partial(best_per_query, limit=limit)
+        lists = self._scored(rows, lambda tiles: tiles.lists(self.owner, keep), self._as_lists)
         # The best matches are in the lists that begin best, so however many tiles a query was in, few lists arrive.
         head = F.col("matches")[0]
         best_lists = top_k(lists, self.owner, [head["distance"], head["target"]], limit)
         merged = F.sort_array(F.flatten(F.collect_list("matches")))
         return best_lists.groupBy(*self.owner).agg(F.slice(merged, 1, limit).alias("matches"))
 
+    def _as_lists(self, pairs: DataFrame) -> DataFrame:
+        return pairs.select(*self.owner, F.array(match_of(F.col("target"), F.col("sim"))).alias("matches"))
+
     def _scored(
         self, rows: DataFrame, of_tiles: Callable[[Tiles], DataFrame], of_pairs: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -123,7 +126,8 @@ class Search:
         is_copy = F.col("shorter") == F.col("longer")
         vector_pairs = candidates.where(~is_copy).select("shorter", "longer").distinct()
         scored = lookup(candidates, _cosines(vector_pairs, cells), ["shorter", "longer"], "left")
-        return scored.withColumn("sim", F.when(is_copy, 1.0).otherwise(F.col("sim"))).where(F.col("sim") > self.threshold)
+        pairs = scored.withColumn("sim", F.when(is_copy, 1.0).otherwise(F.col("sim")))
+        return pairs.where(F.col("sim") > self.threshold)
 
     def _candidates(self, rows: DataFrame, cells: DataFrame, longer_than: int) -> DataFrame:
         """The pairs that could still pass, given the products of their leading terms and the energy left after these.

@@ -112,13 +112,14 @@ def headings(checked: DataFrame, vocabulary: Vocabulary = DITA) -> DataFrame:
     so_far = file.orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     nesting = F.col("opens").cast("int") - F.col("closes").cast("int")
     starts_child = F.col("opens") & (F.col("ancestors") == 1)
+    starts_title = starts_child & (markup.tag_name(F.col("token")) == "title")
     in_heading = F.col("text").isNotNull() & (F.col("ancestors") > 1) & (F.col("child") == F.col("title_child"))
     nodes = F.sort_array(F.collect_list(F.when(in_heading, F.struct("seq", "text"))))
     return (
         topic_tokens(checked, vocabulary, keep_layout=True)
         .withColumn("ancestors", F.sum(nesting).over(so_far) - nesting)
         .withColumn("child", F.count_if(starts_child).over(so_far))
-        .withColumn("title_child", F.min(F.when(starts_child & (markup.tag_name(F.col("token")) == "title"), F.col("child"))).over(file))
+        .withColumn("title_child", F.min(F.when(starts_title, F.col("child"))).over(file))
         .groupBy("file_id")
         .agg(F.array_join(nodes["text"], " ").alias("heading"))
     )

@@ -53,14 +53,16 @@ def nest_trees(nodes: DataFrame) -> DataFrame:
 
     opening = piece(path, '{"name":%s,"children":[', quoted(F.col("name")))
     closing = piece(F.array_append(path, _AFTER_ALL_CHILDREN), '],"map":{%s}}', F.array_join(members, ","))
-    pieces = ordered_lists(nodes.select("doc_key", F.inline(F.array(opening, closing))), "pieces", ["doc_key"], ["place"])
+    unordered = nodes.select("doc_key", F.inline(F.array(opening, closing)))
+    pieces = ordered_lists(unordered, "pieces", ["doc_key"], ["place"])
 
     def separated(piece: Column, index: Column) -> Column:
         follows_sibling = piece["text"].startswith("{") & F.get("pieces", index - 1)["text"].endswith("}")
         return F.concat_ws("", F.when(follows_sibling, ","), piece["text"])
 
     sizes = nodes.groupBy("doc_key").agg(F.count("*").alias("node_count"), F.max("depth").alias("max_depth"))
-    return sizes.join(pieces.select("doc_key", F.array_join(F.transform("pieces", separated), "").alias("body")), "doc_key")
+    bodies = pieces.select("doc_key", F.array_join(F.transform("pieces", separated), "").alias("body"))
+    return sizes.join(bodies, "doc_key")
 
 
 def _next_batch(nodes: Iterator[tuple]) -> list[tuple]:

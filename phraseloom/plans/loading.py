@@ -52,7 +52,9 @@ def load_topics(
     _until_published(store, lambda: _load(files, store, language, only_changed, vocabulary))
 
 
-def load_found_topics(files: DataFrame, store: Store, language: str = SOURCE_LANGUAGE, only_changed: bool = False) -> None:
+def load_found_topics(
+    files: DataFrame, store: Store, language: str = SOURCE_LANGUAGE, only_changed: bool = False
+) -> None:
     """:func:`load_topics` for files whose ``file_id`` is only a hash, such as those read from a folder.
 
     A file is known by its uri, time and ``md5``. One whose id collides with that of another gets a new id.
@@ -158,8 +160,8 @@ def _load(files: DataFrame, store: Store, language: str, only_changed: bool, voc
         earlier = delivery_ledger(store, to_load.select("uri")).where(F.col("action") != "rejected").drop("doc_key")
         verdicts = materialize(classify_deliveries(_heads(to_load), earlier.join(to_load, "uri", "left_semi")))
         to_load = to_load.join(verdicts.where(F.col("stored_file_id") == F.col("file_id")), "file_id", "left_semi")
-    topics = stored(segmentation.with_sentences(to_load, vocabulary).select("file_id", "uri", "modified_at", "sentences"))
-    _save(store, checked, verdicts, topics, partial(_only_in, language))
+    topics = segmentation.with_sentences(to_load, vocabulary).select("file_id", "uri", "modified_at", "sentences")
+    _save(store, checked, verdicts, stored(topics), partial(_only_in, language))
 
 
 def _save(

@@ -64,7 +64,8 @@ def prune_similarity_lists(store: Store) -> DataFrame:
 def set_titles(store: Store, files: DataFrame) -> DataFrame:
     """Make the heading of each uri's newest parsable file the title of all its valid documents.
 
-    Returns ``(doc_key, uri, file_id, title)`` per valid document, as read back; ``file_id`` is null without such a file.
+    Returns ``(doc_key, uri, file_id, title)`` per valid document, as read back. Without such a file,
+    ``file_id`` is null and the document stays as it is.
     """
     newest = stored(segmentation.newest_files(segmentation.check_topics(files)))
     titles = lookup_table(segmentation.headings(newest).join(newest.select("file_id", "uri"), "file_id"))

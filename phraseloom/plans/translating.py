@@ -54,17 +54,20 @@ def align_topics(files: DataFrame, output: Journal) -> DataFrame:
 
 
 def align_diverged_topics(files: DataFrame, output: Journal) -> DataFrame:
-    """The sentence pairs of the files that break differently; sentences without a partner go to ``unpaired_sentences``."""
+    """The sentence pairs of the files that break differently; the rest goes to ``unpaired_sentences``."""
     pairs = alignment.pair_files(check_topics(files))
     realigned = materialize(alignment.realigned_sentences(pairs))
     output.replace("align-diverged", {"unpaired_sentences": alignment.leftover_sentences(pairs, realigned)})
     return realigned
 
 
-def export_units(corpus: DataFrame, folder: str, output: Journal, languages: Sequence[str] = TARGET_LANGUAGES) -> DataFrame:
+def export_units(
+    corpus: DataFrame, folder: str, output: Journal, languages: Sequence[str] = TARGET_LANGUAGES
+) -> DataFrame:
     """Write each distinct pair of a text and a translation to TMX files below a new ``folder``, and read them back.
 
-    Returns ``(first_sid, lang, text, translation, sentence_count)``. Units that XML can't hold go to ``rejected_units``.
+    Returns ``(first_sid, lang, text, translation, sentence_count)``. Units that XML can't hold go to
+    the table ``rejected_units``.
     """
     units = stored(
         translations.translated_pairs(corpus, languages)

@@ -24,7 +24,8 @@ def upsert_entries(store: Store, writes: DataFrame) -> DataFrame:
     judged = ops.with_problem(writes, "set")
     winners = materialize(ops.last_writes(ops.accepted(judged)))
     action = F.when(F.col("existed"), "replaced").otherwise("inserted")
-    outcome = ops.with_stored(winners, store.entries(near=winners)).select("doc_key", action.alias("action"), "write_id")
+    looked_up = ops.with_stored(winners, store.entries(near=winners))
+    outcome = looked_up.select("doc_key", action.alias("action"), "write_id")
     return store.upsert("upsert", winners, upserts=outcome, rejected_writes=ops.refused(judged))["upserts"]
 
 
@@ -55,7 +56,8 @@ def save_json_entries(store: Store, writes: DataFrame) -> DataFrame:
     shaped = with_shape(ops.with_problem(writes, "set"))
     judged = materialize(shaped.withColumn("problem", problem).drop("json", "shape"))
     winners = ops.last_writes(ops.accepted(judged))
-    outcome = ops.with_stored(winners, store.entries(near=winners)).select("doc_key", F.col("existed").alias("replaced"))
+    looked_up = ops.with_stored(winners, store.entries(near=judged))
+    outcome = looked_up.select("doc_key", F.col("existed").alias("replaced"))
     written = store.upsert("save-json", winners, saved_keys=outcome, rejected_writes=ops.refused(judged))
     members = F.coalesce(F.array_size(J.elements_at(F.col("json"))), F.size(J.members_at(F.col("json"))))
     saved = with_shape(written[ENTRIES].join(written["saved_keys"], "doc_key"))
@@ -102,7 +104,8 @@ def replay_writes(store: Store, writes: DataFrame) -> DataFrame:
     if late_keys:
         late = keys.where("is_late").select("doc_key")
         origins, history = (
-            store.read(name, near=late).join(late, "doc_key", "left_semi") for name in ("original_entries", "applied_writes")
+            store.read(name, near=late).join(late, "doc_key", "left_semi")
+            for name in ("original_entries", "applied_writes")
         )
         starts, log = entries.join(late, "doc_key", "left_anti").unionByName(origins), accepted.unionByName(history)
     outcome = materialize(ops.replay(starts, log))

@@ -97,7 +97,7 @@ def fit_and_vectorize_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_sentence_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the sentences' weights as vectors that MLlib takes directly; a profile of every feature of the saved ones."""
+    """Save the sentences' weights as vectors that MLlib takes directly; a profile of each saved feature."""
     folder = inputs.new_output(spark)
     models.export_features(inputs.analysed_sentences(spark, data_dir), folder)
     return features.profile(folder.read("features"), folder.read("dictionary"))

@@ -90,7 +90,8 @@ class Journal:
         oldest, changes = scan(folders[:1]), scan(folders[1:])
         key = oldest.columns[0]
         newest = first_per_key(changes, [key], [F.desc("_commit")]) if len(folders) > 2 else changes
-        return oldest.join(broadcast_if_small(changes.select(key)), key, "left_anti").unionByName(newest).drop("_commit")
+        unchanged = oldest.join(broadcast_if_small(changes.select(key)), key, "left_anti")
+        return unchanged.unionByName(newest).drop("_commit")
 
     def compact(self) -> None:
         """Merge the commits of each table into one that is sorted by key, so that lookups skip most of it."""

@@ -47,7 +47,12 @@ class Store(Journal):
         return self.entries(single_row(self.spark, "doc_key string", key)).where(F.col("doc_key") == key)
 
     def upsert(
-        self, job: str, entries: DataFrame, whole: Collection[str] = (), keyed: Collection[str] = (), **reports: DataFrame
+        self,
+        job: str,
+        entries: DataFrame,
+        whole: Collection[str] = (),
+        keyed: Collection[str] = (),
+        **reports: DataFrame,
     ) -> dict[str, DataFrame]:
         """Insert or replace ``entries``, which hold each key once; a null body deletes its key.
 

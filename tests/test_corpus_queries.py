@@ -64,7 +64,8 @@ def test_backtest_of_suggestions(spark, data_dir):
             sources = ((corpus[other].txt.get(lang), sim) for other, sim in partners if corpus[other].uri != own.uri)
             suggestion, sim = next((source for source in sources if source[0]), ("", 0))
             band = max((band for band in range(30, 100, 10) if sim > band / 100), default=0)
-            bands[lang, band].append((1, suggestion == own.txt[lang], edits(suggestion, own.txt[lang]), len(own.txt[lang])))
+            wanted = own.txt[lang]
+            bands[lang, band].append((1, suggestion == wanted, edits(suggestion, wanted), len(wanted)))
     expected = [(*key, *map(sum, zip(*counts))) for key, counts in bands.items()]
     assert_same_rows(translation.backtest_translation_suggestions(spark, data_dir), expected)
 

@@ -40,7 +40,8 @@ def test_bodies_beyond_the_parser_s_limits_get_their_true_status(spark):
         decoded,
         [
             *((key, "valid", 21_000_000 if key == "text" else 2) for key in valid),
-            *[("tree", "other", None), ("cut", "not_json", None), ("id", "bad_sentences", None), ("digits", "other", None)],
+            *[("tree", "other", None), ("cut", "not_json", None)],
+            *[("id", "bad_sentences", None), ("digits", "other", None)],
         ],
     )
     assert_same_rows(documents.select_documents(store).select("doc_key", "uri"), [(key, "u") for key in [*valid, "id"]])
@@ -58,7 +59,7 @@ def test_parsing_from_the_inside_agrees_with_the_json_module():
             return ValueError
 
     rng = random.Random(0)
-    tokens = ["[", "]", "[", "]", "{", "}", '{"a":', ",", ":", "1", "-", '"', '"]N"', "\\", "null", "NaN", "-Infinity", " "]
+    tokens = [*'[][]{},:1-"\\ ', '{"a":', '"]N"', "null", "NaN", "-Infinity"]
     for body in ("".join(rng.choices(tokens, k=rng.randrange(8))) for _ in range(100_000)):
         assert outcome(json_text._parse_from_inside, body) == outcome(json_text.parse, body)
 
@@ -80,14 +81,16 @@ def test_new_ids_and_titles_leave_other_values_untouched(spark):
     body = document(f'"sentences": 1, {FRAGILE}', sid=0)
     store = frame(spark, STORE_ENTRIES.schema, [("key", body)])
     changes = frame(spark, "doc_key string, ord int, new_sid bigint", [("key", 0, 2**62)])
-    assert documents.with_sentence_ids(store, changes).first().body == body.replace('"id": 0, "txt', f'"id":{2**62}, "txt')
+    renumbered = documents.with_sentence_ids(store, changes).first().body
+    assert renumbered == body.replace('"id": 0, "txt', f'"id":{2**62}, "txt')
     retitled = store.select(documents.with_title(F.col("body"), F.lit('A "b"'))).first()[0]
     assert retitled == body.replace('"title": "t"', '"title":"A \\"b\\""')
 
 
 def test_trimming_a_list_leaves_other_values_untouched(spark):
     body = f'{{"_type": "sim", "sims": [{{"id": "9"}},{{"id": "2", {FRAGILE}}}, 3], {FRAGILE}}}'
-    pruned = similarity_lists.prune_lists(frame(spark, STORE_ENTRIES.schema, [("sim::1", body)]), spark.range(3).toDF("sid"))
+    store = frame(spark, STORE_ENTRIES.schema, [("sim::1", body)])
+    pruned = similarity_lists.prune_lists(store, spark.range(3).toDF("sid"))
     assert pruned.first().body == f'{{"_type": "sim", "sims":[{{"id": "2", {FRAGILE}}}], {FRAGILE}}}'
 
 

@@ -51,7 +51,8 @@ def test_unparsable_files_are_quarantined_once(spark, awkward_dir, store, job):
 
 
 @pytest.mark.parametrize(
-    ("job", "op"), [(writes.upsert_entries, "set"), (writes.insert_absent_entries, "add"), (writes.save_json_entries, "set")]
+    ("job", "op"),
+    [(writes.upsert_entries, "set"), (writes.insert_absent_entries, "add"), (writes.save_json_entries, "set")],
 )
 def test_invalid_writes_are_quarantined(spark, sample_dir, store, job, op):
     def problem(write):
@@ -67,7 +68,8 @@ def test_invalid_writes_are_quarantined(spark, sample_dir, store, job, op):
 
 
 def test_the_shape_of_a_dense_matrix_is_reported(spark, output):
-    models.compare_dense_columns(frame(spark, "weights array<double>", [([1.0, 2.0, 0.0],), (None,), ([1.0],), ([],)]), output)
+    rows = frame(spark, "weights array<double>", [([1.0, 2.0, 0.0],), (None,), ([1.0],), ([],)])
+    models.compare_dense_columns(rows, output)
     assert tuples(output.read("shape")) == [(4, 3, 3, 3)]
 
 
@@ -75,10 +77,13 @@ def test_after_a_refresh_the_store_holds_the_new_lists_and_none_that_became_empt
     store = Store.create(spark, str(tmp_path), tables.STORE_ENTRIES.read(spark, sample_dir))
     similarity.refresh_after_writes(store, tables.STORE_WRITES.read(spark, sample_dir))
     written, _ = plain.replay(bodies(sample_dir), [w for w in records(sample_dir, "store_writes") if w.op == "set"])
-    before, after = ({sid: found for sid, found in plain.partners(each).items() if found} for each in (bodies(sample_dir), written))
+    before, after = (
+        {sid: found for sid, found in plain.partners(each).items() if found} for each in (bodies(sample_dir), written)
+    )
     final = dict(tuples(store.entries()))
     for sid, found in after.items():
-        assert [int(element["id"]) for element in plain.parse(final.pop(f"sim::{sid}"))["sims"]] == [p for p, _ in found[4::-1]]
+        listed = plain.parse(final.pop(f"sim::{sid}"))["sims"]
+        assert [int(element["id"]) for element in reversed(listed)] == [partner for partner, _ in found[:5]]
     assert before.keys() - after.keys()
     recomputed = {f"sim::{sid}" for sid in before | after}
     assert final == {key: body for key, body in written.items() if key not in recomputed}
@@ -87,12 +92,13 @@ def test_after_a_refresh_the_store_holds_the_new_lists_and_none_that_became_empt
 def test_alignment_reports_the_files_and_sentences_that_it_leaves(translated_files, output):
     translating.align_topics(translated_files, output)
     assert_same_rows(
-        output.read("unaligned_files").drop("uri"), [(2, "diverged", 3, 2), (3, "diverged", 3, 1), (4, "unpaired", None, 1)]
+        output.read("unaligned_files").drop("uri"),
+        [(2, "diverged", 3, 2), (3, "diverged", 3, 1), (4, "unpaired", None, 1)],
     )
     assert translating.align_diverged_topics(translated_files, output).count() == 2
     assert_same_rows(
         output.read("unpaired_sentences").selectExpr("lang", "side", "ord", "reason LIKE '%no anchor%'"),
-        [("de", "source", 1, False), ("ja", "translation", 0, True), *(("ja", "source", place, True) for place in range(3))],
+        [("de", "source", 1, False), ("ja", "translation", 0, True), *(("ja", "source", n, True) for n in range(3))],
     )
 
 
@@ -115,7 +121,8 @@ def test_alignment_recovers_the_pairs_of_files_from_which_sentences_were_removed
         return f"<t>{''.join(f'<p>{sentence}</p>' for sentence in sentences)}</t>"
 
     by_file = {}
-    for path, lang, _, _, *pair in sorted(tuples(translating.align_topics(tables.TOPIC_FILES.read(spark, large_dir), output))):
+    aligned = translating.align_topics(tables.TOPIC_FILES.read(spark, large_dir), output)
+    for path, lang, _, _, *pair in sorted(tuples(aligned)):
         by_file.setdefault((path, lang), []).append([re.sub(r"[<>&.。！？]", " ", text) + "x" for text in pair])
     files, truth = {}, set()
     for number, pairs in enumerate(pairs for pairs in by_file.values() if len(pairs) >= 6):
@@ -133,7 +140,8 @@ def test_alignment_recovers_the_pairs_of_files_from_which_sentences_were_removed
 def test_translations_that_rebuilding_cannot_place_are_reported(spark, output, tmp_path):
     broken_up = "See <xref>this</xref> now."
     files = deliveries(spark, {"/docs/en/a.dita": "<t><p>Hello. See</p><p><xref>this</xref> now.</p></t>"})
-    corpus = frame(spark, CORPUS, [(1, {"en": "Hello.", "de": "Hallo."}), (2, {"en": broken_up, "de": "Siehe <xref>da</xref>."})])
+    known = [{"en": "Hello.", "de": "Hallo."}, {"en": broken_up, "de": "Siehe <xref>da</xref>."}]
+    corpus = frame(spark, CORPUS, enumerate(known))
     assert translating.rebuild_topics(files, corpus, f"{tmp_path}/out", output, ["de"]).first().translated_count == 1
     unplaced = output.read("unplaced_sentences").select("source_uri", "lang", "text", "reason")
     assert tuples(unplaced) == [("/docs/en/a.dita", "de", broken_up, "other markup interrupts the sentence")]
@@ -142,7 +150,7 @@ def test_translations_that_rebuilding_cannot_place_are_reported(spark, output, t
 def test_exchange_files_return_every_text_that_xml_can_hold(spark, output, tmp_path, monkeypatch):
     monkeypatch.setattr(exchange_files, "BYTES_PER_FILE", 2000)
     texts = [" ", "\r\n\t", " a\rb\n", "<b>&amp;]]>", "100%s \x85 😀", "﻿x", "&" * 20_000, "\x00", "a￾"]
-    corpus = frame(spark, CORPUS, [(sid, {"en": text, "de": text * 2, "ja": "訳"}) for sid, text in enumerate(texts * 2)])
+    corpus = frame(spark, CORPUS, enumerate({"en": text, "de": text * 2, "ja": "訳"} for text in texts * 2))
     units = [(sid, *pair, 2) for sid, text in enumerate(texts) for pair in (("de", text, text * 2), ("ja", text, "訳"))]
     returned = translating.export_units(corpus, f"{tmp_path}/units", output)
     assert_same_rows(returned, units[:-4])

@@ -39,7 +39,8 @@ def test_known_topics(spark):
 def test_entity_names_are_those_of_xml(spark):
     legal, illegal = ["a·b", "नाम", "e\u0301", "_a:b-1.c", "𐌰"], ["a²", "1a", "·a", "a×b", "ª"]
     checked = segmentation.check_topics(deliveries(spark, {name: f"<p>&{name};</p>" for name in legal + illegal}))
-    assert dict(checked.select("uri", "status").collect()) == dict.fromkeys(legal, "ok") | dict.fromkeys(illegal, "malformed")
+    expected = dict.fromkeys(legal, "ok") | dict.fromkeys(illegal, "malformed")
+    assert_same_rows(checked.select("uri", "status"), expected.items())
 
 
 def test_a_heading_is_the_text_of_the_root_s_first_title(spark):

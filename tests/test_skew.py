@@ -113,10 +113,11 @@ def test_followers_that_span_many_tasks(spark, links, monkeypatch):
 
 def test_the_pairs_of_a_giant_row_are_spread_over_tasks(spark, monkeypatch):
     monkeypatch.setattr(joins, "BLOCK_SIDE", 16)
-    rows = frame(spark, "sid int, cells array<struct<index:int>>", [(size, [(i,) for i in range(size)]) for size in (0, 3, 200)])
-    pairs = matrices.cell_pairs(rows, with_diagonal=False)
+    rows = [(size, [(index,) for index in range(size)]) for size in (0, 3, 200)]
+    pairs = matrices.cell_pairs(frame(spark, "sid int, cells array<struct<index:int>>", rows), with_diagonal=False)
     found = pairs.select("sid", "left.index", "right.index", F.spark_partition_id()).collect()
-    assert_same_rows([row[:3] for row in found], [(size, *pair) for size in (3, 200) for pair in combinations(range(size), 2)])
+    expected = [(size, *pair) for size in (3, 200) for pair in combinations(range(size), 2)]
+    assert_same_rows([row[:3] for row in found], expected)
     assert max(Counter(row[3] for row in found).values()) < len(found) / 2
 
 

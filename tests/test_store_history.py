@@ -74,7 +74,8 @@ def test_the_newest_loaded_file_is_the_latest_version_and_keeps_its_lists(spark,
     latest = documents.latest_versions(valid).join(loading.delivery_ledger(store), ["uri", "doc_key"])
     assert dict(tuples(latest.select("uri", "file_id"))) == newest
 
-    numbered = documents.as_corpus(valid).join(sentences, ["sid", "uri"]).groupBy("uri").agg(F.max_by("file_id", "doc_id"))
+    corpus = documents.as_corpus(valid).join(sentences, ["sid", "uri"])
+    numbered = corpus.groupBy("uri").agg(F.max_by("file_id", "doc_id"))
     file_of = dict(tuples(sentences.select("sid", "file_id")))
     assert all(newest[uri] == file_id or newest[uri] not in file_of.values() for uri, file_id in tuples(numbered))
     kept = maintenance.prune_similarity_lists(store).where("action != 'deleted'").collect()
@@ -93,7 +94,8 @@ def test_a_late_file_never_replaces_a_newer_one(spark, sample_dir, tmp_path):
 @pytest.mark.parametrize("data", ["sample_dir", "awkward_dir"])
 def test_a_log_replayed_in_any_batches_gives_the_same_store(spark, request, data, tmp_path):
     data_dir = request.getfixturevalue(data)
-    store, log = Store.create(spark, str(tmp_path), STORE_ENTRIES.read(spark, data_dir)), STORE_WRITES.read(spark, data_dir)
+    store = Store.create(spark, str(tmp_path), STORE_ENTRIES.read(spark, data_dir))
+    log = STORE_WRITES.read(spark, data_dir)
     for batch in (2, 0):
         writes.replay_writes(store, log.where(F.pmod("write_id", 3) == batch))
     store.compact()

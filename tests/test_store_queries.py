@@ -133,7 +133,8 @@ def test_nesting_trees(spark, data_dir, store):
     for key, root in ((key, plain.parse(body)) for key, body in store.items()):
         if plain.member(root, "children", list) is not None:
             depths = [depth for _, depth, *_ in plain.tree_nodes(root)]
-            expected.append((key, len(depths), max(depths), json.dumps(tidy(root), ensure_ascii=False, separators=",:")))
+            body = json.dumps(tidy(root), ensure_ascii=False, separators=(",", ":"))
+            expected.append((key, len(depths), max(depths), body))
     assert_same_rows(queries.nest_tree_entries(spark, data_dir), expected)
 
 

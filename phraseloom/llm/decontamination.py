@@ -139,15 +139,16 @@ def _passages(occurrences: DataFrame) -> DataFrame:
     return occurrences.groupBy("item_id", "passage").agg(
         F.sum("count").cast("int").alias("size"),
         F.sum(weight).alias("passage_weight"),
-        fingerprint([*map(F.sum, votes(F.col("shingle"), weight))], F.sum(weight)).alias("passage_bits"),
+        fingerprint(F.array(*map(F.sum, votes(F.col("shingle"), weight))), F.sum(weight)).alias("passage_bits"),
         *(contents[name].alias(f"{name}s") for name in ("shingle", "weight", "count")),
     )
 
 
 def _stretches(hits: DataFrame, longest: int, fewest_hits: int) -> DataFrame:
-    """One row per stretch with enough ``hits``, each with the running ``sums`` of the weights and tallies before it.
+    """Per stretch with enough hits: their ``positions``, their ``shingles``, and the ``sums`` of all before each.
 
-    A stretch also has the hits that its last windows reach, and ends with a row that closes the sums.
+    The sums are the tallies followed by the weight. A stretch also has the hits that its last windows
+    reach, and ends with a blank one that closes the sums.
     """
     position = F.col("position")
     reached_from = F.sequence(F.floor(F.greatest(position - longest + 1, F.lit(0)) / STRETCH), F.floor(position / STRETCH))
@@ -164,6 +165,8 @@ def _stretches(hits: DataFrame, longest: int, fewest_hits: int) -> DataFrame:
         .withColumn("sums", F.array(*(F.sum(term).over(before) - term for term in terms)))
         .groupBy(*_STRETCH_KEY)
         .agg(F.sort_array(F.collect_list(F.struct("position", "shingle", "sums"))).alias("hits"))
+        .select("doc_id", "stretch", "hits.position", "hits.shingle", "hits.sums")
+        .toDF("doc_id", "stretch", "positions", "shingles", "sums")
     )
 
 
@@ -174,26 +177,24 @@ def _windows(hits: DataFrame, shortest: int, longest: int, least_hit_share: floa
     first and last hit, and one fingerprint serves all sizes that end before the next hit.
     """
     fewest_hits = max(1, ceil(least_hit_share * shortest))
-    hit, first, last = F.col("hits"), F.col("first"), F.col("last")
-    n_hits, first_word = last - first + 1, hit[first]["position"]
-    last_possible = F.least(first + longest, F.size(hit) - 1) - 1
-    smallest = F.greatest(hit[last]["position"] - first_word + 1, F.lit(shortest))
-    largest = F.least(hit[last + 1]["position"] - first_word, F.floor(n_hits / least_hit_share), F.lit(longest))
-    *tallies, weight = (F.col("sums_after")[i] - F.col("sums_before")[i] for i in range(TALLY_BITS + 1))
+    position, sums, first, last = map(F.col, ("positions", "sums", "first", "last"))
+    n_hits, closing = last - first + 1, F.size(position) - 1
+    smallest = F.greatest(position[last] - position[first] + 1, F.lit(shortest))
+    largest = F.least(position[last + 1] - position[first], (n_hits / least_hit_share).cast("int"), F.lit(longest))
+    tallies, weight = F.slice(sums, 1, TALLY_BITS), sums[TALLY_BITS]
     return (
         _stretches(hits, longest, fewest_hits)
-        .withColumn("hit_shingles", hit["shingle"])
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size(hit) - 1 - fewest_hits)))
-        .where(F.floor(first_word / STRETCH) == F.col("stretch"))
-        .withColumn("last", F.explode(F.sequence(first + fewest_hits - 1, last_possible)))
-        .where(smallest <= largest)
+        .withColumn("first", F.explode(F.sequence(F.lit(0), closing - fewest_hits)))
+        .where(F.floor(position[first] / STRETCH) == F.col("stretch"))
+        .withColumn("last", F.explode(F.sequence(first + fewest_hits - 1, F.least(first + longest, closing) - 1)))
+        .withColumn("sizes", computed_once(F.when(smallest <= largest, F.sequence(smallest, largest))))
+        .dropna(subset="sizes")
         .select(
             "doc_id",
-            first_word.alias("first_word"),
-            F.sequence(smallest, largest.cast("int")).alias("sizes"),
-            F.slice("hit_shingles", first + 1, n_hits).alias("window_hits"),
-            hit[first]["sums"].alias("sums_before"),
-            hit[last + 1]["sums"].alias("sums_after"),
+            position[first].alias("first_word"),
+            "sizes",
+            F.slice("shingles", first + 1, n_hits).alias("window_hits"),
+            computed_once(F.array(*(sums[last + 1][i] - sums[first][i] for i in range(TALLY_BITS + 1)))).alias("sums"),
         )
         .withColumns({"bits": fingerprint(tallies, weight), "hit_weight": weight})
         .withColumn("size", F.explode("sizes"))

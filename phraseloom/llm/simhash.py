@@ -5,9 +5,7 @@ tallies are packed four to a long, so they are summed and compared in 15 operati
 add up, so those of a window are the difference of two running sums.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column
@@ -25,13 +23,16 @@ def votes(feature_hash: Column, weight: Column) -> list[Column]:
     return [F.shiftright(feature_hash, shift).bitwiseAND(_ONE_IN_EACH_TALLY) * weight for shift in range(TALLY_BITS)]
 
 
-def fingerprint(tallies: Sequence[Column], total_weight: Column) -> Column:
-    """The fingerprint of features whose :func:`votes` sum to ``tallies``."""
+def fingerprint(tallies: Column, total_weight: Column) -> Column:
+    """The fingerprint of features whose :func:`votes` sum to the array ``tallies``."""
     # With this head start, a tally reaches its top bit exactly if it has more than half of the weight.
     head_start = (MAX_TOTAL_WEIGHT - F.shiftright(total_weight, 1)) * _ONE_IN_EACH_TALLY
     top_bits = _ONE_IN_EACH_TALLY << TALLY_BITS - 1
-    majorities = (F.shiftright((packed + head_start).bitwiseAND(top_bits), i) for i, packed in enumerate(tallies))
-    return reduce(lambda bits, more: bits.bitwiseOR(more), majorities)
+    return F.aggregate(
+        tallies,
+        F.lit(0).cast("bigint"),
+        lambda bits, packed: F.shiftright(bits, 1).bitwiseOR((packed + head_start).bitwiseAND(top_bits)),
+    )
 
 
 @dataclass(frozen=True)

@@ -116,7 +116,7 @@ def test_packed_tallies_give_the_hamming_distances_of_plain_simhash(spark):
         for bag in bags
     ]
     features = frame(spark, "bag int, hash bigint, weight bigint", [(i, *f) for i, bag in enumerate(bags) for f in bag])
-    bits = fingerprint([*map(F.sum, votes(F.col("hash"), F.col("weight")))], F.sum("weight")).alias("bits")
+    bits = fingerprint(F.array(*map(F.sum, votes(F.col("hash"), F.col("weight")))), F.sum("weight")).alias("bits")
     packed = [found for _, found in sorted(tuples(features.groupBy("bag").agg(bits)))]
     assert [(a ^ b).bit_count() for a in packed for b in packed] == [(a ^ b).bit_count() for a in plain for b in plain]
 

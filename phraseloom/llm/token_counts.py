@@ -4,9 +4,9 @@ Being in the vocabulary doesn't make a string one token: the merges may never ar
 vocabulary string is encoded once, ahead of the job, and those that come back as themselves are the
 proven *whole tokens*. A pre-token among them counts 1; only the others are merged.
 
-Texts are first cut before each space that a visible character follows. The pre-tokenizer always
-cuts there too, and what it does on one side doesn't depend on the other, so each distinct *chunk*
-is counted once and its count reused.
+Texts are first cut before each space that a visible character follows, and between a letter and a
+punctuation mark. The pre-tokenizer always cuts there too, and what it does on one side doesn't depend
+on the other, so each distinct *chunk* is counted once and its count reused.
 """
 
 import json
@@ -15,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,10 @@ from phraseloom.session import spread
 
 # The UTF-8 lead bytes of the white space characters beyond ASCII.
 WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# A chunk of these letters, after a space or not, is a single pre-token.
+LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 # A task remembers the counts of at most so many chunks, of at most so many characters.
-REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 500_000, 40
+REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 1_000_000, 40
 
 
 @dataclass(frozen=True)
@@ -89,26 +92,34 @@ class _ChunkCounts(dict):
         self._pre_tokenize = counter.tokenizer.pre_tokenizer.pre_tokenize_str
         self._merge = counter.tokenizer.model.tokenize
         self._split_at_added = re.compile("|".join(map(re.escape, counter.added_tokens)) or "(?!)").split
-        # An added token ends the text before it, so a space in front of it stays with that text.
-        self._starts_chunk = np.arange(256) > ord(" ")
-        self._starts_chunk[[*WHITE_SPACE_LEADS, *(token.encode()[0] for token in counter.added_tokens)]] = False
+        self._is_plain_word = re.compile(f" ?[{LATIN_LETTERS}]+").fullmatch
+        self._as_bytes = {ord(character): self._pre_tokenize(character)[0][0] for character in f" {LATIN_LETTERS}"}
+        # An added token is never cut, and it ends the text before it, so a space in front stays with that text.
+        added = [token.encode() for token in counter.added_tokens]
+        self._visible = _byte_table({*range(ord("!"), 256)} - {*WHITE_SPACE_LEADS, *(token[0] for token in added)})
+        self._letters = _byte_table({*ascii_letters.encode()})
+        self._marks = _byte_table({*f"{punctuation}\n".encode()} - {*b"".join(added)})
 
     def totals(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
         raw = TextBytes(texts)
-        is_visible = self._starts_chunk[np.append(raw.data, np.uint8(0))]
+        is_visible = np.append(self._visible[raw.data], False)
         is_visible[raw.bounds] = False
-        chunks, text_of_chunk = raw.cut(np.flatnonzero((raw.data == ord(" ")) & is_visible[1:]))
+        is_cut = (raw.data == ord(" ")) & is_visible[1:]
+        is_cut[1:] |= self._letters[raw.data[:-1]] & self._marks[raw.data[1:]]
+        chunks, text_of_chunk = raw.cut(np.flatnonzero(is_cut))
         distinct = chunks.dictionary_encode()
         counts = np.fromiter(map(self.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)), np.int64)
         return np.bincount(text_of_chunk, counts[distinct.indices.to_numpy()], len(texts))
 
     def __missing__(self, chunk: str) -> int:
-        parts = self._split_at_added(chunk)
-        count = len(parts) - 1
-        for part in parts:
-            for pre_token, _ in self._pre_tokenize(part):
-                count += 1 if pre_token in self._whole_tokens else len(self._merge(pre_token))
+        if self._is_plain_word(chunk):
+            count, pre_tokens = 0, [chunk.translate(self._as_bytes)]
+        else:
+            parts = self._split_at_added(chunk)
+            count, pre_tokens = len(parts) - 1, [found for part in parts for found, _ in self._pre_tokenize(part)]
+        for pre_token in pre_tokens:
+            count += 1 if pre_token in self._whole_tokens else len(self._merge(pre_token))
         if len(self) == REMEMBERED_CHUNKS:
             self.clear()
         if len(chunk) <= REMEMBERED_LENGTH:
@@ -116,6 +127,10 @@ class _ChunkCounts(dict):
         return count
 
 
+def _byte_table(members: set[int]) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
 def _is_plain_byte_level_bpe(definition: dict) -> bool:
     model, pre_tokenizer = definition["model"], definition["pre_tokenizer"] or {}
     return (
@@ -123,7 +138,7 @@ def _is_plain_byte_level_bpe(definition: dict) -> bool:
         and pre_tokenizer.get("use_regex", True)
         and not (definition["normalizer"] or pre_tokenizer["add_prefix_space"] or model.get("dropout"))
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r" |^\w+$", token["content"])
             for token in definition["added_tokens"]
         )
     )

@@ -5,57 +5,115 @@ tiles, and a tile returns no pairs: only each member's number of links and one n
 with. A group of n near copies therefore costs rows in proportion to its tiles, not to its n² links.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import or_zero
 from phraseloom.operators.families import connected_components
-from phraseloom.operators.joins import lookup, salted_lookup
-from phraseloom.session import stored
-
-FINDINGS = "node bigint, root bigint, links bigint"
+from phraseloom.operators.joins import lookup, lookup_table, salted_lookup
+from phraseloom.session import materialize, stored
 
 
 def merge_copies(items: DataFrame) -> DataFrame:
     """One ``(key, node, copies)`` per content ``key`` of ``items`` (id, key); the node is the lowest id."""
-    return stored(items.dropna(subset="key").groupBy("key").agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    copies = items.dropna(subset="key").groupBy("key")
+    return materialize(copies.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
 
 
-def grouped_in_tiles(members: DataFrame, group: list[str], weight: Column, weight_per_part: int) -> GroupedData:
-    """Deal each group's nodes to parts of about ``weight_per_part``, and group them by each pair of parts.
+@dataclass(frozen=True)
+class Tiling:
+    """Compares the ``node`` rows of each ``group`` in tiles of bounded size.
 
-    A tile's key is the group's followed by its two parts, and each member has its ``part``. Every two
-    members of a group meet in exactly one tile, if a tile of two parts pairs only across them.
+    A group is dealt to parts whose ``weight`` is about ``weight_per_part``, and a tile is two parts, ``low``
+    and ``high``, or one with itself. ``compare`` gets a tile's members, each with its ``part``. It pairs them,
+    across the parts if there are two, and returns their :func:`tile_findings`.
     """
-    sizes = members.groupBy(*group).agg(F.least(F.ceil(F.sum(weight) / weight_per_part), F.count("*")).alias("parts"))
-    parts = F.coalesce("parts", F.lit(1))
-    return (
-        lookup(members, stored(sizes.where(F.col("parts") > 1)), group, "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumns({"low": F.least("part", "other_part"), "high": F.greatest("part", "other_part")})
-        .drop("parts", "other_part")
-        .groupBy(*group, "low", "high")
-    )
 
+    group: list[str]
+    weight: Column
+    weight_per_part: int
+    compare: Callable[[pa.Table], pa.Table]
+
+    def all_links(self, members: DataFrame) -> DataFrame:
+        """The findings of tiles in which every two members of a group meet exactly once."""
+        return self._findings(members, is_open=F.lit(True))
+
+    def connections(self, members: DataFrame) -> DataFrame:
+        """Findings that connect the same nodes as :meth:`all_links` but don't count their links.
+
+        A crowded group is first compared with just one part's worth of its members. Most near copies are
+        then connected, and only the others must still meet everyone, so such a crowd costs linear work.
+        """
+        sizes = members.groupBy(*self.group).agg(self._parts(F.lit(True)).alias("parts"))
+        crowded = lookup_table(sizes.where(F.col("parts") > 1))
+        is_sampled = F.pmod(F.hash("node"), F.coalesce("parts", F.lit(1))) == 0
+        first = materialize(self._findings(lookup(members, crowded, self.group, "left"), is_sampled))
+        if crowded.isEmpty():
+            return first
+
+        roots = first.groupBy("node").agg(F.min("root").alias("root"))
+        crowds = stored(lookup(members, crowded, self.group, "left_semi").join(roots, "node", "left"))
+        followings = crowds.dropna(subset="root").groupBy(*self.group, "root").count()
+        cores = lookup_table(followings.groupBy(*self.group).agg(F.max_by("root", "count").alias("core")))
+        is_outside = ~F.coalesce(F.col("root") == F.col("core"), F.lit(False))
+        return first.union(self._findings(lookup(crowds, cores, self.group, "left"), is_outside))
 
-def tile_findings(nodes: np.ndarray, root: np.ndarray, links: np.ndarray) -> pa.Table:
-    """A tile's ``FINDINGS``, from each member's node, the index of its root and the items that it is linked with."""
-    return pa.table({"node": nodes, "root": nodes[root], "links": links}).filter(links > 0)
+    def _findings(self, members: DataFrame, is_open: Column) -> DataFrame:
+        """Let each open member meet all others of its group. Open members fill the first parts."""
+        compare = self.compare
+
+        def compare_tile(tile: pa.Table) -> pa.Table:
+            return compare(tile)
+
+        sizes = members.groupBy(*self.group).agg(
+            self._parts(is_open).alias("n_open"), self._parts(~is_open).alias("n_closed")
+        )
+        unusual = lookup_table(sizes.where((F.col("n_open") > 1) | (F.col("n_closed") > 0)))
+        n_open, n_closed, lot = F.coalesce("n_open", F.lit(1)), or_zero("n_closed"), F.xxhash64("node")
+        partner_parts = F.when(is_open, n_open + n_closed).when(n_open > 0, n_open)
+        return (
+            lookup(members, unusual, self.group, "left")
+            .withColumn("part", F.when(is_open, F.pmod(lot, n_open)).otherwise(n_open + F.pmod(lot, n_closed)))
+            .withColumn("other_part", F.explode(F.sequence(F.lit(0), partner_parts - 1)))
+            .withColumns({"low": F.least("part", "other_part"), "high": F.greatest("part", "other_part")})
+            .drop("n_open", "n_closed", "other_part")
+            .groupBy(*self.group, "low", "high")
+            .applyInArrow(compare_tile, "node bigint, root bigint, links bigint")
+        )
+
+    def _parts(self, is_counted: Column) -> Column:
+        weight = or_zero(F.sum(F.when(is_counted, self.weight)))
+        return F.least(F.ceil(weight / self.weight_per_part), F.count_if(is_counted))
+
+
+def tile_findings(members: pa.RecordBatch, component: np.ndarray, links: np.ndarray) -> pa.Table:
+    """``(node, root, links)`` for a tile's linked members, from a label for those connected and their link counts.
+
+    A root is taken from the lower part if possible, so that the tiles of one part tend to agree on it.
+    """
+    nodes = members["node"].to_numpy()
+    order = np.lexsort((nodes, members["part"].to_numpy()))
+    labels, firsts = np.unique(component[order], return_index=True)
+    roots = nodes[order[firsts]][np.searchsorted(labels, component)]
+    return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
 
 def form_classes(items: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """Add ``n_links`` and ``component_id`` to ``items`` (id, key, ...). An item with a null key stays alone."""
-    findings = stored(findings)
+    findings = materialize(findings)
     edges = findings.where(F.col("node") != F.col("root")).select("node", F.col("root").alias("neighbour"))
-    components = connected_components(edges.distinct())
+    components = connected_components(edges)
     lowest = components.groupBy("component").agg(F.min("node").alias("lowest"))
     by_key = (
         nodes.join(findings.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
         .join(lookup(components, lowest, ["component"]), "node", "left")
-        .select("key", (F.col("copies") - 1 + or_zero("links")).alias("links"), F.coalesce("lowest", "node").alias("lowest"))
+        .withColumns({"links": F.col("copies") - 1 + or_zero("links"), "lowest": F.coalesce("lowest", "node")})
+        .select("key", "links", "lowest")
     )
     return salted_lookup(items, by_key, ["key"], ["id"], "left").select(
         *items.columns, or_zero("links").alias("n_links"), F.coalesce("lowest", "id").alias("component_id")

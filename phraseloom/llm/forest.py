@@ -20,10 +20,10 @@ from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import digest
 from phraseloom.llm.batches import run_bounds
-from phraseloom.llm.classes import FINDINGS, form_classes, grouped_in_tiles, merge_copies, tile_findings
+from phraseloom.llm.classes import Tiling, form_classes, merge_copies, tile_findings
 from phraseloom.operators.forests import spanning_forest
 from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.session import spread, stored
+from phraseloom.session import materialize, spread, stored
 
 VECTORS_PER_PART = 1024
 # The nodes of one level of a tree take turns at so many hyperplanes.
@@ -59,7 +59,8 @@ class Forest:
             planes = np.random.default_rng([self.seed, tree, level]).standard_normal((units.shape[1], PLANES_PER_LEVEL))
             side = (units @ planes)[rows, paths % PLANES_PER_LEVEL]
             left, right = side < margin, side >= -margin
-            rows, paths = np.concatenate([rows[left], rows[right]]), np.concatenate([2 * paths[left], 2 * paths[right] + 1])
+            rows = np.concatenate([rows[left], rows[right]])
+            paths = np.concatenate([2 * paths[left], 2 * paths[right] + 1])
         return rows, tree << _PATH_BITS | paths
 
 
@@ -77,17 +78,13 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, forest: Fo
     is_usable = F.col("label").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
     rows = embeddings.select(F.col("vec_id").cast("bigint").alias("id"), "label", "embedding").dropna(subset="id")
     keyed = stored(spread(rows, "id").withColumn("key", F.when(is_usable, digest("label", "embedding"))))
-    items = stored(keyed.groupBy("id").agg(F.max("key").alias("key")))
+    items = materialize(keyed.groupBy("id").agg(F.max("key").alias("key")))
     nodes = merge_copies(items)
 
     vectors = nodes.join(keyed.withColumnRenamed("id", "node"), ["node", "key"]).dropDuplicates(["node", "key"])
     routed = stored(_route(stored(vectors.withColumn("length", F.size("embedding"))), forest, threshold))
-    tiles = grouped_in_tiles(routed.withColumn("leaf", F.explode("leaves")), ["scope", "leaf"], F.lit(1), VECTORS_PER_PART)
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(tile, threshold)
-
-    return form_classes(items, nodes, tiles.applyInArrow(compare, FINDINGS)).select(
+    tiling = Tiling(["scope", "leaf"], F.lit(1), VECTORS_PER_PART, partial(_compare, threshold=threshold))
+    return form_classes(items, nodes, tiling.all_links(routed.withColumn("leaf", F.explode("leaves")))).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept")
     )
 
@@ -119,10 +116,10 @@ def _units(embeddings: pa.Array) -> np.ndarray:
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:
     members = tile.combine_chunks().to_batches()[0]
-    nodes, copies, part = (members[name].to_numpy() for name in ("node", "copies", "part"))
+    copies, part = (members[name].to_numpy() for name in ("copies", "part"))
     low, high = (np.flatnonzero(part == members[side][0].as_py()) for side in ("low", "high"))
     units = _units(members["embedding"])
-    is_link = np.zeros((len(nodes), len(nodes)), dtype=bool)
+    is_link = np.zeros((len(members), len(members)), dtype=bool)
     is_link[np.ix_(low, high)] = units[low] @ units[high].T >= threshold
     is_link = np.triu(is_link | is_link.T, 1)
 
@@ -134,7 +131,7 @@ def _compare(tile: pa.Table, threshold: float) -> pa.Table:
         is_link[np.ix_(met, met)] = False
 
     ends = np.argwhere(is_link)
-    root = np.arange(len(nodes))
+    root = np.arange(len(members))
     root[: ends.max(initial=-1) + 1], _ = spanning_forest(ends)
-    links = np.bincount(ends.ravel(), copies[ends[:, ::-1]].ravel(), len(nodes))
-    return tile_findings(nodes, root, links.astype(np.int64))
+    links = np.bincount(ends.ravel(), copies[ends[:, ::-1]].ravel(), len(members))
+    return tile_findings(members, root, links.astype(np.int64))

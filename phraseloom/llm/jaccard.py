@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import or_zero
 from phraseloom.llm.batches import run_bounds, text_slices
-from phraseloom.llm.classes import FINDINGS, form_classes, grouped_in_tiles, merge_copies, tile_findings
+from phraseloom.llm.classes import Tiling, form_classes, merge_copies, tile_findings
 from phraseloom.llm.shingles import set_key, shingle_sets
 from phraseloom.llm.skipping import RankedSets, SkippingJoin
 from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.session import spread, stored
+from phraseloom.session import materialize, measured, spread, stored
 
 # The screen counts this many times the share of a set's shingles that must be its own to rule it out.
 SCREEN_MARGIN = 1.5
@@ -38,13 +38,18 @@ SHINGLES_PER_BUCKET = 500_000
 SHINGLES_PER_PART, SHINGLES_PER_SET = 150_000, 100
 
 
-def jaccard_classes(documents: DataFrame, threshold: float = 0.75, width: int = 5) -> DataFrame:
-    """Link ``documents`` (doc_id, text) whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
+def jaccard_classes(
+    documents: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = True
+) -> DataFrame:
+    """Link ``documents`` (doc_id, text) whose sets of ``width``-word shingles reach the similarity ``threshold``.
 
     Returns ``doc_id``, ``n_shingles``, ``n_links`` (other documents linked directly) and ``component_id`` (the
     lowest id that links lead to, its own included). Words are separated by ASCII white space, with A-Z in
     lower case. A text of fewer words has one shingle; a null or blank one has none and links with nothing.
 
+    Counting the links in a crowd of distinct near copies takes work that grows with its square. Without
+    ``count_links`` there is no ``n_links``, the classes are the same, and that work is linear.
+
     There is one row per id: repeated rows count once, an id with several texts stands for the one whose
     set has the greatest digest, and rows without an id are left out.
     """
@@ -52,35 +57,32 @@ def jaccard_classes(documents: DataFrame, threshold: float = 0.75, width: int =
     if not 0 < similarity <= 1 or width < 1:
         raise ValueError("The threshold must be above 0 and at most 1, and a shingle needs a word.")
     texts = spread(documents.select(F.col("doc_id").cast("bigint").alias("id"), "text").dropna(subset="id"), "id")
-    items = stored(
+    items, (n_shingles,) = measured(
         texts.mapInArrow(partial(_describe, width=width), "id bigint, key binary, size bigint")
         .groupBy("id")
         .agg(F.max(F.struct("key", "size")).alias("set"), F.count("*").alias("rows"))
-        .select("id", "set.*", "rows")
+        .select("id", "set.*", "rows"),
+        or_zero(F.sum("size")),
     )
     nodes = merge_copies(items)
-    suspects = stored(_screen(texts, items, similarity, width).join(nodes, "node"))
-    ranked = stored(_rank(texts, suspects, similarity, width))
-    tiles = grouped_in_tiles(
-        _neighbourhoods(ranked, similarity), ["anchor"], F.col("n_shared") + SHINGLES_PER_SET, SHINGLES_PER_PART
-    )
+    suspects = stored(_screen(texts, items, n_shingles, similarity, width).join(nodes, "node"))
+    members = _neighbourhoods(stored(_rank(texts, suspects, similarity, width)), similarity)
 
-    def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, similarity)
-
-    return form_classes(items, nodes, tiles.applyInArrow(join_tile, FINDINGS)).select(
-        F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "n_links", "component_id"
-    )
+    weight = F.col("n_shared") + SHINGLES_PER_SET
+    tiling = Tiling(["anchor"], weight, SHINGLES_PER_PART, partial(_join_tile, similarity=similarity))
+    classes = form_classes(items, nodes, tiling.all_links(members) if count_links else tiling.connections(members))
+    result = classes.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), "n_links", "component_id")
+    return result if count_links else result.drop("n_links")
 
 
 def _is_share_of_size(count: Column, share: Fraction) -> Column:
     return count.cast("bigint") * share.denominator >= F.col("size") * share.numerator
 
 
-def _screen(texts: DataFrame, items: DataFrame, similarity: Fraction, width: int) -> DataFrame:
+def _screen(texts: DataFrame, items: DataFrame, n_shingles: int, similarity: Fraction, width: int) -> DataFrame:
     """``(node, size)`` of the items that may share enough of their shingles with another."""
     share = min(1.0, SCREEN_MARGIN * float(1 - similarity))
-    buckets = 1 + int(share * items.agg(or_zero(F.sum("size"))).first()[0] / SHINGLES_PER_BUCKET)
+    buckets = 1 + int(share * n_shingles / SHINGLES_PER_BUCKET)
     claims = texts.mapInArrow(
         partial(_claims, width=width, share=share, buckets=buckets),
         "bucket bigint, shingles array<bigint>, claimants array<bigint>",
@@ -118,8 +120,8 @@ def _neighbourhoods(ranked: DataFrame, similarity: Fraction) -> DataFrame:
         .agg(F.when((F.count("*") > 1) & F.bool_or(can_be_smaller_set), F.min("node")).alias("anchor"))
         .dropna(subset="anchor")
     )
-    members = lookup(prefixes, lists, ["shingle"]).groupBy("anchor", "node").agg(F.collect_list("place").alias("places"))
-    return stored(members).join(ranked, "node")
+    entries = lookup(prefixes, lists, ["shingle"]).groupBy("anchor", "node")
+    return stored(entries.agg(F.collect_list("place").alias("places")).join(ranked, "node"))
 
 
 def _with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -130,7 +132,8 @@ def _with_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[
 
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for rows, sets in _with_sets(batches, width):
-        yield pa.record_batch({"id": rows["id"], "key": pa.array(map(set_key, sets), pa.binary()), "size": [*map(len, sets)]})
+        keys = pa.array(map(set_key, sets), pa.binary())
+        yield pa.record_batch({"id": rows["id"], "key": keys, "size": [*map(len, sets)]})
 
 
 def _claims(batches: Iterator[pa.RecordBatch], width: int, share: float, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -168,18 +171,18 @@ def _keyed_sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Re
 
 def _join_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
     members = tile.sort_by("size").combine_chunks().to_batches()[0]
-    nodes, sizes, copies, part = (members[name].to_numpy() for name in ("node", "size", "copies", "part"))
+    sizes, copies, part = (members[name].to_numpy() for name in ("size", "copies", "part"))
     shared, places = members["shared"], members["places"]
     bounds, tokens = shared.offsets.to_numpy().astype(np.int64), shared.values.to_numpy()
     is_entry = np.zeros(len(tokens), dtype=bool)
     is_entry[bounds[places.value_parent_indices().to_numpy()] + places.flatten().to_numpy()] = True
     is_one_part = members["low"][0] == members["high"][0]
 
-    root, links = np.arange(len(nodes)), np.zeros(len(nodes), dtype=np.int64)
+    root, links = np.arange(len(members)), np.zeros(len(members), dtype=np.int64)
     for member, partners in SkippingJoin(RankedSets(sizes, bounds, tokens, is_entry), similarity).answers():
         partners = partners[is_one_part | (part[partners] != part[member])]
         links[partners] += copies[member]
         links[member] += copies[partners].sum()
         if (root[partners] != root[member]).any():
             root[np.isin(root, root[partners])] = root[member]
-    return tile_findings(nodes, root, links)
+    return tile_findings(members, root, links)

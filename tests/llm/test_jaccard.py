@@ -7,8 +7,10 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from phraseloom.llm import batches, jaccard, queries
+from phraseloom.llm.classes import Tiling, tile_findings
 from phraseloom.llm.definitions import NEAR_DUPLICATES
 from phraseloom.llm.jaccard import jaccard_classes
 from phraseloom.llm.skipping import RankedSets, SkippingJoin
@@ -57,12 +59,32 @@ def test_crowds_chains_and_boilerplate_on_the_paths_for_large_input(spark, monke
     texts += [edited(prose(1000 + i // 3, 10 + i // 3 * 4), i, i % 3) for i in range(120)]
     Random(0).shuffle(texts)
     rows = list(enumerate(texts, -20))
-    assert_same_rows(jaccard_classes(frame(spark, TEXTS, rows), threshold, width), expected(rows, threshold, width))
+    documents, exact = frame(spark, TEXTS, rows), expected(rows, threshold, width)
+    assert_same_rows(jaccard_classes(documents, threshold, width), exact)
+    uncounted = jaccard_classes(documents, threshold, width, count_links=False)
+    assert_same_rows(uncounted, [(doc_id, size, lowest) for doc_id, size, _, lowest in exact])
+
+
+def test_connecting_a_crowd_takes_few_tiles_and_still_finds_the_links_of_outsiders(spark):
+    tiles = spark.sparkContext.accumulator(0)
+
+    def link_equal_kinds(tile):
+        tiles.add(1)
+        members = tile.combine_chunks().to_batches()[0]
+        kinds = members["kind"].to_numpy()
+        return tile_findings(members, kinds, np.bincount(kinds)[kinds] - 1)
+
+    members = spark.range(2000).selectExpr("id div 2000 AS crowd", "id AS node", "int(id IN (700, 1500)) AS kind")
+    findings = tuples(Tiling(["crowd"], F.lit(1), 50, link_equal_kinds).connections(members))
+    found = classes(range(2000), [(node, root) for node, root, _ in findings])
+    assert {node: lowest for node, (_, lowest) in found.items() if lowest} == {700: 700, 1500: 700}
+    assert tiles.value <= 130 < 40 * 41 / 2
 
 
 def test_odd_rows(spark):
     long = prose(0, 150_000)
-    texts = [None, None, "", " \t\n", "a b", " A\x0bB\r\n", "b a", "ab", "É", "é", "a\xa0b", "a\x1cb", "x " * 9, "x " * 5, "x " * 4]
+    texts = [None, None, "", " \t\n", "a b", " A\x0bB\r\n", "b a", "ab", "É", "é", "a\xa0b", "a\x1cb"]
+    texts += ["x " * 9, "x " * 5, "x " * 4]
     texts += ["1 2 3 4 5 6 7", "1 2 3 4 5 6 7 8", "1 2 3 4 5 6", long, edited(long, 0, 500), long[: len(long) // 2]]
     rows = [*enumerate(texts), (15, texts[15]), (2**63 - 1, "a b"), (-(2**63), "b a")]
     assert_same_rows(jaccard_classes(cluttered(spark, TEXTS, [*rows, (None, "ab")])), expected(rows))
@@ -82,7 +104,8 @@ def test_an_id_with_several_texts_stands_for_one_of_them(spark):
 def test_skipping_splits_all_pairs_between_the_owners_of_their_first_tokens(threshold):
     random = Random(0)
     bases = [set(random.sample(range(60), random.randint(3, 30))) for _ in range(6)]
-    sets = sorted((random.choice(bases) ^ set(random.sample(range(60), random.randrange(3))) for _ in range(150)), key=len)
+    sets = [random.choice(bases) ^ set(random.sample(range(60), random.randrange(3))) for _ in range(150)]
+    sets.sort(key=len)
     shares = [ranked(sets, lambda token, owner=owner: token % 3 == owner) for owner in range(3)]
     found = sorted(pair for share in shares for pair in pairs(SkippingJoin(share, Fraction(str(threshold)))))
     assert found == [(a, b) for a, b in combinations(range(len(sets)), 2) if reaches(sets[a], sets[b], threshold)]

@@ -71,7 +71,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
         search.index.is_match(F.col("key"), F.col("bits"), F.col("passage_bits"))
     )
 
-    contents = broadcast_if_small(passages.select("passage", "item_id", "passage_weight", "shingles", "weights", "counts"))
+    contents = broadcast_if_small(passages.drop("size", "passage_bits"))
     verified = lookup(candidates, contents, ["passage"]).withColumn("similarity", computed_once(_similarity()))
     best = F.min(F.struct((-F.col("similarity")).alias("loss"), "first_word", "size")).alias("best")
     return (
@@ -151,7 +151,8 @@ def _stretches(hits: DataFrame, longest: int, fewest_hits: int) -> DataFrame:
     reach, and ends with a blank one that closes the sums.
     """
     position = F.col("position")
-    reached_from = F.sequence(F.floor(F.greatest(position - longest + 1, F.lit(0)) / STRETCH), F.floor(position / STRETCH))
+    earliest_start = F.greatest(position - longest + 1, F.lit(0))
+    reached_from = F.sequence(F.floor(earliest_start / STRETCH), F.floor(position / STRETCH))
     beyond = ((F.col("stretch") + 1) * STRETCH + longest).cast("int").alias("position")
     closing = F.struct(beyond, *(F.lit(0).cast("bigint").alias(name) for name in ("shingle", "weight")))
     before = Window.partitionBy(*_STRETCH_KEY).orderBy("position").rowsBetween(Window.unboundedPreceding, 0)

@@ -26,7 +26,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column] = add) -
 
     def look_back(totals: Column, level: Column) -> Column:
         distance = F.pow(2, level).cast("int")
-        return F.transform(totals, lambda own, i: F.when(i < distance, own).otherwise(combine(totals[i - distance], own)))
+        return F.transform(
+            totals, lambda own, i: F.when(i < distance, own).otherwise(combine(totals[i - distance], own))
+        )
 
     def scan(array: Column) -> Column:
         last_level = F.floor(F.log2(F.greatest(F.size(array), F.lit(1))))

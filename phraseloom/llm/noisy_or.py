@@ -30,7 +30,8 @@ class Bags:
         """From each bag's number of instances and, for every feature present, its bag and instance in that bag."""
         instances, instance_of_hit = np.unique(bag.astype(np.int64) << 32 | instance, return_inverse=True)
         bag_of_instance = instances >> 32
-        return cls(sizes - np.bincount(bag_of_instance, minlength=len(sizes)), bag_of_instance, instance_of_hit, feature)
+        blank = sizes - np.bincount(bag_of_instance, minlength=len(sizes))
+        return cls(blank, bag_of_instance, instance_of_hit, feature)
 
 
 def fit_noisy_or(bags: Bags, is_positive: np.ndarray, penalties: np.ndarray) -> tuple[np.ndarray, float]:

@@ -33,7 +33,9 @@ def training_costs(lengths: Sequence[int], overhead: int = 64, attention_parity:
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
-def pack_sequences(lengths: DataFrame, costs: Mapping[int, float], pieces_per_shard: int = PIECES_PER_SHARD) -> DataFrame:
+def pack_sequences(
+    lengths: DataFrame, costs: Mapping[int, float], pieces_per_shard: int = PIECES_PER_SHARD
+) -> DataFrame:
     """Place every token of ``lengths`` (doc_id, n_tokens) in a sequence whose capacity is a key of ``costs``.
 
     Returns one row per piece: ``doc_id``, its ``token_start`` and ``n_tokens`` in the document, and the

@@ -5,6 +5,7 @@ one-sided tests look for structure: chi-squared for uneven use of the alphabet,
 too long in one half of it, and serial correlation for neighbouring symbols that are too much alike.
 """
 
+from collections.abc import Callable
 from math import log2, pi, sqrt
 from string import ascii_lowercase, ascii_uppercase, digits
 
@@ -29,12 +30,8 @@ ENCODINGS = (
 
 def inferred_encoding(token: Column) -> Column:
     """The narrowest encoding that has all of the token's characters, as ``(name, alphabet, bits)``, or else null."""
-    known = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), F.lit(symbols).alias("alphabet"), F.lit(log2(len(symbols))).alias("bits"))
-            for name, symbols in ENCODINGS
-        )
-    )
+    rows = (F.struct(F.lit(name), F.lit(symbols), F.lit(log2(len(symbols)))) for name, symbols in ENCODINGS)
+    known = F.array(*rows).cast("array<struct<name:string,alphabet:string,bits:double>>")
     return F.get(F.filter(known, lambda encoding: F.btrim(token, encoding["alphabet"]) == ""), 0)
 
 
@@ -42,7 +39,7 @@ def battery(token: Column, alphabet: Column) -> Column:
     """The p-values ``[uniformity, runs, serial correlation]`` of a token of two or more symbols of ``alphabet``."""
     n, k = F.length(token), F.length(alphabet)
 
-    def sum_over_neighbours(values: Column, term) -> Column:
+    def sum_over_neighbours(values: Column, term: Callable[[Column, Column], Column]) -> Column:
         return _total(F.zip_with(F.slice(values, 1, n - 1), F.slice(values, 2, n - 1), term))
 
     def p_values(values: Column) -> Column:
@@ -76,7 +73,8 @@ def without_structured(tested: Column, false_discovery_rate: float) -> Column:
             return string["p"] * string["length"] * total_weight
 
         ranked = F.sort_array(F.transform(strings, weighted))
-        cutoff = F.coalesce(F.array_max(F.filter(ranked, lambda p, i: p <= (i + 1) * false_discovery_rate)), F.lit(-1.0))
+        low_enough = F.filter(ranked, lambda p, i: p <= (i + 1) * false_discovery_rate)
+        cutoff = F.coalesce(F.array_max(low_enough), F.lit(-1.0))
         return let(cutoff, lambda highest: F.filter(strings, lambda string: weighted(string) > highest))
 
     def weigh(strings: Column) -> Column:

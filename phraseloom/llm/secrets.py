@@ -30,6 +30,7 @@ KNOWN_SHAPES = (
     Pattern("access", "AKIA[A-Z0-9]{12,}"),
     Pattern("hex", "[0-9a-f]{32,}"),
 )
+_SPAN_FIELDS = ("kind", "start", "end")
 _ENCODED_RUNS = Pattern("random", "[-+/0-9A-Z_a-z]{16,}")
 
 
@@ -70,7 +71,7 @@ def secret_spans(text: Column | str, settings: ScanSettings = ScanSettings()) ->
     new = F.filter(
         _with_reach(found), lambda at: (at["span"]["rank"] < len(settings.patterns)) | (at["span"]["end"] > at["reach"])
     )
-    return F.transform(new["span"], lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
+    return F.transform(new["span"], lambda span: F.struct(*(span[name].alias(name) for name in _SPAN_FIELDS)))
 
 
 def redacted(text: Column | str, settings: ScanSettings = ScanSettings(), marker: str = "[SECRET]") -> Column:

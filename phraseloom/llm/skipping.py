@@ -61,7 +61,8 @@ class SkippingJoin:
                 continue
             candidates = self._probe(pivot)
             overlaps = self._verify(pivot, candidates)
-            yield pivot, self._met_first_here(pivot, candidates[self._reach(self._threshold, pivot, candidates, overlaps)])
+            partners = candidates[self._reach(self._threshold, pivot, candidates, overlaps)]
+            yield pivot, self._met_first_here(pivot, partners)
 
             followers = candidates[self._reach(DERIVE_FROM, pivot, candidates, overlaps) & ~is_answered[candidates]]
             is_answered[followers] = True

@@ -55,7 +55,7 @@ class TokenCounter:
             raise ValueError("Only byte-level BPE without normalizer, prefix space or dropout can be counted.")
         tokenizer = Tokenizer.from_str(definition)
         merge, vocabulary = tokenizer.model.tokenize, tokenizer.get_vocab(with_added_tokens=False)
-        whole = frozenset(text for text, number in vocabulary.items() if [token.id for token in merge(text)] == [number])
+        whole = frozenset(text for text, number in vocabulary.items() if [each.id for each in merge(text)] == [number])
         added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
         return cls(tokenizer, whole, tuple(sorted(added, key=len, reverse=True)))
 

@@ -79,7 +79,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, sentence_threshol
     """
     return spread(documents.select(F.col("doc_id").cast("bigint"), "text"), "doc_id").mapInArrow(
         partial(_score, shared=broadcast_model(model), sentence_threshold=sentence_threshold),
-        "doc_id bigint, score double, n_sentences bigint, offending array<struct<start bigint, end bigint, score double>>",
+        "doc_id bigint, score double, n_sentences bigint, "
+        "offending array<struct<start:bigint,end:bigint,score:double>>",
     )
 
 

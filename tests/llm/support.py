@@ -28,7 +28,8 @@ def cluttered(spark, schema, rows):
 def prose(seed, n_words):
     """Invented words, some far more frequent than others, with a period now and then."""
     random = Random(seed)
-    return " ".join(WORDS[int(len(WORDS) * random.random() ** 3)] + "." * (random.random() < 0.1) for _ in range(n_words))
+    words = (WORDS[int(len(WORDS) * random.random() ** 3)] for _ in range(n_words))
+    return " ".join(word + "." * (random.random() < 0.1) for word in words)
 
 
 def edited(text, seed, n_edits):

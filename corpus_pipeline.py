@@ -35,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     From here on an id names one row: of rows that share one the first in sort order stays, and rows without one go.
     """
     docs = one_row_per_id(docs)
-    return without_ids(docs, jaccard_classes(docs).where(F.col("doc_id") != F.col("component_id")))
+    classes = jaccard_classes(docs, count_links=False)
+    return without_ids(docs, classes.where(F.col("doc_id") != F.col("component_id")))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

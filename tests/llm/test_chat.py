@@ -38,9 +38,12 @@ def expected(rows, turns_per_part=128):
 
 def test_one_of_three_parties(spark):
     turns = [(1, 3, "Cy", "Yes 😀"), (1, 0, "system", "Be brief."), (1, 1, "Ann B", "Tea?"), (1, 2, "Bo", "No")]
-    rows = {row.perspective: row for row in rotate_perspectives(frame(spark, TURNS, turns), ChatTemplate("[[", "]]")).collect()}
+    rotated = rotate_perspectives(frame(spark, TURNS, turns), ChatTemplate("[[", "]]"))
+    rows = {row.perspective: row for row in rotated.collect()}
     assert rows.keys() == {"Ann B", "Bo", "Cy"}
-    assert rows["Bo"].text == "[[system\nBe brief.]]\n[[user name=Ann_B\nTea?]]\n[[assistant\nNo]]\n[[user name=Cy\nYes 😀]]\n"
+    assert rows["Bo"].text == (
+        "[[system\nBe brief.]]\n[[user name=Ann_B\nTea?]]\n[[assistant\nNo]]\n[[user name=Cy\nYes 😀]]\n"
+    )
     assert [rows["Cy"].text[start:end] for start, end in rows["Cy"].loss_spans] == ["Yes 😀]]"]
 
 

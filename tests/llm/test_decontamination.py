@@ -89,13 +89,12 @@ def test_odd_rows(spark):
     question, essay = "How many Eggs does a quiet hen lay?", prose(1, 3000)
     items = [(1, question), (1, question), (2, question), (3, essay), (4, None), (5, ""), (6, "too short")]
     late = f"{prose(2, 100_000)} HOW many eggs,\ndoes a quiet hen lay"
-    documents = [(1, None), (2, ""), (3, late), (4, essay[4000:9000]), (5, "too short"), (None, question), *[(7, question * 2)] * 2]
+    documents = [(1, None), (2, ""), (3, late), (4, essay[4000:9000]), (5, "too short"), (None, question)]
+    documents += [(7, question * 2)] * 2
     tables = cluttered(spark, TEXTS, documents), cluttered(spark, ITEMS, items)
     clean, leaked = (False, [], 0.0), (True, [1, 2], 1.0)
-    assert_same_rows(
-        flag_leaks(*tables),
-        [(1, *clean), (2, *clean), (3, *leaked), (4, True, [3], 1.0), (5, *clean), (None, *leaked), *[(7, *leaked)] * 2],
-    )
+    flags = {3: leaked, 4: (True, [3], 1.0), None: leaked, 7: leaked}
+    assert_same_rows(flag_leaks(*tables), [(doc_id, *flags.get(doc_id, clean)) for doc_id, _ in documents])
     assert_same_rows(
         find_leaks(*tables).where("item_id = 1"), [(3, 1, 1.0, 100_000, 8), (None, 1, 1.0, 0, 8), (7, 1, 1.0, 0, 8)]
     )

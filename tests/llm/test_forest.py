@@ -37,7 +37,8 @@ def planted_vectors():
 
 
 def test_the_sample_equals_its_sql(spark, sample_dir):
-    assert_same_rows(queries.embedding_duplicates(spark, sample_dir), run_sql(sample_dir, "embeddings", EMBEDDING_DUPLICATES))
+    expected = run_sql(sample_dir, "embeddings", EMBEDDING_DUPLICATES)
+    assert_same_rows(queries.embedding_duplicates(spark, sample_dir), expected)
 
 
 def test_every_link_is_counted_once_across_trees_and_tiles(spark, monkeypatch):

@@ -23,7 +23,8 @@ def filled_share(pieces, lengths, costs):
             by_sequence[sequence_id, capacity].extend(range(offset, offset + n_tokens))
     longest = max(costs)
     assert {doc_id: sorted(found) for doc_id, found in by_document.items()} == {
-        doc_id: [(start, min(longest, n - start)) for start in range(0, n or 1, longest)] for doc_id, n in lengths.items()
+        doc_id: [(start, min(longest, n - start)) for start in range(0, n or 1, longest)]
+        for doc_id, n in lengths.items()
     }
     assert len(by_sequence) == len({sequence_id for sequence_id, _ in by_sequence})
     for (_, capacity), taken in by_sequence.items():
@@ -72,10 +73,9 @@ def test_several_lengths_cost_less_than_the_longest_alone():
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, 0), (3, -4), (None, 6), (5, 5), (5, 5)]
-    assert_same_rows(
-        pack_sequences(cluttered(spark, LENGTHS, rows), COSTS),
-        [*((i, 0, 0, None, None, None) for i in (1, 2, 3)), (None, 0, 6, 0, 16, 0), (5, 0, 5, 0, 16, 6), (5, 0, 5, 0, 16, 11)],
-    )
+    unplaced = [(doc_id, 0, 0, None, None, None) for doc_id in (1, 2, 3)]
+    placed = [(None, 0, 6, 0, 16, 0), (5, 0, 5, 0, 16, 6), (5, 0, 5, 0, 16, 11)]
+    assert_same_rows(pack_sequences(cluttered(spark, LENGTHS, rows), COSTS), unplaced + placed)
     assert pack_sequences(frame(spark, LENGTHS, []), COSTS).count() == 0
     with pytest.raises(ValueError, match="length"):
         pack_sequences(frame(spark, LENGTHS, rows), {})

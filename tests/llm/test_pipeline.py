@@ -23,7 +23,7 @@ def test_planted_cases(spark, sample_dir):
     # The junk and the credential are made up for the test.
     planted = {
         -9: clean[0],
-        -8: " ".join(f"{word}$$$" for word in clean[0].split()),
+        -8: " ".join(word + 3 * "#$%&*"[place % 5] for place, word in enumerate(clean[0].split())),
         -7: clean[1],
         -6: clean[1],
         -5: edited(clean[1], 0, 3),

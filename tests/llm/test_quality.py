@@ -48,7 +48,7 @@ def test_held_out_labels_teach_nothing(spark, sample_dir):
 
 def test_odd_rows_all_get_a_score_from_their_whole_text(spark, model):
     good_start = f"{prose(1, 2000)} {junk(2, 200_000)}"
-    rows = [(1, None), (2, ""), (3, good_start), (4, prose(3, 200_000)), (5, prose(4, 80)), (5, prose(4, 80)), (None, "😀")]
+    rows = [(1, None), (2, ""), (3, good_start), (4, prose(3, 200_000)), *[(5, prose(4, 80))] * 2, (None, "😀")]
     result = tuples(score_quality(cluttered(spark, TEXTS, rows), model))
     scores = dict(result)
     assert len(result) == len(rows) and len(set(result)) == len(scores)

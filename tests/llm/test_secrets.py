@@ -23,7 +23,8 @@ SHAPES = {
 }
 FRAGMENTS = [
     *("password", "PassWD", "secret", "ſecret", "toKen", "to\u212aen", "api_key", "APIKEY", "=", " = ", ":", '"', "'"),
-    *(" ", "\n", "😀", "é", "AKIA", "ABCDEF123456", "0123456789abcdef", "0123456789abcde", "short", "x.y/z+1-", "token="),
+    *(" ", "\n", "😀", "é", "AKIA", "ABCDEF123456", "0123456789abcdef", "0123456789abcde", "short", "x.y/z+1-"),
+    "token=",
 ]
 HEX, KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "q7ZpL2xVw9RkT4mYb8NcE1uHs6JdA3fG"
 

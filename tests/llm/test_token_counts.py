@@ -13,7 +13,8 @@ from tests.llm.support import TEXTS, cluttered, prose, read
 from tests.support import assert_same_rows, frame
 
 FRAGMENTS = [
-    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x00", "\x1c", "\x7f", "\x85", "\xa0", "\u1680", "\u2003", "\u3000"),
+    *(" ", " ", " ", "  ", "\n", "\n\n", "\t", "\r", "\x00", "\x1c", "\x7f"),
+    *("\x85", "\xa0", "\u1680", "\u2003", "\u3000"),
     *("'s", "'", "'LL", "s", "the", "The", "ab", "c", "é", "e\u0301", "ß", "×", "«", "—", "語", "あ", "😀", "\U00031350"),
     *("7", "2024", "²", ".", "!!", "$", "<", "<|endoftext|>", "<|endoftext", "Ġ"),
 ]

@@ -27,7 +27,7 @@ def made_up_corpus(spark):
 
 def test_held_out_documents_are_classified(spark, large_dir):
     scores = queries.toxicity_scores(spark, large_dir)
-    assert scores.dtypes[:4] == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
+    assert scores.schema.simpleString().startswith("struct<doc_id:bigint,held_out:boolean,score:double,predicted:int,")
     scores = scores.toArrow().to_pandas()
     assert sorted(scores.doc_id) == sorted(read(large_dir, "documents").doc_id)
     assert list(scores.held_out) == [crc32(str(doc_id).encode()) % 3 == 1 for doc_id in scores.doc_id]

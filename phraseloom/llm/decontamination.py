@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions.columns import computed_once, or_empty, or_zero
 from phraseloom.llm.simhash import MAX_TOTAL_WEIGHT, TALLY_BITS, MultiIndex, fingerprint, votes
 from phraseloom.operators.joins import broadcast_if_small, lookup, lookup_table
-from phraseloom.session import spread, stored
+from phraseloom.session import stored
 
 # The weight of a shingle that at most one item has; each doubling of that number takes 1 off, down to 1.
 FULL_WEIGHT = 8
@@ -63,8 +63,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     keys = F.explode(search.index.index_keys(F.col("passage_bits"))).alias("key")
     index = lookup_table(passages.select("size", keys, "passage", "passage_bits"))
 
-    texts = spread(documents.select("doc_id", "text"), "doc_id")
-    hits = lookup(_shingles(texts, "doc_id", search.width), weights, ["shingle"])
+    hits = lookup(_shingles(documents, "doc_id", search.width), weights, ["shingle"])
     windows = _windows(hits, shortest, longest, search.least_hit_share)
     probes = windows.withColumn("key", F.explode(search.index.probe_keys(F.col("bits"))))
     candidates = lookup(probes, index, ["size", "key"]).where(

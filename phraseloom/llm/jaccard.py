@@ -29,7 +29,7 @@ from phraseloom.llm.classes import Tiling, form_classes, merge_copies, tile_find
 from phraseloom.llm.shingles import set_key, shingle_sets
 from phraseloom.llm.skipping import RankedSets, SkippingJoin
 from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.session import materialize, measured, spread, stored
+from phraseloom.session import measured, spread, stored
 
 # The screen counts this many times the share of a set's shingles that must be its own to rule it out.
 SCREEN_MARGIN = 1.5
@@ -48,7 +48,7 @@ def jaccard_classes(
     lower case. A text of fewer words has one shingle; a null or blank one has none and links with nothing.
 
     Counting the links in a crowd of distinct near copies takes work that grows with its square. Without
-    ``count_links`` there is no ``n_links``, the classes are the same, and that work is linear.
+    ``count_links`` there is no ``n_links``, the classes are the same, and a well-linked crowd costs linear work.
 
     There is one row per id: repeated rows count once, an id with several texts stands for the one whose
     set has the greatest digest, and rows without an id are left out.

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from phraseloom.functions.columns import computed_once, or_empty, or_zero
 from phraseloom.llm.expressions import let, running, text_or_empty
 from phraseloom.llm.randomness import battery, combined, inferred_encoding, without_structured
-from phraseloom.session import spread
 
 
 @dataclass(frozen=True)
@@ -48,8 +47,7 @@ class ScanSettings:
 
 def scan_secrets(documents: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
     """``(doc_id, spans)`` for every row, repeated rows and null ids included; see :func:`secret_spans`."""
-    texts = spread(documents.select("doc_id", "text"), "doc_id")
-    return texts.select("doc_id", computed_once(secret_spans("text", settings)).alias("spans"))
+    return documents.select("doc_id", computed_once(secret_spans("text", settings)).alias("spans"))
 
 
 def secret_spans(text: Column | str, settings: ScanSettings = ScanSettings()) -> Column:

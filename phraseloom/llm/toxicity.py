@@ -52,10 +52,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label), where label 1 is toxic and 0 clean.
 
-    At most ``examples_per_label`` documents of each label are drawn. Spark picks the ``max_cues``
-    cues that best tell them apart and reduces each document to its cues by sentence. Whole documents
-    are then collected in the order of their lots, up to ``max_occurrences`` cues in all, to fit the
-    weights. Without toxic examples, every text scores about 0.
+    At most ``examples_per_label`` documents of each label are drawn. Spark picks up to ``max_cues``
+    words and stems that tell them apart, and reduces each document to its cues by sentence. Whole
+    documents are then collected in the order of their lots, up to ``max_occurrences`` cues in all, to
+    fit the weights. Without toxic examples, every text scores about 0.
     """
     sample = stored(labelled_sample(documents, labels, examples_per_label))
     cues, evidence = _choose_cues(sample, max_cues)

@@ -65,7 +65,8 @@ def test_fit_recovers_the_probabilities_that_made_the_labels():
     has_feature = random.random((6000, 5, 3)) < 0.05
     weights, bias = np.array([7.0, 4.0, 0.0]), -5.0
     labels = (random.random((6000, 5)) < sigmoid(has_feature @ weights + bias)).any(axis=1)
-    fitted, fitted_bias = fit_noisy_or(Bags.from_hits(np.full(6000, 5), *np.nonzero(has_feature)), labels, np.full(3, 0.1))
+    bags = Bags.from_hits(np.full(6000, 5), *np.nonzero(has_feature))
+    fitted, fitted_bias = fit_noisy_or(bags, labels, np.full(3, 0.1))
     assert sigmoid(fitted + fitted_bias) == pytest.approx(sigmoid(weights + bias), abs=0.04)
 
 

@@ -6,7 +6,7 @@ Loaders may run side by side: one that another got ahead of starts over from wha
 """
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -66,6 +66,7 @@ def load_translated_topics(files: DataFrame, store: Store) -> None:
     """Save each uri's newest source file, unless it was loaded before, with the sentences of its translated files.
 
     Translated text that found no sentence goes to the table ``unplaced_translations``, with the reason.
+    Stored documents aren't changed, so that is also where a translation ends up that comes after its source.
     """
     checked = _with_checksums(files)
     topics = alignment.segmented_files(checked)
@@ -80,7 +81,14 @@ def load_translated_topics(files: DataFrame, store: Store) -> None:
         new_topics, unseen = (rows.join(ledger, "file_id", "left_anti") for rows in (sources, checked))
         new_topics = stored(new_topics)
         verdicts = _as_new(unseen.join(new_topics, "file_id", "left_semi"))
-        _save(store, unseen, verdicts, new_topics, texts, unplaced_translations=unplaced)
+        merged_before = store.read("merged_files", "file_id bigint", near=topics.select("file_id"))
+        too_late = topics.join(new_topics, "topic_path", "left_anti").join(merged_before, "file_id", "left_anti")
+        late_texts = translations.join(too_late, ["topic_path", "lang"], "left_semi")
+        reports = {
+            "merged_files": topics.join(new_topics, "topic_path", "left_semi").select("file_id"),
+            "unplaced_translations": unplaced.union(late_texts.select("*", F.lit("its source was loaded before"))),
+        }
+        _save(store, unseen, verdicts, new_topics, texts, whole=["unplaced_translations"], **reports)
 
     _until_published(store, load)
 
@@ -170,6 +178,7 @@ def _save(
     verdicts: DataFrame,
     topics: DataFrame,
     texts: Callable[[Column], Column],
+    whole: Collection[str] = (),
     **reports: DataFrame,
 ) -> None:
     """Number the sentences of ``topics`` and publish them, with ledger rows for the ``verdicts`` and the bad files.
@@ -186,7 +195,7 @@ def _save(
     store.upsert(
         "load-topics",
         documents.union(store.counter_entry(SENTENCE_COUNTER, next_sid - 1)),
-        whole=reports,
+        whole=whole,
         deliveries=keyed.unionByName(rejected, allowMissingColumns=True),
         rejected_files=segmentation.unparsable(checked),
         **reports,

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from threading import Thread
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -40,6 +41,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+OBSERVATION_SECONDS = 30
 
 _scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
 
@@ -121,8 +123,12 @@ def measured(
     """``keep(rows)``, and the values of aggregates over them, taken on the way instead of in a second pass."""
     observation = Observation()
     kept = keep(rows.observe(observation, *(total.alias(str(place)) for place, total in enumerate(totals))))
-    values = observation.get
-    return kept, [values[str(place)] for place in range(len(totals))]
+    # The values come as an event, which a busy Spark may drop; then they are computed after all.
+    values: dict[str, object] = {}
+    listener = Thread(target=lambda: values.update(observation.get), daemon=True)
+    listener.start()
+    listener.join(OBSERVATION_SECONDS)
+    return kept, [values[str(place)] for place in range(len(totals))] if values else list(kept.agg(*totals).first())
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:

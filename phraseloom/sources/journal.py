@@ -93,6 +93,11 @@ class Journal:
         unchanged = oldest.join(broadcast_if_small(changes.select(key)), key, "left_anti")
         return unchanged.unionByName(newest).drop("_commit")
 
+    def newest(self, name: str, schema: str, key: object) -> DataFrame:
+        """The newest row, if any, that has this key. The filter reaches the Parquet scans."""
+        rows = self._scan(self._folders.get(name, []), f"{schema}, _commit int")
+        return rows.where(rows[0] == key).orderBy(F.desc("_commit")).limit(1).drop("_commit")
+
     def compact(self) -> None:
         """Merge the commits of each table into one that is sorted by key, so that lookups skip most of it."""
         tables = {name: self._worth_keeping(name) for name in self._folders}
@@ -102,6 +107,8 @@ class Journal:
         return self.read(name)
 
     def _scan(self, folders: list[str], schema: str | None) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read.option("mergeSchema", len(folders) > 1)
         return reader.parquet(*(_literal(f"{self.path}/{folder}") for folder in folders))
 

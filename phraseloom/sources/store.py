@@ -39,12 +39,12 @@ class Store(Journal):
 
     def entries(self, near: DataFrame | None = None) -> DataFrame:
         """Every key with its current body; given rows with a ``doc_key``, at least the entries of those keys."""
-        keys = near and near.select("doc_key")
+        keys = None if near is None else near.select("doc_key")
         return self.read(ENTRIES, STORE_ENTRIES.schema, keys).where(F.col("body").isNotNull())
 
     def get(self, key: str) -> DataFrame:
         """The entry under one key: one row or none."""
-        return self.entries(single_row(self.spark, "doc_key string", key)).where(F.col("doc_key") == key)
+        return self.newest(ENTRIES, STORE_ENTRIES.schema, key).where(F.col("body").isNotNull())
 
     def upsert(
         self,

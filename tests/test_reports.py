@@ -116,6 +116,14 @@ def test_a_multilingual_load_places_or_reports_all_translated_text(spark, transl
     assert tuples(store.read("rejected_files").select("uri")) == [("/docs/de/c.dita",)]
 
 
+def test_a_translation_that_comes_after_its_source_is_reported(spark, translated_files, tmp_path):
+    store = Store(spark, str(tmp_path))
+    for delivered in (translated_files.where("uri NOT LIKE '/docs/fr/%'"), translated_files):
+        loading.load_translated_topics(delivered, store)
+    late = store.read("unplaced_translations").where("reason = 'its source was loaded before'")
+    assert_same_rows(late.select("lang", "ord"), [("fr", place) for place in range(3)])
+
+
 def test_alignment_recovers_the_pairs_of_files_from_which_sentences_were_removed_or_merged(spark, large_dir, output):
     def topic(sentences):
         return f"<t>{''.join(f'<p>{sentence}</p>' for sentence in sentences)}</t>"

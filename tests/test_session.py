@@ -1,10 +1,13 @@
 """Sessions that were built elsewhere."""
 
 from pathlib import Path
+from threading import Event
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from phraseloom import session
 
@@ -46,3 +49,12 @@ def test_stored_tables_are_read_by_column_and_go_with_their_scope(spark, capsys)
     assert "ReadSchema: struct<id:bigint>" in plan and "EqualTo(id,1)" in plan
     exists = [Path(urlparse(table.inputFiles()[0]).path).exists() for table in (lasting, passing)]
     assert exists == [True, False]
+
+
+@pytest.mark.parametrize("is_event_lost", [False, True])
+def test_totals_are_measured_even_if_their_event_is_lost(spark, monkeypatch, is_event_lost):
+    if is_event_lost:
+        monkeypatch.setattr(session, "OBSERVATION_SECONDS", 0.1)
+        monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
+    kept, totals = session.measured(spark.range(5), F.count("*"), F.sum("id"))
+    assert (kept.count(), totals) == (5, [5, 10])

@@ -7,7 +7,9 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from threading import Thread
+from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -42,8 +44,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 OBSERVATION_SECONDS = 30
+BYTES_PER_FILE = 32 * 2**20
 
 _scratch: ContextVar[ExitStack | None] = ContextVar("scratch", default=None)
+_file_count: ContextVar[int | None] = ContextVar("file_count", default=None)
+_Operator = TypeVar("_Operator", bound=Callable)
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -88,7 +93,7 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return _in_few_files(rows).checkpoint()
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -100,7 +105,7 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_run_folder(spark, "table")
     with _switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
-        rows.write.parquet(path)
+        _in_few_files(rows).write.parquet(path)
     files, folder = hadoop_path(spark, path)
     if scope := _scratch.get():
         scope.callback(files.delete, folder, True)
@@ -112,17 +117,40 @@ def stored(rows: DataFrame) -> DataFrame:
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, at its end, the tables that this thread :func:`stored` inside the block: for jobs that never stop."""
-    with ExitStack() as scope:
-        scope.callback(_scratch.reset, _scratch.set(scope))
+    with ExitStack() as scope, _set_to(_scratch, scope):
         yield
 
 
+def avoiding_small_files(operator: _Operator) -> _Operator:
+    """Decorate an operator whose tables are no larger than its first argument.
+
+    A session that is set up for far more data would write each as thousands of tiny files, one per shuffle
+    partition. Then they, and a resulting table, are gathered into about one file per core before being written.
+    """
+
+    @wraps(operator)
+    def run(source: DataFrame, *arguments: object, **options: object) -> object:
+        spark = source.sparkSession
+        size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        files = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_FILE)
+        is_worthwhile = 10 * files <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+        with _set_to(_file_count, files if is_worthwhile else None):
+            result = operator(source, *arguments, **options)
+            return _in_few_files(result) if isinstance(result, DataFrame) else result
+
+    return run
+
+
 def measured(
     rows: DataFrame, *totals: Column, keep: Callable[[DataFrame], DataFrame] = materialize
 ) -> tuple[DataFrame, list]:
     """``keep(rows)``, and the values of aggregates over them, taken on the way instead of in a second pass."""
     observation = Observation()
-    kept = keep(rows.observe(observation, *(total.alias(str(place)) for place, total in enumerate(totals))))
+    named = (total.alias(str(place)) for place, total in enumerate(totals))
+    observed = _in_few_files(rows).observe(observation, *named)
+    # No shuffle may follow, because only in a job's last stage does a repeated task count once.
+    with _set_to(_file_count, None):
+        kept = keep(observed)
     # The values come as an event, which a busy Spark may drop; then they are computed after all.
     values: dict[str, object] = {}
     listener = Thread(target=lambda: values.update(observation.get), daemon=True)
@@ -142,6 +170,19 @@ def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *unique_key)
 
 
+def _in_few_files(rows: DataFrame) -> DataFrame:
+    return rows.repartition(files) if (files := _file_count.get()) else rows
+
+
+@contextmanager
+def _set_to(variable: ContextVar, value: object) -> Iterator[None]:
+    token = variable.set(value)
+    try:
+        yield
+    finally:
+        variable.reset(token)
+
+
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="phraseloom-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -58,3 +58,13 @@ def test_totals_are_measured_even_if_their_event_is_lost(spark, monkeypatch, is_
         monkeypatch.setattr(Observation, "get", property(lambda _: Event().wait()))
     kept, totals = session.measured(spark.range(5), F.count("*"), F.sum("id"))
     assert (kept.count(), totals) == (5, [5, 10])
+
+
+def test_a_small_table_is_not_written_as_one_file_per_shuffle_partition(spark):
+    def count_rows(rows):
+        return len(session.stored(rows.groupBy("id").count()).inputFiles())
+
+    other = spark.newSession()
+    other.conf.set("spark.sql.shuffle.partitions", "30")
+    assert count_rows(other.range(1000)) == 30
+    assert session.avoiding_small_files(count_rows)(other.range(1000)) == spark.sparkContext.defaultParallelism

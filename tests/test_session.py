@@ -62,7 +62,7 @@ def test_totals_are_measured_even_if_their_event_is_lost(spark, monkeypatch, is_
 
 def test_a_small_table_is_not_written_as_one_file_per_shuffle_partition(spark):
     def count_rows(rows):
-        return len(session.stored(rows.groupBy("id").count()).inputFiles())
+        return len(session.stored(rows.groupBy(F.hash("id").alias("key")).count()).inputFiles())
 
     other = spark.newSession()
     other.conf.set("spark.sql.shuffle.partitions", "30")

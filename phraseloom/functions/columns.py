@@ -33,6 +33,11 @@ def digest(*values: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.to_json(F.struct(*values)), 256), 1, 32))
 
 
+def quick_digest(*values: Column | str) -> Column:
+    """A cheaper :func:`digest` from two seeded 64-bit hashes. It sees neither nulls nor where an array ends."""
+    return F.unhex(F.concat(*(F.lpad(F.hex(F.xxhash64(F.lit(seed), *values)), 16, "0") for seed in range(2))))
+
+
 def uuid_of(name: Column) -> Column:
     """A name-based (version 5) UUID in lower case; the same name always gives the same one."""
     return F.regexp_replace(F.sha1(name), "^(.{8})(.{4}).(.{3}).(.{3})(.{12}).*", "$1-$2-5$3-8$4-$5")

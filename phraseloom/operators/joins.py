@@ -20,7 +20,7 @@ from phraseloom.session import measured
 BROADCAST_ROWS = 500_000
 # Tables whose rows vary in size are broadcast up to this many bytes, after measuring them.
 BROADCAST_BYTES = 48 * 2**20
-# A filter names up to so many keys one by one.
+# A filter names up to about so many keys one by one.
 LISTED_KEYS = 500
 # One tile holds about this many rows of each side.
 TILE_SIDE = 2048
@@ -82,10 +82,10 @@ def may_be_among(keys: DataFrame) -> Column:
     It lists them if they are few, and is their range otherwise. It only spares reading; a join still has to follow.
     """
     (name,) = keys.columns
-    some = [key for (key,) in keys.dropna().distinct().limit(LISTED_KEYS + 1).collect()]
-    if len(some) <= LISTED_KEYS:
-        return F.col(name).isin(some)
-    return F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+    lowest, highest, about = keys.agg(F.min(name), F.max(name), F.approx_count_distinct(name)).first()
+    if about > LISTED_KEYS:
+        return F.col(name).between(lowest, highest)
+    return F.col(name).isin([key for (key,) in keys.dropna().distinct().collect()])
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:

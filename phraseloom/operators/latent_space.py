@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from phraseloom.operators.joins import lookup, lookup_table
 from phraseloom.operators.similarity import distinct_vectors
-from phraseloom.session import materialize
+from phraseloom.session import materialize, measured, stored
 
 DIMENSIONS = 20
 EXTRA_DIMENSIONS = 20
@@ -31,9 +31,10 @@ def fit_loadings(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     There are ``dimensions`` of them, or as many as there are terms.
     """
     rows = distinct_vectors(vectors).select("sid", "copies", F.explode("vector").alias("term", "weight"))
-    cells = materialize(rows.select("sid", "term", (F.sqrt("copies") * F.col("weight")).alias("weight")))
-    energies = materialize(cells.groupBy("term").agg(F.sum(F.col("weight") ** 2).alias("energy")))
-    width = min(dimensions + EXTRA_DIMENSIONS, energies.count())
+    cells = stored(rows.select("sid", "term", (F.sqrt("copies") * F.col("weight")).alias("weight")))
+    energy = F.sum(F.col("weight") ** 2).alias("energy")
+    energies, (term_count,) = measured(cells.groupBy("term").agg(energy), F.count("*"))
+    width = min(dimensions + EXTRA_DIMENSIONS, term_count)
     basis = lookup_table(energies.select("term", _random_start(width).alias("values")))
     if width == 0:
         return basis.withColumnRenamed("values", "loadings")

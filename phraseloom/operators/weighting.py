@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from phraseloom.functions import vectors
-from phraseloom.functions.columns import digest, or_zero, sorted_structs
+from phraseloom.functions.columns import digest, or_zero, quick_digest, sorted_structs
 from phraseloom.operators import joins
 from phraseloom.operators.ordering import first_per_key, number_rows
 from phraseloom.session import materialize, measured, stored
@@ -106,10 +106,14 @@ class TermModel:
         """
         cells = F.col("cells")
         columns = {
-            "vector_key": digest(cells["term"].alias("terms"), cells["occurrences"].alias("occurrences")),
+            "vector_key": quick_digest(cells[by], cells["occurrences"]),
             "vector": vectors.unit_vector(cells[by], F.transform(cells, lambda c: c["occurrences"] / c["df"])),
         }
-        rarest_first = sorted_structs("df", "term", "occurrences", "term_key").alias("cells")
+        # Keys differ from run to run, so ties go by a hash of the term.
+        rarest_first = sorted_structs("df", F.xxhash64("term"), by, "occurrences").alias("cells")
+        if self.term_count <= joins.BROADCAST_ROWS:
+            # No join will move the cells, so it is cheaper to shuffle whole rows before taking them apart.
+            rows = rows.repartition(*_identity(rows))
         gathered = self._occurrences(rows).groupBy(*_identity(rows)).agg(rarest_first)
         return stored(gathered.withColumns(columns).drop("cells"))
 
@@ -138,9 +142,9 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
     Returns ``(key, vector_key)`` for the keys that have weights, and the cells of the distinct vectors
     as ``(vector_key, length, term, band, weight)``, where ``band`` rises with the term's frequency.
     """
-    pooled = materialize(pooled_occurrences(sentences, key))
+    pooled = stored(pooled_occurrences(sentences, key))
     frequencies = pooled.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") > min_occurrence)
-    cells = materialize(joins.lookup(pooled, joins.lookup_table(frequencies), ["term"]))
+    cells = stored(joins.lookup(pooled, joins.lookup_table(frequencies), ["term"]))
     weight = F.col("occurrences") / F.col("df")
     # Exact means of the terms' hashes: texts that have the same terms in the same proportions agree in them.
     hashes = (F.xxhash64(F.lit(seed), "term").cast("decimal(19,0)") for seed in range(2))
@@ -157,7 +161,7 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
     distinct_cells = joins.lookup(cells, first_copies, [key]).select(
         "vector_key", "length", "term", band, (weight / F.col("norm")).alias("weight")
     )
-    return totals.select(key, "vector_key"), materialize(distinct_cells)
+    return totals.select(key, "vector_key"), stored(distinct_cells)
 
 
 def _identity(rows: DataFrame) -> list[str]:

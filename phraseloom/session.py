@@ -105,7 +105,7 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_run_folder(spark, "table")
     with _switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
-        _in_few_files(rows).write.parquet(path)
+        _in_few_files(rows).write.option("parquet.enable.dictionary", "false").parquet(path)
     files, folder = hadoop_path(spark, path)
     if scope := _scratch.get():
         scope.callback(files.delete, folder, True)

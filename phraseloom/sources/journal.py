@@ -11,8 +11,10 @@ import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +58,15 @@ class Journal:
         number = self.commit_count
         commit = f"{number:09d}-{job}-{uuid.uuid4().hex[:8]}"
         folders, keyed = dict(self._folders), self._keyed.union(keyed)
-        for name, rows in tables.items():
-            rows.withColumn("_commit", F.lit(number)).write.parquet(f"{self.path}/{commit}/{name}")
+
+        @inheritable_thread_target(self.spark)
+        def write(name: str) -> None:
+            tables[name].withColumn("_commit", F.lit(number)).write.parquet(f"{self.path}/{commit}/{name}")
+
+        # Most of the tables are small reports, which would leave the cluster idle if they took turns.
+        with ThreadPoolExecutor() as writers:
+            list(writers.map(write, tables))
+        for name in tables:
             folders[name] = [*([] if name in whole else folders.get(name, [])), f"{commit}/{name}"]
         if not self._markers.publish(number, json.dumps({"folders": folders, "keyed": sorted(keyed)}), commit):
             raise CommitConflictError(f"Another job wrote to {self.path} in the meantime; run this one again.")

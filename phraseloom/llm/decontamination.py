@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions.columns import computed_once, or_empty, or_zero
 from phraseloom.llm.simhash import MAX_TOTAL_WEIGHT, TALLY_BITS, MultiIndex, fingerprint, votes
 from phraseloom.operators.joins import broadcast_if_small, lookup, lookup_table
-from phraseloom.session import stored
+from phraseloom.session import avoiding_small_files, stored
 
 # The weight of a shingle that at most one item has; each doubling of that number takes 1 off, down to 1.
 FULL_WEIGHT = 8
@@ -48,6 +48,7 @@ class LeakSearch:
         return self.threshold / (2 - self.threshold) - 1e-9
 
 
+@avoiding_small_files
 def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, n_words)``: the best window for each item found in a document.
 
@@ -87,6 +88,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch =
     )
 
 
+@avoiding_small_files
 def flag_leaks(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """``(doc_id, contaminated, item_ids, similarity)`` for every row of ``documents``; see :func:`find_leaks`.
 

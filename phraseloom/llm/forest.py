@@ -23,7 +23,7 @@ from phraseloom.llm.batches import run_bounds
 from phraseloom.llm.classes import Tiling, form_classes, merge_copies, tile_findings
 from phraseloom.operators.forests import spanning_forest
 from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.session import materialize, spread, stored
+from phraseloom.session import avoiding_small_files, materialize, spread, stored
 
 VECTORS_PER_PART = 1024
 # The nodes of one level of a tree take turns at so many hyperplanes.
@@ -64,6 +64,7 @@ class Forest:
         return rows, tree << _PATH_BITS | paths
 
 
+@avoiding_small_files
 def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, forest: Forest = Forest()) -> DataFrame:
     """Link ``embeddings`` (vec_id, embedding, label) of one label whose cosine is ``threshold`` or more.
 

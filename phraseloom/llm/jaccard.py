@@ -29,7 +29,7 @@ from phraseloom.llm.classes import Tiling, form_classes, merge_copies, tile_find
 from phraseloom.llm.shingles import set_key, shingle_sets
 from phraseloom.llm.skipping import RankedSets, SkippingJoin
 from phraseloom.operators.joins import lookup, lookup_table
-from phraseloom.session import measured, spread, stored
+from phraseloom.session import avoiding_small_files, measured, spread, stored
 
 # The screen counts this many times the share of a set's shingles that must be its own to rule it out.
 SCREEN_MARGIN = 1.5
@@ -38,6 +38,7 @@ SHINGLES_PER_BUCKET = 500_000
 SHINGLES_PER_PART, SHINGLES_PER_SET = 150_000, 100
 
 
+@avoiding_small_files
 def jaccard_classes(
     documents: DataFrame, threshold: float = 0.75, width: int = 5, count_links: bool = True
 ) -> DataFrame:

@@ -18,9 +18,9 @@ def one_row_per_id(documents: DataFrame) -> DataFrame:
     Only the rows of repeated ids are gathered.
     """
     documents = documents.dropna(subset="doc_id")
-    repeated = lookup_table(documents.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id"))
+    repeated = documents.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
     if repeated.isEmpty():
         return documents
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(repeated, "doc_id", "left_semi")
+    rows = documents.select("doc_id", F.struct("*").alias("row")).join(lookup_table(repeated), "doc_id", "left_semi")
     first = rows.groupBy("doc_id").agg(F.min_by("row", F.to_json("row")).alias("row")).select("row.*")
     return without_ids(documents, repeated).union(first)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from phraseloom.llm.batches import TextBytes, broadcast_model, text_slices
 from phraseloom.llm.noisy_or import Bags, fit_noisy_or
 from phraseloom.llm.training import labelled_sample, sigmoid
-from phraseloom.session import spread, stored
+from phraseloom.session import avoiding_small_files, spread, stored
 
 # A cue must be this many times as frequent in toxic documents, with a likelihood-ratio statistic of at least this.
 MIN_LIFT = 2.0
@@ -43,6 +43,7 @@ class ToxicityModel:
     bias: float
 
 
+@avoiding_small_files
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,

@@ -29,7 +29,7 @@ _SKEW = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 # Rows can be whole documents, so the batches that Python workers get are bounded in bytes as well as in rows.
-_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 SETTINGS = {
     **_BROADCASTS,
     **_PARTITIONS,
@@ -43,6 +43,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Scratch tables are read once or twice by the job that wrote them, so they are written as cheaply as possible.
+_SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 OBSERVATION_SECONDS = 30
 BYTES_PER_FILE = 32 * 2**20
 
@@ -105,7 +107,7 @@ def stored(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_run_folder(spark, "table")
     with _switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
-        _in_few_files(rows).write.option("parquet.enable.dictionary", "false").parquet(path)
+        _in_few_files(rows).write.options(**_SCRATCH_OPTIONS).parquet(path)
     files, folder = hadoop_path(spark, path)
     if scope := _scratch.get():
         scope.callback(files.delete, folder, True)

@@ -11,11 +11,11 @@ and carries the list of its leaves, which lets a leaf pass over the pairs that a
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import sqrt
+from math import pi, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import digest
@@ -28,13 +28,15 @@ from phraseloom.session import avoiding_small_files, materialize, spread, stored
 VECTORS_PER_PART = 1024
 # The nodes of one level of a tree take turns at so many hyperplanes.
 PLANES_PER_LEVEL = 17
+# Vectors that are even more alike than this on average get no deeper trees; their crowded leaves are tiled.
+MAX_MEAN_COSINE = 0.7
 # A leaf's number has its tree above this many bits of its path.
 _PATH_BITS = 48
 
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees are grown until an even split would leave ``leaf_size`` vectors in a leaf.
+    """Trees are grown until a typical vector can expect to share its leaf with ``leaf_size`` others.
 
     ``spill`` is the overlap on each side of a plane, in units of the spread between the projections of
     two vectors that just link. More trees and more spill find more links, at the cost of more copies.
@@ -45,6 +47,12 @@ class Forest:
     spill: float = 0.4
     seed: int = 0
 
+    def depth(self, count: Column, mean_cosine: Column) -> Column:
+        """The levels needed for ``count`` vectors. The more alike they are, the less often a plane parts two."""
+        staying_together = 1 - F.acos(F.least(mean_cosine, F.lit(MAX_MEAN_COSINE))) / pi
+        levels = F.ceil(F.log(self.leaf_size / count) / F.log(staying_together))
+        return F.least(F.greatest(levels, F.lit(1)), F.lit(_PATH_BITS))
+
     def leaves(self, units: np.ndarray, depth: int, threshold: float) -> pa.Array:
         """For each unit vector, the ascending numbers of the leaves that it reaches in all trees."""
         margin = self.spill * sqrt(2 - 2 * threshold)
@@ -92,14 +100,35 @@ def embedding_classes(embeddings: DataFrame, threshold: float = 0.98, forest: Fo
 
 def _route(vectors: DataFrame, forest: Forest, threshold: float) -> DataFrame:
     """Add each vector's ``leaves`` and its ``scope``: the lowest node among the vectors of its label and length."""
-    depth = F.greatest(F.ceil(F.log2(F.count("*") / forest.leaf_size)), F.lit(1))
     comparable = vectors.withColumn("kind", digest("label", "length"))
-    scopes = lookup_table(comparable.groupBy("kind").agg(F.min("node").alias("scope"), depth.alias("depth")))
+    mean_cosine = F.round(F.col("squared_sum") / F.col("count") ** 2, 2)
+    scopes = lookup_table(
+        comparable.groupBy("kind")
+        .agg(F.min("node").alias("scope"), F.count("*").alias("count"))
+        .join(_squared_sums(comparable), "kind")
+        .select("kind", "scope", forest.depth(F.col("count"), mean_cosine).alias("depth"))
+    )
     scoped = lookup(comparable, scopes, ["kind"]).select("scope", "node", "copies", "embedding", "length", "depth")
     with_leaves = partial(_with_leaves, forest=forest, threshold=threshold)
     return scoped.mapInArrow(with_leaves, f"{scoped.schema.toDDL()}, leaves array<bigint>").drop("length", "depth")
 
 
+def _squared_sums(vectors: DataFrame) -> DataFrame:
+    """Per ``kind``, the squared length of the sum of its unit vectors, which is the sum of all their cosines."""
+
+    @F.arrow_udf("array<double>")
+    def unit(embeddings: pa.Array) -> pa.Array:
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(embeddings.value_lengths())), _normalised(embeddings))
+
+    return (
+        vectors.select("kind", F.posexplode(unit("embedding")).alias("axis", "value"))
+        .groupBy("kind", "axis")
+        .agg(F.sum("value").alias("value"))
+        .groupBy("kind")
+        .agg(F.sum(F.col("value") ** 2).alias("squared_sum"))
+    )
+
+
 def _with_leaves(batches: Iterator[pa.RecordBatch], forest: Forest, threshold: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         shapes = np.column_stack([batch["length"], batch["depth"]])
@@ -108,11 +137,16 @@ def _with_leaves(batches: Iterator[pa.RecordBatch], forest: Forest, threshold: f
             yield alike.append_column("leaves", forest.leaves(_units(alike["embedding"]), depth, threshold))
 
 
-def _units(embeddings: pa.Array) -> np.ndarray:
-    """Equally long vectors as rows of length 1; scaling by the largest component first keeps squares in range."""
-    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
-    matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def _normalised(embeddings: pa.Array) -> np.ndarray:
+    """The unit vectors, end to end. Scaling by the largest component first keeps the squares in range."""
+    values, lengths = embeddings.flatten().to_numpy().astype(np.float64), embeddings.value_lengths().to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), lengths)
+    return values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), lengths)
+
+
+def _units(equally_long: pa.Array) -> np.ndarray:
+    return _normalised(equally_long).reshape(len(equally_long), -1)
 
 
 def _compare(tile: pa.Table, threshold: float) -> pa.Table:

@@ -62,6 +62,15 @@ def test_recall_at_the_threshold_in_trees_deep_enough_for_billions_of_vectors():
     assert np.mean([not set(left).isdisjoint(right) for left, right in zip(*ends, strict=True)]) > 0.99
 
 
+def test_vectors_that_all_point_one_way_still_get_small_leaves(spark):
+    vectors = np.random.default_rng(2).standard_normal((8000, 32)) + 1.3
+    rows = frame(spark, VECTORS, [(i, vector, 1) for i, vector in enumerate(vectors.tolist())])
+    nodes = rows.selectExpr("*", "vec_id AS node", "1L AS copies", "32 AS length")
+    leaves = forest._route(nodes, Forest(leaf_size=50, spill=0), 0.98).selectExpr("explode(leaves) AS leaf")
+    sizes = np.array([size for _, size in tuples(leaves.groupBy("leaf").count())])
+    assert (sizes**2).sum() / sizes.sum() < 3 * 50
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [inf, 0.0]]
     loners = [*((vector, 1) for vector in unusable * 2), ([1.0, 0.0], None), ([1.0, 0.0], None), ([1.0, 0.0], 2)]

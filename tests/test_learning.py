@@ -1,11 +1,16 @@
 """The learnt models against held-out labels, a baseline and an exact decomposition."""
 
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import SparseVector
+from pyspark.ml.stat import Summarizer
 
+from phraseloom.operators import clustering
 from phraseloom.operators.clustering import cluster_vectors
+from phraseloom.operators.corpus import topic_vectors
 from phraseloom.operators.latent_space import fit_loadings
 from phraseloom.operators.matching import corpus_vectors
 from phraseloom.operators.weighting import pooled_vectors
@@ -83,6 +88,36 @@ def test_topics_with_proportional_counts_share_a_cluster(spark):
     assert all(clusters[f"{number}x1"] == clusters[f"{number}x3"] for number in range(len(bags)))
 
 
+def test_clustering_goes_on_until_it_stops_improving(spark, sample_dir, monkeypatch):
+    tightness, compare = [], clustering._compare_with_centres
+
+    def record(*arguments):
+        compared, lengths = compare(*arguments)
+        tightness.append(sum(lengths))
+        return compared, lengths
+
+    def poor_start(cells, clusters):
+        return cells.selectExpr("vector_key", f"pmod(hash(vector_key), {clusters}) AS cluster_id").distinct()
+
+    monkeypatch.setattr(clustering, "_compare_with_centres", record)
+    monkeypatch.setattr(clustering, "_first_assignment", poor_start)
+    cluster_vectors(*topic_vectors(CORPUS_SENTENCES.read(spark, sample_dir)), tolerance=0.005)
+    *earlier, last = (after / before - 1 for before, after in pairwise(tightness[::2]))
+    assert len(earlier) >= 2 and min(earlier) > 0.005 >= last
+
+
+def test_exported_features_go_straight_into_a_learning_job(spark, tmp_path):
+    rows = [(1, ["a", "b", "b", "rare"]), (2, ["a", "b"]), (3, [])]
+    models.export_features(frame(spark, "sid bigint, terms array<string>", rows), Journal(spark, str(tmp_path)))
+    features = Journal(spark, str(tmp_path)).read("features")
+    assert dict(features.collect()) == {
+        1: SparseVector(3, {0: 0.5, 1: 1.0}),
+        2: SparseVector(3, {0: 0.75, 1: 0.75}),
+        3: SparseVector(3, {}),
+    }
+    assert list(features.select(Summarizer.max(features.features)).first()[0]) == [0.75, 1.0, 0.0]
+
+
 def test_latent_directions_capture_most_of_the_possible_energy(spark, data_dir, tmp_path):
     folder = Journal(spark, str(tmp_path))
     loadings = dict(models.learn_latent_space(CORPUS_SENTENCES.read(spark, data_dir), folder).collect())

@@ -4,12 +4,11 @@ The postings of a crowded term are cut into parts, and a tile is a pair of parts
 the number of tiles down, and neither loses a pair:
 
 * A pair's cosine is at most ``sqrt(e1 * e2)``, where ``e`` is the energy that a vector has left from the
-  term on. Postings are sorted into *bands* by that energy, and bands that are too weak together never meet.
+  term on. Postings are lined up by *bands* of that energy, and each meets only the parts that are strong enough.
 * If all rows are both query and target, only one of two mirrored tiles is built.
 """
 
 from collections.abc import Sequence
-from itertools import accumulate
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,7 @@ from phraseloom.functions.columns import or_zero
 from phraseloom.operators import joins
 from phraseloom.session import measured
 
-BANDS = 8
+BANDS = 16
 _SIDES = ("query", "target")
 
 
@@ -44,17 +43,18 @@ def in_tiles(postings: DataFrame, keys: Sequence[str], least_energy: float, symm
 
     banded = postings.withColumn("_band", _band(least_energy))
     crowded = joins.lookup(banded, joins.lookup_table(counts.where(is_crowded).select(*keys)), keys, "left_semi")
-    parts = joins.lookup_table(crowded.groupBy(*keys).agg(*(_parts_before(side).alias(f"_{side}") for side in _SIDES)))
+    lines = joins.lookup_table(crowded.groupBy(*keys).agg(*(_band_starts(side).alias(f"_{side}") for side in _SIDES)))
 
     band, is_query = F.col("_band"), roles["is_left"]
     own, others = (F.when(is_query, F.col(f"_{a}")).otherwise(F.col(f"_{b}")) for a, b in (_SIDES, _SIDES[::-1]))
-    part = or_zero(own[band] + F.pmod(F.xxhash64(*_SIDES), own[band + 1] - own[band]))
-    partner_parts, other = F.coalesce(others[BANDS - band], F.lit(1)), F.col("_other")
+    place_in_line = own[band] + F.pmod(F.xxhash64(*_SIDES), own[band + 1] - own[band])
+    part, other = or_zero(F.floor(place_in_line / joins.TILE_SIDE)), F.col("_other")
+    partner_parts = F.coalesce(F.ceil(others[BANDS - band] / joins.TILE_SIDE), F.lit(1))
     if symmetric:
         roles = {"is_left": part <= other, "is_right": part >= other}
     tile = F.when(roles["is_left"], F.shiftleft(part, 32) + other).otherwise(F.shiftleft(other, 32) + part)
     return (
-        joins.lookup(banded, parts, keys, "left")
+        joins.lookup(banded, lines, keys, "left")
         .withColumn("_other", F.explode(F.when(partner_parts > 0, F.sequence(F.lit(0), partner_parts - 1))))
         .withColumns({"tile": tile, **roles})
         .drop("_band", "_other", "_query", "_target")
@@ -69,7 +69,6 @@ def _band(least_energy: float) -> Column:
     return F.least(F.floor(BANDS * F.log(energy) / log(least_energy)), F.lit(BANDS - 1)).cast("int")
 
 
-def _parts_before(side: str) -> Column:
-    """For each band, and for the end, how many parts the side's postings in the stronger bands fill."""
-    counts = (F.count_if(F.col(side).isNotNull() & (F.col("_band") == band)) for band in range(BANDS))
-    return F.array(*accumulate((F.ceil(count / joins.TILE_SIDE) for count in counts), initial=F.lit(0).cast("bigint")))
+def _band_starts(side: str) -> Column:
+    """For each band, and for the end, how many of the side's postings are in stronger bands."""
+    return F.array(*(F.count_if(F.col(side).isNotNull() & (F.col("_band") < band)) for band in range(BANDS + 1)))

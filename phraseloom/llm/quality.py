@@ -26,7 +26,8 @@ from phraseloom.llm.expressions import text_or_empty
 from phraseloom.llm.training import labelled_sample, sigmoid
 from phraseloom.session import spread
 
-BLOCK_BYTES = 1024
+BLOCK_BYTES = 256
+EXCERPT_LENGTH = 1024
 LEVEL = 3
 CALIBRATION_FOLDS = 3
 # A dictionary is built from at least this many times its size, so that it holds what recurs and not the examples.
@@ -74,13 +75,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, label), where label 1 is good and 0 bad.
 
-    At most ``examples_per_label`` documents of each label are drawn, and one block of each is
-    collected. Each third of them is measured with dictionaries of the other two to calibrate the score,
-    to the share of good documents among all labels. Without examples of both labels, every text scores that share.
+    At most ``examples_per_label`` documents of each label are drawn, and ``EXCERPT_LENGTH`` characters from
+    a random place in each are collected. Each third of these is measured with dictionaries of the other two
+    to calibrate the score, to the share of good documents among all labels. Without examples of both
+    labels, every text scores that share.
     """
-    last_start = F.greatest(F.length("text") - BLOCK_BYTES, F.lit(0))
-    block = F.substring("text", (1 + F.pmod("lot", last_start + 1)).cast("int"), BLOCK_BYTES).cast("binary")
-    sample = sorted(labelled_sample(documents, labels, examples_per_label).select("lot", "label", block).collect())
+    last_start = F.greatest(F.length("text") - EXCERPT_LENGTH, F.lit(0))
+    excerpt = F.substring("text", (1 + F.pmod("lot", last_start + 1)).cast("int"), EXCERPT_LENGTH).cast("binary")
+    sample = sorted(labelled_sample(documents, labels, examples_per_label).select("lot", "label", excerpt).collect())
     bad, good = ([bytes(text) for _, label, text in sample if label == wanted] for wanted in (0, 1))
     n_bad, n_good = labels.agg(*(F.count_if(F.col("label").cast("int") == label) for label in (0, 1))).first()
     prior = log((n_good + 1) / (n_bad + 1))

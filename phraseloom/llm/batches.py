@@ -10,7 +10,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
 # Tasks work on about this much text at a time, whatever the size of the batches that Spark hands them.
-SLICE_BYTES = 2 * 2**20
+SLICE_BYTES = 2**20
 
 
 def broadcast_model(model: object) -> Broadcast:

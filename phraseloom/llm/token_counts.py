@@ -32,7 +32,7 @@ WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # A chunk of these letters, after a space or not, is a single pre-token.
 LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
 # A task remembers the counts of at most so many chunks, of at most so many characters.
-REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 1_000_000, 40
+REMEMBERED_CHUNKS, REMEMBERED_LENGTH = 340_000, 40
 
 
 @dataclass(frozen=True)

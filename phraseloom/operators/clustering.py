@@ -10,7 +10,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.operators.joins import lookup, lookup_table
+from phraseloom.operators.joins import lookup, lookup_table, measured_lookup_table
 
 CLUSTERS = 20
 # Iteration ends when two passes, in which every vector may move once, raise the summed cosines by less than this.
@@ -61,11 +61,11 @@ def _compare_with_centres(cells: DataFrame, assignment: DataFrame, clusters: int
 
     placed = lookup(cells, assignment, ["vector_key"])
     sums = per_cluster("sum(if(cluster_id = {}, copies * weight, 0))")
-    centres = lookup_table(placed.groupBy("term").agg(sums.alias("sums")))
-    lengths = centres.agg(per_cluster("sqrt(coalesce(sum(pow(sums[{}], 2)), 0))")).first()[0]
-    dots = per_cluster("sum(weight * sums[{}])")
-    compared = lookup(cells, centres, ["term"]).groupBy("vector_key").agg(dots.alias("dots"))
-    return compared.join(assignment, "vector_key"), lengths
+    centres, (lengths,) = measured_lookup_table(
+        placed.groupBy("term").agg(sums.alias("sums")), per_cluster("sqrt(coalesce(sum(pow(sums[{}], 2)), 0))")
+    )
+    dots = per_cluster("sum(weight * sums[{}])").alias("dots")
+    return lookup(placed, centres, ["term"]).groupBy("vector_key", "cluster_id", "copies").agg(dots), list(lengths)
 
 
 def _closest_cluster(lengths: Column) -> Column:

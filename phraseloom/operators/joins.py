@@ -72,8 +72,13 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Compute the smaller side of a join ahead of it, and broadcast it if it measures small."""
-    table, (size,) = measured(rows, _total_bytes(rows))
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return measured_lookup_table(rows)[0]
+
+
+def measured_lookup_table(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list]:
+    """A :func:`lookup_table`, and the values of further aggregates from the same pass."""
+    table, (size, *values) = measured(rows, _total_bytes(rows), *totals)
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table, values
 
 
 def may_be_among(keys: DataFrame) -> Column:

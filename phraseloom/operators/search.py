@@ -41,6 +41,7 @@ class Search:
         complete_above: If set, only matches above this higher bar are sure to be found, which is cheaper.
         cells: The vectors as ``(vector_key, length, term, band, weight)``, if the rows have no ``vector``.
         symmetric: Every row has both ids, and the rows are searched among themselves.
+        longest: The number of terms of the longest vector, if it is known; that spares a pass.
 
     The rows must be :meth:`indexed`. They are read several times, so they should be materialized after that.
     Ids travel with every posting and should be short.
@@ -52,6 +53,7 @@ class Search:
     complete_above: float | None = None
     cells: DataFrame | None = None
     symmetric: bool = False
+    longest: int | None = None
 
     @property
     def owner(self) -> list[str]:
@@ -109,7 +111,7 @@ class Search:
             return of_pairs(self._join_cells(rows, self.cells.withColumn("leads", F.lit(True)), longer_than=0))
         is_long = F.size("vector") > MAX_CARRIED_TERMS
         result = of_tiles(self._tiles(rows.where(~is_long)))
-        if rows.where(is_long).count() == 0:
+        if (self.longest or rows.agg(F.max(F.size("vector"))).first()[0] or 0) <= MAX_CARRIED_TERMS:
             return result
         ids, cells = rows.drop("vector", "leading_terms"), _cells_near(rows, is_long)
         return result.unionByName(of_pairs(self._join_cells(ids, cells, longer_than=MAX_CARRIED_TERMS)))

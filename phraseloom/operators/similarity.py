@@ -7,7 +7,7 @@ of the corpus costs the search no more than any other.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from phraseloom.operators.ordering import top_k
 from phraseloom.operators.scoring import match_of
 from phraseloom.operators.search import Search
 from phraseloom.operators.weighting import MIN_OCCURRENCE, fit_vectors
-from phraseloom.session import materialize, stored
+from phraseloom.session import materialize, measured, stored
 
 
 @dataclass(frozen=True)
@@ -56,8 +56,9 @@ def most_similar(
     # A vector's list has one more place, because each of its copies strikes itself out.
     places = settings.list_length + 1
     search = Search(settings.threshold, complete_above=complete_above, cells=cells, symmetric=True)
-    distinct = stored(search.indexed(_lowest_copies(rows.withColumnRenamed(key, "target"), places)))
-    lists = _best_copies(search, distinct.withColumn("query", F.col("vector_key")), places)
+    distinct = search.indexed(_lowest_copies(rows.withColumnRenamed(key, "target"), places))
+    distinct, (longest,) = measured(distinct, F.max(F.size("vector") if cells is None else F.lit(0)), keep=stored)
+    lists = _best_copies(replace(search, longest=longest), distinct.withColumn("query", F.col("vector_key")), places)
     others = F.slice(F.filter("matches", lambda match: match["target"] != F.col(key)), 1, settings.list_length)
     answered = salted_lookup(rows.select(key, F.col("vector_key").alias("query")), lists, ["query"], [key])
     return _ranked(answered, others, key).withColumnRenamed("target", f"similar_{key}")

@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions.columns import or_zero
-from phraseloom.session import stored
+from phraseloom.operators.joins import lookup, lookup_table
+from phraseloom.session import avoiding_small_files, measured, stored
 
 PIECES_PER_SHARD = 20_000
+_PIECE, _PLACEMENT = ("doc_id", "token_start", "n_tokens"), ("sequence_id", "capacity", "offset")
 
 
 def training_costs(lengths: Sequence[int], overhead: int = 64, attention_parity: int = 32_768) -> dict[int, float]:
@@ -33,6 +35,7 @@ def training_costs(lengths: Sequence[int], overhead: int = 64, attention_parity:
     return {length: overhead + length + length**2 / attention_parity for length in lengths}
 
 
+@avoiding_small_files
 def pack_sequences(
     lengths: DataFrame, costs: Mapping[int, float], pieces_per_shard: int = PIECES_PER_SHARD
 ) -> DataFrame:
@@ -43,37 +46,42 @@ def pack_sequences(
     unique but not consecutive. Ties go by id, so the result doesn't depend on the order of the rows.
 
     A document whose count is null, zero or negative gets one row of 0 tokens without a sequence.
-    Repeated rows and null ids are packed like any others. Other columns are ignored.
+    Repeated rows and null ids are packed like any others, except that the copies of a row that would fill
+    a tenth of a shard are spread by their place in the input. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("At least one sequence length is needed, and all must be positive.")
     longest, costs = max(costs), dict(costs)
     total = F.greatest(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("total")
-    documents = stored(lengths.select(F.col("doc_id").cast("bigint"), total))
-    n_pieces = documents.agg(or_zero(F.sum(F.ceil(F.col("total") / longest)))).first()[0]
+    rows = lengths.select(F.col("doc_id").cast("bigint"), total, F.monotonically_increasing_id().alias("row"))
+    documents, (n_pieces,) = measured(rows, or_zero(F.sum(F.ceil(F.col("total") / longest))), keep=stored)
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(longest))
-    pieces = documents.withColumn("token_start", F.explode(starts)).select(
-        "doc_id", "token_start", F.least(F.col("total") - F.col("token_start"), F.lit(longest)).alias("n_tokens")
+    pieces = documents.withColumn("token_start", F.explode(starts)).withColumn(
+        "n_tokens", F.least(F.col("total") - F.col("token_start"), F.lit(longest))
     )
 
     def pack_shard(key: tuple, shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("n_tokens", "ascending"), ("doc_id", "descending"), ("token_start", "descending")])
         packing = best_fit(shard["n_tokens"].to_pylist(), costs)
-        placement = {
-            "sequence_id": key[0].as_py() << 32 | packing.sequence,
-            "capacity": packing.capacities[packing.sequence],
-            "offset": packing.offset,
-        }
-        return pa.table({name: shard[name] for name in ("doc_id", "token_start", "n_tokens")} | placement)
-
-    shard = F.pmod(F.xxhash64("doc_id", "token_start", "n_tokens"), max(1, ceil(n_pieces / pieces_per_shard)))
+        placement = key[0].as_py() << 32 | packing.sequence, packing.capacities[packing.sequence], packing.offset
+        return pa.table([*shard.select(_PIECE).columns, *placement], names=[*_PIECE, *_PLACEMENT])
+
+    shard = F.pmod(F.xxhash64("lot", "token_start"), max(1, ceil(n_pieces / pieces_per_shard)))
     placed = (
-        pieces.where(F.col("n_tokens") > 0)
-        .withColumn("shard", shard)
+        _with_lots(pieces.where(F.col("n_tokens") > 0), documents, most_alike=pieces_per_shard // 10)
+        .select(*_PIECE, shard.alias("shard"))
         .groupBy("shard")
-        .applyInArrow(pack_shard, f"{pieces.schema.toDDL()}, sequence_id bigint, capacity bigint, offset bigint")
+        .applyInArrow(pack_shard, ", ".join(f"{name} bigint" for name in (*_PIECE, *_PLACEMENT)))
     )
-    return placed.unionByName(pieces.where(F.col("n_tokens") == 0), allowMissingColumns=True)
+    return placed.unionByName(pieces.where(F.col("n_tokens") == 0).select(*_PIECE), allowMissingColumns=True)
+
+
+def _with_lots(pieces: DataFrame, documents: DataFrame, most_alike: int) -> DataFrame:
+    """Add the ``lot`` to deal by: a hash of the document, salted by its row if more than ``most_alike`` share it."""
+    lot = F.xxhash64("doc_id", "total")
+    repeated = lookup_table(documents.groupBy(lot.alias("lot")).count().where(F.col("count") > most_alike))
+    salted = F.when(F.col("count").isNull(), F.col("lot")).otherwise(F.col("row"))
+    return lookup(pieces.withColumn("lot", lot), repeated, ["lot"], "left").withColumn("lot", salted)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Packing places every token once, wastes little, and chooses lengths by their cost."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from random import Random
 
 import pytest
@@ -48,6 +48,12 @@ def test_shards_split_a_giant_document_and_ignore_row_order(spark):
     assert_same_rows(pack_sequences(rows.repartition(5), COSTS, pieces_per_shard=300), pieces)
 
 
+def test_a_much_repeated_row_is_spread_over_shards(spark):
+    pieces = pack_sequences(frame(spark, LENGTHS, [(None, 9)] * 3000), COSTS, pieces_per_shard=300)
+    sizes = Counter(sequence_id >> 32 for (sequence_id,) in tuples(pieces.select("sequence_id")))
+    assert sizes.total() == 3000 and max(sizes.values()) < 400
+
+
 def test_a_piece_takes_the_tightest_room():
     packing = best_fit([2, 6, 8], {10: 1})
     assert (list(packing.sequence), list(packing.offset)) == ([0, 1, 0], [8, 0, 0])

@@ -1,14 +1,33 @@
-"""Running the operators: from the command line, and while tasks fail."""
+"""Running the operators: from the command line, on tables of nothing but nulls, and while tasks fail."""
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from phraseloom.llm import queries
+from phraseloom.llm import queries, tables
 from phraseloom.llm.__main__ import main
 from phraseloom.llm.decontamination import flag_leaks
 from phraseloom.llm.jaccard import jaccard_classes
 from phraseloom.llm.tables import BENCHMARK, DOCUMENTS
-from tests.support import assert_same_rows
+from phraseloom.queries.catalog import public_functions
+from phraseloom.sources.tables import Table
+from tests.support import arrow_table, assert_same_rows
+
+
+@pytest.fixture(scope="module")
+def null_dir(spark, tmp_path_factory):
+    """Every table with two rows that have only an id, one of them repeated, and one row without even that."""
+    folder = tmp_path_factory.mktemp("nulls")
+    for table in (value for value in vars(tables).values() if isinstance(value, Table)):
+        rows = [(row_id, *[None] * table.schema.count(",")) for row_id in (1, 2, 2, None)]
+        pq.write_table(arrow_table(table.schema, rows), folder / f"{table.name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("name", public_functions(queries))
+def test_every_query_answers_on_tables_of_nulls(spark, null_dir, name):
+    assert {row[0] for row in getattr(queries, name)(spark, null_dir).collect()} - {None} == {1, 2}
 
 
 def test_a_query_can_be_run_by_name(spark, sample_dir, tmp_path):

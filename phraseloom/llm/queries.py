@@ -19,7 +19,7 @@ from phraseloom.llm.recipe import (
     token_counter,
     toxicity_model,
 )
-from phraseloom.llm.secrets import KNOWN_SHAPES, scan_secrets
+from phraseloom.llm.secrets import KNOWN_SHAPES, ScanSettings, scan_secrets
 from phraseloom.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from phraseloom.llm.token_counts import count_tokens
 from phraseloom.llm.toxicity import score_toxicity
@@ -65,7 +65,10 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of those of a known shape."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those of a known shape.
+
+    The span of an assignment is the whole match, from the first letter of its name to the end of its value.
+    """
     kinds = [pattern.kind for pattern in KNOWN_SHAPES]
 
     def of_kinds(*wanted: str) -> Column:
@@ -74,7 +77,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return scan_secrets(DOCUMENTS.read(spark, data_dir)).select(
+    return scan_secrets(DOCUMENTS.read(spark, data_dir), ScanSettings(whole_matches=True)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

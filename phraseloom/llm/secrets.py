@@ -38,11 +38,13 @@ class ScanSettings:
     """The known shapes, and when a run of encoding characters counts as a random secret.
 
     Such a run needs a digit and room for ``min_bits`` bits, and the tests must find no structure in it.
+    A known shape's span is its value, which is what to redact; with ``whole_matches`` it starts where the match does.
     """
 
     patterns: tuple[Pattern, ...] = KNOWN_SHAPES
     min_bits: float = 96.0
     false_discovery_rate: float = 0.02
+    whole_matches: bool = False
 
 
 def scan_secrets(documents: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
@@ -59,7 +61,8 @@ def secret_spans(text: Column | str, settings: ScanSettings = ScanSettings()) ->
     text = text_or_empty(text)
 
     def of_pattern(rank: int, pattern: Pattern) -> Column:
-        return F.transform(_matches(text, pattern), lambda match: _ranked_span(match, rank, F.lit(pattern.kind)))
+        matches = _matches(text, pattern, settings.whole_matches)
+        return F.transform(matches, lambda match: _ranked_span(match, rank, F.lit(pattern.kind)))
 
     random = F.transform(
         _random_strings(text, settings),
@@ -86,16 +89,23 @@ def redacted(text: Column | str, settings: ScanSettings = ScanSettings(), marker
     return let(secret_spans(text, settings), rewrite)
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
-    """``(value, length, end)`` of the pattern's values. Positions are summed from the matches and the gaps between."""
+def _matches(text: Column, pattern: Pattern, whole: bool = False) -> Column:
+    """``(value, length, start, end)`` of the pattern's values; if ``whole``, the start is that of the match.
+
+    Positions are summed from the matches and the gaps between.
+    """
 
     def locate(matches: Column) -> Column:
+        def describe(found: Column) -> Column:
+            value, end = found["value"], found["end"]
+            start = end - F.length(found["match"] if whole else value)
+            length = F.length(value)
+            return F.struct(value.alias("value"), length.alias("length"), start.alias("start"), end.alias("end"))
+
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(matches))
         ends = running(F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(pattern.regex), pattern.group) if pattern.group else matches
-        located = F.zip_with(
-            values, ends, lambda v, end: F.struct(v.alias("value"), F.length(v).alias("length"), end.alias("end"))
-        )
+        located = F.transform(F.arrays_zip(matches.alias("match"), values.alias("value"), ends.alias("end")), describe)
         return F.when(F.size(matches) > 0, F.filter(located, lambda match: match["length"] >= pattern.min_length))
 
     return or_empty(let(F.regexp_extract_all(text, F.lit(pattern.regex), 0), locate))
@@ -117,8 +127,8 @@ def _random_strings(text: Column, settings: ScanSettings) -> Column:
 
 
 def _ranked_span(match: Column, rank: int, kind: Column) -> Column:
-    start = match["end"] - match["length"]
-    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), match["end"].alias("end"), kind.alias("kind"))
+    start, end = match["start"], match["end"]
+    return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), kind.alias("kind"))
 
 
 def _with_reach(sorted_spans: Column) -> Column:

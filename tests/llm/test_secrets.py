@@ -29,9 +29,9 @@ FRAGMENTS = [
 HEX, KEY = "9f86d081884c7d659a2feaa0c55ad015a3bf4f1b", "q7ZpL2xVw9RkT4mYb8NcE1uHs6JdA3fG"
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in SHAPES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -46,7 +46,7 @@ def spans_of(spark, texts):
 
 def test_the_sample(spark, sample_dir):
     def expected(doc_id, text):
-        spans = known_spans(text)
+        spans = known_spans(text, whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = Counter(kind for kind, *_ in spans)
         return doc_id, *(counts[kind] for kind in SHAPES), sha256(listed.encode()).hexdigest(), listed
@@ -57,6 +57,18 @@ def test_the_sample(spark, sample_dir):
     assert_same_rows(findings, map(expected, documents.doc_id, documents.text))
 
 
+def test_a_reported_assignment_starts_at_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "password=1234567", "api_key:AKIA000000000000 secret='12345678"]
+    frame(spark, TEXTS, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [
+        (0, 1, 0, 1, "assign:2:51,hex:11:51"),
+        (1, 0, 0, 0, ""),
+        (2, 2, 1, 0, "assign:0:24,access:8:24,assign:25:41"),
+    ]
+    with_digests = [(*counts, sha256(spans.encode()).hexdigest(), spans) for *counts, spans in expected]
+    assert_same_rows(queries.secret_findings(spark, str(tmp_path)), with_digests)
+
+
 def test_known_shapes_in_odd_texts(spark):
     random = Random(0)
     texts = ["".join(random.choices(FRAGMENTS, k=random.randrange(40))) for _ in range(3000)]

@@ -28,7 +28,7 @@ def with_terms(rows: DataFrame) -> DataFrame:
 
 def analyse(rows: DataFrame, *keep: str) -> DataFrame:
     """The columns ``keep`` and the ``terms`` of ``text``, stored so that no text is analysed twice."""
-    return stored(with_terms(rows).select(*keep, "terms"))
+    return stored(with_terms(rows).select(*keep, "terms"), dense=True)
 
 
 def latest_topic_rows(corpus: DataFrame) -> DataFrame:

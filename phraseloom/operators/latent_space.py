@@ -1,7 +1,7 @@
 """Latent semantic analysis: the leading right singular vectors of the sentence-by-term matrix.
 
 Subspace iteration (Halko, Martinsson and Tropp, 2011). The basis is a table with one short array per
-term, and multiplying by the matrix is a join and a sum. Only square arrays of about the size of the
+term, and it is multiplied by the matrix in blocks of rows. Only square arrays of about the size of the
 wanted dimension are ever collected.
 """
 
@@ -14,67 +14,96 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from phraseloom.operators.joins import lookup, lookup_table
+from phraseloom.operators.codebook import Codebook
+from phraseloom.operators.row_blocks import RowBlocks
 from phraseloom.operators.similarity import distinct_vectors
-from phraseloom.session import materialize, measured, stored
+from phraseloom.session import measured, stored
 
 DIMENSIONS = 20
 EXTRA_DIMENSIONS = 20
 # Iteration ends when a pass adds less than this share to the energy that the directions capture.
 # That energy is bounded, so this always comes to pass.
 TOLERANCE = 0.02
+# While iterating, the arrays of a codebook's terms after the so many most frequent travel in single precision.
+# All sums and products are in double precision, and so are the loadings and the coordinates.
+DOUBLE_PRECISION_TERMS = 32_768
 
 
-def fit_loadings(vectors: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+def fit_loadings(vectors: DataFrame, dimensions: int = DIMENSIONS, codebook: Codebook | None = None) -> DataFrame:
     """``(term, loadings)``: orthonormal directions, strongest first, of the matrix whose rows are the unit ``vectors``.
 
-    There are ``dimensions`` of them, or as many as there are terms.
+    There are ``dimensions`` of them, or as many as there are terms. Packed vectors need their ``codebook``.
     """
-    rows = distinct_vectors(vectors).select("sid", "copies", F.explode("vector").alias("term", "weight"))
-    cells = stored(rows.select("sid", "term", (F.sqrt("copies") * F.col("weight")).alias("weight")))
-    energy = F.sum(F.col("weight") ** 2).alias("energy")
-    energies, (term_count,) = measured(cells.groupBy("term").agg(energy), F.count("*"))
+    matrix, terms = _matrix_and_terms(vectors, codebook)
+    terms, (term_count,) = measured(terms, F.count("*"), keep=stored)
     width = min(dimensions + EXTRA_DIMENSIONS, term_count)
-    basis = lookup_table(energies.select("term", _random_start(width).alias("values")))
+    basis, values = terms, _random_start(width)
     if width == 0:
-        return basis.withColumnRenamed("values", "loadings")
+        return terms.select(F.col("name").alias("term"), values.alias("loadings"))
 
+    is_rare = F.col("term") >= DOUBLE_PRECISION_TERMS if codebook else F.lit(False)
+    sums = F.expr(f"array({', '.join(f'sum(values[{index}])' for index in range(width))})").alias("values")
     captured = 0.0
     while True:
-        images = _multiply(cells, _multiply(cells, basis, "term", "sid", width), "sid", "term", width)
-        both = basis.join(images.withColumnRenamed("values", "images"), "term")
-        both = materialize(both.select("term", F.concat("values", "images").alias("values")))
-        strengths, directions = _best_directions(_gram(both, 2 * width))
+        shares = _narrowed(matrix.gram_times(basis, values), is_rare).repartition("term")
+        summed = shares.withColumn("values", _widened()).groupBy("term", "place").agg(sums)
+        summed = stored(_narrowed(matrix.routed(summed), is_rare))
+        energies = np.array([row for _, row in sorted(summed.select("place", "values").dropna().collect())])
+        strengths, directions = _best_directions(_gram(basis.withColumn("values", values), width), energies)
         captured, before = strengths[:dimensions].sum(), captured
         if captured - before <= TOLERANCE * captured:
             break
         # Go on from the images of the directions; one that the matrix maps to nothing stays as it is.
         is_alive = strengths > 1e-9 * strengths[0]
-        step = np.vstack([directions * ~is_alive, directions * is_alive / np.where(is_alive, strengths, 1.0)])
-        basis = lookup_table(both.select("term", _times(F.col("values"), step).alias("values")))
-    return both.select("term", _times(F.slice("values", 1, width), directions[:, :dimensions]).alias("loadings"))
+        step = directions * is_alive / np.where(is_alive, strengths, 1.0)
+        images, source = summed.where(F.col("term").isNotNull()), _widened()
+        if not is_alive.all():
+            images = images.join(basis.select("term", values.alias("before")), "term")
+            source, step = F.concat("before", source), np.vstack([directions * ~is_alive, step])
+        basis = _narrowed(images.select("term", "blocks", _times(source, step).alias("values")), is_rare)
+        values = _widened()
+    loadings = basis.select("term", _times(values, directions[:, :dimensions]).alias("loadings"))
+    return loadings.join(terms.select("term", "name"), "term").select(F.col("name").alias("term"), "loadings")
+
+
+def project(vectors: DataFrame, loadings: DataFrame, codebook: Codebook | None = None) -> DataFrame:
+    """Each sentence's ``coordinates`` along the directions of :func:`fit_loadings`."""
+    matrix = RowBlocks.of(vectors.select("sid", "vector"), F.col("sid"), codebook)
+    directions = loadings.toDF("term", "values")
+    if codebook:
+        directions = directions.join(codebook.terms, "term").select(F.col("code").alias("term"), "values")
+    return matrix.times(matrix.routed(directions), F.col("values")).toDF("sid", "coordinates")
 
 
-def project(vectors: DataFrame, loadings: DataFrame) -> DataFrame:
-    """Each sentence's ``coordinates`` along the directions of :func:`fit_loadings`."""
-    width = loadings.agg(F.max(F.size("loadings"))).first()[0] or 1
-    cells = vectors.select("sid", F.explode("vector").alias("term", "weight"))
-    directions = lookup_table(loadings.toDF("term", "values"))
-    return _multiply(cells, directions, "term", "sid", width).toDF("sid", "coordinates")
+def _matrix_and_terms(vectors: DataFrame, codebook: Codebook | None) -> tuple[RowBlocks, DataFrame]:
+    """The distinct rows with their ``copies``, and each ``term`` with its ``name``, ``energy`` and ``blocks``."""
+    if codebook:
+        matrix = RowBlocks.of(vectors.groupBy("vector").agg(F.count("*").alias("copies")), F.col("vector"), codebook)
+        vector, names = codebook.as_map(F.col("vector")), codebook.terms.selectExpr("code AS term", "term AS name")
+    else:
+        matrix = RowBlocks.of(distinct_vectors(vectors).drop("vector_key"), F.col("sid"))
+        vector, names = F.col("vector"), matrix.routes.selectExpr("term", "term AS name")
+    cells = matrix.rows.select("copies", F.explode(vector).alias("term", "weight"))
+    energies = cells.groupBy("term").agg(F.sum(F.col("copies") * F.col("weight") ** 2).alias("energy"))
+    return matrix, matrix.routed(energies).join(names, "term")
+
+
+def _narrowed(table: DataFrame, is_rare: Column) -> DataFrame:
+    """Move the ``values`` of the rare terms to a column of half the size; :func:`_widened` reads either."""
+    singles = F.when(is_rare, F.col("values").cast("array<float>"))
+    return table.withColumns({"singles": singles, "values": F.when(~is_rare.eqNullSafe(True), F.col("values"))})
+
+
+def _widened() -> Column:
+    return F.coalesce("values", F.col("singles").cast("array<double>"))
 
 
 def _random_start(width: int) -> Column:
     """Repeatable noise that leans towards the strong columns, which saves passes."""
-    noise = F.transform(F.array_repeat(F.col("term"), width), lambda term, index: F.xxhash64(term, index) / 2.0**63)
+    noise = F.transform(F.array_repeat(F.col("name"), width), lambda term, index: F.xxhash64(term, index) / 2.0**63)
     return F.transform(noise, lambda value: value * (1 + F.col("energy")) ** 0.75)
 
 
-def _multiply(cells: DataFrame, block: DataFrame, inner: str, outer: str, width: int) -> DataFrame:
-    """The sparse matrix of ``cells`` times a dense ``block`` that has an array of ``values`` per ``inner`` index."""
-    sums = F.expr(f"array({', '.join(f'sum(weight * values[{index}])' for index in range(width))})")
-    return lookup(cells, block, [inner]).groupBy(outer).agg(sums.alias("values"))
-
-
 def _gram(block: DataFrame, width: int) -> np.ndarray:
     partial_sums = block.select("values").mapInArrow(partial(_partial_gram, width=width), "place bigint, value double")
     sums = sorted(partial_sums.groupBy("place").sum("value").collect())
@@ -89,11 +118,10 @@ def _partial_gram(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.
     yield pa.record_batch({"place": np.arange(gram.size), "value": gram.ravel()})
 
 
-def _best_directions(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _best_directions(gram: np.ndarray, energies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The Rayleigh-Ritz step: energies in falling order, and the combinations of the basis that have them."""
-    width = len(gram) // 2
-    whitening = np.linalg.inv(np.linalg.cholesky(gram[:width, :width])).T
-    strengths, rotation = np.linalg.eigh(whitening.T @ gram[:width, width:] @ whitening)
+    whitening = np.linalg.inv(np.linalg.cholesky(gram)).T
+    strengths, rotation = np.linalg.eigh(whitening.T @ energies @ whitening)
     return strengths[::-1], (whitening @ rotation)[:, ::-1]
 
 

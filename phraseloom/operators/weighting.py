@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from phraseloom.functions import vectors
 from phraseloom.functions.columns import digest, or_zero, quick_digest, sorted_structs
 from phraseloom.operators import joins
+from phraseloom.operators.codebook import Codebook
 from phraseloom.operators.ordering import first_per_key, number_rows
 from phraseloom.session import materialize, measured, stored
 
@@ -129,6 +130,12 @@ def fit_vectors(sentences: DataFrame, min_occurrence: int = MIN_OCCURRENCE) -> D
     return TermModel.fit(sentences, min_occurrence).unit_vectors(sentences)
 
 
+def fit_packed_vectors(sentences: DataFrame, min_occurrence: int = MIN_OCCURRENCE) -> tuple[DataFrame, Codebook]:
+    """:func:`fit_vectors` for jobs that move their vectors often: the same vectors, packed, and their codebook."""
+    codebook = Codebook.of(TermModel.fit(sentences, min_occurrence).weighted_terms())
+    return codebook.unit_vectors(sentences), codebook
+
+
 def pooled_occurrences(sentences: DataFrame, key: str) -> DataFrame:
     """How often each term occurs in all sentences of a ``key``: ``(key, term, occurrences)``."""
     occurrences = sentences.select(key, F.explode("terms").alias("term"))

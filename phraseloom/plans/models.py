@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.operators import classification, dictionary, features, latent_space, matrices
-from phraseloom.operators.corpus import analyse, latest_topic_rows, with_source_text
-from phraseloom.operators.matching import Matcher, SavedMatcher, corpus_vectors
+from phraseloom.operators.corpus import analyse, latest_topic_rows, source_sentences, with_source_text
+from phraseloom.operators.matching import Matcher, SavedMatcher
 from phraseloom.operators.similarity import SimilaritySettings
-from phraseloom.operators.weighting import TermModel, pooled_occurrences
+from phraseloom.operators.weighting import TermModel, fit_packed_vectors, pooled_occurrences
 from phraseloom.session import materialize
 from phraseloom.sources.journal import Journal
 from phraseloom.sources.tables import single_row
@@ -85,9 +85,9 @@ def classify_guides(corpus: DataFrame, folder: Journal) -> DataFrame:
 
 def learn_latent_space(corpus: DataFrame, folder: Journal, dimensions: int = latent_space.DIMENSIONS) -> DataFrame:
     """Write the terms' ``loadings`` and, made with them, the short ``dense_vectors`` of the sentences."""
-    _, vectors = corpus_vectors(corpus, by="term")
-    loadings = materialize(latent_space.fit_loadings(vectors, dimensions))
-    tables = {"loadings": loadings, "dense_vectors": latent_space.project(vectors, loadings)}
+    vectors, codebook = fit_packed_vectors(analyse(source_sentences(corpus), "sid"))
+    loadings = materialize(latent_space.fit_loadings(vectors, dimensions, codebook))
+    tables = {"loadings": loadings, "dense_vectors": latent_space.project(vectors, loadings, codebook)}
     return folder.replace("latent-space", tables)["loadings"]
 
 

@@ -98,16 +98,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _in_few_files(rows).checkpoint()
 
 
-def stored(rows: DataFrame) -> DataFrame:
+def stored(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Like :func:`materialize`, for wide or large results: kept as Parquet, so readers fetch only what they need.
 
     The shuffle files behind the table are released as soon as it is written. The table itself is removed
     when the application ends, or else with the :func:`scratch_scope` in which it was made.
+    A ``dense`` table takes a little longer to write, and for text about half the room.
     """
     spark = rows.sparkSession
     path = new_run_folder(spark, "table")
+    options = _SCRATCH_OPTIONS | ({"compression": "zstd"} if dense else {})
     with _switched_on(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
-        _in_few_files(rows).write.options(**_SCRATCH_OPTIONS).parquet(path)
+        _in_few_files(rows).write.options(**options).parquet(path)
     files, folder = hadoop_path(spark, path)
     if scope := _scratch.get():
         scope.callback(files.delete, folder, True)

@@ -63,6 +63,11 @@ def test_best_partners(vectors, partners, low_limits):
     assert_same_rows(similarity.most_similar(vectors, "sid"), text.top_rows(partners))
 
 
+def test_best_partners_by_packed_vectors(spark, term_lists, partners, low_limits):
+    sentences = frame(spark, "sid bigint, terms array<string>", term_lists.items())
+    assert_same_rows(similarity.similar_sentences(sentences), text.top_rows(partners))
+
+
 def test_every_pair_is_found_once(vectors, partners, low_limits):
     expected = [(sid, other, sim, 1, 1) for sid, found in partners.items() for other, sim in found if sid < other]
     assert_same_rows(similarity.similar_wordings(vectors.selectExpr("*", "sid AS own"), "own"), expected)

@@ -3,6 +3,7 @@
 Vectors dominated by rare terms are nearly orthogonal, so in plain k-means each one sticks to the
 centre that it is itself part of. Here a vector is compared with its own centre *without itself*.
 Only some of the vectors may move in each pass, or two similar ones would trade places forever.
+So a pass compares only these with the centres, and mends the centres by those that did move.
 """
 
 from itertools import count
@@ -10,13 +11,17 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phraseloom.operators.joins import lookup, lookup_table, measured_lookup_table
+from phraseloom.operators.joins import broadcast_if_small, lookup
+from phraseloom.operators.row_blocks import RowBlocks
+from phraseloom.session import materialize, stored
 
 CLUSTERS = 20
 # Iteration ends when two passes, in which every vector may move once, raise the summed cosines by less than this.
 TOLERANCE = 0.01
 # Scores are compared at this precision, so that the order of a sum can't change a decision.
 DECIMALS = 9
+# A vector is multiplied in pieces of up to about so many terms.
+TERMS_PER_PIECE = 4096
 
 
 def cluster_vectors(
@@ -28,19 +33,23 @@ def cluster_vectors(
     The cosines are bounded, so they can't keep rising by ``tolerance``, and the iteration needs no other limit.
     """
     copies = members.groupBy("vector_key").agg(F.count("*").alias("copies"))
-    assignment = lookup_table(_first_assignment(cells, clusters).join(copies, "vector_key"))
-    tightness = 0.0
+    first = _first_assignment(cells, clusters).join(copies, "vector_key")
+    assignment = materialize(first.withColumn("previous", F.lit(None).cast("int")))
+    matrix = _in_pieces(cells)
+    centres = cells.select("term", F.lit(None).cast("array<double>").alias("sums")).limit(0)
+    own, tightness = F.col("cluster_id"), 0.0
     for number in count():
-        compared, lengths = _compare_with_centres(cells, assignment, clusters)
+        centres = stored(matrix.routed(_after_moves(centres, matrix.rows, assignment, clusters)), dense=True)
+        may_move = F.pmod(F.xxhash64("vector_key", F.lit(number // 2)), F.lit(2)) == number % 2
+        compared, lengths = _compare_with_centres(matrix.where(may_move), assignment, centres, clusters)
         if number % 2 == 0:
             # The cosines of a cluster's members to its centre add up to the length of their sum.
             if sum(lengths) <= (1 + tolerance) * tightness:
                 break
             tightness = sum(lengths)
-        may_move = F.pmod(F.xxhash64("vector_key", F.lit(number // 2)), F.lit(2)) == number % 2
-        cluster = F.when(may_move, _closest_cluster(F.lit(lengths))).otherwise(F.col("cluster_id"))
-        assignment = lookup_table(compared.select("vector_key", cluster.alias("cluster_id"), "copies"))
-    own = F.col("cluster_id")
+        cluster = F.when(may_move, _closest_cluster(F.lit(lengths))).otherwise(own).alias("cluster_id")
+        assignment = materialize(compared.select("vector_key", cluster, "copies", own.alias("previous")))
+    compared = _with_dots(matrix, assignment, centres, clusters)
     scored = compared.select("vector_key", own, (F.col("dots")[own] / F.lit(lengths)[own]).alias("centre_sim"))
     return lookup(members, scored, ["vector_key"]).drop("vector_key")
 
@@ -53,19 +62,40 @@ def _first_assignment(cells: DataFrame, clusters: int) -> DataFrame:
     return lookup(cells, totals, ["term"]).groupBy("vector_key").agg(cluster.alias("cluster_id"))
 
 
-def _compare_with_centres(cells: DataFrame, assignment: DataFrame, clusters: int) -> tuple[DataFrame, list[float]]:
-    """The assignment with each vector's ``dots`` with the sums of all clusters, and the lengths of these sums."""
+def _in_pieces(cells: DataFrame) -> RowBlocks:
+    piece = F.pmod(F.xxhash64("term"), F.ceil(F.col("length") / TERMS_PER_PIECE)).alias("piece")
+    vector = F.map_from_entries(F.collect_list(F.struct("term", "weight"))).alias("vector")
+    dealt = cells.select("vector_key", piece, "term", "weight").repartition("vector_key", "piece")
+    return RowBlocks.of(dealt.groupBy("vector_key", "piece").agg(vector), F.struct("vector_key", "piece"))
 
-    def per_cluster(aggregate: str) -> Column:
-        return F.expr(f"array({', '.join(aggregate.format(cluster) for cluster in range(clusters))})")
 
-    placed = lookup(cells, assignment, ["vector_key"])
-    sums = per_cluster("sum(if(cluster_id = {}, copies * weight, 0))")
-    centres, (lengths,) = measured_lookup_table(
-        placed.groupBy("term").agg(sums.alias("sums")), per_cluster("sqrt(coalesce(sum(pow(sums[{}], 2)), 0))")
+def _after_moves(centres: DataFrame, pieces: DataFrame, assignment: DataFrame, clusters: int) -> DataFrame:
+    """Each term's ``sums`` per cluster, once the vectors have left their ``previous`` clusters for their new ones."""
+    moved = broadcast_if_small(assignment.where(~F.col("cluster_id").eqNullSafe(F.col("previous"))))
+    cells = lookup(pieces, moved, ["vector_key"]).select(
+        "cluster_id", "previous", "copies", F.explode("vector").alias("term", "weight")
     )
-    dots = per_cluster("sum(weight * sums[{}])").alias("dots")
-    return lookup(placed, centres, ["term"]).groupBy("vector_key", "cluster_id", "copies").agg(dots), list(lengths)
+    change = "copies * weight * (int(cluster_id = {0}) - int(previous <=> {0}))"
+    sums = _per_cluster("sum(coalesce(sums[{0}], " + change + "))", clusters).alias("sums")
+    return cells.unionByName(centres.select("term", "sums"), allowMissingColumns=True).groupBy("term").agg(sums)
+
+
+def _compare_with_centres(
+    matrix: RowBlocks, assignment: DataFrame, centres: DataFrame, clusters: int
+) -> tuple[DataFrame, list[float]]:
+    """The assignment :func:`_with_dots`, and the lengths of the clusters' sums."""
+    lengths = centres.agg(_per_cluster("sqrt(coalesce(sum(pow(sums[{}], 2)), 0))", clusters)).first()[0]
+    return _with_dots(matrix, assignment, centres, clusters), list(lengths)
+
+
+def _with_dots(matrix: RowBlocks, assignment: DataFrame, centres: DataFrame, clusters: int) -> DataFrame:
+    """Add each vector's ``dots`` with the sums of all clusters; they are null if it isn't in the matrix."""
+    dots = _per_cluster("sum(values[{}])", clusters).alias("dots")
+    return assignment.join(matrix.times(centres, F.col("sums")).groupBy("vector_key").agg(dots), "vector_key", "left")
+
+
+def _per_cluster(aggregate: str, clusters: int) -> Column:
+    return F.expr(f"array({', '.join(aggregate.format(cluster) for cluster in range(clusters))})")
 
 
 def _closest_cluster(lengths: Column) -> Column:

@@ -19,6 +19,8 @@ from phraseloom.session import materialize, measured, stored
 MIN_OCCURRENCE = 1
 # For models that describe terms rather than sentences, where two or three occurrences say too little.
 COMMON_MIN_OCCURRENCE = 3
+# The cells of a pooled text of up to so many terms are kept in one task; those of a longer one are dealt to all.
+MAX_GATHERED_TERMS = 20_000
 
 
 @dataclass(frozen=True)
@@ -149,9 +151,10 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
     Returns ``(key, vector_key)`` for the keys that have weights, and the cells of the distinct vectors
     as ``(vector_key, length, term, band, weight)``, where ``band`` rises with the term's frequency.
     """
-    pooled = stored(pooled_occurrences(sentences, key))
+    pooled = stored(_pooled_in_pieces(sentences, key), dense=True)
     frequencies = pooled.groupBy("term").agg(F.count("*").alias("df")).where(F.col("df") > min_occurrence)
-    cells = stored(joins.lookup(pooled, joins.lookup_table(frequencies), ["term"]))
+    weighted = joins.lookup(pooled, joins.lookup_table(frequencies), ["term"])
+    cells = stored(weighted.repartition(key, "piece").sortWithinPartitions(key).drop("piece"), dense=True)
     weight = F.col("occurrences") / F.col("df")
     # Exact means of the terms' hashes: texts that have the same terms in the same proportions agree in them.
     hashes = (F.xxhash64(F.lit(seed), "term").cast("decimal(19,0)") for seed in range(2))
@@ -168,7 +171,18 @@ def pooled_vectors(sentences: DataFrame, key: str, min_occurrence: int = MIN_OCC
     distinct_cells = joins.lookup(cells, first_copies, [key]).select(
         "vector_key", "length", "term", band, (weight / F.col("norm")).alias("weight")
     )
-    return totals.select(key, "vector_key"), stored(distinct_cells)
+    return totals.select(key, "vector_key"), stored(distinct_cells, dense=True)
+
+
+def _pooled_in_pieces(sentences: DataFrame, key: str) -> DataFrame:
+    """:func:`pooled_occurrences` with a ``piece`` of the key: cells that lie together compress, and sum in place."""
+    analysed = stored(sentences.select(key, "terms"), dense=True)
+    sizes = analysed.groupBy(key).agg(F.sum(F.array_size("terms")).alias("size"))
+    long_keys = joins.lookup_table(sizes.where(F.col("size") > MAX_GATHERED_TERMS).select(key))
+    short = pooled_occurrences(joins.lookup(analysed, long_keys, [key], "left_anti").repartition(key), key)
+    long = pooled_occurrences(joins.lookup(analysed, long_keys, [key], "left_semi"), key)
+    pieces = short.withColumn("piece", F.lit(0)).union(long.withColumn("piece", F.hash("term")))
+    return pieces.sortWithinPartitions(key)
 
 
 def _identity(rows: DataFrame) -> list[str]:

suggest_translations: move each vector once, not once per language

Symptom: suggest_translations shuffled 552 MB for a corpus of 23 MB (400,000 sentences).
Evidence: Whole vectors went through two joins on sid (103 MB), and then once per language through the removal of copies (134 MB) and the search's tiles (162 MB).
Fix: Languages are joined and indexed by vector key alone, and each distinct vector is attached once, just before the search. The tiles of one term travel together, in the session's number of shuffle partitions, so that they aren't merged into larger tasks. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1022 -> 1127 s, shuffle 8.29 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 1.51 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 235 -> 151 MB; at 6 GB of input CPU 4520 -> 4303 s, shuffle 38.44 -> 22.25 GB, spill 2.14 -> 2.14 GB, read 14.65 -> 8.78 GB, longest task 34 -> 36 s, peak JVM execution memory of a task 193 -> 193 MB; with hot keys, at 1 GB of input CPU 1212 -> 1114 s, shuffle 8.29 -> 5.08 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 1.51 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 235 -> 151 MB.

@@ -107,11 +107,12 @@ def suggest_translations(
     """
     slots = per_language(corpus, languages).select("sid", "lang", F.col("translation").alias("suggestion"))
     _, vectors = corpus_vectors(corpus, settings)
-    filled = slots.where(F.col("suggestion").isNotNull())
-    queries = vectors.join(slots.where(F.col("suggestion").isNull()).drop("suggestion"), "sid")
-    targets = vectors.join(filled.drop("suggestion"), "sid").withColumnRenamed("sid", "target")
-    best = best_matches(materialize(queries), targets, replace(settings, list_length=1), ["lang"])
-    suggested = lookup(best, filled.withColumnRenamed("sid", "target"), ["target", "lang"])
+    is_filled = F.col("suggestion").isNotNull()
+    keyed = materialize(vectors.drop("vector").join(slots.select("sid", "lang", is_filled.alias("filled")), "sid"))
+    queries = keyed.where(~F.col("filled")).drop("filled")
+    targets = keyed.where(F.col("filled")).drop("filled").withColumnRenamed("sid", "target")
+    best = best_matches(queries, targets, replace(settings, list_length=1), ["lang"], vectors)
+    suggested = lookup(best, slots.where(is_filled).withColumnRenamed("sid", "target"), ["target", "lang"])
     return suggested.select("sid", "lang", F.col("target").alias("source_sid"), "sim", "suggestion")
 
 

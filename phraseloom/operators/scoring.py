@@ -71,6 +71,7 @@ class Tiles:
     are left to that term's tile, so every pair is scored once. If ``symmetric``, it then counts in both
     directions. Rows that agree in the column ``apart_by`` don't match. Packed vectors need ``unpack``.
     If the expression for the ``query`` column is given, that is computed after the shuffle instead of travelling.
+    Tiles that are ``dealt_by`` only some of the columns travel together, so the vectors that they share compress.
     """
 
     postings: DataFrame
@@ -80,6 +81,7 @@ class Tiles:
     apart_by: str | None = None
     unpack: Unpack | None = None
     query: Column | None = None
+    dealt_by: Sequence[str] | None = None
 
     def lists(self, owner: Sequence[str], keep: Keep | None = None, mirrored: bool = True) -> DataFrame:
         """Per query and tile, the query's ``owner`` columns and the ``matches`` that ``keep`` picks."""
@@ -115,11 +117,18 @@ class Tiles:
                     allowed = pairs if groups is None else pairs.take(groups[pairs.query] != groups[pairs.target])
                     yield report(rows, allowed)
 
-        in_order = self.postings.repartition(*tile).sortWithinPartitions(*tile, F.desc("is_left"), "target")
+        in_order = self._dealt().sortWithinPartitions(*tile, F.desc("is_left"), "target")
         if self.query is not None:
             in_order = in_order.withColumn("query", self.query)
         return in_order.mapInArrow(score, self.postings.select(*result).schema)
 
+    def _dealt(self) -> DataFrame:
+        if self.dealt_by is None:
+            return self.postings.repartition(*self.columns)
+        # Fewer bytes are no fewer rows to sort, so a fixed number keeps partitions from merging into larger tasks.
+        tasks = int(self.postings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.postings.repartition(tasks, *self.dealt_by)
+
 
 def best_per_query(pairs: Pairs, limit: int) -> Pairs:
     """Each query's highest sims; ties keep the order of the targets. One packed key sorts faster than three."""

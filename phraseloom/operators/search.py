@@ -46,6 +46,7 @@ class Search:
         longest: The number of terms of the longest vector, if it is known; that spares a pass.
         codebook: What the vectors are packed by, if they are.
         query: How a row's ``query`` follows from its ``target`` and ``vector``, if it does; that spares moving it.
+        scopes_share_vectors: The scopes are few and the same vectors recur in them, so they are shuffled together.
 
     The rows must be :meth:`indexed`. They are read several times, so they should be materialized after that.
     Ids travel with every posting and should be short.
@@ -60,6 +61,7 @@ class Search:
     longest: int | None = None
     codebook: Codebook | None = None
     query: Column | None = None
+    scopes_share_vectors: bool = False
 
     @property
     def owner(self) -> list[str]:
@@ -155,7 +157,8 @@ class Search:
         postings = rows.select(*self.owner, "target", "vector", F.posexplode("leading_terms").alias("place", "term"))
         tiled = in_tiles(postings, keys, self.threshold**2 - _SLACK, self.symmetric, self.codebook)
         unpack = self.codebook.unpack if self.codebook else None
-        return Tiles(tiled, [*keys, "tile"], self.threshold, self.symmetric, self.apart_by, unpack, self.query)
+        columns, dealt_by = [*keys, "tile"], ["term", "tile"] if self.scopes_share_vectors else None
+        return Tiles(tiled, columns, self.threshold, self.symmetric, self.apart_by, unpack, self.query, dealt_by)
 
     def _join_cells(self, rows: DataFrame, cells: DataFrame, longer_than: int) -> DataFrame:
         """The matches in which at least one of the vectors is ``longer_than`` so many terms."""

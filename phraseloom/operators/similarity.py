@@ -82,18 +82,25 @@ def most_similar_elsewhere(
 
 
 def best_matches(
-    queries: DataFrame, targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()
+    queries: DataFrame,
+    targets: DataFrame,
+    settings: SimilaritySettings = DEFAULTS,
+    scope: Sequence[str] = (),
+    vectors: DataFrame | None = None,
 ) -> DataFrame:
     """For each row of ``queries`` its best targets as ``rank``, ``target`` and ``sim``; ties go to the lower target.
 
     ``targets`` have their id in the column ``target``. Rows match only if they agree in the ``scope`` columns.
+    If the same vectors recur in a few scopes, such as languages, it is cheaper to give both sides only their
+    ``vector_key``, and each key's ``vector`` in the table ``vectors``.
     """
-    return search_index(queries, build_index(targets, settings, scope), settings, scope)
+    return search_index(queries, build_index(targets, settings, scope), settings, scope, vectors=vectors)
 
 
 def build_index(targets: DataFrame, settings: SimilaritySettings = DEFAULTS, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct vectors of ``targets``, each with those of its copies that can appear in a list."""
-    return stored(Search(settings.threshold).indexed(_lowest_copies(targets, settings.list_length, scope)))
+    lowest = _lowest_copies(targets, settings.list_length, scope)
+    return stored(Search(settings.threshold).indexed(lowest) if "vector" in targets.columns else lowest)
 
 
 def search_index(
@@ -102,12 +109,17 @@ def search_index(
     settings: SimilaritySettings = DEFAULTS,
     scope: Sequence[str] = (),
     apart_by: str | None = None,
+    vectors: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`best_matches` against the result of :func:`build_index`, which can be kept for many searches."""
-    search = Search(settings.threshold, scope, apart_by)
+    search = Search(settings.threshold, scope, apart_by, scopes_share_vectors=vectors is not None)
     asked = queries.withColumn("query", F.col("vector_key"))
-    distinct = search.indexed(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
-    both_sides = materialize(distinct).unionByName(index, allowMissingColumns=True)
+    if vectors is None:
+        distinct = search.indexed(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
+        both_sides = materialize(distinct).unionByName(index, allowMissingColumns=True)
+    else:
+        uses = asked.select(*search.owner, "vector_key").unionByName(index, allowMissingColumns=True)
+        both_sides = _with_vectors(uses, vectors, search)
     lists = search.best(both_sides, settings.list_length)
     identity = queries.drop("vector_key", "vector").columns
     return _ranked(salted_lookup(asked, lists, search.owner, identity), F.col("matches"), *identity)
@@ -176,6 +188,17 @@ def _as_counted_nodes(distinct: DataFrame, search: Search) -> DataFrame:
     return search.indexed(distinct.withColumns({"query": node, "target": node}).drop("sid", "copies"))
 
 
+def _with_vectors(uses: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
+    """The distinct ``uses``, a few per ``vector_key``, with their vector, which is moved, indexed and kept once."""
+    parts = uses.select("vector_key", F.struct(*uses.drop("vector_key").columns).alias("use"))
+    gathered = (
+        parts.unionByName(vectors.select("vector_key", "vector"), allowMissingColumns=True)
+        .groupBy("vector_key")
+        .agg(F.first("vector", ignorenulls=True).alias("vector"), F.collect_set("use").alias("uses"))
+    )
+    return materialize(search.indexed(gathered)).select("*", F.inline("uses")).drop("uses")
+
+
 def _with_matches(rows: DataFrame, key: str, search: Search, places: int) -> DataFrame:
     """Each ``key`` with the best ``matches`` of its vector, among which it may be itself."""
     distinct = search.indexed(_lowest_copies(rows.withColumnRenamed(key, "target"), places))

@@ -96,6 +96,15 @@ def test_matches_within_a_scope(vectors, partners, shelves, low_limits):
     assert_same_rows(similarity.best_matches(queries, targets, scope=["shelf"]).drop("shelf"), text.top_rows(allowed))
 
 
+def test_vectors_that_recur_in_several_scopes_can_be_given_apart(vectors, partners, low_limits):
+    keys = vectors.selectExpr("sid", "explode(array(2, 3, 5)) AS step", "vector_key")
+    queries, targets = keys.where("sid % step != 0"), keys.where("sid % step = 0").withColumnRenamed("sid", "target")
+    asked = ((sid, step) for sid in partners for step in (2, 3, 5) if sid % step)
+    allowed = {(sid, step): [p for p in partners[sid] if p[0] % step == 0] for sid, step in asked}
+    expected = [(*query, *match) for query, *match in text.top_rows(allowed)]
+    assert_same_rows(similarity.best_matches(queries, targets, scope=["step"], vectors=vectors), expected)
+
+
 @pytest.mark.parametrize("settings", [SimilaritySettings(0, 0.0, 40), SimilaritySettings(12, 0.9, 1)], ids=str)
 def test_other_settings(spark, term_lists, settings):
     sentences = frame(spark, "sid bigint, terms array<string>", term_lists.items())

@@ -125,23 +125,25 @@ def backtest_suggestions(
     ``edit_count`` in code points and the translations' ``char_count``. Band 0 has no suggestion to start from.
     """
     slots = per_language(source_sentences(corpus), languages).dropna(subset="translation")
-    known = stored(slots.select("sid", "uri", "lang", "translation"))
     settings = replace(DEFAULTS, threshold=min(bands) / 100, list_length=1)
-    vectors = stored(corpus_vectors(corpus, settings)[1].join(known.drop("translation"), "sid"))
-    sources = known.select("sid", "lang", "translation").toDF("similar_sid", "lang", "suggestion")
-    best = most_similar_elsewhere(vectors, "sid", "uri", settings, ["lang"])
-    suggested = lookup(best, sources, ["similar_sid", "lang"])
+    _, vectors = corpus_vectors(corpus, settings)
+    known = stored(slots.select("sid", "uri", "lang", "translation").join(vectors, "sid", "left"))
+    weighted = known.drop("translation").dropna(subset="vector_key")
+    best = most_similar_elsewhere(weighted, "sid", "uri", settings, ["lang"])
+
+    # Both lookups take the same rows, under other names, so they share one scan and one shuffle of the translations.
+    texts, own = known.select("sid", "lang", "translation"), ["own_sid", "own_lang"]
+    sources, cases = texts.toDF("similar_sid", "lang", "suggestion"), texts.toDF(*own, "wanted")
+    suggested = lookup(best, sources, ["similar_sid", "lang"]).withColumnsRenamed(dict(zip(["sid", "lang"], own)))
+    tested = lookup(cases.dropna(subset=own), suggested, own, "left")
+    tested = tested.unionByName(cases.where(F.col("own_sid").isNull()), allowMissingColumns=True)
 
     band = F.greatest(F.lit(0), *(F.when(F.col("sim") > percent / 100, percent) for percent in bands))
-    return (
-        known.join(suggested, ["sid", "lang"], "left")
-        .groupBy("lang", band.alias("band"))
-        .agg(
-            F.count("*").alias("sentence_count"),
-            F.count_if(F.col("suggestion") == F.col("translation")).alias("identical_count"),
-            F.sum(F.levenshtein(F.coalesce("suggestion", F.lit("")), "translation")).alias("edit_count"),
-            F.sum(F.length("translation")).alias("char_count"),
-        )
+    return tested.groupBy(F.col("own_lang").alias("lang"), band.alias("band")).agg(
+        F.count("*").alias("sentence_count"),
+        F.count_if(F.col("suggestion") == F.col("wanted")).alias("identical_count"),
+        F.sum(F.levenshtein(F.coalesce("suggestion", F.lit("")), "wanted")).alias("edit_count"),
+        F.sum(F.length("wanted")).alias("char_count"),
     )
 
 

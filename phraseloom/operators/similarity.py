@@ -73,12 +73,15 @@ def most_similar_elsewhere(
     similar_<group>, sim)``.
     """
     targets = rows.select(F.struct(key, group).alias("target"), group, *scope, "vector_key", "vector")
-    per_group = _lowest_copies(targets, settings.list_length, [group, *scope])
+    search = Search(settings.threshold)
+    # The distinct vectors of each group are both the queries and what the index is chosen from.
+    per_group = search.indexed(_lowest_copies(targets, settings.list_length, [group, *scope]))
+    per_group, (longest,) = measured(per_group, F.max(search.length))
     # Enough groups of each vector to fill a list after any one of them is struck out.
-    first_groups = top_k(per_group, ["vector_key", *scope], ["target"], settings.list_length + 1).drop("rank")
-    index = stored(Search(settings.threshold).indexed(first_groups))
+    index = stored(top_k(per_group, ["vector_key", *scope], ["target"], settings.list_length + 1).drop("rank"))
+    found = search_index(rows, index, settings, scope, group, distinct=per_group.drop("target"), longest=longest)
     partner = (F.col("target")[name].alias(f"similar_{name}") for name in (key, group))
-    return search_index(rows, index, settings, scope, group).select(key, *scope, "rank", group, *partner, "sim")
+    return found.select(key, *scope, "rank", group, *partner, "sim")
 
 
 def best_matches(
@@ -110,13 +113,19 @@ def search_index(
     scope: Sequence[str] = (),
     apart_by: str | None = None,
     vectors: DataFrame | None = None,
+    distinct: DataFrame | None = None,
+    longest: int | None = None,
 ) -> DataFrame:
-    """:func:`best_matches` against the result of :func:`build_index`, which can be kept for many searches."""
-    search = Search(settings.threshold, scope, apart_by, scopes_share_vectors=vectors is not None)
+    """:func:`best_matches` against the result of :func:`build_index`, which can be kept for many searches.
+
+    A caller may pass on what it has already: the ``distinct`` queries, as :func:`distinct_queries` gives them
+    and materialized, and the number of terms of the ``longest`` vector of both sides.
+    """
+    search = Search(settings.threshold, scope, apart_by, longest=longest, scopes_share_vectors=vectors is not None)
     asked = queries.withColumn("query", F.col("vector_key"))
     if vectors is None:
-        distinct = search.indexed(asked.select(*search.owner, "vector_key", "vector").dropDuplicates(search.owner))
-        both_sides = materialize(distinct).unionByName(index, allowMissingColumns=True)
+        distinct = materialize(distinct_queries(queries, search)) if distinct is None else distinct
+        both_sides = distinct.withColumn("query", F.col("vector_key")).unionByName(index, allowMissingColumns=True)
     else:
         uses = asked.select(*search.owner, "vector_key").unionByName(index, allowMissingColumns=True)
         both_sides = _with_vectors(uses, vectors, search)
@@ -125,6 +134,12 @@ def search_index(
     return _ranked(salted_lookup(asked, lists, search.owner, identity), F.col("matches"), *identity)
 
 
+def distinct_queries(queries: DataFrame, search: Search) -> DataFrame:
+    """Each vector of ``queries`` once per scope and group of the ``search``, indexed."""
+    keys = ["vector_key", *search.scope, *([search.apart_by] if search.apart_by else [])]
+    return search.indexed(queries.select(*keys, "vector").dropDuplicates(keys))
+
+
 def distinct_vectors(rows: DataFrame, by: str = "vector_key") -> DataFrame:
     """One row per value of ``by``: its lowest ``sid``, its number of ``copies`` and its vector."""
     vector = [F.any_value(name).alias(name) for name in ("vector_key", "vector") if name != by]

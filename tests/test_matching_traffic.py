@@ -44,3 +44,14 @@ def test_suggestions_for_null_and_repeated_ids_and_missing_texts(spark):
     wanted = {1: [japanese, french], 2: [japanese, german, german, french], 3: [japanese, french] * 2}
     expected = [(sid, *source) for sid, sources in wanted.items() for source in sources]
     assert_same_rows(matching.suggest_translations(frame(spark, CORPUS, ODD_ROWS)), expected)
+
+
+def test_the_backtest_makes_few_passes_over_the_translations(spark, corpus, tmp_path):
+    with shuffled(spark, tmp_path) as moved:
+        assert sum(row.sentence_count for row in matching.backtest_suggestions(corpus).collect()) == 1667 + 1250 + 1000
+    assert 0 < moved["read"] / 5000 < 11
+
+
+def test_the_backtest_counts_null_and_repeated_ids_and_sentences_without_weights(spark):
+    expected = [("de", 0, 3, 0, 12, 12), ("de", 90, 4, 0, 16, 16), ("ja", 0, 1, 0, 2, 2)]
+    assert_same_rows(matching.backtest_suggestions(frame(spark, CORPUS, ODD_ROWS)), expected)

@@ -1,4 +1,4 @@
-"""Measuring what a job shuffles, and made-up sentences that are enough for it to show."""
+"""Measuring what a job reads and shuffles, and made-up sentences that are enough for it to show."""
 
 import json
 from collections import Counter
@@ -16,7 +16,10 @@ def random_terms(count, length):
 
 @contextmanager
 def shuffled(spark, folder):
-    """The ``bytes`` and ``rows`` shuffled inside the block, filled in at its end from an event log in ``folder``."""
+    """The ``bytes`` and ``rows`` shuffled inside the block, filled in at its end from an event log in ``folder``.
+
+    With them come the number of ``stages``, and of the rows ``read`` from tables.
+    """
     jvm, context, log_folder = spark.sparkContext._jvm, spark.sparkContext._jsc.sc(), folder / "events"
     log_folder.mkdir()
     settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -33,5 +36,8 @@ def shuffled(spark, folder):
         context.removeSparkListener(log)
         log.stop()
     for line in (log_folder / "log").read_text().splitlines():
-        if written := json.loads(line).get("Task Metrics", {}).get("Shuffle Write Metrics"):
+        event = json.loads(line)
+        totals["stages"] += event["Event"] == "SparkListenerStageCompleted"
+        if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
             totals.update(bytes=written["Shuffle Bytes Written"], rows=written["Shuffle Records Written"])
+            totals["read"] += event["Task Metrics"]["Input Metrics"]["Records Read"]

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from phraseloom.functions import analysis
+from phraseloom.functions.columns import or_zero
 from phraseloom.functions.languages import TARGET_LANGUAGES
+from phraseloom.operators import joins
 from phraseloom.operators.corpus import analyse, source_sentences, with_terms
-from phraseloom.operators.joins import lookup, lookup_table, may_be_among
+from phraseloom.operators.joins import lookup, lookup_table, may_be_among, measured_lookup_table
 from phraseloom.operators.ordering import first_per_key
 from phraseloom.operators.search import Search
 from phraseloom.operators.similarity import (
@@ -17,12 +19,13 @@ from phraseloom.operators.similarity import (
     SimilaritySettings,
     best_matches,
     build_index,
+    distinct_queries,
     most_similar_elsewhere,
     search_index,
 )
 from phraseloom.operators.translations import per_language
 from phraseloom.operators.weighting import TermModel
-from phraseloom.session import materialize, stored
+from phraseloom.session import materialize, measured, stored
 
 # The least similarity of the bands by which translators bill fuzzy matches; anything lower is "low".
 FUZZY_BANDS = {"high": 0.95, "medium": 0.75}
@@ -49,18 +52,21 @@ class Matcher:
     def match(self, requests: DataFrame) -> DataFrame:
         """The best sentences for each distinct request: ``(request_id, rank, sid, sim, matched_text)``."""
         queries = self.model.unit_vectors(request_terms(requests))
-        matches = search_index(queries, self._index_for(queries), self.settings)
-        matches = materialize(matches.withColumnRenamed("target", "sid"))
+        matches = materialize(self._search(queries).withColumnRenamed("target", "sid"))
         return lookup(matches, self._texts_of(lookup_table(matches.select("sid").distinct())), ["sid"]).select(
             "request_id", "rank", "sid", "sim", F.col("text").alias("matched_text")
         )
 
     def postings(self) -> DataFrame:
-        """The index as a :class:`SavedMatcher` reads it: each row once under each leading ``term``, sorted by that."""
-        return self.index.withColumn("term", F.explode("leading_terms")).orderBy("term")
+        """The index as a :class:`SavedMatcher` reads it: each row once under each leading ``term``, sorted by that.
 
-    def _index_for(self, queries: DataFrame) -> DataFrame:
-        return self.index
+        Every posting of a row but its first ``is_repeat``. These come last, so the index can be read without them.
+        """
+        filed = self.index.select("*", F.posexplode("leading_terms").alias("place", "term"))
+        return filed.withColumn("is_repeat", F.col("place") > 0).drop("place").orderBy("is_repeat", "term")
+
+    def _search(self, queries: DataFrame) -> DataFrame:
+        return search_index(queries, self.index, self.settings)
 
     def _texts_of(self, sids: DataFrame) -> DataFrame:
         """Only the texts that are needed move, so a small batch doesn't shuffle the corpus."""
@@ -74,11 +80,26 @@ class SavedMatcher(Matcher):
         """The saved postings."""
         return self.index
 
+    def _search(self, queries: DataFrame) -> DataFrame:
+        search = Search(self.settings.threshold)
+        longest = or_zero(F.max(search.length))
+        distinct, (of_queries,) = measured(distinct_queries(queries, search), longest)
+        index, (of_index,) = measured(self._index_for(distinct), longest)
+        return search_index(queries, index, self.settings, distinct=distinct, longest=max(of_queries, of_index))
+
     def _index_for(self, queries: DataFrame) -> DataFrame:
-        leading = Search(self.settings.threshold).indexed(queries).select(F.explode("leading_terms").alias("term"))
-        terms = lookup_table(leading.distinct())
-        met = lookup(self.index.where(may_be_among(terms)), terms, ["term"], "left_semi")
-        return materialize(first_per_key(met, ["vector_key"], ["term"]).drop("term"))
+        if "leading_terms" not in queries.columns:
+            queries = Search(self.settings.threshold).indexed(queries)
+        term = F.explode("leading_terms")
+        terms, (n_terms,) = measured_lookup_table(queries.select(term.alias("term")).distinct(), F.count("*"))
+        # So many terms touch nearly every page, and skipping the repeats spares more. Older models don't mark them.
+        if n_terms > joins.LISTED_KEYS and "is_repeat" in self.index.columns:
+            postings = self.index.where(~F.col("is_repeat")).withColumn("term", term)
+            # Fewer tasks read these rows, so they are dealt out before they are sorted.
+            met = lookup(postings, terms, ["term"], "left_semi").repartition("vector_key")
+        else:
+            met = lookup(self.index.where(may_be_among(terms)), terms, ["term"], "left_semi")
+        return first_per_key(met, ["vector_key"], ["term"]).drop("term", "is_repeat")
 
     def _texts_of(self, sids: DataFrame) -> DataFrame:
         return super()._texts_of(sids).where(may_be_among(sids))

@@ -1,12 +1,17 @@
 """Suggestions and matches move and read little, and odd rows don't upset them. All sentences are made up."""
 
+from dataclasses import replace
+
 import pytest
 
-from phraseloom.operators import matching
+from phraseloom.operators import joins, matching, search
+from phraseloom.plans import models
+from phraseloom.sources.journal import Journal
 from tests.support import assert_same_rows, frame
 from tests.traffic import random_terms, shuffled
 
 CORPUS = "sid bigint, uri string, txt map<string,string>"
+REQUESTS = "request_id bigint, text string"
 # Rows that share an id share one vector, made of the words of them all.
 ODD_ROWS = [
     (1, "a", {"en": "start server", "de": "eins"}),
@@ -55,3 +60,33 @@ def test_the_backtest_makes_few_passes_over_the_translations(spark, corpus, tmp_
 def test_the_backtest_counts_null_and_repeated_ids_and_sentences_without_weights(spark):
     expected = [("de", 0, 3, 0, 12, 12), ("de", 90, 4, 0, 16, 16), ("ja", 0, 1, 0, 2, 2)]
     assert_same_rows(matching.backtest_suggestions(frame(spark, CORPUS, ODD_ROWS)), expected)
+
+
+@pytest.fixture
+def saved_matcher(spark, tmp_path, monkeypatch):
+    """Fits, saves and loads a matcher for which every batch is a large one."""
+    monkeypatch.setattr(joins, "LISTED_KEYS", 0)
+
+    def fit(corpus):
+        folder = Journal(spark, f"{tmp_path}/model")
+        models.save_matcher(matching.Matcher.fit(corpus), folder)
+        return models.load_matcher(folder)
+
+    return fit
+
+
+def test_a_large_batch_skips_the_repeats_of_the_saved_vectors(spark, corpus, saved_matcher, tmp_path):
+    saved = saved_matcher(corpus)
+    queries = saved.index.select("vector").limit(100).localCheckpoint()
+    with shuffled(spark, tmp_path) as moved:
+        found = saved._index_for(queries).toArrow()
+    assert 0 < moved["read"] < saved.index.count() / 2
+    assert_same_rows(found, replace(saved, index=saved.index.drop("is_repeat"))._index_for(queries))
+
+
+def test_saved_matches_for_odd_requests_and_a_vector_that_is_long_only_in_the_index(spark, saved_matcher, monkeypatch):
+    monkeypatch.setattr(search, "MAX_CARRIED_TERMS", 1)
+    requests = frame(spark, REQUESTS, [(7, "start"), (7, "start"), (None, "server"), (8, None), (9, "")])
+    matches = saved_matcher(frame(spark, CORPUS, ODD_ROWS[:3] + ODD_ROWS[6:])).match(requests)
+    expected = [(request, sid, sid, 0.707107, "start server") for request in (7, None) for sid in (1, 2)]
+    assert_same_rows(matches, expected)
